@@ -1,0 +1,215 @@
+"""Upkeep of the append-only tables: replay, compaction, retention and erasure.
+
+These jobs replace files, so stop the stream while they run. They leave its checkpoint valid.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changelake.concurrency import side_by_side
+from changelake.entities import CUSTOMER, ENTITIES, Entity
+from changelake.functions.times import utc, utc_month
+from changelake.functions.values import total
+from changelake.jobs import job
+from changelake.operators.changes import CHANGE_ORDER, ROW_KEY, classify, latest_changes, read_changes
+from changelake.operators.joins import look_up, union_all
+from changelake.operators.layers import DIM_CUSTOMER, SILVER_CUSTOMER, LayerTable, typed_images
+from changelake.plans.merges import split_by_arrival
+from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY
+from changelake.sinks.lake import BRONZE, Lake
+from changelake.sinks.scratch import cached, materialize
+from changelake.sinks.tables import Table, small_table
+from changelake.sources.datasets import read_log
+from changelake.sources.playback import even_cuts, piece_no
+
+# Uncompressed message bytes per compacted file; JSON shrinks about tenfold in Parquet.
+COMPACTED_FILE_BYTES = 1 << 30
+
+_MOST_BROADCAST_GROUPS = 100_000
+
+
+def replay(lake: Lake, processed_at: datetime | None = None) -> None:
+    """Replaces all Silver and Gold tables with what the records in Bronze give, parsing them once."""
+    bronze = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("replayed")))
+    images = materialize(typed_images(bronze, lake.layout, keep=["segment"]))
+
+    def rebuild(table: LayerTable) -> None:
+        lake.layer(table).replace(table.project(images, processed_at, keep=["segment"]))
+
+    side_by_side(lake.spark, rebuild, lake.layout)
+
+
+def _month_name() -> Column:
+    return F.substring(utc_month("record_ts").cast("string"), 1, len("yyyy-MM"))
+
+
+def _segment_sizes(records: DataFrame) -> DataFrame:
+    return records.groupBy("topic", "segment").agg(
+        F.count("*").alias("row_count"), total(F.length("record_value")).alias("value_bytes")
+    )
+
+
+def compact_bronze(lake: Lake, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
+    """Rewrites Bronze as few files per topic and month, each with about ``file_bytes`` of messages.
+
+    A large month is dealt out over as many tasks as it gets files. The old files are replaced only
+    if the new ones hold as many rows and bytes in every topic and month.
+    """
+    lake.recover()
+    records = lake.bronze.read().withColumn("segment", lake.merged_segment(_month_name()))
+    sizes = materialize(_segment_sizes(records))
+    files = sizes.selectExpr("topic", "segment", f"1 + value_bytes div {file_bytes} as files")
+    group_count, file_count = files.agg(F.count("*"), F.sum("files")).first()
+    if not group_count:
+        return
+    sized = records.join(F.broadcast(files) if group_count <= _MOST_BROADCAST_GROUPS else files, ["topic", "segment"])
+    # Dealing by place in the scan rather than by content also spreads the copies of one record.
+    dealt = sized.withColumn("file_no", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "files"))
+
+    def check(staged: DataFrame) -> None:
+        tallies = _segment_sizes(staged).unionByName(sizes)
+        if not tallies.groupBy(*sizes.columns).count().where("count != 2").isEmpty():
+            raise RuntimeError("Compaction changed the number of rows or bytes, so Bronze was left as it was")
+
+    lake.bronze.rewrite(dealt.repartition(file_count, "topic", "segment", "file_no").select(records.columns), check)
+
+
+def bronze_inventory(lake: Lake) -> DataFrame:
+    """The rows, bytes, time span and data files of every topic and month in Bronze."""
+    return lake.bronze.read().withColumn("file", F.input_file_name()).groupBy("topic", utc_month("record_ts").alias("record_month")).agg(
+        F.count("*").alias("row_count"),
+        total(F.length("record_value")).alias("value_bytes"),
+        F.min("record_ts").alias("first_ts"),
+        F.max("record_ts").alias("last_ts"),
+        F.count_distinct("file").alias("file_count"),
+    )
+
+
+def retention_reason(cutoff: datetime, entities: Sequence[Entity] = ENTITIES) -> Column:
+    """Why a record outlives retention: it is ``recent``, ``unmapped``, or else its row's ``latest`` change."""
+    has_entity = F.col("topic").isin([entity.topic for entity in entities])
+    return F.when(F.col("record_ts") >= cutoff, "recent").when(~has_entity, "unmapped").otherwise("latest")
+
+
+def apply_retention(lake: Lake, cutoff: datetime, entities: Sequence[Entity] = ENTITIES) -> None:
+    """Drops copies from Bronze and shrinks what arrived before ``cutoff`` to each row's last change.
+
+    A last change stays even if it is a delete, so that a late upsert cannot revive the row. Topics
+    without an entity stay in full, since nothing is known about their keys.
+    """
+    lake.recover()
+    records = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("retained")))
+    shrinks = (F.col("record_ts") < cutoff) & F.col("topic").isin([entity.topic for entity in entities])
+    last = F.max_by(F.struct(*records.columns), F.struct(*CHANGE_ORDER)).alias("record")
+    latest = read_changes(records.where(shrinks), *entities).groupBy(*ROW_KEY).agg(last).select("record.*")
+    whole = records.where(~shrinks).groupBy(*RECORD_COLUMNS).agg(F.max("segment").alias("segment"))
+    lake.bronze.rewrite(latest.unionByName(whole))
+
+
+@dataclass(frozen=True)
+class Erasure:
+    """What a purge did to one table."""
+
+    table_name: str
+    rows_before: int
+    rows_removed: int
+    rows_after: int
+    ids_removed: int
+
+
+def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
+    """Erases the rows that the source has deleted for good from Bronze, Silver and Gold.
+
+    A row that came back after its delete stays. In Bronze only the entity's topic is rewritten, and
+    last of all: it holds the deletes, so an interrupted purge can simply be run again.
+    """
+    if len(entity.key) != 1:
+        raise ValueError(f"Silver and Gold do not keep the whole key of {entity.name}")
+    lake.recover()
+    latest = latest_changes(read_changes(lake.records(), entity), entity)
+    deleted = materialize(latest.where("is_delete").select(F.col(entity.key[0]).alias("row_id"), F.lit(True).alias("purged")))
+
+    def purge_layer(table: LayerTable) -> Erasure:
+        stored = lake.layer(table)
+        return _erase(table.name, stored, stored, stored.read().withColumn("row_id", F.col(table.id_column)), deleted)
+
+    erasures = side_by_side(lake.spark, purge_layer, [table for table in lake.layout if table.entity == entity])
+    topic = lake.bronze.partition(entity.topic)
+    records = classify(topic.read().withColumn("topic", F.lit(entity.topic)), entity)
+    return [_erase(BRONZE, lake.bronze, topic, records, deleted), *erasures]
+
+
+def _erase(name: str, table: Table, part: Table, rows: DataFrame, deleted: DataFrame) -> Erasure:
+    """Rewrites ``part`` of ``table`` without those of its ``rows`` whose ``row_id`` is deleted."""
+    rows_before = table.read().count()
+    with cached(rows.select(*part.schema.names, "row_id")) as identified:
+        per_id = identified.groupBy("row_id").count().join(deleted, "row_id")
+        rows_removed, ids_removed = per_id.agg(total("count"), F.count("*")).first()
+        if rows_removed:
+            part.rewrite(look_up(identified, deleted, "row_id", how="anti").select(part.schema.names))
+    return Erasure(name, rows_before, rows_removed, table.read().count(), ids_removed)
+
+
+@job
+def bronze_replay(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, stale_since: datetime = utc("2024-04-01")
+) -> DataFrame:
+    """Rebuilds Silver and Gold tables that stopped at ``stale_since`` from Bronze, and compares the counts."""
+    lake = Lake.at(spark, lake_dir)
+    early, late = split_by_arrival(read_log(spark, data_dir), stale_since)
+    lake.append_bronze(early)
+    replay(lake)
+    lake.append_bronze(late)
+    stale_counts = side_by_side(spark, lambda table: lake.layer(table).read().count(), lake.layout)
+    replay(lake)
+    return union_all(
+        lake.layer(table).read().agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(stale_count).cast("bigint").alias("rows_before"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.id_column).alias("distinct_ids"),
+            F.min(table.id_column).alias("min_id"),
+            F.max(table.id_column).alias("max_id"),
+        )
+        for table, stale_count in zip(lake.layout, stale_counts)
+    )
+
+
+@job
+def bronze_file_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None, appends: int = 12) -> DataFrame:
+    """Loads the log into Bronze in many small appends, compacts it, and lists what each month holds."""
+    lake = Lake.at(spark, lake_dir)
+    records, arrival = read_log(spark, data_dir, spread=False), F.unix_micros("record_ts")
+    append_no = piece_no(arrival, even_cuts(records, arrival, appends))
+    side_by_side(spark, lambda number: lake.append_bronze(records.where(append_no == number)), range(appends))
+    compact_bronze(lake)
+    return bronze_inventory(lake)
+
+
+@job
+def bronze_retention(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: datetime = utc("2024-10-01")
+) -> DataFrame:
+    """Loads the log into Bronze, shrinks its history before ``cutoff``, and lists what stays and why."""
+    lake = Lake.at(spark, lake_dir)
+    lake.append_bronze(read_log(spark, data_dir))
+    apply_retention(lake, cutoff)
+    return lake.records().select(
+        *RECORD_IDENTITY, retention_reason(cutoff).alias("reason"), F.length("record_value").cast("bigint").alias("value_bytes")
+    )
+
+
+@job
+def deleted_customer_purge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Loads the tables that hold customer data, erases deleted customers from them, and reports the counts."""
+    lake = Lake.at(spark, lake_dir)
+    lake.append_bronze(read_log(spark, data_dir, spread=False))
+    side_by_side(spark, lambda table: lake.append_layer(table, lake.records()), [SILVER_CUSTOMER, DIM_CUSTOMER])
+    schema = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint, customers_removed bigint"
+    return small_table(spark, [astuple(erasure) for erasure in purge_deleted(lake)], schema)

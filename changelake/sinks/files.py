@@ -1,0 +1,81 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """``path`` escaped so that Spark's readers do not take any of it for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder on the file system that its path names. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._made: set[str] = set()
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._at(name))
+
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def names(self, name: str = "") -> Iterator[str]:
+        """The entries of a folder, in no particular order; none if it is missing."""
+        if self.exists(name):
+            entries = self._fs.listStatusIterator(self._at(name))
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
+    def greatest_number(self, name: str = "") -> int:
+        """The greatest number among a folder's files named like ``17.json``, or -1."""
+        stems = (entry.partition(".")[0] for entry in self.names(name))
+        return max((int(stem) for stem in stems if stem.isdigit()), default=-1)
+
+    def make(self, name: str = "") -> None:
+        self._fs.mkdirs(self._at(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
+
+    def create(self, name: str, text: str = "") -> None:
+        """Creates a small file that appears whole or not at all. It never replaces one."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._at(draft), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, name)
+
+    def first_line(self, name: str) -> str:
+        text = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._at(name)), "UTF-8")
+        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
+            return reader.readLine()
+
+    def new_subfolder(self, prefix: str = "") -> str:
+        """Makes a subfolder under a name of its own and returns that name."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self.make(name)
+        self._made.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Removes ``name`` if it is, or lies in, a subfolder that this object made. Anything else stays."""
+        if name.partition("/")[0] in self._made:
+            self._fs.delete(self._at(name), True)

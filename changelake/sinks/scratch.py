@@ -1,0 +1,77 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from changelake.sinks.files import Folder, literal_path
+
+# The folders of the open `scratch_scope` blocks, innermost last.
+_scopes: list[str] = []
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session, where all executors share one disk, may leave the setting unset.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="changelake-")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    parent = _scopes[-1] if _scopes else f"{shared_folder(spark)}/changelake"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gathers all intermediate results of the block in one new folder and removes it afterwards.
+
+    DataFrames from inside the block may depend on those results, so consume them inside it.
+    """
+    parent = Folder(spark, f"{shared_folder(spark)}/changelake")
+    name = parent.new_subfolder("run-")
+    _scopes.append(f"{parent.path}/{name}")
+    try:
+        yield
+    finally:
+        _scopes.pop()
+        parent.discard(name)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Computes ``rows`` once into a table in the shared folder, which cuts their lineage.
+
+    Unlike a checkpoint, the table is columnar and has a known size, so counting or sampling it is
+    cheap and Spark can tell whether it is small enough to broadcast.
+    """
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` kept in memory and on disk for the length of the block, with their lineage intact."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
