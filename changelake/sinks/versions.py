@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from changelake.functions.times import floor_div
 from changelake.sinks.files import Folder, literal_path
-from changelake.sinks.tables import no_rows
+from changelake.sinks.tables import as_schema, no_rows
 
 
 def id_bucket(id_column: str, ids_per_bucket: int = 4096, buckets: int = 4096) -> Column:
@@ -45,7 +45,7 @@ class VersionedTable:
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_schema(schema)
         self._part = (F.lit(0) if part is None else part).cast("string")
         self._part_name = part_name
         self._keep_versions = keep_versions
