@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A field value that would be respelled on its way through a double: one with an exponent, a long
-# whole part, a long or tiny fraction, or a trailing zero. A match inside a string only costs time.
-_FRAGILE_NUMBER = r":\s*+-?+(?:\d{8,}+\.|0\.000|\d++(?:[eE]|\.(?:\d{9}|\d++[eE]|\d{2,}+(?<=0))))"
+# One of several comma-joined values that is spelled the way the JVM prints a double.
+_PRINTED_DOUBLE = r",-?\d+\.\d+(?:E-?\d+)?,"
 
 # From the previous match: everything up to the next number with a fraction or an exponent, stepping
 # over whole strings and whole integers, and then that number.
@@ -20,27 +21,33 @@ _NEXT_DECIMAL = (
 )
 
 
-def decode_utf8(value: Column) -> Column:
-    """Bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
-
-
 def quote_decimals(text: Column, mark: str = "") -> Column:
     """JSON text in which each number with a fraction or exponent is a string that starts with ``mark``."""
     return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{mark}$2"')
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
-    """Adds the struct column ``name``: ``text`` parsed, or null unless it is exactly one JSON object.
+def json_object_reader(
+    value: str, name: str, schema: StructType, verbatim: Callable[[Column], Sequence[Column]]
+) -> Callable[[DataFrame], DataFrame]:
+    """A transform that parses the bytes in column ``value`` into a new struct column ``name``.
 
-    Numbers read into string fields keep their spelling; ``from_json`` alone would turn the id
-    ``4100000001.0`` into ``4.100000001E9``.
+    The struct is null unless the bytes are exactly one JSON object in UTF-8. ``from_json`` ignores
+    whatever follows the first value, so it is given ``[text,null]``: only a single complete value
+    makes that an array of two. Unpacking the array with a generator also keeps later filters from
+    being pushed below the parse, which would repeat it.
 
-    ``from_json`` also ignores whatever follows the first value. Parsing ``[text,null]`` instead makes
-    it read to the end: only a single complete value gives an array of two. Unpacking that array with
-    a generator keeps later filters from being pushed below the parse, which would repeat it.
+    ``verbatim`` picks the struct's strings, or arrays of them, that must keep their spelling.
+    ``from_json`` passes numbers with a fraction through a double, which turns the id ``4100000001.0``
+    into ``4.100000001E9``. The rare rows where that shows are parsed again with their numbers quoted.
     """
-    exact = F.when(text.rlike(_FRAGILE_NUMBER), quote_decimals(text)).otherwise(text)
-    parsed = F.from_json(F.concat(F.lit("["), exact, F.lit(",null]")), ArrayType(schema), _STRICT)
-    whole = F.expr("if(size(_values) = 2 and get(_values, 1) is null, slice(_values, 1, 1), null)")
-    return rows.withColumn("_values", parsed).withColumn(name, F.explode_outer(whole)).drop("_values")
+
+    def parse(text: Column) -> Column:
+        return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+
+    text, values, empty = F.try_validate_utf8(F.col(value).cast("string")), F.col(name), F.lit("")
+    respelled = F.concat_ws(",", empty, *verbatim(F.get(values, 0)), empty).rlike(_PRINTED_DOUBLE)
+    is_whole = (F.size(values) == 2) & F.get(values, 1).isNull()
+    parsed = parse(text)
+    exact = F.when(respelled, parse(quote_decimals(text))).otherwise(values)
+    unpacked = F.explode_outer(F.when(is_whole, F.slice(values, 1, 1)))
+    return lambda rows: rows.withColumn(name, parsed).withColumn(name, exact).withColumn(name, unpacked)

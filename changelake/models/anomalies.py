@@ -11,7 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.functions.times import HOUR, floor_div, micros, period_no
+from changelake.functions.times import HOUR, floor_div, micros, period_no, utc_month
 from changelake.jobs import job
 from changelake.operators.calendar import fill_gaps
 from changelake.operators.traffic import hourly_traffic
@@ -27,14 +27,17 @@ OUTAGE_CHANCE = 1e-6
 
 _MEASURES = ("record_count", "updates", "deletes")
 _HOURS_PER_DAY = 24
-_LEVEL_HOURS = 14 * _HOURS_PER_DAY
 _USUAL_PERCENTILE = 0.99
 
 
+def _start_of(hour_no: Column) -> Column:
+    return F.timestamp_micros(hour_no * micros(HOUR))
+
+
 def usual_traffic(traffic: DataFrame) -> DataFrame:
     """Every hour from a topic's first to its last, with the expectation and variance of each measure.
 
-    The expectation is the level of the surrounding four weeks, times the topic's profiles for the hour
+    The expectation is the month's level, times the topic's profiles for the hour
     of the day and the day of the week. Counts are clipped at their 99th percentile first, so that the
     very bursts to be found do not set the standard. ``silence_chance`` is how often the topic is
     silent at that hour of the day.
@@ -42,7 +45,7 @@ def usual_traffic(traffic: DataFrame) -> DataFrame:
     hours = fill_gaps(traffic.withColumn("hour_no", period_no("window_start", HOUR)), "topic", "hour_no", _MEASURES)
     hour_no = F.col("hour_no")
     topic = Window.partitionBy("topic")
-    nearby = topic.orderBy("hour_no").rowsBetween(-_LEVEL_HOURS, _LEVEL_HOURS - 1)
+    same_month = Window.partitionBy("topic", utc_month(_start_of(hour_no)))
     same_hour = Window.partitionBy("topic", F.pmod(hour_no, F.lit(_HOURS_PER_DAY)))
     same_weekday = Window.partitionBy("topic", F.pmod(floor_div(hour_no, _HOURS_PER_DAY), F.lit(7)))
 
@@ -53,13 +56,13 @@ def usual_traffic(traffic: DataFrame) -> DataFrame:
     def expectation(name: str) -> Column:
         mean = F.avg(f"clipped_{name}")
         profile = F.try_divide(mean.over(same_hour) * mean.over(same_weekday), mean.over(topic) ** 2)
-        return mean.over(nearby) * F.coalesce(profile, F.lit(1.0))
+        return mean.over(same_month) * F.coalesce(profile, F.lit(1.0))
 
     def variance(name: str) -> Column:
         """Changes come in transactions, so counts scatter by a learned multiple of what chance would give."""
         expected = F.col(f"expected_{name}")
-        scatter = F.try_divide(F.sum((F.col(f"clipped_{name}") - expected) ** 2).over(topic), F.sum(expected).over(topic))
-        scatter = F.greatest(scatter, F.lit(1.0))
+        squared_errors = F.sum((F.col(f"clipped_{name}") - expected) ** 2).over(topic)
+        scatter = F.greatest(F.try_divide(squared_errors, F.sum(expected).over(topic)), F.lit(1.0))
         return scatter * (expected + scatter)
 
     for prefix, measure in (("clipped", clipped), ("expected", expectation), ("variance", variance)):
@@ -73,8 +76,8 @@ def _episodes(hours: DataFrame, score: Column) -> DataFrame:
     """Joins consecutive hours with the same ``finding`` into episodes."""
     run = F.col("hour_no") - F.row_number().over(Window.partitionBy("topic", "finding").orderBy("hour_no"))
     return hours.withColumn("run", run).groupBy("topic", "finding", "run").agg(
-        F.timestamp_micros(F.min("hour_no") * micros(HOUR)).alias("window_start"),
-        F.timestamp_micros((F.max("hour_no") + 1) * micros(HOUR)).alias("window_end"),
+        _start_of(F.min("hour_no")).alias("window_start"),
+        _start_of(F.max("hour_no") + 1).alias("window_end"),
         *[F.sum(column).alias(column) for name in _MEASURES for column in (name, f"expected_{name}")],
         score.alias("score"),
     ).drop("run")
@@ -96,7 +99,9 @@ def find_anomalies(usual: DataFrame) -> DataFrame:
         applies = (deviations >= SURPRISE) & (2 * excess(name) > excess("record_count"))
         return F.when(applies, F.struct(F.lit(label).alias("finding"), deviations.alias("deviations")))
 
-    burst = F.coalesce(finding("mass_delete", "deletes"), finding("bulk_update", "updates"), finding("surge", "record_count"))
+    burst = F.coalesce(
+        finding("mass_delete", "deletes"), finding("bulk_update", "updates"), finding("surge", "record_count")
+    )
     bursts = usual.withColumn("burst", burst).where("burst is not null").select("*", "burst.*")
     silences = usual.where("record_count = 0").withColumn("finding", F.lit("outage"))
     outages = _episodes(silences, -F.sum(F.log10("silence_chance"))).where(F.col("score") >= -math.log10(OUTAGE_CHANCE))

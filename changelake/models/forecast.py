@@ -26,15 +26,19 @@ def _demand_index(training: DataFrame, training_days: int) -> Column:
     """The demand expected on ``day_no``, as a multiple of the mean over the training days."""
     calendar = training.sparkSession.range(training_days).toDF("day_no")
     shop = union_all([calendar, training]).groupBy("day_no").agg(total("units").alias("units"))
-    mean, slope, intercept = shop.agg(F.avg("units"), F.regr_slope("units", "day_no"), F.regr_intercept("units", "day_no")).first()
+    line = shop.agg(F.avg("units"), F.regr_slope("units", "day_no"), F.regr_intercept("units", "day_no"))
+    mean, slope, intercept = line.first()
     if mean <= 0 or training_days < _WEEK:
         return F.lit(1.0)
     trend, weekday = F.greatest(intercept + slope * F.col("day_no"), F.lit(0.0)), F.col("day_no") % _WEEK
-    rhythm = dict(shop.groupBy(weekday).agg(F.coalesce(F.try_divide(F.sum("units"), F.sum(trend)), F.lit(1.0))).collect())
+    factor = F.coalesce(F.try_divide(F.sum("units"), F.sum(trend)), F.lit(1.0))
+    rhythm = dict(shop.groupBy(weekday).agg(factor).collect())
     return trend / mean * F.get(F.lit([rhythm[day] for day in range(_WEEK)]), weekday)
 
 
-def forecast_demand(sales: DataFrame, products: DataFrame, train_from: date, forecast_from: date, days: int) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, products: DataFrame, train_from: date, forecast_from: date, days: int
+) -> DataFrame:
     """Forecasts ``days`` days for each category sold in training, beside its plain mean and the actual units.
 
     Only the days from ``train_from`` up to the eve of ``forecast_from`` are learned from.
@@ -48,12 +52,13 @@ def forecast_demand(sales: DataFrame, products: DataFrame, train_from: date, for
     training = daily.where(F.col("day_no") < training_days)
     means = training.groupBy("category").agg((F.sum("units") / training_days).alias("baseline_units"))
     future = means.withColumn("day_no", F.explode(F.sequence(F.lit(training_days), F.lit(training_days + days - 1))))
+    forecast = F.col("baseline_units") * _demand_index(training, training_days)
     return future.join(daily, ["category", "day_no"], "left").select(
         "category",
         F.date_add(F.lit(train_from), "day_no").alias("forecast_date"),
         F.coalesce("units", F.lit(0)).alias("actual_units"),
         "baseline_units",
-        F.greatest(F.col("baseline_units") * _demand_index(training, training_days), F.lit(0.0)).alias("forecast_units"),
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
     )
 
 

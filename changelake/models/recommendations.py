@@ -34,6 +34,7 @@ PRIOR_PURCHASES = 5
 _WHOLE_SHOP = "shop"
 
 _PLACES_PER_ROW = 1024
+_FOLDER = "models/recommender"
 
 
 @dataclass(frozen=True)
@@ -52,22 +53,22 @@ class Recommender:
         """Learns from the sales of the given products and saves the model under ``models/recommender``."""
         shelf = F.coalesce(F.concat(F.lit("category:"), "category"), F.lit("no category")).alias("shelf")
         bought = sales.select("customer_id", "product_id").dropna().distinct()
-        purchases = lake.table("models/recommender/purchases").replace(
-            look_up(bought, products.select("product_id", shelf), "product_id", how="inner")
-        )
+        purchases = look_up(bought, products.select("product_id", shelf), "product_id", how="inner")
+        purchases = lake.table(f"{_FOLDER}/purchases").replace(purchases)
         shelved = purchases.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
-        learners = {
-            "shelves": lambda: _rank_shelves(shelved),
-            "tastes": lambda: shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought")),
-        }
-        return cls(purchases, *side_by_side(lake.spark, lambda name: lake.table(f"models/recommender/{name}").replace(learners[name]()), learners))
+        tastes = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
+        learned = lake.replace_tables({f"{_FOLDER}/shelves": _rank_shelves(shelved), f"{_FOLDER}/tastes": tastes})
+        return cls(purchases, *learned.values())
 
     @classmethod
     def load(cls, lake: Lake) -> Recommender:
-        return cls(*(lake.table(f"models/recommender/{name}").read() for name in ("purchases", "shelves", "tastes")))
+        return cls(*(lake.table(f"{_FOLDER}/{name}").read() for name in ("purchases", "shelves", "tastes")))
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """Each customer's ``count`` likeliest products among those they have not bought."""
+        """Each customer's ``count`` likeliest products among those they have not bought.
+
+        ``score`` is the model's chance up to a factor that is the same for all of a customer's products.
+        """
         weight = F.when(F.col("shelf") == _WHOLE_SHOP, 0).otherwise(F.col("bought"))
         offers = look_up(self._places_in_reach(count), self.shelves, "shelf", "place", how="inner")
         # A product found on both its shelves keeps the score that includes the customer's taste.
@@ -84,10 +85,10 @@ class Recommender:
 
         A wholesale customer's long list is cut into pieces that are unpacked in different tasks.
         """
-        pieces = self.tastes.selectExpr("*", f"explode(sequence(1L, bought + {count}, {_PLACES_PER_ROW}L)) as first")
-        return pieces.repartition("customer_id", "shelf", "first").selectExpr(
-            *self.tastes.columns, f"explode(sequence(first, least(first + {_PLACES_PER_ROW - 1}, bought + {count}))) as place"
-        )
+        first, depth = F.col("first_place"), F.col("bought") + count
+        pieces = self.tastes.withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+        place = F.explode(F.sequence(first, F.least(first + _PLACES_PER_ROW - 1, depth)))
+        return pieces.repartition("customer_id", "shelf", "first_place").withColumn("place", place).drop("first_place")
 
 
 def _rank_shelves(shelved: DataFrame) -> DataFrame:
@@ -96,7 +97,11 @@ def _rank_shelves(shelved: DataFrame) -> DataFrame:
     totals = buyers.groupBy("shelf").agg(F.sum("count").alias("total"))
     shop_total = buyers.where(F.col("shelf") == _WHOLE_SHOP).agg(F.sum("count")).scalar()
     return look_up(ranked, totals, "shelf", counted_in=buyers).select(
-        "shelf", "place", "product_id", F.expr("count / total as share"), (F.col("count") / shop_total).alias("shop_share")
+        "shelf",
+        "place",
+        "product_id",
+        (F.col("count") / F.col("total")).alias("share"),
+        (F.col("count") / shop_total).alias("shop_share"),
     )
 
 

@@ -31,7 +31,8 @@ log = logging.getLogger(__name__)
 def purchase_histories(sales: DataFrame, cutoffs: list[date]) -> DataFrame:
     """Per cutoff and earlier buyer: inputs from before the cutoff, and whether they ``bought_again`` after it."""
     lines = sales.select("customer_id", "order_id", "order_date").dropna()
-    aged = lines.withColumn("cutoff", F.explode(F.array_distinct(F.lit(cutoffs)))).withColumn("age", F.datediff("cutoff", "order_date"))
+    aged = lines.withColumn("cutoff", F.explode(F.array_distinct(F.lit(cutoffs))))
+    aged = aged.withColumn("age", F.datediff("cutoff", "order_date"))
     past_age = F.when(F.col("age") > 0, F.col("age"))
     orders = aged.where(F.col("age") > -HORIZON_DAYS).groupBy("cutoff", "customer_id", "order_id").agg(
         F.min(past_age).alias("age"), F.bool_or(past_age.isNull()).alias("is_later")

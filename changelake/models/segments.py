@@ -76,7 +76,9 @@ class Segmentation:
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str, lake_dir: str | None = None, today: date = REPORT_DAY) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, today: date = REPORT_DAY
+) -> DataFrame:
     """Learns five customer segments, saves them, and assigns every buyer to one."""
     dated = live_sales(read_log(spark, data_dir)).where("order_date is not null")
     customers = materialize(purchase_summary(dated, today).select("customer_id", *MEASURES))

@@ -108,18 +108,24 @@ def page_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     node_count = max(products.count(), 1)
     links = materialize(_pool_links(shared, products))
-    node = ("product_id", "product_salts", "edge_weight")
 
-    scores = links.where("is_own").select(*node, F.lit(1 / node_count).alias("score"))
+    node = ("product_id", "product_salts", "edge_weight")
     into_pools = links.select("product_id", "product_salt", "pool", "is_own", "pool_salts")
     from_pools = links.select("pool", "is_own", "pool_salt", "weight", *node)
-    sent = ("product_id", _each_salt(F.col("product_salts")).alias("product_salt"), F.expr("score / edge_weight as flow"))
-    pooled = ("pool", "is_own", _each_salt(F.col("pool_salts")).alias("pool_salt"), "flow")
+    product_salt = _each_salt(F.col("product_salts")).alias("product_salt")
+    pool_salt = _each_salt(F.col("pool_salts")).alias("pool_salt")
     score = ((1 - damping) / node_count + damping * F.sum(F.col("weight") * F.col("flow"))).alias("score")
+
+    scores = links.where("is_own").select(*node, F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        inflow = scores.select(*sent).join(into_pools, ["product_id", "product_salt"])
-        pools = inflow.groupBy("pool", "is_own", "pool_salts").agg(F.sum("flow").alias("flow"))
-        scores = pools.select(*pooled).join(from_pools, ["pool", "is_own", "pool_salt"]).groupBy(*node).agg(score)
+        sent = scores.select("product_id", product_salt, F.expr("score / edge_weight as flow"))
+        pooled = (
+            sent.join(into_pools, ["product_id", "product_salt"])
+            .groupBy("pool", "is_own", "pool_salts")
+            .agg(F.sum("flow").alias("flow"))
+            .select("pool", "is_own", pool_salt, "flow")
+        )
+        scores = pooled.join(from_pools, ["pool", "is_own", "pool_salt"]).groupBy(*node).agg(score)
         if iteration % _ITERATIONS_PER_STAGE == 0:
             scores = materialize(scores)
     return scores.select("product_id", "score")
@@ -132,8 +138,8 @@ def _pool_links(shared: DataFrame, products: DataFrame) -> DataFrame:
     )
     own = products.selectExpr("*", "product_id as pool", "true as is_own", "1L as size", "-pools as weight")
     links = in_orders.unionByName(own)
-    links = links.withColumns({"product_salts": _salts(links, F.col("pools")), "pool_salts": _salts(links, F.col("size"))})
-    return links.selectExpr(
+    salts = {"product_salts": _salts(links, F.col("pools")), "pool_salts": _salts(links, F.col("size"))}
+    return links.withColumns(salts).selectExpr(
         "* except (pools, size)",
         "pmod(hash(pool), product_salts) as product_salt",
         "pmod(hash(product_id), pool_salts) as pool_salt",

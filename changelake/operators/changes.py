@@ -20,6 +20,9 @@ from changelake.records import RECORD_IDENTITY, route
 
 CHANGE_ORDER = ("event_time", "record_offset", "partition_no")
 
+# The columns by which a stored change is ordered and applied, for use in schemas.
+CHANGE_DDL = "event_time timestamp, record_offset bigint, partition_no int, is_delete boolean"
+
 # Identifies a row among those of all entities. ``row_line`` is null where the id is the whole key.
 ROW_KEY = ("entity", "row_id", "row_line")
 

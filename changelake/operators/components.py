@@ -45,4 +45,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points to a root has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) as (node, points)")
-    return ends.groupBy("node").agg(F.expr("bool_or(points) and count(*) > 1").alias("tangled")).where("tangled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(points) and count(*) > 1 as is_tangled"))
+    return nodes.where("is_tangled").isEmpty()

@@ -8,60 +8,93 @@ narrow transform that parses each value once, and works on batches and streams a
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
 
-from changelake.entities import Entity, Field
-from changelake.functions.json_text import decode_utf8, with_json_object
+from changelake.entities import Entity, Field, Kind
+from changelake.functions.json_text import json_object_reader
 from changelake.functions.values import read_as, read_integer
 from changelake.records import route
 
-# The image type for readers that must see every field, declared or not.
-ANY_FIELDS = MapType(StringType(), StringType())
-
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
-def _text_fields(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in dict.fromkeys(names)])
+@dataclass(frozen=True)
+class ImageShape:
+    """What to keep of a row image: a struct of the named ``fields``, or without any a map of all.
+
+    Values are text. Those of the ``verbatim`` fields, by default all, keep the spelling they were sent in.
+    """
+
+    fields: tuple[str, ...] | None = None
+    verbatim: tuple[str, ...] | None = None
+
+    @property
+    def data_type(self) -> DataType:
+        return MapType(StringType(), StringType()) if self.fields is None else _text_fields(self.fields)
+
+    def verbatim_values(self, image: Column) -> list[Column]:
+        return [F.map_values(image)] if self.verbatim is None else [image[name] for name in self.verbatim]
+
+
+ALL_FIELDS = ImageShape()
 
+# Cheaper than ALL_FIELDS, for readers that only ask which fields are there and which are null.
+FIELD_NAMES = ImageShape(verbatim=())
 
-def mapped_fields(*entities: Entity) -> StructType:
-    """The image type that holds only the declared fields, so the parser skips all others."""
-    return _text_fields([name for entity in entities for field in entity.fields for name in field.spellings])
+
+def mapped_fields(*entities: Entity) -> ImageShape:
+    """Only the declared fields, so the parser skips all others. A number reads the same in any spelling."""
+    spellings = [(name, field.kind) for entity in entities for field in entity.fields for name in field.spellings]
+    return ImageShape(
+        fields=tuple(dict(spellings)),
+        verbatim=tuple(dict.fromkeys(name for name, kind in spellings if kind is not Kind.NUMBER)),
+    )
+
+
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def envelope_schema(image_type: DataType) -> StructType:
+def envelope_schema(images: ImageShape) -> StructType:
     """The envelope with all values as text; they are typed later, field by field."""
     return StructType(
         [
-            StructField("before", image_type),
-            StructField("after", image_type),
+            StructField("before", images.data_type),
+            StructField("after", images.data_type),
             StructField("source", _text_fields(["table", "txId"])),
             *_text_fields(["op", "ts_ms", "transaction"]),
         ]
     )
 
 
-def parse_envelopes(records: DataFrame, image_type: DataType = ANY_FIELDS) -> DataFrame:
+def parse_envelopes(records: DataFrame, images: ImageShape = ALL_FIELDS) -> DataFrame:
     """Adds the envelope's fields to every record. No value fails: what cannot be read is null.
 
     ``has_envelope`` is false for tombstones and for anything but one JSON object in UTF-8.
     ``source_time`` is the time the envelope states; ``event_time`` falls back to ``record_ts``.
     """
-    decoded = records.withColumn("_text", decode_utf8(F.col("record_value")))
-    parsed = with_json_object(decoded, "envelope", F.col("_text"), envelope_schema(image_type))
-    return parsed.withColumns(_envelope_columns()).drop("_text", "envelope")
+    return _envelope_reader(images)(records).withColumns(_envelope_columns()).drop("envelope")
+
+
+@cache
+def _envelope_reader(images: ImageShape) -> Callable[[DataFrame], DataFrame]:
+    def verbatim(envelope: Column) -> list[Column]:
+        own = [envelope["op"], envelope["ts_ms"], envelope["source"]["table"], envelope["source"]["txId"]]
+        return own + images.verbatim_values(envelope["before"]) + images.verbatim_values(envelope["after"])
+
+    return json_object_reader("record_value", "envelope", envelope_schema(images), verbatim)
 
 
 @cache
 def _envelope_columns() -> dict[str, Column]:
     envelope = F.col("envelope")
     millis = read_integer(envelope["ts_ms"])
-    source_time = F.when(millis.between(0, _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
+    source_time = F.when((millis >= 0) & (millis <= _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
     return {
         "has_envelope": envelope.isNotNull(),
         "op": envelope["op"],
@@ -99,8 +132,9 @@ def typed_columns(image: str, entities: tuple[Entity, ...]) -> dict[str, Column]
             topics.setdefault(field, []).append(entity.topic)
     readings: dict[str, list[Column]] = {}
     for field, on in topics.items():
-        value = F.when(F.col("topic").isin(on), read_as(field_text(image, field), field.kind))
-        readings.setdefault(field.column, []).append(value)
+        value = read_as(field_text(image, field), field.kind)
+        is_common = len(on) == len(entities)
+        readings.setdefault(field.column, []).append(value if is_common else F.when(F.col("topic").isin(on), value))
     return {column: F.coalesce(*values) for column, values in readings.items()}
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import Kind
-from changelake.functions.values import read_as, read_integer, read_number
+from changelake.functions.values import read_as, read_integer, read_number, spells_number
 
 # From narrowest to widest. A column gets the narrowest kind that holds all its values.
 _KINDS = (Kind.LONG, Kind.NUMBER, Kind.TEXT)
@@ -17,7 +17,8 @@ _KIND_OF_TYPE = {kind.data_type.simpleString(): kind for kind in _KINDS}
 
 def _width_needed(text: Column) -> Column:
     is_whole = ~text.contains(".") & read_integer(text).isNotNull()
-    return F.when(is_whole, 0).when(read_number(text).isNotNull(), 1).when(text.isNotNull(), 2)
+    as_number = F.when(is_whole, 0).when(read_number(text).isNotNull(), 1).otherwise(2)
+    return F.when(spells_number(text), as_number).when(text.isNotNull(), 2)
 
 
 def column_types(texts: DataFrame) -> DataFrame:
@@ -44,4 +45,5 @@ def infer_kinds(texts: DataFrame) -> list[Kind]:
 
 def with_kinds(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Reads each column as its kind."""
-    return texts.withColumns({name: read_as(F.col(name), kind) for name, kind in zip(texts.columns, kinds, strict=True)})
+    columns = zip(texts.columns, kinds, strict=True)
+    return texts.withColumns({name: read_as(F.col(name), kind) for name, kind in columns})

@@ -11,7 +11,7 @@ from changelake.entities import ENTITIES, Entity, Field, Kind
 from changelake.functions.times import millis_between, utc_day
 from changelake.jobs import job
 from changelake.operators.changes import ROW_KEY, classify, once, read_changes
-from changelake.operators.envelope import by_entity, mapped_fields, parse_envelopes, typed_columns
+from changelake.operators.envelope import FIELD_NAMES, by_entity, mapped_fields, parse_envelopes, typed_columns
 from changelake.operators.history import in_change_order
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, previous_row
@@ -63,7 +63,7 @@ def contradictions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     before = typed_columns("before", tuple(entities))
     claimed = F.struct(*[value.alias(column) for column, value in before.items()]).alias("claimed")
     changes = in_change_order(read_changes(records, *entities), ROW_KEY, "op", claimed, *before)
-    mismatch = " or ".join(f"(claimed.{name} is not null and not claimed.{name} <=> previous.{name})" for name in before)
+    mismatch = " or ".join(f"not (claimed.{name} is null or claimed.{name} <=> previous.{name})" for name in before)
     finding = f"""case
         when previous.is_delete <=> false then case
             when op = 'c' then 'insert_on_existing'
@@ -91,6 +91,10 @@ def _field_edit(field: Field) -> Column:
     )
 
 
+def _field_edits(entity: Entity) -> Column:
+    return F.array(*[_field_edit(entity.field(column)) for column in entity.value_columns])
+
+
 def field_changes(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per field that differs between two consecutive upserts of a row.
 
@@ -98,9 +102,10 @@ def field_changes(records: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
     """
     columns = dict.fromkeys(column for entity in entities for column in entity.value_columns)
     changes = in_change_order(read_changes(records, *entities), ROW_KEY, "topic", *columns)
-    updates = changes.annotate(previous=previous_row("is_delete", *columns)).where("not (is_delete or previous.is_delete)")
-    edits = by_entity(entities, lambda entity: F.array(*[_field_edit(entity.field(name)) for name in entity.value_columns]))
-    return updates.rows.withColumn("edit", F.explode(edits)).where("edit is not null").selectExpr(
+    paired = changes.annotate(previous=previous_row("is_delete", *columns)).rows
+    updates = paired.where("not is_delete and not previous.is_delete")
+    edits = updates.withColumn("edit", F.explode(by_entity(entities, _field_edits)))
+    return edits.where("edit is not null").selectExpr(
         "entity",
         "partition_no",
         "record_offset",
@@ -117,7 +122,7 @@ def field_changes(records: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
 def schema_drift(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """When and how often each field occurs in a topic's after images, and whether Silver reads it."""
-    images = parse_envelopes(records).where("after is not null").selectExpr(
+    images = parse_envelopes(records, FIELD_NAMES).where("after is not null").selectExpr(
         *RECORD_IDENTITY,
         "record_ts",
         "array_distinct(map_keys(after)) as names",
@@ -134,7 +139,7 @@ def schema_drift(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    is_mapped = by_entity(entities, lambda entity: F.col("field_name").isin(mapped_fields(entity).names))
+    is_mapped = by_entity(entities, lambda entity: F.col("field_name").isin(*mapped_fields(entity).fields))
     return look_up(fields, shapes.groupBy("topic").agg(F.sum("images").alias("images")), "topic").select(
         "topic",
         "field_name",

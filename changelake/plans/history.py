@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.entities import CUSTOMER, ENTITIES, PRODUCT, Entity
+from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, Entity
 from changelake.functions.times import utc_day
 from changelake.jobs import job
 from changelake.operators.calendar import fill_gaps
@@ -78,3 +78,9 @@ def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows how many rows each source table held at the end of every day."""
     return table_growth(read_log(spark, data_dir))
+
+
+@job
+def cdc_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists every version of each order line with the interval in which it was valid."""
+    return version_history(read_log(spark, data_dir), ORDER_LINE)

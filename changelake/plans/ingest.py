@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from changelake.concurrency import side_by_side
 from changelake.entities import CUSTOMER, Entity, Kind
 from changelake.functions.names import normalize_columns, safe_name, unique_safe_names
 from changelake.jobs import job
+from changelake.operators.counts import row_counts
 from changelake.operators.inference import column_types, infer_kinds, with_kinds
 from changelake.operators.joins import union_all
 from changelake.sinks.database import Database, FolderDatabase
 from changelake.sinks.lake import Lake
-from changelake.sinks.tables import Table
+from changelake.sinks.tables import Table, small_table
 from changelake.sources.csv_archive import export_folder
 from changelake.sources.csv_files import EXTENSION, CsvExport, export_names, read_export
 from changelake.sources.datasets import read_table
@@ -52,13 +53,6 @@ def typed_rows(export: CsvExport, entity: Entity | None = None) -> DataFrame:
     return normalize_columns(with_kinds(texts, kinds).toDF(*export.header))
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()
-    )
-
-
 def load_exports(
     spark: SparkSession,
     folder: str,
@@ -77,20 +71,15 @@ def load_exports(
     column_names = {export.file_name: ",".join(unique_safe_names(export.header)) for export in exports}
     declared = {entity.name: entity for entity in entities}
 
-    def load(export: CsvExport) -> DataFrame:
+    def load(export: CsvExport) -> tuple:
         table = export.table_name
         database.replace(table, typed_rows(export, declared.get(table)))
         rejects = Table(spark, f"{rejects_dir}/{table}").replace(export.bad_records())
-        counts = row_counts({"loaded": database.read(table), "rejected": rejects})
-        return counts.agg(
-            F.lit(table).alias("table_name"),
-            F.lit(export.file_name).alias("file_name"),
-            F.lit(column_names[export.file_name]).alias("column_names"),
-            F.expr("sum(row_count) filter (where table_name = 'loaded') as row_count"),
-            F.expr("sum(row_count) filter (where table_name = 'rejected') as bad_records"),
-        )
+        counts = dict(row_counts({"loaded": database.read(table), "rejected": rejects}).collect())
+        return table, export.file_name, column_names[export.file_name], counts["loaded"], counts["rejected"]
 
-    return union_all(side_by_side(spark, load, exports))
+    report = "table_name string, file_name string, column_names string, row_count bigint, bad_records bigint"
+    return small_table(spark, side_by_side(spark, load, exports), report)
 
 
 def load_csv_folder(

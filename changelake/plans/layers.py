@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake.entities import ORDER_LINE
 from changelake.jobs import job
 from changelake.operators import layers
-from changelake.operators.envelope import after_images, parse_envelopes
+from changelake.operators.envelope import FIELD_NAMES, after_images, parse_envelopes
 from changelake.operators.layers import distinct_messages
 from changelake.records import RECORD_IDENTITY, subscribed
 from changelake.sinks.lake import Lake
@@ -16,7 +16,7 @@ from changelake.sources.datasets import read_log
 
 def envelope_index(records: DataFrame) -> DataFrame:
     """The envelope fields of every distinct record, and how many fields each of its images has."""
-    index = parse_envelopes(records).selectExpr(
+    index = parse_envelopes(records, FIELD_NAMES).selectExpr(
         *RECORD_IDENTITY,
         "has_envelope",
         "op",

@@ -18,10 +18,10 @@ from changelake.functions.times import utc, utc_month
 from changelake.functions.values import total
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, ROW_KEY, classify, latest_changes, read_changes
-from changelake.operators.joins import look_up, union_all
+from changelake.operators.counts import row_counts
+from changelake.operators.joins import look_up
 from changelake.operators.layers import DIM_CUSTOMER, SILVER_CUSTOMER, LayerTable, typed_images
-from changelake.plans.merges import split_by_arrival
-from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY
+from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY, split_by_arrival
 from changelake.sinks.lake import BRONZE, Lake
 from changelake.sinks.scratch import cached, materialize
 from changelake.sinks.tables import Table, small_table
@@ -36,6 +36,7 @@ _MOST_BROADCAST_GROUPS = 100_000
 
 def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     """Replaces all Silver and Gold tables with what the records in Bronze give, parsing them once."""
+    lake.recover()
     bronze = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("replayed")))
     images = materialize(typed_images(bronze, lake.layout, keep=["segment"]))
 
@@ -82,7 +83,8 @@ def compact_bronze(lake: Lake, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
 
 def bronze_inventory(lake: Lake) -> DataFrame:
     """The rows, bytes, time span and data files of every topic and month in Bronze."""
-    return lake.bronze.read().withColumn("file", F.input_file_name()).groupBy("topic", utc_month("record_ts").alias("record_month")).agg(
+    records = lake.bronze.read().withColumn("file", F.input_file_name())
+    return records.groupBy("topic", utc_month("record_ts").alias("record_month")).agg(
         F.count("*").alias("row_count"),
         total(F.length("record_value")).alias("value_bytes"),
         F.min("record_ts").alias("first_ts"),
@@ -133,7 +135,7 @@ def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
         raise ValueError(f"Silver and Gold do not keep the whole key of {entity.name}")
     lake.recover()
     latest = latest_changes(read_changes(lake.records(), entity), entity)
-    deleted = materialize(latest.where("is_delete").select(F.col(entity.key[0]).alias("row_id"), F.lit(True).alias("purged")))
+    deleted = materialize(latest.where("is_delete").select(F.col(entity.key[0]).alias("row_id")))
 
     def purge_layer(table: LayerTable) -> Erasure:
         stored = lake.layer(table)
@@ -166,23 +168,16 @@ def bronze_replay(
     lake.append_bronze(early)
     replay(lake)
     lake.append_bronze(late)
-    stale_counts = side_by_side(spark, lambda table: lake.layer(table).read().count(), lake.layout)
+    stale = materialize(row_counts(lake.layer_ids()).withColumnRenamed("row_count", "rows_before"))
     replay(lake)
-    return union_all(
-        lake.layer(table).read().agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(stale_count).cast("bigint").alias("rows_before"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(table.id_column).alias("distinct_ids"),
-            F.min(table.id_column).alias("min_id"),
-            F.max(table.id_column).alias("max_id"),
-        )
-        for table, stale_count in zip(lake.layout, stale_counts)
-    )
+    ids = ("count(distinct row_id) as distinct_ids", "min(row_id) as min_id", "max(row_id) as max_id")
+    return stale.join(row_counts(lake.layer_ids(), *map(F.expr, ids)), "table_name")
 
 
 @job
-def bronze_file_compaction(spark: SparkSession, data_dir: str, lake_dir: str | None = None, appends: int = 12) -> DataFrame:
+def bronze_file_compaction(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, appends: int = 12
+) -> DataFrame:
     """Loads the log into Bronze in many small appends, compacts it, and lists what each month holds."""
     lake = Lake.at(spark, lake_dir)
     records, arrival = read_log(spark, data_dir, spread=False), F.unix_micros("record_ts")
@@ -200,9 +195,8 @@ def bronze_retention(
     lake = Lake.at(spark, lake_dir)
     lake.append_bronze(read_log(spark, data_dir))
     apply_retention(lake, cutoff)
-    return lake.records().select(
-        *RECORD_IDENTITY, retention_reason(cutoff).alias("reason"), F.length("record_value").cast("bigint").alias("value_bytes")
-    )
+    kept = lake.records().withColumn("reason", retention_reason(cutoff))
+    return kept.selectExpr(*RECORD_IDENTITY, "reason", "bigint(length(record_value)) as value_bytes")
 
 
 @job

@@ -11,21 +11,17 @@ from changelake.entities import CUSTOMER, ORDER_LINE, PRODUCT, Entity
 from changelake.functions.times import utc
 from changelake.functions.values import read_day, total
 from changelake.jobs import job
-from changelake.operators.changes import CHANGE_ORDER, current_state, read_changes, state_as_of
+from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, current_state, read_changes, state_as_of
 from changelake.operators.joins import union_all
 from changelake.operators.ordered import Ordered, running_count
+from changelake.records import split_by_arrival
 from changelake.sinks.lake import Lake
-from changelake.sinks.mirror import CHANGE_COLUMNS_DDL, Mirror
+from changelake.sinks.mirror import Mirror
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable, id_bucket
+from changelake.sinks.versions import BucketedTable, VersionedTable
 from changelake.sources.datasets import DUMP_TIME, read_log, read_source_rows
 
 
-def split_by_arrival(records: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    """The records that reached the broker before ``moment``, and the rest."""
-    return records.where(F.col("record_ts") < moment), records.where(F.col("record_ts") >= moment)
-
-
 def bootstrap_from_dump(mirror: Mirror, dump: DataFrame, dumped_at: datetime, records: DataFrame) -> DataFrame:
     """Starts a mirror from a dump in lake columns, then merges the changes made after the dump.
 
@@ -34,10 +30,12 @@ def bootstrap_from_dump(mirror: Mirror, dump: DataFrame, dumped_at: datetime, re
     """
     entity = mirror.entity
     kept = dump.dropna(subset=entity.key).groupBy(*entity.key).agg(F.max(F.struct(*dump.columns)).alias("row"))
-    as_changes = kept.selectExpr("row.*", "bigint(null) as record_offset", "int(null) as partition_no", "false as is_delete")
-    mirror.merge(as_changes.withColumn("event_time", F.lit(dumped_at)), version=0)
+    # A dump row is an upsert at the dump's time that came under no offset.
+    dumped = kept.selectExpr("row.*", "bigint(null) record_offset", "int(null) partition_no", "false is_delete")
+    mirror.merge(dumped.withColumn("event_time", F.lit(dumped_at)), version=0)
     mirror.merge(read_changes(records, entity).where(F.col("event_time") > dumped_at), mirror.versions.latest() + 1)
-    return mirror.read("record_offset").selectExpr(*entity.columns, "if(record_offset is null, 'dump', 'log') as origin")
+    origin = "if(record_offset is null, 'dump', 'log') as origin"
+    return mirror.read("record_offset").selectExpr(*entity.columns, origin)
 
 
 def restore(table: VersionedTable, records: DataFrame, entity: Entity, moment: datetime) -> DataFrame:
@@ -77,9 +75,13 @@ class MonthlyFacts:
 
     def refresh(self, records: DataFrame) -> list[str]:
         """Applies newly arrived records and returns the months rewritten. Months left empty are dropped."""
-        self._mirror.merge(read_changes(records, ORDER_LINE), self._mirror.versions.latest() + 1)
-        pending = range(self.table.latest() + 1, self._mirror.versions.latest() + 1)
-        return sorted({month for version in pending for month in self._publish(version)})
+        months = set()
+        version = self._mirror.versions.latest()
+        if version > self.table.latest():
+            # The previous refresh died between its two tables.
+            months.update(self._publish(version))
+        self._mirror.merge(read_changes(records, ORDER_LINE), version + 1)
+        return sorted(months.union(self._publish(version + 1)))
 
     def _publish(self, version: int) -> list[str]:
         with cached(self._mirror.net_changes(version)) as changed:
@@ -113,35 +115,46 @@ class CustomerDimension:
     """
 
     def __init__(self, lake: Lake) -> None:
-        change = f"struct<{CHANGE_COLUMNS_DDL}, email string>"
+        change = f"struct<{CHANGE_DDL}, email string>"
         schema = f"customer_id bigint, customer_sk bigint, last_change {change}, last_upsert {change}"
-        self.table = VersionedTable(lake.spark, lake.path("gold/dim_customer_keyed"), schema, id_bucket("customer_id"))
+        self.table = BucketedTable(lake.spark, lake.path("gold/dim_customer_keyed"), schema, "customer_id")
 
     def merge(self, records: DataFrame) -> int:
         """Merges newly arrived records and returns the new version. New keys continue the sequence."""
         previous = self.table.latest()
-        changes = read_changes(records, CUSTOMER, ORDER_LINE)
-        is_customer, is_upsert = F.col("entity") == CUSTOMER.name, ~F.col("is_delete")
-        change = F.struct(*CHANGE_ORDER, "is_delete", "email")
-        mentions = changes.where(F.col("customer_id").isNotNull() & (is_customer | is_upsert)).groupBy("customer_id").agg(
-            F.max(F.when(is_customer, change)).alias("last_change"),
-            F.max(F.when(is_customer & is_upsert, change)).alias("last_upsert"),
-        )
         last_key = self.table.read(previous).agg(F.max("customer_sk")).first()[0] or 0
-        with cached(mentions):
+        with cached(self._mentions(records)) as mentions:
             buckets = self.table.parts_of(mentions)
             both = union_all([self.table.read(previous, buckets), mentions])
-            merged = both.groupBy("customer_id").agg(*[F.max(name).alias(name) for name in both.columns[1:]])
-            with cached(merged):
-                new = Ordered.by(merged.where("customer_sk is null"), [], ["customer_id"]).annotate(no=running_count())
-                keyed = new.rows.withColumn("customer_sk", F.col("no") + last_key)
-                self.table.write(union_all([merged.where("customer_sk is not null"), keyed]), previous + 1, buckets)
+            greatest = [F.max(name).alias(name) for name in ("customer_sk", "last_change", "last_upsert")]
+            with cached(both.groupBy("customer_id").agg(*greatest)) as merged:
+                self.table.write(self._with_keys(merged, last_key), previous + 1, buckets)
         return previous + 1
 
     def read(self, version: int | None = None) -> DataFrame:
         """Each customer's key, last known email and status: ``live``, ``deleted`` or ``inferred``."""
-        status = "case when last_change is null then 'inferred' when last_change.is_delete then 'deleted' else 'live' end"
-        return self.table.read(version).selectExpr("customer_id", "customer_sk", f"{status} as status", "last_upsert.email")
+        status = """case
+            when last_change is null then 'inferred' when last_change.is_delete then 'deleted' else 'live'
+        end as status"""
+        return self.table.read(version).selectExpr("customer_id", "customer_sk", status, "last_upsert.email")
+
+    @staticmethod
+    def _mentions(records: DataFrame) -> DataFrame:
+        """Every customer id in the records, with their last change and last upsert if they have any."""
+        is_customer, is_upsert = F.col("entity") == CUSTOMER.name, ~F.col("is_delete")
+        changes = read_changes(records, CUSTOMER, ORDER_LINE).where(is_customer | is_upsert)
+        change = F.struct(*CHANGE_ORDER, "is_delete", "email")
+        return changes.dropna(subset="customer_id").groupBy("customer_id").agg(
+            F.max(F.when(is_customer, change)).alias("last_change"),
+            F.max(F.when(is_customer & is_upsert, change)).alias("last_upsert"),
+        )
+
+    @staticmethod
+    def _with_keys(customers: DataFrame, last_key: int) -> DataFrame:
+        """Numbers the customers without a key in order of their ids, so a retried task gives the same keys."""
+        new = Ordered.by(customers.where("customer_sk is null"), [], ["customer_id"]).annotate(no=running_count())
+        keyed = new.rows.withColumn("customer_sk", F.col("no") + last_key).drop("no")
+        return customers.where("customer_sk is not null").unionByName(keyed)
 
 
 @job
@@ -158,7 +171,7 @@ def product_table_restore(
 ) -> DataFrame:
     """Writes the current products, then rolls the table back to ``moment``, as after a bad price load."""
     records = read_log(spark, data_dir)
-    table = VersionedTable(spark, Lake.at(spark, lake_dir).path("gold/product_versions"), PRODUCT.schema, id_bucket("product_id"))
+    table = BucketedTable(spark, Lake.at(spark, lake_dir).path("gold/product_versions"), PRODUCT.schema, "product_id")
     table.write(current_state(records, PRODUCT), table.latest() + 1)
     return restore(table, records, PRODUCT, moment)
 
@@ -183,5 +196,6 @@ def dim_customer_surrogate_merge(
     dimension = CustomerDimension(Lake.at(spark, lake_dir))
     versions = [dimension.merge(records) for records in split_by_arrival(read_log(spark, data_dir), loaded_until)]
     return union_all(
-        dimension.read(version).select(F.lit(load_no).alias("load_no"), "*") for load_no, version in enumerate(versions, 1)
+        dimension.read(version).select(F.lit(load_no).alias("load_no"), "*")
+        for load_no, version in enumerate(versions, 1)
     )

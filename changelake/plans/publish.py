@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, TOPIC_PREFIX, Entity
+from changelake.functions.names import names_where
 from changelake.jobs import job
 from changelake.operators.capture import diff_events, encode_events, snapshot_events
-from changelake.operators.changes import classify, interpret
-from changelake.operators.envelope import parse_envelopes
+from changelake.operators.changes import classify
+from changelake.operators.envelope import mapped_fields
 from changelake.operators.joins import union_all
 from changelake.records import RECORD_SCHEMA
 from changelake.sinks.lake import Lake
@@ -67,12 +68,12 @@ def source_change_publish(spark: SparkSession, data_dir: str, lake_dir: str | No
     """Publishes the differences between the two database dumps and lists the messages."""
     old, new = read_dump(spark, data_dir, "prior"), read_dump(spark, data_dir)
     records = publish_changes(old, new, Lake.at(spark, lake_dir).path("messages"), DUMP_TIME)
-    changed = "sort_array(filter(map_keys(after), name -> not after[name] <=> before[name]))"
-    return interpret(parse_envelopes(records), *ENTITIES).selectExpr(
+    differs = {name: F.expr(f"not before.{name} <=> after.{name}") for name in mapped_fields(*ENTITIES).fields}
+    return classify(records, *ENTITIES).select(
         "topic",
         "row_id",
-        "row_line as line_item",
+        F.col("row_line").alias("line_item"),
         "op",
-        f"if(op = 'u', array_join({changed}, ','), null) as changed_columns",
-        "string(record_value) as message",
+        F.when(F.col("op") == "u", names_where(differs)).alias("changed_columns"),
+        F.col("record_value").cast("string").alias("message"),
     )

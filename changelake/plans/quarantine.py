@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.concurrency import side_by_side
 from changelake.entities import ENTITIES, Entity
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, classify, read_changes
+from changelake.operators.counts import row_counts
 from changelake.operators.validation import repair, validate
-from changelake.plans.ingest import row_counts
 from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY
 from changelake.sinks.lake import Lake
 from changelake.sinks.scratch import materialize
@@ -50,7 +49,7 @@ def split_valid(records: DataFrame, lake: Lake, entities: Sequence[Entity] = ENT
     for entity in entities:
         changes = valid.where(F.col("topic") == entity.topic)
         contents[f"silver/valid_{entity.name}"] = changes.select(*entity.columns, *CHANGE_ORDER, "is_delete")
-    written = dict(zip(contents, side_by_side(lake.spark, lambda name: lake.table(name).replace(contents[name]), contents)))
+    written = lake.replace_tables(contents)
 
     counts = dict(row_counts({"read": verdicts, "tombstones": verdicts.where("is_tombstone"), **written}).collect())
     log.info("Validation counts: %s", counts)
@@ -89,4 +88,5 @@ def quarantine_repair(spark: SparkSession, data_dir: str, lake_dir: str | None =
     lake = Lake.at(spark, lake_dir)
     lake.table(QUARANTINE).replace(_rejected(validate(read_log(spark, data_dir), ENTITIES)).distinct())
     changes = classify(release_repairable(lake), *ENTITIES)
-    return changes.selectExpr(*RECORD_IDENTITY, "repair", "op", "row_id", "row_line as line_item", "event_time").distinct()
+    report = changes.selectExpr(*RECORD_IDENTITY, "repair", "op", "row_id", "row_line as line_item", "event_time")
+    return report.distinct()

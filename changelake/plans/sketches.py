@@ -76,14 +76,15 @@ def dominant_ids(records: DataFrame, share: float, entities: Sequence[Entity] =
 
     def id_fields(entity: Entity) -> Column:
         ids = [field for field in entity.fields if field.kind is Kind.LONG]
-        return F.array(*[F.struct(F.lit(field.name).alias("field_name"), F.col(field.column).alias("id")) for field in ids])
+        return F.array(*[F.expr(f"struct('{field.name}' as field_name, {field.column} as id)") for field in ids])
 
     ids = after_images(records, *entities).select("entity", F.inline(by_entity(entities, id_fields)))
     sketched = ids.groupBy("entity", "field_name").agg(
         F.expr(f"approx_top_k(id, {_COUNTERS}, {_COUNTERS}) as leaders"), F.count("*").alias("entity_rows")
     )
     counted = sketched.selectExpr("entity", "field_name", "inline(leaders) as (id_value, approx_count)", "entity_rows")
-    return counted.where(F.col("id_value").isNotNull() & (F.col("approx_count") >= (share - _COUNT_ERROR) * F.col("entity_rows")))
+    dominates = F.col("approx_count") >= (share - _COUNT_ERROR) * F.col("entity_rows")
+    return counted.where(F.col("id_value").isNotNull() & dominates)
 
 
 @job

@@ -40,7 +40,11 @@ def profile(table: DataFrame) -> DataFrame:
 
 
 def _named_row(entity: Entity) -> list[Column]:
-    return [F.lit(entity.name).alias("entity"), F.col(entity.key[0]).alias("row_id"), row_line(entity).alias("line_item")]
+    return [
+        F.lit(entity.name).alias("entity"),
+        F.col(entity.key[0]).alias("row_id"),
+        row_line(entity).alias("line_item"),
+    ]
 
 
 def key_problems(rows: DataFrame, entity: Entity) -> DataFrame:
@@ -81,7 +85,8 @@ def reconcile(source: DataFrame, live: DataFrame, entity: Entity) -> DataFrame:
 def source_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles every column of the source tables before capture starts."""
     return union_all(
-        profile(table).select(F.lit(f"src_{name}").alias("table_name"), "*") for name, table in read_dump(spark, data_dir).items()
+        profile(table).select(F.lit(f"src_{name}").alias("table_name"), "*")
+        for name, table in read_dump(spark, data_dir).items()
     )
 
 

@@ -3,7 +3,8 @@ select file_name, column_no::int as column_no, table_name, column_names[column_n
         when count(field) = 0 then 'string'
         when count(field) = count(*) filter (integers[column_no] is not null and field not like '%.%') then 'bigint'
         when count(field) = count(*) filter (
-            regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') and isfinite(try_cast(field as double))
+            regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            and isfinite(try_cast(field as double))
         ) then 'double'
         else 'string'
     end as data_type,

@@ -1,5 +1,6 @@
 with recursive upserts as (
-    select customer_id, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as address
+    select customer_id,
+        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as address
     from changes
     where entity = 'customer' and not is_delete
 ),

@@ -1,5 +1,7 @@
 with sales as (
-    select category, order_day, revenue from live_lines left join live_products using (product_id) where order_day is not null
+    select category, order_day, revenue
+    from live_lines left join live_products using (product_id)
+    where order_day is not null
 ),
 calendar as (
     select category, unnest(generate_series(min(order_day), max(order_day), interval 1 day))::date as order_date

@@ -1,5 +1,6 @@
 with calendar as (
-    select entity, unnest(generate_series(min(event_time::date), max(event_time::date), interval 1 day))::date as event_day
+    select entity,
+        unnest(generate_series(min(event_time::date), max(event_time::date), interval 1 day))::date as event_day
     from changes
     group by entity
 ),

@@ -1,6 +1,7 @@
 with restored as (
     select * from changes
-    where entity = 'product' and not is_delete and event_time <= '2024-06-01' and coalesce(next_time > '2024-06-01', true)
+    where entity = 'product' and not is_delete
+        and event_time <= '2024-06-01' and coalesce(next_time > '2024-06-01', true)
 )
 select product_id,
     case

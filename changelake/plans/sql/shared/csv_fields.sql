@@ -30,7 +30,9 @@ csv_headers as (
 csv_rows as (
     select file_name,
         is_closed and len(fields) <= width as is_good,
-        list_transform(fields, lambda field: if(field in ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), null, field)) as texts,
+        list_transform(
+            fields, lambda field: if(field in ('', 'NA', 'N/A', 'NULL', 'null', 'NaN'), null, field)
+        ) as texts,
         list_transform(
             fields, lambda field: try_cast(regexp_extract(field, '^ *([+-]?\d+)(\.\d*)? *$', 1) as bigint)
         ) as integers

@@ -15,7 +15,8 @@ dumped_rows as (
     union all by name
     select *, 'product' as entity, productid as row_id, productid is not null as has_key from dumped_products
     union all by name
-    select *, 'salesorder' as entity, salesorderid as row_id, salesorderid is not null and lineitem is not null as has_key
+    select *, 'salesorder' as entity, salesorderid as row_id,
+        salesorderid is not null and lineitem is not null as has_key
     from dumped_lines
 ),
 greatest_dumped_rows as (

@@ -12,7 +12,8 @@ with cells as (
         unpivot include nulls (cell for column_name in (columns(*)))
 ),
 kinds as (
-    select *, column_name in ('firstname', 'lastname', 'emailaddress', 'productname', 'category', 'orderdate') as is_text
+    select *,
+        column_name in ('firstname', 'lastname', 'emailaddress', 'productname', 'category', 'orderdate') as is_text
     from cells
 )
 select table_name, column_name, count(*) as row_count, count(*) - count(cell) as null_count,

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def last_of_series(exists: Callable[[int], bool]) -> int:
+    """The last number of a series that counts from 0 without gaps, or -1, found without listing it."""
+    bound = 1
+    while exists(bound - 1):
+        bound *= 2
+    return bisect_left(range(bound), True, lo=bound // 2, key=lambda number: not exists(number)) - 1
+
+
 class Folder:
     """A folder on the file system that its path names. Names are relative to it."""
 
@@ -42,11 +51,6 @@ class Folder:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
-    def greatest_number(self, name: str = "") -> int:
-        """The greatest number among a folder's files named like ``17.json``, or -1."""
-        stems = (entry.partition(".")[0] for entry in self.names(name))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=-1)
-
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
@@ -63,7 +67,10 @@ class Folder:
             stream.write(text.encode())
         self.move(draft, name)
 
-    def first_line(self, name: str) -> str:
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file, or None if there is no such file."""
+        if not self.exists(name):
+            return None
         text = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._at(name)), "UTF-8")
         with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
             return reader.readLine()

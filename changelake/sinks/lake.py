@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from changelake.concurrency import side_by_side
 from changelake.entities import SUBSCRIPTION
 from changelake.operators.layers import LAYER_TABLES, LayerTable, typed_images
 from changelake.records import RECORD_COLUMNS, RECORD_SCHEMA, subscribed
-from changelake.sinks.files import Folder
+from changelake.sinks.files import Folder, last_of_series
 from changelake.sinks.scratch import new_folder
 from changelake.sinks.tables import Table
 
@@ -73,6 +74,11 @@ class Lake:
         """A derived table, which has whatever schema was last written to it."""
         return Table(self.spark, self.path(name), partition_by=partition_by, format=self.format)
 
+    def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replaces several derived tables side by side and returns them read back."""
+        written = side_by_side(self.spark, lambda name: self.table(name).replace(contents[name]), contents)
+        return dict(zip(contents, written))
+
     @property
     def bronze(self) -> Table:
         schema = StructType([*RECORD_SCHEMA, _SEGMENT])
@@ -86,6 +92,10 @@ class Lake:
         """The raw records in Bronze."""
         return self.bronze.read().select(*RECORD_COLUMNS)
 
+    def layer_ids(self) -> dict[str, DataFrame]:
+        """The ``row_id`` of every row in Silver and Gold, by table."""
+        return {table.name: self.layer(table).read().select(table.id_column).toDF("row_id") for table in self.layout}
+
     def append_bronze(self, records: DataFrame) -> None:
         """Appends the records of subscribed topics unchanged, outside any stream."""
         kept = subscribed(records, self.subscription)
@@ -118,7 +128,7 @@ class Lake:
 
     def last_finished_batch(self) -> int:
         """The id of the newest finished micro-batch, or -1."""
-        return self._log_folder().greatest_number()
+        return last_of_series(self.has_finished)
 
     def batch_log(self) -> DataFrame:
         """Status, row count and error for every finished micro-batch and table."""
@@ -145,8 +155,9 @@ class Snapshot:
     batch_id: int
 
     def read(self, table: LayerTable) -> DataFrame:
-        layer = table.name.partition("/")[0]
-        partial = self.lake.batch_log().where(F.col("table_name").startswith(layer) & (F.col("status") != "written"))
+        same_layer = F.col("table_name").startswith(table.name.partition("/")[0])
+        incomplete = self.lake.batch_log().where(same_layer & (F.col("status") != "written"))
         batch_id = F.regexp_extract("segment", rf"\A{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint")
         rows = self.lake.layer(table).read().withColumn("batch_id", F.coalesce(batch_id, F.lit(-1)))
-        return rows.where(F.col("batch_id") <= self.batch_id).join(partial, "batch_id", "anti").select(table.schema.names)
+        finished = rows.where(F.col("batch_id") <= self.batch_id)
+        return finished.join(incomplete, "batch_id", "anti").select(table.schema.names)

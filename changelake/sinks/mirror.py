@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.entities import Entity
-from changelake.operators.changes import CHANGE_ORDER, latest_changes, live_rows, two_states
+from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, latest_changes, live_rows, two_states
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable, id_bucket
-
-CHANGE_COLUMNS_DDL = "event_time timestamp, record_offset bigint, partition_no int, is_delete boolean"
+from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 
 
 class Mirror:
@@ -23,8 +21,8 @@ class Mirror:
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
-        schema = StructType([*entity.schema, *StructType.fromDDL(CHANGE_COLUMNS_DDL)])
-        self.versions = VersionedTable(spark, path, schema, id_bucket(entity.key[0]), keep_versions=2)
+        schema = StructType([*entity.schema, *StructType.fromDDL(CHANGE_DDL)])
+        self.versions = BucketedTable(spark, path, schema, entity.key[0], STREAM_VERSIONS)
 
     def merge(self, changes: DataFrame, version: int) -> None:
         """Merges ``changes`` as the given version, unless it exists. Only touched buckets are rewritten."""

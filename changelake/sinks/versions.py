@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.functions.times import floor_div
-from changelake.sinks.files import Folder, literal_path
+from changelake.settings import max_splits
+from changelake.sinks.files import Folder, last_of_series, literal_path
 from changelake.sinks.tables import as_schema, no_rows
 
+# A stream needs the version before the newest to repeat a batch, and readers may still be on it.
+STREAM_VERSIONS = 2
 
-def id_bucket(id_column: str, ids_per_bucket: int = 4096, buckets: int = 4096) -> Column:
-    """Divides a keyed table into buckets of neighbouring ids.
-
-    New and recently edited rows have ids close together, so a batch of changes touches few buckets.
-    """
-    return F.pmod(floor_div(F.coalesce(id_column, F.lit(0)), ids_per_bucket), F.lit(buckets))
+_NEIGHBOURING_IDS = 4096
+_BUCKET_COUNT_FILE = "_buckets"
 
 
 class VersionedTable:
@@ -40,7 +39,7 @@ class VersionedTable:
         path: str,
         schema: StructType | str,
         part: Column | None = None,
-        part_name: str = "bucket",
+        part_name: str = "part",
         keep_versions: int | None = None,
     ) -> None:
         self._spark = spark
@@ -55,7 +54,7 @@ class VersionedTable:
 
     def latest(self) -> int:
         """The newest version. They count from 0, and -1 is the empty table before the first."""
-        return self._folder.greatest_number("_versions")
+        return last_of_series(self.has)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` belong to."""
@@ -103,8 +102,31 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _index(self, version: int) -> dict[str, str]:
-        return json.loads(self._folder.first_line(self._index_name(version))) if version >= 0 else {}
+        text = self._folder.first_line(self._index_name(version)) if version >= 0 else "{}"
+        if text is None:
+            raise LookupError(f"{self._folder.path} has no version {version}")
+        return json.loads(text)
 
     @staticmethod
     def _index_name(version: int) -> str:
         return f"_versions/{version}.json"
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table whose parts are buckets of an id column.
+
+    Neighbouring ids share a bucket. New and recently edited rows have ids close together, so a batch
+    of changes touches few buckets. Their number suits the cluster that first writes the table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, id_column: str, keep_versions: int | None = None
+    ) -> None:
+        self._bucket_count = int(Folder(spark, path).first_line(_BUCKET_COUNT_FILE) or max_splits(spark))
+        run = floor_div(F.coalesce(id_column, F.lit(0)), _NEIGHBOURING_IDS)
+        super().__init__(spark, path, schema, F.pmod(run, F.lit(self._bucket_count)), "bucket", keep_versions)
+
+    def write(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
+        if not self._folder.exists(_BUCKET_COUNT_FILE):
+            self._folder.create(_BUCKET_COUNT_FILE, str(self._bucket_count))
+        super().write(rows, version, parts)

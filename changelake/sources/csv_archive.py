@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.csv_text import leaves_quote_open
@@ -28,20 +30,9 @@ def unpack_archive(files: DataFrame, records: DataFrame, target: str) -> None:
     if not headers:
         return
 
-    names, texts = (F.lit(list(column)) for column in zip(*headers))
-    file_no = F.array_position(names, F.col("file_name")).cast("int") - 1
-    listed = records.withColumn("file_no", file_no).where("file_no >= 0")
-    listed = listed.withColumns({"leads": place_in_partition() == 0, "apart": leaves_quote_open(F.col("record_text"))})
-    lines = listed.withColumn("headers", texts).selectExpr(
-        """inline(concat(
-            if(leads, transform(headers, (text, i) -> struct(i as file_no, 'shared' as piece, null as place, text)), array()),
-            if(apart, array(struct(file_no, string(record_no) as piece, null as place, headers[file_no] as text)), array()),
-            array(struct(file_no, if(apart, string(record_no), 'shared') as piece, record_no as place, record_text as text))
-        ))"""
-    )
     staging = folder.new_subfolder(".")
-    ordered = lines.sortWithinPartitions("file_no", "piece", "place").drop("place")
-    ordered.write.partitionBy("file_no", "piece").mode("append").text(f"{folder.path}/{staging}")
+    lines = _with_headers(records, dict(headers)).sortWithinPartitions("file_no", "piece", "record_no")
+    lines.drop("record_no").write.partitionBy("file_no", "piece").mode("append").text(f"{folder.path}/{staging}")
     for number, (name, header) in enumerate(headers):
         parts = f"{staging}/file_no={number}"
         if not folder.exists(parts):
@@ -50,8 +41,35 @@ def unpack_archive(files: DataFrame, records: DataFrame, target: str) -> None:
     folder.discard(staging)
 
 
+def _with_headers(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The records as lines of parts, with one header line, which has no ``record_no``, for every part."""
+    shared, no_number = F.lit("shared"), F.lit(None).cast("bigint")
+
+    def line(*values: Column) -> Column:
+        return F.struct(*values).cast("struct<file_no int, piece string, record_no bigint, text string>")
+
+    header_texts = F.lit(list(headers.values()))
+    file_no, piece = F.col("file_no"), F.col("piece")
+    placed = records.where(F.col("file_name").isin(*headers)).withColumns(
+        {
+            "file_no": F.array_position(F.lit(list(headers)), F.col("file_name")).cast("int") - 1,
+            "piece": F.when(leaves_quote_open(F.col("record_text")), F.expr("string(record_no)")).otherwise(shared),
+            "is_first": place_in_partition() == 0,
+        }
+    )
+    shared_headers = F.transform(header_texts, lambda text, number: line(number, shared, no_number, text))
+    own_header = F.array(line(file_no, piece, no_number, F.get(header_texts, file_no)))
+    lines = F.concat(
+        F.when(F.col("is_first"), shared_headers).otherwise(F.array()),
+        F.when(piece != shared, own_header).otherwise(F.array()),
+        F.array(line(file_no, piece, F.col("record_no"), F.col("record_text"))),
+    )
+    return placed.select(F.inline(lines))
+
+
 def export_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpacks a dataset's archive into the session's shared folder and returns the path."""
     target = new_folder(spark, "exports")
-    unpack_archive(read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "csv_records"), target)
+    records = read_table(spark, data_dir, "csv_records", spread_by=["record_no"])
+    unpack_archive(read_table(spark, data_dir, "csv_files"), records, target)
     return target

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.entities import ENTITIES, Entity
 from changelake.functions.times import utc
@@ -15,36 +18,42 @@ from changelake.sinks.lake import Lake
 # When the newer of a dataset's two dumps was taken.
 DUMP_TIME = utc("2024-10-01")
 
-_LOG = "change_records.parquet"
+_LOG = "change_records"
 
-# Spark gives a task at least 4 MB of a file, which in a compressed log is seconds of JSON parsing.
+# Spark gives a task at least 4 MB of a file, which as compressed JSON or CSV is seconds of parsing.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_SMALL_LOG_BYTES = 64 << 20
+_SMALL_TABLE_BYTES = 64 << 20
 _SPREAD_BYTES = 256 << 10
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The dataset's table of that name."""
-    return spark.read.parquet(literal_path(f"{data_dir}/{name}.parquet"))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """The dataset's table of that name.
+
+    With ``spread_by``, a table too small to occupy all cores is spread over them by those columns, for
+    readers that do much work per row. A larger table is never shuffled.
+    """
+    folder, file_name = Folder(spark, data_dir), f"{name}.parquet"
+    rows = spark.read.load(literal_path(f"{folder.path}/{file_name}"), "parquet", schema)
+    if spread_by:
+        size, cores = folder.size(file_name), spark.sparkContext.defaultParallelism
+        if _SPREAD_BYTES < size < min(cores * _SMALLEST_SPLIT_BYTES, _SMALL_TABLE_BYTES):
+            return rows.repartition(min(cores, 1 + size // _SPREAD_BYTES), *spread_by)
+    return rows
 
 
 def read_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The raw records of a dataset. Given the root of a lake instead, those in its Bronze table.
 
-    A log too small to occupy all cores is first spread over them; a larger one is never shuffled.
-    Readers that parse nothing can turn ``spread`` off.
+    Readers that parse nothing can turn off the ``spread`` of a small log; see :func:`read_table`.
     """
-    folder = Folder(spark, data_dir)
-    if not folder.exists(_LOG):
-        lake = Lake(spark, data_dir)
-        if not lake.bronze.exists():
-            raise FileNotFoundError(f"{data_dir} holds neither {_LOG} nor a Bronze table")
-        return lake.records()
-    records = spark.read.schema(RECORD_SCHEMA).parquet(literal_path(f"{folder.path}/{_LOG}"))
-    size, cores = folder.size(_LOG), spark.sparkContext.defaultParallelism
-    if spread and _SPREAD_BYTES < size < min(cores * _SMALLEST_SPLIT_BYTES, _SMALL_LOG_BYTES):
-        return records.repartition(min(cores, 1 + size // _SPREAD_BYTES), *RECORD_IDENTITY)
-    return records
+    if Folder(spark, data_dir).exists(f"{_LOG}.parquet"):
+        return read_table(spark, data_dir, _LOG, RECORD_SCHEMA, RECORD_IDENTITY if spread else ())
+    lake = Lake(spark, data_dir)
+    if not lake.bronze.exists():
+        raise FileNotFoundError(f"{data_dir} holds neither a {_LOG} table nor a Bronze table")
+    return lake.records()
 
 
 def read_dump(spark: SparkSession, data_dir: str, prefix: str = "src") -> dict[str, DataFrame]:
@@ -52,20 +61,16 @@ def read_dump(spark: SparkSession, data_dir: str, prefix: str = "src") -> dict[s
     return {entity.name: read_table(spark, data_dir, f"{prefix}_{entity.name}") for entity in ENTITIES}
 
 
-def source_columns(table: DataFrame, entity: Entity) -> dict[str, str]:
-    """For each lake column of ``entity``, the name that a source table has it under."""
-    present = set(table.columns)
-    found = {field.column: next((name for name in field.spellings if name in present), None) for field in entity.fields}
-    missing = [entity.field(column).name for column, name in found.items() if name is None]
-    if missing:
-        raise ValueError(f"The {entity.name} table lacks {', '.join(missing)}")
-    return found
-
-
 def as_lake_rows(table: DataFrame, entity: Entity) -> DataFrame:
     """A source table's mapped columns under their lake names, in the table's own column order."""
-    lake_names = {name: column for column, name in source_columns(table, entity).items()}
-    return finite_numbers(table.select([F.col(name).alias(lake_names[name]) for name in table.columns if name in lake_names]))
+    lake_names = {}
+    for field in entity.fields:
+        name = next((name for name in field.spellings if name in table.columns), None)
+        if name is None:
+            raise ValueError(f"The {entity.name} table has no column {field.name}")
+        lake_names[name] = field.column
+    mapped = [F.col(name).alias(lake_names[name]) for name in table.columns if name in lake_names]
+    return finite_numbers(table.select(mapped))
 
 
 def read_source_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

@@ -17,6 +17,8 @@ from changelake.sources.change_stream import read_change_stream
 
 DELIVERIES = 3
 
+_FEWEST_RECORDS_PER_FILE = 1000
+
 
 def even_cuts(records: DataFrame, position: Column, pieces: int) -> list[int]:
     """The values of ``position`` that cut the records into ``pieces`` of about equal size."""
@@ -43,8 +45,11 @@ class Playback:
         self._waiting = list(range(len(cuts) + 1))
         self.inbox = f"{self._folder.path}/inbox"
         self._folder.make("inbox")
-        numbered = records.withColumn("delivery", piece_no(position, cuts))
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder.path}/waiting")
+        # With a file for every core, even a small delivery is parsed in parallel.
+        files = len(self._waiting) * self._spark.sparkContext.defaultParallelism
+        writer = records.withColumn("delivery", piece_no(position, cuts)).write.partitionBy("delivery")
+        writer = writer.option("maxRecordsPerFile", records.count() // files + _FEWEST_RECORDS_PER_FILE)
+        writer.parquet(f"{self._folder.path}/waiting")
 
     @classmethod
     def by_arrival(cls, records: DataFrame, deliveries: int = DELIVERIES) -> Playback:

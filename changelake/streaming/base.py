@@ -65,12 +65,10 @@ class BatchwiseJob(StreamJob):
 
         Batch ids count per checkpoint. With another one, new batches would pass for repeats and be lost.
         """
-        folders = Folder(self.spark, checkpoint), Folder(self.spark, self._state_path(""))
-        of_checkpoint, of_table = (folder.first_line(_PAIRING) if folder.exists(_PAIRING) else None for folder in folders)
-        if of_table is None and not folders[0].exists("offsets"):
-            token = of_checkpoint or uuid.uuid4().hex
-            for folder in folders:
-                if not folder.exists(_PAIRING):
-                    folder.create(_PAIRING, token)
-        elif of_table is None or of_checkpoint != of_table:
+        progress, state = Folder(self.spark, checkpoint), Folder(self.spark, self._state_path(""))
+        if not state.exists(_PAIRING) and not progress.exists("offsets"):
+            if not progress.exists(_PAIRING):
+                progress.create(_PAIRING, uuid.uuid4().hex)
+            state.create(_PAIRING, progress.first_line(_PAIRING))
+        elif not state.exists(_PAIRING) or progress.first_line(_PAIRING) != state.first_line(_PAIRING):
             raise ValueError(f"The checkpoint {checkpoint} does not belong to {self.name} in {self.lake.root}")

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDER_LINE, PRODUCT
 from changelake.functions.values import money, money_total, total
 from changelake.jobs import job
-from changelake.operators.changes import CHANGE_ORDER, read_changes
+from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
 from changelake.operators.joins import union_all
 from changelake.records import route
 from changelake.sinks.lake import Lake
-from changelake.sinks.mirror import CHANGE_COLUMNS_DDL, Mirror
+from changelake.sinks.mirror import Mirror
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable, id_bucket
+from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
 
-_PER_PRODUCT = f"""product_id bigint, last_change struct<{CHANGE_COLUMNS_DDL}, category string, price double>,
+_PER_PRODUCT = f"""product_id bigint, last_change struct<{CHANGE_DDL}, category string, price double>,
     line_count bigint, units bigint, revenue decimal(38,4)"""
 _PER_CATEGORY = "category string, line_count bigint, units bigint, list_value decimal(38,4), revenue decimal(38,4)"
 
@@ -47,6 +47,15 @@ def _product_shares(products: DataFrame) -> DataFrame:
     )
 
 
+def _per_product(*parts: DataFrame) -> DataFrame:
+    return union_all(parts).groupBy("product_id").agg(
+        F.max("last_change").alias("last_change"),
+        total("line_count").alias("line_count"),
+        total("units").alias("units"),
+        money_total("revenue").alias("revenue"),
+    )
+
+
 class CategorySales(BatchwiseJob):
     """Lines, units, list value and revenue of the live order lines, by their product's current category.
 
@@ -60,10 +69,9 @@ class CategorySales(BatchwiseJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self._lines = Mirror(self.spark, self._state_path("lines"), ORDER_LINE)
-        self._products = VersionedTable(
-            self.spark, self._state_path("products"), _PER_PRODUCT, id_bucket("product_id"), keep_versions=2
-        )
-        self._categories = VersionedTable(self.spark, self.path, _PER_CATEGORY, keep_versions=2)
+        products_path = self._state_path("products")
+        self._products = BucketedTable(self.spark, products_path, _PER_PRODUCT, "product_id", STREAM_VERSIONS)
+        self._categories = VersionedTable(self.spark, self.path, _PER_CATEGORY, keep_versions=STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         changes = read_changes(records, ORDER_LINE, PRODUCT)
@@ -81,20 +89,14 @@ class CategorySales(BatchwiseJob):
         return self._categories.read()
 
     def _update_products(self, changes: DataFrame, batch_id: int) -> None:
-        described = changes.select("product_id", F.struct(*CHANGE_ORDER, "is_delete", "category", "price").alias("last_change"))
-        updates = self._sum_products(described, _difference(self._lines.versions, batch_id, _line_shares))
-        with cached(updates.where("last_change is not null or line_count != 0 or units != 0 or revenue != 0")) as updates:
+        change = F.struct(*CHANGE_ORDER, "is_delete", "category", "price")
+        described = changes.select("product_id", change.alias("last_change"))
+        sold = _difference(self._lines.versions, batch_id, _line_shares)
+        has_effect = "last_change is not null or line_count != 0 or units != 0 or revenue != 0"
+        with cached(_per_product(described, sold).where(has_effect)) as updates:
             buckets = self._products.parts_of(updates)
-            self._products.write(self._sum_products(self._products.read(batch_id - 1, buckets), updates), batch_id, buckets)
-
-    @staticmethod
-    def _sum_products(*parts: DataFrame) -> DataFrame:
-        return union_all(parts).groupBy("product_id").agg(
-            F.max("last_change").alias("last_change"),
-            total("line_count").alias("line_count"),
-            total("units").alias("units"),
-            money_total("revenue").alias("revenue"),
-        )
+            stored = self._products.read(batch_id - 1, buckets)
+            self._products.write(_per_product(stored, updates), batch_id, buckets)
 
     def _update_categories(self, batch_id: int) -> None:
         shares = self._categories.read(batch_id - 1).unionByName(_difference(self._products, batch_id, _product_shares))
@@ -111,5 +113,5 @@ class CategorySales(BatchwiseJob):
 def stream_category_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Maintains sales totals per category from the streams of order lines and products."""
     table = CategorySales(Lake.at(spark, lake_dir))
-    table.play(Playback.by_arrival(route(read_log(spark, data_dir), ORDER_LINE, PRODUCT)))
+    table.play(Playback.by_arrival(route(read_log(spark, data_dir, spread=False), ORDER_LINE, PRODUCT)))
     return table.read()

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changelake.functions.times import utc_month
@@ -13,7 +12,7 @@ from changelake.jobs import job
 from changelake.operators.traffic import TRAFFIC_COUNTS, hourly_traffic
 from changelake.sinks.lake import Lake
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable
+from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
@@ -32,7 +31,7 @@ class ChangeRate(BatchwiseJob):
         super().__init__(lake)
         self._patience = patience
         schema = "topic string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in TRAFFIC_COUNTS)
-        self._table = VersionedTable(self.spark, self.path, schema, utc_month("window_start"), "month", keep_versions=2)
+        self._table = VersionedTable(self.spark, self.path, schema, utc_month("window_start"), "month", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return hourly_traffic(records.withWatermark("record_ts", f"{int(self._patience.total_seconds())} seconds"))
@@ -56,5 +55,5 @@ class ChangeRate(BatchwiseJob):
 def stream_change_rate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Counts the stream's messages, bytes and operations per topic and hour."""
     table = ChangeRate(Lake.at(spark, lake_dir))
-    table.play(Playback.by_arrival(read_log(spark, data_dir)))
+    table.play(Playback.by_arrival(read_log(spark, data_dir, spread=False)))
     return table.read()

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from changelake.concurrency import side_by_side
 from changelake.functions.times import utc
 from changelake.jobs import job
+from changelake.operators.counts import row_counts
 from changelake.operators.joins import union_all
 from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES, SILVER_PRODUCT
-from changelake.plans.ingest import row_counts
 from changelake.sinks.lake import BRONZE, Lake
 from changelake.sinks.tables import small_table
 from changelake.sources.datasets import read_log
@@ -58,7 +58,7 @@ def _stored_counts(lake: Lake) -> dict[str, int]:
 def medallion_stream_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = utc("2024-07-01")) -> DataFrame:
     """Stops and resumes the stream twice, the second time with nothing new, and reports each run's growth."""
     lake = Lake.at(spark, None)
-    playback = Playback(read_log(spark, data_dir), F.col("record_ts"), [stopped_at])
+    playback = Playback(read_log(spark, data_dir, spread=False), F.col("record_ts"), [stopped_at])
     report, before = [], {}
     for run_no in (1, 2, 3):
         Medallion(lake).play(playback, deliveries=1)
@@ -72,7 +72,7 @@ def medallion_stream_restart(spark: SparkSession, data_dir: str, stopped_at: dat
 def medallion_stream_crash_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes the stream between Silver and Gold, restarts it, and counts the rows of every id in every table."""
     lake = Lake.at(spark, None)
-    playback = Playback.by_arrival(read_log(spark, data_dir))
+    playback = Playback.by_arrival(read_log(spark, data_dir, spread=False))
     _crash(lake, playback, DIM_CUSTOMER.name, batch_id=1)
     Medallion(lake).play(playback)
     rows = union_all(ids.withColumn("table_name", F.lit(name)) for name, ids in stored_ids(lake).items())
@@ -89,7 +89,8 @@ def medallion_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame
         Medallion(lake, keep_going=True, before_write=fault(failing_table)).play(Playback.by_arrival(records, 2))
         # Alphabetical order happens to put the worst status first: failed, skipped, written.
         statuses = lake.batch_log().groupBy("table_name").agg(F.min("status").alias("status"))
-        return statuses.join(row_counts(stored_ids(lake)), "table_name").select(F.lit(failing_table).alias("failing_table"), "*")
+        report = statuses.join(row_counts(stored_ids(lake)), "table_name")
+        return report.select(F.lit(failing_table).alias("failing_table"), "*")
 
     return union_all(side_by_side(spark, run_without, [BRONZE, SILVER_PRODUCT.name, DIM_CUSTOMER.name]))
 
@@ -103,7 +104,7 @@ def stream_consistent_star_reads(spark: SparkSession, data_dir: str) -> DataFram
     rows on disk than readers see; what they see always equals what was published.
     """
     lake = Lake.at(spark, None)
-    playback = Playback.by_arrival(read_log(spark, data_dir))
+    playback = Playback.by_arrival(read_log(spark, data_dir, spread=False))
     gold = [table for table in lake.layout if not table.is_silver]
 
     def observe(moment: str) -> list[tuple]:
@@ -117,5 +118,6 @@ def stream_consistent_star_reads(spark: SparkSession, data_dir: str) -> DataFram
     report = observe("after_crash")
     Medallion(lake).play(playback)
     report += observe("after_recovery")
-    columns = "moment string, table_name string, batch_id bigint, published_rows bigint, visible_rows bigint, stored_rows bigint"
+    columns = """moment string, table_name string, batch_id bigint,
+        published_rows bigint, visible_rows bigint, stored_rows bigint"""
     return small_table(spark, report, columns)

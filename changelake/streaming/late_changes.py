@@ -16,7 +16,7 @@ from changelake.records import RECORD_IDENTITY
 from changelake.sinks.journal import Journal
 from changelake.sinks.lake import Lake
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable
+from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
@@ -40,7 +40,7 @@ class LateChanges(BatchwiseJob):
         super().__init__(lake)
         self._tolerance = tolerance
         self._late = Journal(self.spark, self.path, _LATE_CHANGE)
-        self._marks = VersionedTable(self.spark, self._state_path("marks"), _MARK, keep_versions=2)
+        self._marks = VersionedTable(self.spark, self._state_path("marks"), _MARK, keep_versions=STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return read_changes(records, *ENTITIES).select(*RECORD_IDENTITY, "row_id", "event_time")
@@ -71,5 +71,5 @@ class LateChanges(BatchwiseJob):
 def stream_late_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Flags the changes that arrive more than an hour out of order."""
     table = LateChanges(Lake.at(spark, lake_dir))
-    table.play(Playback.by_offset(read_log(spark, data_dir)))
+    table.play(Playback.by_offset(read_log(spark, data_dir, spread=False)))
     return table.read()

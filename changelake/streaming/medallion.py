@@ -7,13 +7,17 @@ from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
+from itertools import groupby
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.concurrency import side_by_side
 from changelake.jobs import job
-from changelake.operators.joins import union_all
+from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
+from changelake.settings import rows_per_task
 from changelake.sinks.lake import BRONZE, Lake, Outcome, batch_segment
 from changelake.sinks.scratch import cached
 from changelake.sources.datasets import read_log
@@ -72,24 +76,35 @@ class Medallion(BatchwiseJob):
         self.lake.bronze.replace_partitions(records.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
-    def _write_layers(self, records: DataFrame, batch_id: int) -> Iterator[Outcome]:
+    def _write_layers(self, records: DataFrame, batch_id: int) -> list[Outcome]:
         with cached(typed_images(records, self.lake.layout, keep=["segment"])) as images:
             rows_per_entity = cache(lambda: dict(images.groupBy("entity").count().collect()))
+            counting = Lock()
 
             def write(table: LayerTable) -> int:
-                row_count = rows_per_entity().get(table.entity.name, 0)
+                with counting:
+                    row_count = rows_per_entity().get(table.entity.name, 0)
                 if row_count:
-                    self.lake.layer(table).replace_partitions(table.project(images, self._processed_at, ["segment"]))
+                    rows = table.project(images, self._processed_at, keep=["segment"])
+                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + row_count // rows_per_task(self.spark)))
                 return row_count
 
-            silver_failed = False
-            for table in self.lake.layout:
-                if table.is_silver and silver_failed:
-                    yield Outcome(table.name, "skipped")
-                    continue
-                outcome = self._step(table.name, batch_id, partial(write, table))
-                silver_failed |= table.is_silver and outcome.status == "failed"
-                yield outcome
+            def step(table: LayerTable) -> Outcome:
+                return self._step(table.name, batch_id, partial(write, table))
+
+            return list(self._one_by_one(step) if self._keep_going else self._layer_by_layer(step))
+
+    def _layer_by_layer(self, step: Callable[[LayerTable], Outcome]) -> Iterator[Outcome]:
+        """Where any error fails the batch, the tables of a layer need not wait for each other."""
+        for _, tables in groupby(self.lake.layout, lambda table: table.is_silver):
+            yield from side_by_side(self.spark, step, tables)
+
+    def _one_by_one(self, step: Callable[[LayerTable], Outcome]) -> Iterator[Outcome]:
+        silver_failed = False
+        for table in self.lake.layout:
+            outcome = Outcome(table.name, "skipped") if table.is_silver and silver_failed else step(table)
+            silver_failed |= table.is_silver and outcome.status == "failed"
+            yield outcome
 
     def _step(self, table_name: str, batch_id: int, write: Callable[[], int]) -> Outcome:
         try:
@@ -105,27 +120,20 @@ class Medallion(BatchwiseJob):
 
 def stored_ids(lake: Lake) -> dict[str, DataFrame]:
     """The ``row_id`` of every stored row, by table. Bronze is not parsed, so its ids are null."""
-    layers = {table.name: lake.layer(table).read().select(F.col(table.id_column).alias("row_id")) for table in lake.layout}
-    return {BRONZE: lake.bronze.read().selectExpr("bigint(null) as row_id"), **layers}
+    return {BRONZE: lake.bronze.read().selectExpr("bigint(null) as row_id"), **lake.layer_ids()}
 
 
 def table_sizes(lake: Lake) -> DataFrame:
     """The rows and distinct ids in each of the lake's append-only tables."""
-    return union_all(
-        ids.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            (F.max("row_id") if name == BRONZE else F.count_distinct("row_id")).alias("distinct_ids"),
-        )
-        for name, ids in stored_ids(lake).items()
-    )
+    distinct_ids = F.when(F.col("table_name") != BRONZE, F.count_distinct("row_id"))
+    return row_counts(stored_ids(lake), distinct_ids.alias("distinct_ids"))
 
 
 @job
 def medallion_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Streams the log into Bronze, Silver and Gold, and counts what each table holds."""
     lake = Lake.at(spark, lake_dir)
-    Medallion(lake).play(Playback.by_arrival(read_log(spark, data_dir)))
+    Medallion(lake).play(Playback.by_arrival(read_log(spark, data_dir, spread=False)))
     return table_sizes(lake)
 
 
@@ -135,3 +143,11 @@ def bronze_all_events(spark: SparkSession, data_dir: str, lake_dir: str | None =
     lake = replace(Lake.at(spark, lake_dir), layout=())
     Medallion(lake).play(Playback.by_arrival(read_log(spark, data_dir, spread=False)))
     return lake.records()
+
+
+@job
+def layer_row_counts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Streams the log into the lake and reports the rows that each micro-batch wrote to each table."""
+    stream = Medallion(Lake.at(spark, lake_dir))
+    stream.play(Playback.by_arrival(read_log(spark, data_dir, spread=False)))
+    return stream.read().select("batch_id", "table_name", "row_count")

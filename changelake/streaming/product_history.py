@@ -7,22 +7,21 @@ from pyspark.sql import functions as F
 
 from changelake.entities import PRODUCT
 from changelake.jobs import job
-from changelake.operators.changes import CHANGE_ORDER, read_changes
+from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
 from changelake.operators.history import turning_points, versions, with_validity
 from changelake.operators.joins import look_up, union_all
 from changelake.operators.ordered import Ordered
 from changelake.records import route
 from changelake.sinks.journal import Journal, least_of
 from changelake.sinks.lake import Lake
-from changelake.sinks.mirror import CHANGE_COLUMNS_DDL
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable, id_bucket
+from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
 
 _TRACKED = ("product_name", "category")
-_CHANGE = f"product_id bigint, product_name string, category string, {CHANGE_COLUMNS_DDL}"
+_CHANGE = f"product_id bigint, product_name string, category string, {CHANGE_DDL}"
 
 
 class ProductHistory(BatchwiseJob):
@@ -39,7 +38,7 @@ class ProductHistory(BatchwiseJob):
         super().__init__(lake)
         self._journal = Journal(self.spark, self._state_path("changes"), _CHANGE)
         schema = f"{_CHANGE}, version_no bigint, valid_to timestamp"
-        self._table = VersionedTable(self.spark, self.path, schema, id_bucket("product_id"), keep_versions=2)
+        self._table = BucketedTable(self.spark, self.path, schema, "product_id", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return read_changes(records, PRODUCT).select(*PRODUCT.key, *_TRACKED, *CHANGE_ORDER, "is_delete")
@@ -69,5 +68,5 @@ class ProductHistory(BatchwiseJob):
 def stream_product_history_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merges the product stream into a history of names and categories."""
     table = ProductHistory(Lake.at(spark, lake_dir))
-    table.play(Playback.by_arrival(route(read_log(spark, data_dir), PRODUCT)))
+    table.play(Playback.by_arrival(route(read_log(spark, data_dir, spread=False), PRODUCT)))
     return table.read()

@@ -45,9 +45,9 @@ class WideningTable(BatchwiseJob):
         self._table = Journal(self.spark, self.path, _DELIVERY)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        upserts = interpret(parse_envelopes(route(records, self._entity)), self._entity).where("is_change and not is_delete")
-        unmapped = F.map_filter("after", lambda name, _: ~name.isin(mapped_fields(self._entity).names))
-        return upserts.select(*self._fixed, unmapped.alias("_fields"))
+        interpreted = interpret(parse_envelopes(route(records, self._entity)), self._entity)
+        unmapped = F.map_filter("after", lambda name, _: ~name.isin(*mapped_fields(self._entity).fields))
+        return interpreted.where("is_change and not is_delete").select(*self._fixed, unmapped.alias("_fields"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["partition_no", "record_offset"])) as upserts:
@@ -65,8 +65,9 @@ class WideningTable(BatchwiseJob):
         table = self.read()
         added = {column.metadata[_SENT_AS]: column.name for column in table.schema if _SENT_AS in column.metadata}
         values = F.map_from_arrays(F.lit(list(added)), F.array(*added.values())).cast("map<string,string>")
-        long = table.select("partition_no", "record_offset", *self._entity.key, F.explode(values).alias("column_name", "column_value"))
-        return long.dropna(subset="column_value").select("partition_no", "record_offset", "column_name", *self._entity.key, "column_value")
+        cells = table.select(*self._fixed, F.explode(values).alias("column_name", "column_value"))
+        present = cells.where("column_value is not null")
+        return present.select("partition_no", "record_offset", "column_name", *self._entity.key, "column_value")
 
     def _column_for(self, field_name: str) -> Column:
         """A field as a column. A name that is unsafe or taken, even if only by case, gets a digest appended."""
@@ -80,5 +81,5 @@ class WideningTable(BatchwiseJob):
 def stream_schema_evolution(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Streams the customer upserts into a widening table and lists the values of the columns it gained."""
     table = WideningTable(Lake.at(spark, lake_dir), CUSTOMER)
-    table.play(Playback.by_arrival(route(read_log(spark, data_dir), CUSTOMER)))
+    table.play(Playback.by_arrival(route(read_log(spark, data_dir, spread=False), CUSTOMER)))
     return table.added_values()

@@ -16,7 +16,7 @@ from changelake.records import route
 from changelake.sinks.journal import Journal
 from changelake.sinks.lake import Lake
 from changelake.sinks.scratch import cached
-from changelake.sinks.versions import VersionedTable, id_bucket
+from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
@@ -29,7 +29,22 @@ _SESSION = """order_id bigint, session_start timestamp, session_end timestamp,
 
 
 def _span_totals() -> list[Column]:
-    return [F.max("last_change").alias("last_change"), *[F.sum(name).alias(name) for name in ("change_count", "deletes")]]
+    return [
+        F.max("last_change").alias("last_change"),
+        F.sum("change_count").alias("change_count"),
+        F.sum("deletes").alias("deletes"),
+    ]
+
+
+def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Gives each span its ``session_start`` and leaves one span per session and line."""
+    ordered = Ordered.by(spans, ["order_id"], ["first_change", "line_item"])
+    ordered = ordered.annotate(busy_until=max_before(F.col("last_change")))
+    pause = F.unix_micros("first_change") - F.unix_micros("busy_until")
+    opens_session = F.col("busy_until").isNull() | (pause > micros(gap))
+    placed = ordered.annotate(session_start=last_known(F.when(opens_session, F.col("first_change")))).rows
+    first_change = F.min("first_change").alias("first_change")
+    return placed.groupBy(*ORDER_LINE.key, "session_start").agg(first_change, *_span_totals())
 
 
 class OrderSessions(BatchwiseJob):
@@ -46,8 +61,8 @@ class OrderSessions(BatchwiseJob):
         super().__init__(lake)
         self._gap = gap
         self._seen = Journal(self.spark, self._state_path("seen"), _SEEN)
-        self._spans = VersionedTable(self.spark, self._state_path("spans"), _SPAN, id_bucket("order_id"), keep_versions=2)
-        self._sessions = VersionedTable(self.spark, self.path, _SESSION, id_bucket("order_id"), keep_versions=2)
+        self._spans = BucketedTable(self.spark, self._state_path("spans"), _SPAN, "order_id", STREAM_VERSIONS)
+        self._sessions = BucketedTable(self.spark, self.path, _SESSION, "order_id", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         edits = read_changes(records, ORDER_LINE).where("not op <=> 'r'")
@@ -60,7 +75,7 @@ class OrderSessions(BatchwiseJob):
             fresh = self._seen.write(self._seen.unseen(changes, batch_id, "record_ts"), batch_id)
         buckets = self._spans.parts_of(fresh)
         if not self._spans.has(batch_id):
-            self._merge_spans(fresh, batch_id, buckets)
+            self._update_spans(fresh, batch_id, buckets)
         sessions = self._spans.read(batch_id, buckets).groupBy("order_id", "session_start").agg(
             F.count("*").alias("lines_touched"), *_span_totals()
         )
@@ -69,24 +84,22 @@ class OrderSessions(BatchwiseJob):
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def _merge_spans(self, changes: DataFrame, batch_id: int, buckets: list[str]) -> None:
+    def _update_spans(self, changes: DataFrame, batch_id: int, buckets: list[str]) -> None:
         points = changes.selectExpr(
-            *ORDER_LINE.key, "event_time as first_change", "event_time as last_change", "1 as change_count", "int(is_delete) as deletes"
+            *ORDER_LINE.key,
+            "event_time as first_change",
+            "event_time as last_change",
+            "1 as change_count",
+            "int(is_delete) as deletes",
         )
-        stored = self._spans.read(batch_id - 1, buckets).drop("session_start")
-        with cached(stored.unionByName(points).groupBy(*ORDER_LINE.key, "first_change").agg(*_span_totals())) as spans:
-            ordered = Ordered.by(spans, ["order_id"], ["first_change", "line_item"])
-            ordered = ordered.annotate(busy_until=max_before(F.col("last_change")))
-            pause = F.unix_micros("first_change") - F.unix_micros("busy_until")
-            opens = F.col("busy_until").isNull() | (pause > micros(self._gap))
-            placed = ordered.annotate(session_start=last_known(F.when(opens, F.col("first_change")))).rows
-            merged = placed.groupBy(*ORDER_LINE.key, "session_start").agg(F.min("first_change").alias("first_change"), *_span_totals())
-            self._spans.write(merged, batch_id, buckets)
+        both = self._spans.read(batch_id - 1, buckets).drop("session_start").unionByName(points)
+        with cached(both.groupBy(*ORDER_LINE.key, "first_change").agg(*_span_totals())) as spans:
+            self._spans.write(merge_spans(spans, self._gap), batch_id, buckets)
 
 
 @job
 def stream_order_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Groups the stream of order-line changes into editing sessions per order."""
     table = OrderSessions(Lake.at(spark, lake_dir))
-    table.play(Playback.by_arrival(route(read_log(spark, data_dir), ORDER_LINE)))
+    table.play(Playback.by_arrival(route(read_log(spark, data_dir, spread=False), ORDER_LINE)))
     return table.read()

@@ -60,20 +60,22 @@ class SignupOrders(BatchwiseJob):
         """Joins on customer and period, so that a signup meets only the lines of its own and the next period."""
         period = period_no("event_time", self._within)
         signups = signups.where(F.col("entity") == CUSTOMER.name).select(
-            "customer_id", F.explode(F.array(period, period + 1)).alias("period"), F.col("event_time").alias("signup_at")
+            "customer_id",
+            F.explode(F.array(period, period + 1)).alias("period"),
+            F.col("event_time").alias("signup_at"),
         )
         lines = lines.where(F.col("entity") == ORDER_LINE.name).select(
             "customer_id", period.alias("period"), "line.*", F.col("event_time").alias("ordered_at")
         )
-        wait = F.unix_micros("ordered_at") - F.unix_micros("signup_at")
-        return look_up(lines, signups, "customer_id", "period", how="inner").where(wait.between(0, micros(self._within))).select(
-            "customer_id", "signup_at", *ORDER_LINE.key, "ordered_at", millis_between("signup_at", "ordered_at").alias("wait_ms")
-        )
+        nearby = look_up(lines, signups, "customer_id", "period", how="inner")
+        in_time = (F.unix_micros("ordered_at") - F.unix_micros("signup_at")).between(0, micros(self._within))
+        wait = millis_between("signup_at", "ordered_at").alias("wait_ms")
+        return nearby.where(in_time).select("customer_id", "signup_at", *ORDER_LINE.key, "ordered_at", wait)
 
 
 @job
 def stream_signup_order_join(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Finds the order lines placed within a day of their customer's signup, as both streams arrive."""
     table = SignupOrders(Lake.at(spark, lake_dir))
-    table.play(Playback.by_arrival(route(read_log(spark, data_dir), CUSTOMER, ORDER_LINE)))
+    table.play(Playback.by_arrival(route(read_log(spark, data_dir, spread=False), CUSTOMER, ORDER_LINE)))
     return table.read()

@@ -4,7 +4,8 @@ with edits as (
     where entity = 'salesorder' and op is distinct from 'r'
 ),
 numbered as (
-    select *, count(*) filter (pause > interval 30 minutes) over (partition by order_id order by event_time) as session_no
+    select *,
+        count(*) filter (pause > interval 30 minutes) over (partition by order_id order by event_time) as session_no
     from edits
 )
 select order_id, min(event_time) as session_start, max(event_time) as session_end, count(*) as change_count,

@@ -38,7 +38,7 @@ class LiveTable(BatchwiseJob):
 def stream_order_line_upsert(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merges the order-line stream into a current table, stopping and resuming once on the way."""
     table = LiveTable(Lake.at(spark, lake_dir), ORDER_LINE)
-    playback = Playback.by_arrival(route(read_log(spark, data_dir), ORDER_LINE))
+    playback = Playback.by_arrival(route(read_log(spark, data_dir, spread=False), ORDER_LINE))
     table.play(playback, deliveries=1)
     table.play(playback)
     return table.read()

@@ -7,31 +7,31 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from changelake.functions.times import utc
+
 BIG = 9_007_199_254_740_993
 CUSTOMERS = [1] * 8 + list(range(2, 16)) + [0, -4097, BIG]
 PRODUCTS = [1] * 10 + list(range(2, 14)) + [-1, BIG]
 ORDERS = [1] * 12 + list(range(2, 26)) + [-7, 5000, BIG]
 NAMES = ["Ada", "ada", "Ada ", "", "Zoë", "森", 'say "hi", then', "back\\slash", "📦", None]
-EMAILS = [f"a{n}@x.test" for n in range(60)] + [" A1@X.test ", "É@x.test", "é@x.test", "no@x.invalid", "plain", "", None] * 9
+ODD_EMAILS = [" A1@X.test ", "É@x.test", "é@x.test"] + ["no@x.invalid", "plain", "", None] * 50
+EMAILS = [f"a{n}@x.test" for n in range(30)] + ODD_EMAILS
 CATEGORIES = ["Kites", "Kites", "kites", "Kites ", "Pots, Pans", "", None]
 AMOUNTS = [1.5, 1.5, 1.5, 2.00005, -2.00005, 0.0, 19.99, 1e14, 99999999999.5, 1e-7, None]
 DATES = [f"2024-{month:02}-{day:02}" for month in range(1, 13) for day in (1, 28)] + ["2023-12-31", "2025-01-02"]
 BAD_DATES = ["2024-02-30", "2024-1-5", "2024-03-01 00:00:00", " 2024-03-01", "", None]
 
 # Moments at which the jobs draw their lines.
-BOUNDARIES = [
-    datetime(2024, month, day, hour, tzinfo=UTC)
-    for month, day, hour in [(1, 1, 0), (4, 1, 0), (5, 15, 12), (6, 1, 0), (7, 1, 0), (10, 1, 0), (12, 1, 0), (12, 20, 0)]
-]
+BOUNDARIES = [utc(f"2024-{day}") for day in ("01-01", "04-01", "05-15 12:00", "06-01", "07-01", "10-01", "12-01")]
 STEPS = [timedelta(milliseconds=n) for n in (0, 0, 0, 1, -1, 1_800_000, 3_600_000, 3_600_001, 86_400_000, 86_400_001)]
-LAGS = [timedelta(microseconds=n) for n in (0, 0, 0, 1, -1500, 100_999, 101_000)] + [timedelta(days=n) for n in (3, 100)]
+LAGS = [timedelta(microseconds=n) for n in (0, 0, 0, 1, -1500, 100_999, 101_000)] + [timedelta(3), timedelta(100)]
 
 COLUMN_TYPES = {
     "change_records": {
@@ -43,7 +43,12 @@ COLUMN_TYPES = {
         "record_ts": pa.timestamp("us", "UTC"),
         "timestamp_type": pa.int32(),
     },
-    "customer": {"customerid": pa.int64(), "firstname": pa.string(), "lastname": pa.string(), "emailaddress": pa.string()},
+    "customer": {
+        "customerid": pa.int64(),
+        "firstname": pa.string(),
+        "lastname": pa.string(),
+        "emailaddress": pa.string(),
+    },
     "product": {"productid": pa.int64(), "productname": pa.string(), "category": pa.string(), "listprice": pa.float64()},
     "salesorder": {
         "salesorderid": pa.int64(),
@@ -96,7 +101,11 @@ EXPORTS = {
         "8",
         "9,2024-01-01,1,1,1,1,1,memo",
     ],
-    "zz [Größe]-2.v1.csv": ['a b,a-b,"Net, ($)",###,Code,Empty', "1,1.0,1e2,2024-01-01,1000000000000000000001,NA", "-2, 2,.5,x,1"],
+    "zz [Größe]-2.v1.csv": [
+        'a b,a-b,"Net, ($)",###,Code,Empty',
+        "1,1.0,1e2,2024-01-01,1000000000000000000001,NA",
+        "-2, 2,.5,x,1",
+    ],
     "zzz.csv": ["only,a,header"],
     "NOTES.CSV": ["ignored", "because of its case"],
 }
@@ -109,18 +118,19 @@ def _integer(random: Random, choices: list[int]) -> object:
 
 
 def _number(random: Random) -> object:
-    return random.choice(["12,50", " 1.5 ", "1e400", "NaN", "2E1"]) if random.random() < 0.08 else random.choice(AMOUNTS)
+    return random.choice(["12,50", " 1.5 ", "1e400", "NaN", "2E1"] if random.random() < 0.08 else AMOUNTS)
 
 
 def _image(random: Random, table: str) -> dict:
     pick = random.choice
     if table == "customer":
-        image = {"customerid": _integer(random, CUSTOMERS), "firstname": pick(NAMES), "lastname": pick([*NAMES, 5, True])}
+        image = {"customerid": _integer(random, CUSTOMERS), "firstname": pick(NAMES)}
         extra = pick(["tier", "Tier", "email", "batch_id", "a.b `c`", "größe", "productid"])
-        return image | {"emailaddress": pick(EMAILS), extra: pick([*NAMES, False])}
+        return image | {"lastname": pick([*NAMES, 5, True]), "emailaddress": pick(EMAILS), extra: pick([*NAMES, False])}
     if table == "product":
         image = {"productid": _integer(random, PRODUCTS), "category": pick(CATEGORIES), "name": None, "price": None}
-        return image | {pick(["name", "productname"]): pick(["Kite"] * 5 + NAMES[-2:]), pick(["price", "listprice"]): _number(random)}
+        image[pick(["name", "productname"])] = pick(["Kite"] * 5 + NAMES[-2:])
+        return image | {pick(["price", "listprice"]): _number(random)}
     if table == "shipment":
         return {"shipmentid": _integer(random, ORDERS), "salesorderid": _integer(random, ORDERS), "status": pick(NAMES)}
     return {
@@ -137,8 +147,9 @@ def _image(random: Random, table: str) -> dict:
 def _value(random: Random, table: str, moment: datetime) -> bytes | None:
     pick = random.choice
     op, millis = pick(["r", "c", "c", "c", "u", "u", "u", "d", "d", "D", None]), int(moment.timestamp() * 1000 + 0.5)
+    has_before = op in ("u", "d") and random.random() < 0.9
     envelope = {
-        "before": _image(random, table) if op in ("u", "d") and random.random() < 0.9 else pick([None, None, 5, "text", [1]]),
+        "before": _image(random, table) if has_before else pick([None, None, 5, "text", [1]]),
         "after": _image(random, table) if op != "d" or random.random() < 0.1 else None,
         "source": pick([{"table": table, "txId": _integer(random, [1] * 10 + list(range(20)))}] * 9 + ["text"]),
         "op": op,
@@ -163,7 +174,7 @@ def _value(random: Random, table: str, moment: datetime) -> bytes | None:
 
 def _change_records(random: Random, count: int) -> list[tuple]:
     tables = ["salesorder"] * 10 + ["product"] * 6 + ["customer"] * 4 + ["shipment"]
-    other_topics = ["dbserver1_public_product", "dbserver1.public.Customer", "mirror.dbserver1.public.product", "heartbeat"]
+    other_topics = ["dbserver1_public_product", "dbserver1.public.Customer", "mirror.dbserver1.public.product", "beat"]
     records, offsets = [], Counter()
     for _ in range(count):
         table = random.choice(tables)
@@ -173,7 +184,8 @@ def _change_records(random: Random, count: int) -> list[tuple]:
         for _ in range(random.choice([1] * 15 + [2])):
             place = (topic, random.choice([0, 0, 1, 7]))
             offsets[place] += random.choice([1] * 20 + [2, 1000])
-            delivered = (random.choice([None, b"", b"{}"]), value, *place, offsets[place], moment + random.choice(LAGS), 0)
+            key, arrived = random.choice([None, b"", b"{}"]), moment + random.choice(LAGS)
+            delivered = (key, value, *place, offsets[place], arrived, 0)
             records += [delivered] * random.choice([1] * 15 + [2, 3])
     records += records[:1] * (count // 2)
     random.shuffle(records)
@@ -185,7 +197,15 @@ def _dump(random: Random, table: str, count: int) -> list[tuple]:
     choices = {
         "customer": [[*CUSTOMERS, None], NAMES, ["Lo", None], ["a1@x.test", "  ", None]],
         "product": [[*PRODUCTS, None], ["Kite", None], CATEGORIES, amounts],
-        "salesorder": [[*ORDERS, None], DATES + BAD_DATES, [*CUSTOMERS, None], [1, 2, 3, None], [*PRODUCTS, *range(20, 50), None], [1, -3, None], amounts],
+        "salesorder": [
+            [*ORDERS, None],
+            DATES + BAD_DATES,
+            [*CUSTOMERS, None],
+            [1, 2, 3, None],
+            [*PRODUCTS, *range(20, 50), None],
+            [1, -3, None],
+            amounts,
+        ],
     }
     rows = [tuple(map(random.choice, choices[table])) for _ in range(count)]
     return rows + rows[: count // 3]
