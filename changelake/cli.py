@@ -16,10 +16,10 @@ from changelake.jobs import Job, all_jobs
 from changelake.plans.ingest import FILES_PER_EXPORT, load_csv_folder
 from changelake.plans.maintenance import apply_retention, compact_bronze, purge_deleted, replay
 from changelake.plans.publish import publish_changes, publish_snapshot
+from changelake.scratch import scratch_scope
 from changelake.session import build_session
 from changelake.sinks.database import Database, FolderDatabase, JdbcDatabase
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import scratch_scope
 from changelake.sources.change_stream import read_change_stream
 from changelake.streaming.base import StreamJob
 from changelake.streaming.category_sales import CategorySales

@@ -6,7 +6,8 @@ Every operator is driven by these declarations, so following one more table take
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -84,6 +85,18 @@ class Entity:
         """The field that fills ``column``."""
         return self.fields[self.columns.index(column)]
 
+    def only(self, *columns: str) -> Entity:
+        """This entity with just its key and ``columns``.
+
+        Spark cannot prune the fields of a JSON parse that feeds several columns, so readers do it here.
+        """
+        return replace(self, fields=tuple(field for field in self.fields if field.column in (*self.key, *columns)))
+
+
+def keys_only(entities: Iterable[Entity]) -> tuple[Entity, ...]:
+    """``entities`` for readers that ask which row a message is about, but not what it holds."""
+    return tuple(entity.only() for entity in entities)
+
 
 def topic_of(table: str, prefix: str = TOPIC_PREFIX) -> str:
     """The topic on which the changes of a source table are published."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # One of several comma-joined values that is spelled the way the JVM prints a double.
-_PRINTED_DOUBLE = r",-?\d+\.\d+(?:E-?\d+)?,"
+_PRINTED_DOUBLE = r",-?+\d++\.\d++(?:E-?\d++)?+,"
 
 # From the previous match: everything up to the next number with a fraction or an exponent, stepping
 # over whole strings and whole integers, and then that number.
@@ -26,28 +26,34 @@ def quote_decimals(text: Column, mark: str = "") -> Column:
     return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{mark}$2"')
 
 
+def _parse_as_list(text: Column, schema: StructType) -> Column:
+    """Parses ``[text,null]``, since ``from_json`` would ignore whatever follows the first value of ``text``."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+
+
+def _only_value(values: Column) -> Column:
+    """The first of the parsed ``values``, if nothing but the added null follows it.
+
+    As a generator it also keeps later filters from being pushed below the parse, which would repeat it.
+    """
+    is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
+    return F.explode_outer(F.when(is_alone, F.slice(values, 1, 1)))
+
+
 def json_object_reader(
     value: str, name: str, schema: StructType, verbatim: Callable[[Column], Sequence[Column]]
 ) -> Callable[[DataFrame], DataFrame]:
     """A transform that parses the bytes in column ``value`` into a new struct column ``name``.
 
-    The struct is null unless the bytes are exactly one JSON object in UTF-8. ``from_json`` ignores
-    whatever follows the first value, so it is given ``[text,null]``: only a single complete value
-    makes that an array of two. Unpacking the array with a generator also keeps later filters from
-    being pushed below the parse, which would repeat it.
+    The struct is null unless the bytes are exactly one JSON object in UTF-8.
 
     ``verbatim`` picks the struct's strings, or arrays of them, that must keep their spelling.
     ``from_json`` passes numbers with a fraction through a double, which turns the id ``4100000001.0``
     into ``4.100000001E9``. The rare rows where that shows are parsed again with their numbers quoted.
     """
-
-    def parse(text: Column) -> Column:
-        return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
-
     text, values, empty = F.try_validate_utf8(F.col(value).cast("string")), F.col(name), F.lit("")
     respelled = F.concat_ws(",", empty, *verbatim(F.get(values, 0)), empty).rlike(_PRINTED_DOUBLE)
-    is_whole = (F.size(values) == 2) & F.get(values, 1).isNull()
-    parsed = parse(text)
-    exact = F.when(respelled, parse(quote_decimals(text))).otherwise(values)
-    unpacked = F.explode_outer(F.when(is_whole, F.slice(values, 1, 1)))
+    parsed = _parse_as_list(text, schema)
+    exact = F.when(respelled, _parse_as_list(quote_decimals(text), schema)).otherwise(values)
+    unpacked = _only_value(values)
     return lambda rows: rows.withColumn(name, parsed).withColumn(name, exact).withColumn(name, unpacked)

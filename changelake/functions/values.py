@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from changelake.entities import Kind
 
-_INTEGER = r"\A *([+-]?\d+)(?:\.\d*)? *\z"
-_NUMBER = r"\A *([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?) *\z"
-_DAY = r"\A(?!0000)(\d{4}-\d\d-\d\d)\z"
+_INTEGER = r"\A *+[+-]?+\d++(?:\.\d*+)?+ *+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 MONEY = "decimal(18,4)"
 MONEY_TOTAL = "decimal(38,4)"
@@ -20,22 +20,17 @@ def read_integer(text: Column, data_type: str = "bigint") -> Column:
 
     Exports often write whole numbers as ``12.0``, which a plain ``try_cast`` would reject.
     """
-    return F.regexp_extract(text, _INTEGER, 1).try_cast(data_type)
+    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def read_number(text: Column) -> Column:
     """A finite decimal number with an optional exponent, as a double."""
-    return finite(F.regexp_extract(text, _NUMBER, 1).try_cast("double"))
-
-
-def spells_number(text: Column) -> Column:
-    """Whether the text has the form of a number. On ordinary prose this is far cheaper than a failing read."""
-    return text.rlike(_NUMBER)
+    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
 def read_day(text: Column) -> Column:
     """A real day spelled exactly ``yyyy-MM-dd``. A plain cast would take ``19723`` for a year."""
-    return F.regexp_extract(text, _DAY, 1).try_cast("date")
+    return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
 def read_as(text: Column, kind: Kind) -> Column:
@@ -47,12 +42,6 @@ def read_as(text: Column, kind: Kind) -> Column:
     return text
 
 
-def is_unreadable(text: Column, kind: Kind) -> Column:
-    """Whether a value was sent that a field of the given kind cannot hold."""
-    value = read_day(text) if kind is Kind.DAY else read_as(text, kind)
-    return text.isNotNull() & value.isNull()
-
-
 def finite(number: Column) -> Column:
     """``number``, with null for NaN and the infinities."""
     return F.when(F.abs(number) < float("inf"), number)

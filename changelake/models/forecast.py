@@ -12,11 +12,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.frames import union_all
 from changelake.functions.values import total
 from changelake.jobs import job
-from changelake.operators.joins import union_all
 from changelake.plans.star import live_products, live_sales, product_sales
-from changelake.sinks.scratch import materialize
+from changelake.scratch import materialize
 from changelake.sources.datasets import read_log
 
 _WEEK = 7

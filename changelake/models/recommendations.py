@@ -18,13 +18,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.concurrency import side_by_side
 from changelake.jobs import job
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, running_count
 from changelake.plans.star import live_products, live_sales
+from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import materialize
 from changelake.sources.datasets import read_log
 
 # The shop's own category shares weigh as much as this many purchases by the customer.

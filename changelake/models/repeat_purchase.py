@@ -12,11 +12,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.frames import small_table
 from changelake.jobs import job
 from changelake.plans.star import live_sales
+from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import materialize
-from changelake.sinks.tables import small_table
 from changelake.sources.datasets import read_log
 
 HORIZON_DAYS = 90

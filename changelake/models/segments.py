@@ -10,12 +10,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.frames import small_table
 from changelake.jobs import job
 from changelake.plans.customers import REPORT_DAY, purchase_summary
 from changelake.plans.star import live_sales
+from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import materialize
-from changelake.sinks.tables import Table, small_table
+from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 
 MEASURES = ("recency_days", "order_count", "revenue")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import SOURCE_SCHEMA, TOPIC_PREFIX, topic_of
+from changelake.frames import union_all
 from changelake.functions.partitions import place_in_partition
 from changelake.functions.values import finite
-from changelake.operators.joins import union_all
 from changelake.records import RECORD_COLUMNS
 
 _NULLS_WRITTEN = {"ignoreNullFields": "false"}

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import Entity
-from changelake.operators.envelope import by_entity, entity_name, mapped_fields, parse_envelopes, typed_columns
+from changelake.operators.envelope import by_entity, entity_name, mapped_fields, parse_envelopes, with_typed_columns
 from changelake.records import RECORD_IDENTITY, route
 
 CHANGE_ORDER = ("event_time", "record_offset", "partition_no")
@@ -52,7 +52,7 @@ def interpret(envelopes: DataFrame, *entities: Entity) -> DataFrame:
     one), the typed columns read from that image, :data:`ROW_KEY` and ``is_change``.
     """
     imaged = envelopes.selectExpr("*", "op <=> 'd' as is_delete", "if(op <=> 'd', before, after) as image")
-    return imaged.withColumns(typed_columns("image", entities)).withColumns(_row_key_columns(entities))
+    return with_typed_columns(imaged, "image", entities).withColumns(_row_key_columns(entities))
 
 
 def classify(records: DataFrame, *entities: Entity) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.joins import look_up
-from changelake.sinks.scratch import materialize
+from changelake.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.joins import union_all
+from changelake.frames import union_all
 
 
 def row_counts(tables: Mapping[str, DataFrame], *measures: Column) -> DataFrame:

@@ -20,6 +20,7 @@ from changelake.functions.json_text import json_object_reader
 from changelake.functions.values import read_as, read_integer
 from changelake.records import route
 
+_SOURCE_FIELDS = ("table", "txId")
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
@@ -60,52 +61,56 @@ def _text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def envelope_schema(images: ImageShape) -> StructType:
+def envelope_schema(images: ImageShape, with_source: bool = False) -> StructType:
     """The envelope with all values as text; they are typed later, field by field."""
-    return StructType(
-        [
-            StructField("before", images.data_type),
-            StructField("after", images.data_type),
-            StructField("source", _text_fields(["table", "txId"])),
-            *_text_fields(["op", "ts_ms", "transaction"]),
-        ]
-    )
+    fields = [StructField("before", images.data_type), StructField("after", images.data_type)]
+    fields += _text_fields(["op", "ts_ms"])
+    if with_source:
+        fields += [StructField("source", _text_fields(_SOURCE_FIELDS)), StructField("transaction", StringType())]
+    return StructType(fields)
 
 
-def parse_envelopes(records: DataFrame, images: ImageShape = ALL_FIELDS) -> DataFrame:
-    """Adds the envelope's fields to every record. No value fails: what cannot be read is null.
+def parse_envelopes(records: DataFrame, images: ImageShape = ALL_FIELDS, with_source: bool = False) -> DataFrame:
+    """Adds ``op``, ``before``, ``after`` and the change's time to every record. What cannot be read is null.
 
     ``has_envelope`` is false for tombstones and for anything but one JSON object in UTF-8.
     ``source_time`` is the time the envelope states; ``event_time`` falls back to ``record_ts``.
+    ``with_source`` also reads where the change was made: ``source_table``, ``tx_id`` and ``transaction``.
     """
-    return _envelope_reader(images)(records).withColumns(_envelope_columns()).drop("envelope")
+    return _envelope_reader(images, with_source)(records)
 
 
 @cache
-def _envelope_reader(images: ImageShape) -> Callable[[DataFrame], DataFrame]:
+def _envelope_reader(images: ImageShape, with_source: bool) -> Callable[[DataFrame], DataFrame]:
+    """Cached, so that a stream does not build the same expressions for every micro-batch."""
+
     def verbatim(envelope: Column) -> list[Column]:
-        own = [envelope["op"], envelope["ts_ms"], envelope["source"]["table"], envelope["source"]["txId"]]
-        return own + images.verbatim_values(envelope["before"]) + images.verbatim_values(envelope["after"])
+        values = [envelope["op"], envelope["ts_ms"]]
+        if with_source:
+            values += [envelope["source"][name] for name in _SOURCE_FIELDS]
+        return values + images.verbatim_values(envelope["before"]) + images.verbatim_values(envelope["after"])
 
-    return json_object_reader("record_value", "envelope", envelope_schema(images), verbatim)
+    parse = json_object_reader("record_value", "envelope", envelope_schema(images, with_source), verbatim)
+    millis, columns = read_integer(F.col("envelope.ts_ms")), _envelope_columns(with_source)
+    return lambda records: parse(records).withColumn("ts_ms", millis).withColumns(columns).drop("envelope", "ts_ms")
 
 
-@cache
-def _envelope_columns() -> dict[str, Column]:
-    envelope = F.col("envelope")
-    millis = read_integer(envelope["ts_ms"])
+def _envelope_columns(with_source: bool) -> dict[str, Column]:
+    envelope, millis = F.col("envelope"), F.col("ts_ms")
     source_time = F.when((millis >= 0) & (millis <= _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
-    return {
+    columns = {
         "has_envelope": envelope.isNotNull(),
         "op": envelope["op"],
         "before": envelope["before"],
         "after": envelope["after"],
-        "source_table": envelope["source"]["table"],
-        "tx_id": read_integer(envelope["source"]["txId"]),
-        "transaction": envelope["transaction"],
         "source_time": source_time,
         "event_time": F.coalesce(source_time, F.col("record_ts")),
     }
+    if with_source:
+        columns["source_table"] = envelope["source"]["table"]
+        columns["tx_id"] = read_integer(envelope["source"]["txId"])
+        columns["transaction"] = envelope["transaction"]
+    return columns
 
 
 def by_entity(entities: Sequence[Entity], value: Callable[[Entity], Column]) -> Column:
@@ -138,11 +143,21 @@ def typed_columns(image: str, entities: tuple[Entity, ...]) -> dict[str, Column]
     return {column: F.coalesce(*values) for column, values in readings.items()}
 
 
+def with_typed_columns(envelopes: DataFrame, image: str, entities: tuple[Entity, ...]) -> DataFrame:
+    """Adds the :func:`typed_columns`, each read once.
+
+    They come out of a generator, because a filter on a plain projection is pushed down with its own
+    copy of every expression. That doubles the work, and the generated code outgrows the JIT compiler.
+    """
+    values = [value.alias(column) for column, value in typed_columns(image, entities).items()]
+    return envelopes.select("*", F.inline(F.array(F.struct(*values))))
+
+
 def after_images(records: DataFrame, *entities: Entity) -> DataFrame:
     """The records whose new row image has a readable id, with ``entity`` and the typed columns.
 
     The operation is ignored. Deletes, tombstones and broken values have no new image and drop out.
     """
     parsed = parse_envelopes(route(records, *entities), mapped_fields(*entities))
-    typed = parsed.withColumns({"entity": entity_name(entities), **typed_columns("after", entities)})
+    typed = with_typed_columns(parsed, "after", entities).withColumn("entity", entity_name(entities))
     return typed.where(by_entity(entities, lambda entity: F.col(entity.key[0])).isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.entities import Entity
 from changelake.operators.changes import CHANGE_ORDER, read_changes
 from changelake.operators.ordered import Ordered, next_row, previous_row, running_count
-from changelake.sinks.scratch import materialize
+from changelake.scratch import materialize
 
 
 def in_change_order(changes: DataFrame, key: Sequence[str], *columns: Column | str) -> Ordered:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import Kind
-from changelake.functions.values import read_as, read_integer, read_number, spells_number
+from changelake.functions.values import read_as, read_integer, read_number
 
 # From narrowest to widest. A column gets the narrowest kind that holds all its values.
 _KINDS = (Kind.LONG, Kind.NUMBER, Kind.TEXT)
@@ -16,9 +16,9 @@ _KIND_OF_TYPE = {kind.data_type.simpleString(): kind for kind in _KINDS}
 
 
 def _width_needed(text: Column) -> Column:
+    """The place in :data:`_KINDS` of the narrowest kind that holds the value; null if it is missing."""
     is_whole = ~text.contains(".") & read_integer(text).isNotNull()
-    as_number = F.when(is_whole, 0).when(read_number(text).isNotNull(), 1).otherwise(2)
-    return F.when(spells_number(text), as_number).when(text.isNotNull(), 2)
+    return F.when(is_whole, 0).when(read_number(text).isNotNull(), 1).when(text.isNotNull(), 2)
 
 
 def column_types(texts: DataFrame) -> DataFrame:

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.frames import union_all
 from changelake.operators.changes import CHANGE_ORDER
 from changelake.operators.ordered import Ordered, last_known
+from changelake.scratch import materialize
 from changelake.settings import max_splits, rows_per_task
-from changelake.sinks.scratch import materialize
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, with null in the columns that a frame lacks."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:

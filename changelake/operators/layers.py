@@ -66,8 +66,8 @@ LAYER_TABLES = (SILVER_CUSTOMER, SILVER_PRODUCT, SILVER_SALESORDER, DIM_CUSTOMER
 
 def typed_images(records: DataFrame, tables: Sequence[LayerTable], keep: Sequence[str] = ()) -> DataFrame:
     """Everything that ``tables`` need of the records, parsed once and narrow enough to cache."""
-    entities = dict.fromkeys(table.entity for table in tables)
     columns = dict.fromkeys(column for table in tables for column in table.columns)
+    entities = dict.fromkeys(table.entity.only(*columns) for table in tables)
     return after_images(records, *entities).select("entity", *columns, *keep)
 
 

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.entities import Entity, Kind
+from changelake.entities import Entity, Field, Kind
 from changelake.functions.json_text import quote_decimals
 from changelake.functions.names import ascii_lower, names_where
-from changelake.functions.values import is_unreadable
+from changelake.functions.values import read_day
 from changelake.operators.changes import classify
 from changelake.operators.envelope import by_entity, field_text
 from changelake.records import route
@@ -25,9 +25,14 @@ def _bad_key_fields(entity: Entity) -> Column:
     return names_where({field.name: F.col(field.column).isNull() for field in entity.key_fields})
 
 
+def is_unreadable(field: Field, image: str = "image") -> Column:
+    """Whether the image has a value for the field that its typed column cannot hold."""
+    value = read_day(F.col(field.column)) if field.kind is Kind.DAY else F.col(field.column)
+    return field_text(image, field).isNotNull() & value.isNull()
+
+
 def _bad_value_fields(entity: Entity) -> Column:
-    typed = [field for field in entity.fields if field.kind is not Kind.TEXT]
-    return names_where({field.name: is_unreadable(field_text("image", field), field.kind) for field in typed})
+    return names_where({field.name: is_unreadable(field) for field in entity.fields if field.kind is not Kind.TEXT})
 
 
 def validate(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES, Entity, Field, Kind
+from changelake.entities import ENTITIES, Entity, Field, Kind, keys_only
 from changelake.functions.times import millis_between, utc_day
 from changelake.jobs import job
-from changelake.operators.changes import ROW_KEY, classify, once, read_changes
+from changelake.operators.changes import ROW_KEY, classify, interpret, once, read_changes
 from changelake.operators.envelope import FIELD_NAMES, by_entity, mapped_fields, parse_envelopes, typed_columns
 from changelake.operators.history import in_change_order
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, previous_row
-from changelake.records import RECORD_IDENTITY, is_subscribed, subscribed
-from changelake.sinks.scratch import materialize
+from changelake.records import RECORD_IDENTITY, is_subscribed, route, subscribed
+from changelake.scratch import materialize
 from changelake.sources.datasets import read_log
 
 
@@ -31,7 +31,7 @@ def account_for_records(records: DataFrame, entities: Sequence[Entity] = ENTITIE
         when is_delete then 'delete'
         else 'upsert'
     end as outcome"""
-    classified = classify(records, *entities).withColumn("is_subscribed", is_subscribed())
+    classified = classify(records, *keys_only(entities)).withColumn("is_subscribed", is_subscribed())
     deliveries = classified.groupBy(*RECORD_IDENTITY, utc_day("record_ts").alias("record_day"), F.expr(outcome)).count()
     shares = deliveries.withColumn("copies", F.expr("if(outcome = 'unsubscribed', 0, count - 1)")).selectExpr(
         "topic", "record_day", "stack(2, outcome, count - copies, 'copy', copies) as (outcome, share)"
@@ -60,22 +60,22 @@ def contradictions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
     Null fields of a before image are not compared, since many sources send only the key there.
     """
-    before = typed_columns("before", tuple(entities))
-    claimed = F.struct(*[value.alias(column) for column, value in before.items()]).alias("claimed")
-    changes = in_change_order(read_changes(records, *entities), ROW_KEY, "op", claimed, *before)
-    mismatch = " or ".join(f"not (claimed.{name} is null or claimed.{name} <=> previous.{name})" for name in before)
-    finding = f"""case
-        when previous.is_delete <=> false then case
-            when op = 'c' then 'insert_on_existing'
-            when op in ('u', 'd') and ({mismatch}) then 'before_mismatch'
-        end
-        when op = 'u' then 'update_on_missing'
-        when op = 'd' then 'delete_on_missing'
-    end as finding"""
-    judged = changes.annotate(previous=previous_row("is_delete", *before)).rows.selectExpr(
-        "entity", "partition_no", "record_offset", "row_id", "row_line as line_item", "event_time", finding
+    claimed = typed_columns("before", tuple(entities))
+    changes = in_change_order(read_changes(records, *entities), ROW_KEY, "topic", "op", "before", *claimed)
+    paired = changes.annotate(previous=previous_row("is_delete", *claimed)).rows
+    paired = paired.withColumns({f"claimed_{column}": value for column, value in claimed.items()})
+
+    op, existed = F.col("op"), F.col("previous.is_delete").eqNullSafe(False)
+    mismatch = " or ".join(f"claimed_{name} is not null and not claimed_{name} <=> previous.{name}" for name in claimed)
+    finding = (
+        F.when(existed & (op == "c"), "insert_on_existing")
+        .when(~existed & (op == "u"), "update_on_missing")
+        .when(~existed & (op == "d"), "delete_on_missing")
+        .when(op.isin("u", "d") & F.expr(mismatch), "before_mismatch")
+    )
+    return paired.withColumn("finding", finding).where("finding is not null").selectExpr(
+        "entity", "partition_no", "record_offset", "row_id", "row_line as line_item", "event_time", "finding"
     )
-    return judged.where("finding is not null")
 
 
 def _field_edit(field: Field) -> Column:
@@ -154,7 +154,9 @@ def schema_drift(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
 
 def transactions(records: DataFrame) -> DataFrame:
     """The size of each source transaction, and for how long only part of it had reached the broker."""
-    changes = once(read_changes(records, *ENTITIES), "tx_id", *ROW_KEY, "is_delete", "record_ts")
+    entities = keys_only(ENTITIES)
+    parsed = parse_envelopes(route(records, *entities), mapped_fields(*entities), with_source=True)
+    changes = once(interpret(parsed, *entities).where("is_change"), "tx_id", *ROW_KEY, "is_delete", "record_ts")
     return changes.groupBy("tx_id").agg(
         F.expr("count_if(entity = 'customer') as customer_changes"),
         F.expr("count_if(entity = 'product') as product_changes"),
@@ -176,7 +178,7 @@ def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the offsets that never arrived and must be fetched again."""
-    return offset_gaps(subscribed(read_log(spark, data_dir)))
+    return offset_gaps(subscribed(read_log(spark, data_dir, spread=False)))
 
 
 @job

@@ -16,7 +16,7 @@ from changelake.operators.components import component_roots
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, running_sum
 from changelake.plans.star import as_sales, live_customers, live_sales
-from changelake.sinks.scratch import materialize
+from changelake.scratch import materialize
 from changelake.sources.datasets import read_log, read_source_rows
 
 # The day from which recency is measured unless another is given.
@@ -68,7 +68,7 @@ def identity_groups(records: DataFrame) -> DataFrame:
     """
     cleaned = ascii_lower(F.trim("email"))
     is_real = ~F.col("is_delete") & cleaned.contains("@") & ~cleaned.endswith(".invalid")
-    changes = read_changes(records, CUSTOMER).withColumn("address", F.when(is_real, cleaned))
+    changes = read_changes(records, CUSTOMER.only("email")).withColumn("address", F.when(is_real, cleaned))
     changes = materialize(changes.select("customer_id", "address", *CHANGE_ORDER, "is_delete"))
 
     uses = changes.select("address", "customer_id").dropna().distinct()

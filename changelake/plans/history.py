@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, Entity
+from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, Entity, keys_only
 from changelake.functions.times import utc_day
 from changelake.jobs import job
 from changelake.operators.calendar import fill_gaps
@@ -24,7 +24,7 @@ def price_periods(records: DataFrame) -> DataFrame:
     A run's first upsert is carried forward to its last, which then describes the whole period. No
     group is formed per run, so a run may be of any length.
     """
-    changes = in_change_order(read_changes(records, PRODUCT), PRODUCT.key, "price").annotate(
+    changes = in_change_order(read_changes(records, PRODUCT.only("price")), PRODUCT.key, "price").annotate(
         change_no=running_count(),
         previous=previous_row("is_delete", "price"),
         next=next_row("is_delete", "price", "event_time"),
@@ -51,7 +51,8 @@ def table_growth(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
 
     A row counts as added or removed when it starts or stops being live, whatever the message's ``op``.
     """
-    changes = in_change_order(read_changes(records, *entities), ROW_KEY).annotate(previous=previous_row("is_delete"))
+    changes = in_change_order(read_changes(records, *keys_only(entities)), ROW_KEY)
+    changes = changes.annotate(previous=previous_row("is_delete"))
     was_live, is_live = F.expr("previous.is_delete <=> false"), ~F.col("is_delete")
     daily = changes.rows.groupBy("entity", utc_day("event_time").alias("event_day")).agg(
         F.count_if(is_live & ~was_live).alias("rows_added"), F.count_if(was_live & ~is_live).alias("rows_removed")

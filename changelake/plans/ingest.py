@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from changelake.concurrency import side_by_side
 from changelake.entities import CUSTOMER, Entity, Kind
+from changelake.frames import small_table, union_all
 from changelake.functions.names import normalize_columns, safe_name, unique_safe_names
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
 from changelake.operators.inference import column_types, infer_kinds, with_kinds
-from changelake.operators.joins import union_all
 from changelake.sinks.database import Database, FolderDatabase
 from changelake.sinks.lake import Lake
-from changelake.sinks.tables import Table, small_table
+from changelake.sinks.tables import Table
 from changelake.sources.csv_archive import export_folder
 from changelake.sources.csv_files import EXTENSION, CsvExport, export_names, read_export
 from changelake.sources.datasets import read_table

@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, ORDER_LINE, Entity, Field, Kind
-from changelake.functions.values import is_unreadable, read_as
 from changelake.jobs import job
 from changelake.operators.capture import diff_events
-from changelake.operators.envelope import by_entity, entity_name, field_text, mapped_fields, parse_envelopes
-from changelake.operators.validation import validate
+from changelake.operators.envelope import (
+    by_entity,
+    entity_name,
+    field_text,
+    mapped_fields,
+    parse_envelopes,
+    with_typed_columns,
+)
+from changelake.operators.validation import is_unreadable, validate
 from changelake.plans.ingest import typed_rows
 from changelake.records import is_subscribed, route
 from changelake.sources.csv_archive import export_folder
@@ -33,10 +39,10 @@ def topic_routes(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
 def _coercion(field: Field) -> Column:
     """How a field of the after image was read, if not exactly as sent."""
     sent = field_text("after", field)
-    effect = F.when(is_unreadable(sent, field.kind), "unreadable")
+    effect = F.when(is_unreadable(field, "after"), "unreadable")
     if field.kind in (Kind.LONG, Kind.INT):
         effect = effect.when(sent.rlike(r"\.0*[1-9]"), "truncated")
-        effect = effect.when(sent != read_as(sent, field.kind).cast("string"), "respelled")
+        effect = effect.when(sent != F.col(field.column).cast("string"), "respelled")
     return F.struct(F.lit(field.name).alias("field_name"), effect.alias("effect"), sent.alias("sent"))
 
 
@@ -47,7 +53,8 @@ def coercions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
         return F.array(*[_coercion(field) for field in entity.fields if field.kind is not Kind.TEXT])
 
     parsed = parse_envelopes(route(records, *entities), mapped_fields(*entities))
-    values = parsed.select(entity_name(entities).alias("entity"), F.inline(by_entity(entities, typed_fields)))
+    typed = with_typed_columns(parsed, "after", tuple(entities))
+    values = typed.select(entity_name(entities).alias("entity"), F.inline(by_entity(entities, typed_fields)))
     return (
         values.where("effect is not null")
         .groupBy("entity", "field_name", "effect")

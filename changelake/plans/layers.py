@@ -16,7 +16,7 @@ from changelake.sources.datasets import read_log
 
 def envelope_index(records: DataFrame) -> DataFrame:
     """The envelope fields of every distinct record, and how many fields each of its images has."""
-    index = parse_envelopes(records, FIELD_NAMES).selectExpr(
+    index = parse_envelopes(records, FIELD_NAMES, with_source=True).selectExpr(
         *RECORD_IDENTITY,
         "has_envelope",
         "op",
@@ -75,5 +75,5 @@ def gold_fact_sales(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 def silver_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Writes the Silver order lines with every message once, however often it was delivered or re-sent."""
     columns = ("order_id", "line_item", "customer_id", "product_id", "quantity", "order_date")
-    messages = distinct_messages(after_images(read_log(spark, data_dir), ORDER_LINE), columns)
+    messages = distinct_messages(after_images(read_log(spark, data_dir), ORDER_LINE.only(*columns)), columns)
     return Lake.at(spark, lake_dir).table("silver/salesorder_distinct").replace(messages)

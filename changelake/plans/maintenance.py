@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.concurrency import side_by_side
-from changelake.entities import CUSTOMER, ENTITIES, Entity
+from changelake.entities import CUSTOMER, ENTITIES, Entity, keys_only
+from changelake.frames import small_table
 from changelake.functions.times import utc, utc_month
 from changelake.functions.values import total
 from changelake.jobs import job
@@ -22,9 +23,9 @@ from changelake.operators.counts import row_counts
 from changelake.operators.joins import look_up
 from changelake.operators.layers import DIM_CUSTOMER, SILVER_CUSTOMER, LayerTable, typed_images
 from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY, split_by_arrival
+from changelake.scratch import cached, materialize
 from changelake.sinks.lake import BRONZE, Lake
-from changelake.sinks.scratch import cached, materialize
-from changelake.sinks.tables import Table, small_table
+from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import even_cuts, piece_no
 
@@ -109,7 +110,7 @@ def apply_retention(lake: Lake, cutoff: datetime, entities: Sequence[Entity] = E
     records = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("retained")))
     shrinks = (F.col("record_ts") < cutoff) & F.col("topic").isin([entity.topic for entity in entities])
     last = F.max_by(F.struct(*records.columns), F.struct(*CHANGE_ORDER)).alias("record")
-    latest = read_changes(records.where(shrinks), *entities).groupBy(*ROW_KEY).agg(last).select("record.*")
+    latest = read_changes(records.where(shrinks), *keys_only(entities)).groupBy(*ROW_KEY).agg(last).select("record.*")
     whole = records.where(~shrinks).groupBy(*RECORD_COLUMNS).agg(F.max("segment").alias("segment"))
     lake.bronze.rewrite(latest.unionByName(whole))
 
@@ -134,7 +135,7 @@ def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
     if len(entity.key) != 1:
         raise ValueError(f"Silver and Gold do not keep the whole key of {entity.name}")
     lake.recover()
-    latest = latest_changes(read_changes(lake.records(), entity), entity)
+    latest = latest_changes(read_changes(lake.records(), entity.only()), entity.only())
     deleted = materialize(latest.where("is_delete").select(F.col(entity.key[0]).alias("row_id")))
 
     def purge_layer(table: LayerTable) -> Erasure:
@@ -143,7 +144,7 @@ def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
 
     erasures = side_by_side(lake.spark, purge_layer, [table for table in lake.layout if table.entity == entity])
     topic = lake.bronze.partition(entity.topic)
-    records = classify(topic.read().withColumn("topic", F.lit(entity.topic)), entity)
+    records = classify(topic.read().withColumn("topic", F.lit(entity.topic)), entity.only())
     return [_erase(BRONZE, lake.bronze, topic, records, deleted), *erasures]
 
 

@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import CUSTOMER, ORDER_LINE, PRODUCT, Entity
+from changelake.frames import union_all
 from changelake.functions.times import utc
 from changelake.functions.values import read_day, total
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, current_state, read_changes, state_as_of
-from changelake.operators.joins import union_all
 from changelake.operators.ordered import Ordered, running_count
 from changelake.records import split_by_arrival
+from changelake.scratch import cached
 from changelake.sinks.lake import Lake
 from changelake.sinks.mirror import Mirror
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import BucketedTable, VersionedTable
 from changelake.sources.datasets import DUMP_TIME, read_log, read_source_rows
 
@@ -142,9 +142,9 @@ class CustomerDimension:
     def _mentions(records: DataFrame) -> DataFrame:
         """Every customer id in the records, with their last change and last upsert if they have any."""
         is_customer, is_upsert = F.col("entity") == CUSTOMER.name, ~F.col("is_delete")
-        changes = read_changes(records, CUSTOMER, ORDER_LINE).where(is_customer | is_upsert)
+        changes = read_changes(records, CUSTOMER.only("email"), ORDER_LINE.only("customer_id"))
         change = F.struct(*CHANGE_ORDER, "is_delete", "email")
-        return changes.dropna(subset="customer_id").groupBy("customer_id").agg(
+        return changes.where(is_customer | is_upsert).dropna(subset="customer_id").groupBy("customer_id").agg(
             F.max(F.when(is_customer, change)).alias("last_change"),
             F.max(F.when(is_customer & is_upsert, change)).alias("last_upsert"),
         )

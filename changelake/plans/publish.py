@@ -8,13 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES, TOPIC_PREFIX, Entity
+from changelake.entities import ENTITIES, TOPIC_PREFIX, Entity, keys_only
+from changelake.frames import union_all
 from changelake.functions.names import names_where
 from changelake.jobs import job
 from changelake.operators.capture import diff_events, encode_events, snapshot_events
-from changelake.operators.changes import classify
-from changelake.operators.envelope import mapped_fields
-from changelake.operators.joins import union_all
+from changelake.operators.changes import classify, interpret
+from changelake.operators.envelope import mapped_fields, parse_envelopes
 from changelake.records import RECORD_SCHEMA
 from changelake.sinks.lake import Lake
 from changelake.sinks.tables import Table
@@ -58,7 +58,7 @@ def publish_changes(
 def source_snapshot_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publishes every row of the database dump as a snapshot message and lists the messages."""
     records = publish_snapshot(read_dump(spark, data_dir), Lake.at(spark, lake_dir).path("messages"), DUMP_TIME)
-    return classify(records, *ENTITIES).selectExpr(
+    return classify(records, *keys_only(ENTITIES)).selectExpr(
         "topic", "op", "row_id", "row_line as line_item", "string(record_value) as message"
     )
 
@@ -68,8 +68,9 @@ def source_change_publish(spark: SparkSession, data_dir: str, lake_dir: str | No
     """Publishes the differences between the two database dumps and lists the messages."""
     old, new = read_dump(spark, data_dir, "prior"), read_dump(spark, data_dir)
     records = publish_changes(old, new, Lake.at(spark, lake_dir).path("messages"), DUMP_TIME)
-    differs = {name: F.expr(f"not before.{name} <=> after.{name}") for name in mapped_fields(*ENTITIES).fields}
-    return classify(records, *ENTITIES).select(
+    images = mapped_fields(*ENTITIES)
+    differs = {name: F.expr(f"not before.{name} <=> after.{name}") for name in images.fields}
+    return interpret(parse_envelopes(records, images), *keys_only(ENTITIES)).select(
         "topic",
         "row_id",
         F.col("row_line").alias("line_item"),

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES, Entity
+from changelake.entities import ENTITIES, Entity, keys_only
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, classify, read_changes
 from changelake.operators.counts import row_counts
 from changelake.operators.validation import repair, validate
 from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY
+from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import materialize
 from changelake.sources.datasets import read_log
 
 QUARANTINE = "quarantine/records"
@@ -69,7 +69,7 @@ def release_repairable(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> Dat
     quarantine.recover()
     held = quarantine.read()
     mended = repair(held.where(F.col("reason").isin("no_image", "bad_key")))
-    released.append(read_changes(mended, *entities).select(*RECORD_COLUMNS, "repair"))
+    released.append(read_changes(mended, *keys_only(entities)).select(*RECORD_COLUMNS, "repair"))
     repaired = released.read()
     quarantine.rewrite(held.join(repaired, list(RECORD_IDENTITY), "anti").select(*_QUARANTINE_COLUMNS))
     return repaired
@@ -87,6 +87,6 @@ def quarantine_repair(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """Quarantines the log's invalid records, then lists the changes that repair recovers from them."""
     lake = Lake.at(spark, lake_dir)
     lake.table(QUARANTINE).replace(_rejected(validate(read_log(spark, data_dir), ENTITIES)).distinct())
-    changes = classify(release_repairable(lake), *ENTITIES)
+    changes = classify(release_repairable(lake), *keys_only(ENTITIES))
     report = changes.selectExpr(*RECORD_IDENTITY, "repair", "op", "row_id", "row_line as line_item", "event_time")
     return report.distinct()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES, ORDER_LINE, Entity, Kind
+from changelake.entities import ENTITIES, ORDER_LINE, Entity, Kind, keys_only
 from changelake.functions.times import millis_between, utc_month
 from changelake.jobs import job
 from changelake.operators.changes import once, read_changes
@@ -55,7 +55,8 @@ def buyers_by_period(sketches: DataFrame) -> DataFrame:
 
 def delivery_lag(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """How long changes took from the source to the broker, per entity and month of arrival."""
-    changes = once(read_changes(records, *entities).where("source_time is not null"), "entity", "record_ts")
+    timed = read_changes(records, *keys_only(entities)).where("source_time is not null")
+    changes = once(timed, "entity", "record_ts")
     lags = changes.withColumn("lag", millis_between("event_time", "record_ts"))
     percentiles = F.percentile_approx("lag", [0.5, 0.95, 0.99], _RANK_ACCURACY)
     return lags.groupBy("entity", utc_month("record_ts").alias("record_month")).agg(
@@ -68,17 +69,23 @@ def delivery_lag(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
     )
 
 
+def _id_fields(entity: Entity) -> dict[str, str]:
+    """The lake columns of the entity's own id and of those it refers to, by source name."""
+    return {field.name: field.column for field in entity.fields if field.kind is Kind.LONG}
+
+
+def _named_ids(entity: Entity) -> Column:
+    ids = _id_fields(entity).items()
+    return F.array(*[F.struct(F.lit(name).alias("field_name"), F.col(column).alias("id")) for name, column in ids])
+
+
 def dominant_ids(records: DataFrame, share: float, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The values of id fields that are on at least ``share`` of an entity's images, in one pass.
 
     None of them is missed. Values up to 0.2 percentage points below the share may be listed too.
     """
-
-    def id_fields(entity: Entity) -> Column:
-        ids = [field for field in entity.fields if field.kind is Kind.LONG]
-        return F.array(*[F.expr(f"struct('{field.name}' as field_name, {field.column} as id)") for field in ids])
-
-    ids = after_images(records, *entities).select("entity", F.inline(by_entity(entities, id_fields)))
+    narrowed = [entity.only(*_id_fields(entity).values()) for entity in entities]
+    ids = after_images(records, *narrowed).select("entity", F.inline(by_entity(entities, _named_ids)))
     sketched = ids.groupBy("entity", "field_name").agg(
         F.expr(f"approx_top_k(id, {_COUNTERS}, {_COUNTERS}) as leaders"), F.count("*").alias("entity_rows")
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from changelake.entities import ENTITIES, Entity
+from changelake.frames import union_all
 from changelake.functions.values import total
 from changelake.jobs import job
 from changelake.operators.capture import finite_numbers
 from changelake.operators.changes import row_line, state_as_of
-from changelake.operators.joins import union_all
 from changelake.sources.datasets import DUMP_TIME, read_dump, read_log, read_source_rows
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import CUSTOMER, ORDER_LINE, PRODUCT
+from changelake.entities import CUSTOMER, ORDER_LINE, PRODUCT, keys_only
 from changelake.functions.values import MONEY_TOTAL, money, money_total, read_day, total
 from changelake.jobs import job
 from changelake.operators.changes import current_state, last_change, latest_changes, live_rows, read_changes
@@ -29,10 +29,12 @@ def live_sales(records: DataFrame) -> DataFrame:
 
 
 def live_products(records: DataFrame) -> DataFrame:
+    """The product dimension, with one row per live product."""
     return current_state(records, PRODUCT).drop("changed_at")
 
 
 def live_customers(records: DataFrame) -> DataFrame:
+    """The customer dimension, with one row per live customer."""
     return current_state(records, CUSTOMER).drop("changed_at")
 
 
@@ -88,7 +90,8 @@ def join_star_as_booked(records: DataFrame) -> DataFrame:
     star = live_rows(latest_changes(read_changes(records, ORDER_LINE), ORDER_LINE, booked_at), ORDER_LINE, "booked_at")
     star = star.drop("order_date", "changed_at")
     for entity, values in ((CUSTOMER, ["email"]), (PRODUCT, ["category", "price"])):
-        star = as_of_join(star, read_changes(records, entity), entity.key[0], "booked_at", ORDER_LINE.key, values)
+        changes = read_changes(records, entity.only(*values))
+        star = as_of_join(star, changes, entity.key[0], "booked_at", ORDER_LINE.key, values)
     list_value = F.col("quantity") * money("price")
     return star.select(
         *ORDER_LINE.key,
@@ -114,7 +117,8 @@ def orphan_facts(records: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("order_count"),
         money_total("revenue").alias("revenue"),
     )
-    known = read_changes(records, CUSTOMER, PRODUCT).groupBy("entity", "row_id").agg(last_change([]).alias("last"))
+    dimensions = read_changes(records, *keys_only([CUSTOMER, PRODUCT]))
+    known = dimensions.groupBy("entity", "row_id").agg(last_change([]).alias("last"))
     return named.join(known, ["entity", "row_id"], "left").where("last is null or last.is_delete").selectExpr(
         "entity as dimension",
         "row_id as missing_id",

@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.sinks.files import Folder, literal_path
+from changelake.files import Folder, literal_path
 
 # The folders of the open `scratch_scope` blocks, innermost last.
 _scopes: list[str] = []

@@ -14,7 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression costs more than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method, so a stage that needs one is better off in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The stages of one micro-batch overflow the default cache and would be compiled anew for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

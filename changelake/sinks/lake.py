@@ -19,10 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from changelake.concurrency import side_by_side
 from changelake.entities import SUBSCRIPTION
+from changelake.files import Folder, last_of_series
 from changelake.operators.layers import LAYER_TABLES, LayerTable, typed_images
 from changelake.records import RECORD_COLUMNS, RECORD_SCHEMA, subscribed
-from changelake.sinks.files import Folder, last_of_series
-from changelake.sinks.scratch import new_folder
+from changelake.scratch import new_folder
 from changelake.sinks.tables import Table
 
 BRONZE = "bronze/all_events"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from changelake.entities import Entity
 from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, latest_changes, live_rows, two_states
-from changelake.sinks.scratch import cached
+from changelake.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 
 

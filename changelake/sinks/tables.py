@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from changelake.sinks.files import Folder, literal_path
+from changelake.files import Folder, literal_path
+from changelake.frames import no_rows
 
 # What Spark puts into a table's folder: data files, partition folders and hidden bookkeeping.
 _TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
@@ -28,22 +26,6 @@ class InterruptedRewrite(RuntimeError):
     """A rewrite stopped halfway, so the table's files are incomplete until it is recovered."""
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimiser removes from any plan."""
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
-def as_schema(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few rows of a report as a DataFrame. Passing them as Arrow spares starting Python workers."""
-    schema = as_schema(schema)
-    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of data files. With a ``schema``, a table that was never written reads as empty."""

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changelake.files import Folder, last_of_series, literal_path
+from changelake.frames import as_schema, no_rows
 from changelake.functions.times import floor_div
 from changelake.settings import max_splits
-from changelake.sinks.files import Folder, last_of_series, literal_path
-from changelake.sinks.tables import as_schema, no_rows
 
 # A stream needs the version before the newest to repeat a batch, and readers may still be on it.
 STREAM_VERSIONS = 2

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import SUBSCRIPTION
+from changelake.files import literal_path
 from changelake.records import RECORD_COLUMNS, RECORD_SCHEMA, subscribed
-from changelake.sinks.files import literal_path
 
 KAFKA_SCHEME = "kafka://"
 

@@ -7,10 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.files import Folder
 from changelake.functions.csv_text import leaves_quote_open
 from changelake.functions.partitions import place_in_partition
-from changelake.sinks.files import Folder
-from changelake.sinks.scratch import new_folder
+from changelake.scratch import new_folder
 from changelake.sources.datasets import read_table
 
 _MOST_FILES = 10_000

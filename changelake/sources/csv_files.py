@@ -11,11 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.files import Folder, literal_path
 from changelake.functions.csv_text import fits_header, leaves_quote_open
 from changelake.functions.names import safe_name
 from changelake.operators.ordered import Ordered, last_known, max_before, running_count
-from changelake.sinks.files import Folder, literal_path
-from changelake.sinks.scratch import materialize
+from changelake.scratch import materialize
 
 EXTENSION = ".csv"
 

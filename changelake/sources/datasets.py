@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.entities import ENTITIES, Entity
+from changelake.files import Folder, literal_path
 from changelake.functions.times import utc
 from changelake.operators.capture import finite_numbers
 from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA
-from changelake.sinks.files import Folder, literal_path
 from changelake.sinks.lake import Lake
 
 # When the newer of a dataset's two dumps was taken.

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from changelake.files import Folder
+from changelake.frames import no_rows
 from changelake.records import RECORD_SCHEMA
-from changelake.sinks.files import Folder
-from changelake.sinks.scratch import new_folder
-from changelake.sinks.tables import no_rows
+from changelake.scratch import new_folder
 from changelake.sources.change_stream import read_change_stream
 
 DELIVERIES = 3

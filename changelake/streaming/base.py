@@ -8,7 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from changelake.sinks.files import Folder
+from changelake.files import Folder
 from changelake.sinks.lake import Lake
 from changelake.sources.playback import Playback
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import ORDER_LINE, PRODUCT
+from changelake.frames import union_all
 from changelake.functions.values import money, money_total, total
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
-from changelake.operators.joins import union_all
 from changelake.records import route
+from changelake.scratch import cached
 from changelake.sinks.lake import Lake
 from changelake.sinks.mirror import Mirror
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from changelake.functions.times import utc_month
 from changelake.jobs import job
 from changelake.operators.traffic import TRAFFIC_COUNTS, hourly_traffic
+from changelake.scratch import cached
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.concurrency import side_by_side
+from changelake.frames import small_table, union_all
 from changelake.functions.times import utc
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
-from changelake.operators.joins import union_all
 from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES, SILVER_PRODUCT
 from changelake.sinks.lake import BRONZE, Lake
-from changelake.sinks.tables import small_table
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.medallion import Medallion, stored_ids

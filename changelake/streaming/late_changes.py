@@ -7,15 +7,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES
+from changelake.entities import ENTITIES, keys_only
 from changelake.functions.times import HOUR, micros, millis_between
 from changelake.jobs import job
 from changelake.operators.changes import read_changes
 from changelake.operators.ordered import Ordered, max_before
 from changelake.records import RECORD_IDENTITY
+from changelake.scratch import cached
 from changelake.sinks.journal import Journal
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
@@ -43,7 +43,7 @@ class LateChanges(BatchwiseJob):
         self._marks = VersionedTable(self.spark, self._state_path("marks"), _MARK, keep_versions=STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return read_changes(records, *ENTITIES).select(*RECORD_IDENTITY, "row_id", "event_time")
+        return read_changes(records, *keys_only(ENTITIES)).select(*RECORD_IDENTITY, "row_id", "event_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._marks.has(batch_id):

@@ -17,9 +17,9 @@ from changelake.concurrency import side_by_side
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
+from changelake.scratch import cached
 from changelake.settings import rows_per_task
 from changelake.sinks.lake import BRONZE, Lake, Outcome, batch_segment
-from changelake.sinks.scratch import cached
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import PRODUCT
+from changelake.frames import union_all
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
 from changelake.operators.history import turning_points, versions, with_validity
-from changelake.operators.joins import look_up, union_all
+from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered
 from changelake.records import route
+from changelake.scratch import cached
 from changelake.sinks.journal import Journal, least_of
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
@@ -41,7 +42,8 @@ class ProductHistory(BatchwiseJob):
         self._table = BucketedTable(self.spark, self.path, schema, "product_id", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return read_changes(records, PRODUCT).select(*PRODUCT.key, *_TRACKED, *CHANGE_ORDER, "is_delete")
+        changes = read_changes(records, PRODUCT.only(*_TRACKED))
+        return changes.select(*PRODUCT.key, *_TRACKED, *CHANGE_ORDER, "is_delete")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has(batch_id):

@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import CUSTOMER, Entity
+from changelake.files import literal_path
 from changelake.functions.names import safe_name
 from changelake.jobs import job
 from changelake.operators.changes import interpret
 from changelake.operators.envelope import mapped_fields, parse_envelopes
 from changelake.records import route
-from changelake.sinks.files import literal_path
+from changelake.scratch import cached
 from changelake.sinks.journal import Journal
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob

@@ -13,9 +13,9 @@ from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, read_changes
 from changelake.operators.ordered import Ordered, last_known, max_before
 from changelake.records import route
+from changelake.scratch import cached
 from changelake.sinks.journal import Journal
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
@@ -65,7 +65,7 @@ class OrderSessions(BatchwiseJob):
         self._sessions = BucketedTable(self.spark, self.path, _SESSION, "order_id", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        edits = read_changes(records, ORDER_LINE).where("not op <=> 'r'")
+        edits = read_changes(records, ORDER_LINE.only()).where("not op <=> 'r'")
         return edits.select(*ORDER_LINE.key, *CHANGE_ORDER, "record_ts", "is_delete")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

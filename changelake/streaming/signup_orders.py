@@ -13,9 +13,9 @@ from changelake.jobs import job
 from changelake.operators.changes import read_changes
 from changelake.operators.joins import look_up
 from changelake.records import route
+from changelake.scratch import cached
 from changelake.sinks.journal import Journal, least_of
 from changelake.sinks.lake import Lake
-from changelake.sinks.scratch import cached
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
@@ -42,7 +42,8 @@ class SignupOrders(BatchwiseJob):
         self._matches = Journal(self.spark, self.path, _MATCH)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        inserts = read_changes(records, CUSTOMER, ORDER_LINE).where("op = 'c' and customer_id is not null")
+        changes = read_changes(records, CUSTOMER.only(), ORDER_LINE.only("customer_id"))
+        inserts = changes.where("op = 'c' and customer_id is not null")
         return inserts.select("entity", "customer_id", "event_time", F.struct(*ORDER_LINE.key).alias("line"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

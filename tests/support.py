@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelake.crosscheck import with_shared_tables
 from changelake.entities import topic_of
+from changelake.frames import small_table
 from changelake.records import RECORD_SCHEMA
-from changelake.sinks.tables import small_table
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
