@@ -7,20 +7,22 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from changelake.entities import ENTITIES, SUBSCRIPTION, TOPIC_PREFIX
+from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SUBSCRIPTION, TOPIC_PREFIX
 from changelake.functions.times import utc
 from changelake.jobs import Job, all_jobs
+from changelake.plans.compaction import compact_bronze, compact_layers
 from changelake.plans.ingest import FILES_PER_EXPORT, load_csv_folder
-from changelake.plans.maintenance import apply_retention, compact_bronze, purge_deleted, replay
-from changelake.plans.publish import publish_changes, publish_snapshot
+from changelake.plans.publish import publish_changes, publish_corrections, publish_snapshot
+from changelake.plans.replay import replay, restore_gaps
+from changelake.plans.retention import apply_retention, purge_deleted
 from changelake.scratch import scratch_scope
 from changelake.session import build_session
 from changelake.sinks.database import Database, FolderDatabase, JdbcDatabase
 from changelake.sinks.lake import Lake
-from changelake.sources.change_stream import read_change_stream
 from changelake.streaming.base import StreamJob
 from changelake.streaming.category_sales import CategorySales
 from changelake.streaming.change_rate import ChangeRate
@@ -29,6 +31,7 @@ from changelake.streaming.deployment import deploy
 from changelake.streaming.late_changes import LateChanges
 from changelake.streaming.medallion import Medallion
 from changelake.streaming.product_history import ProductHistory
+from changelake.streaming.rejects import RejectedRecords
 from changelake.streaming.schema_evolution import WideningTable
 from changelake.streaming.sessions import OrderSessions
 from changelake.streaming.signup_orders import SignupOrders
@@ -36,9 +39,12 @@ from changelake.streaming.upsert import LiveTable
 
 STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
     "medallion": Medallion,
-    "medallion-keep-going": lambda lake: Medallion(lake, keep_going=True),
+    "medallion-keep-going": partial(Medallion, keep_going=True),
     "distinct-records": DistinctRecords,
-    "live-order-lines": LiveTable,
+    "rejected-records": RejectedRecords,
+    "live-customers": partial(LiveTable, entity=CUSTOMER),
+    "live-products": partial(LiveTable, entity=PRODUCT),
+    "live-order-lines": partial(LiveTable, entity=ORDER_LINE),
     "product-history": ProductHistory,
     "category-sales": CategorySales,
     "order-sessions": OrderSessions,
@@ -52,7 +58,16 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.format)
+    return Lake(spark, args.lake, args.format, subscription=args.subscription)
+
+
+def _filled_lake(spark: SparkSession, args: Namespace) -> Lake:
+    """The lake for a command that works from Bronze, and would take a mistyped path for an empty log."""
+    lake = _lake(spark, args)
+    lake.recover()
+    if not lake.bronze.exists():
+        raise FileNotFoundError(f"{args.lake} holds no Bronze table")
+    return lake
 
 
 def _database(spark: SparkSession, location: str, args: Namespace) -> Database:
@@ -61,6 +76,10 @@ def _database(spark: SparkSession, location: str, args: Namespace) -> Database:
     return FolderDatabase(spark, location)
 
 
+def _source_tables(database: Database) -> dict[str, DataFrame]:
+    return {entity.name: database.read(entity.name) for entity in ENTITIES}
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Loads a folder of CSV exports into the source database."""
     database = _database(spark, args.database, args)
@@ -69,50 +88,60 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Publishes the source tables as messages: all rows, or the changes since an earlier dump."""
-
-    def tables(location: str) -> dict:
-        return {entity.name: _database(spark, location, args).read(entity.name) for entity in ENTITIES}
-
-    captured_at = args.at or datetime.now(UTC)
+    tables, captured_at = _source_tables(_database(spark, args.database, args)), args.at or datetime.now(UTC)
     if args.since:
-        publish_changes(tables(args.since), tables(args.database), args.target, captured_at, args.topic_prefix)
+        earlier = _source_tables(_database(spark, args.since, args))
+        publish_changes(earlier, tables, args.target, captured_at, args.topic_prefix)
     else:
-        publish_snapshot(tables(args.database), args.target, captured_at, args.topic_prefix)
+        publish_snapshot(tables, args.target, captured_at, args.topic_prefix)
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Publishes the changes that the lake lacks to agree with a dump of the source tables."""
+    dump = _source_tables(_database(spark, args.database, args))
+    corrections = publish_corrections(_filled_lake(spark, args).records(), dump, args.target, args.at)
+    print(f"Published {corrections.count()} corrections")
 
 
 def _deploy(spark: SparkSession, args: Namespace) -> None:
     """Takes a folder of CSV exports through the source database and the stream into the lake."""
     lake = _lake(spark, args)
     deploy(args.folder, _database(spark, args.database, args), lake)
-    lake.batch_log().where(f"batch_id = {lake.last_finished_batch()}").show(truncate=False)
+    lake.batches.read().where(f"batch_id = {lake.batches.last_finished()}").show(truncate=False)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Runs a streaming job until it is stopped or, with --once, has caught up."""
-    records = read_change_stream(spark, args.source, args.subscription, dict(args.option))
-    writer = STREAMS[args.name](_lake(spark, args)).writer(records, args.checkpoint)
+    stream = STREAMS[args.name](_lake(spark, args))
     trigger = {"availableNow": True} if args.once else {"processingTime": args.every}
-    writer.trigger(**trigger).start().awaitTermination()
+    stream.start(args.source, args.checkpoint, dict(args.option), **trigger).awaitTermination()
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuilds Silver and Gold from Bronze."""
-    replay(_lake(spark, args))
+    replay(_filled_lake(spark, args))
+
+
+def _restore_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Writes the Silver and Gold rows that batches failed or skipped while the stream kept going."""
+    print(f"Restored {len(restore_gaps(_filled_lake(spark, args)))} batches")
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Compacts Bronze into few files per topic and month."""
-    compact_bronze(_lake(spark, args))
+    """Merges the small files of Bronze, Silver and Gold."""
+    lake = _filled_lake(spark, args)
+    compact_bronze(lake)
+    compact_layers(lake)
 
 
 def _retain(spark: SparkSession, args: Namespace) -> None:
     """Shrinks old Bronze history to the last change of each row. This cannot be undone."""
-    apply_retention(_lake(spark, args), args.cutoff)
+    apply_retention(_filled_lake(spark, args), args.cutoff)
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
     """Erases deleted customers from Bronze, Silver and Gold. This cannot be undone."""
-    for erasure in purge_deleted(_lake(spark, args)):
+    for erasure in purge_deleted(_filled_lake(spark, args)):
         print(f"{erasure.table_name}: removed {erasure.rows_removed} rows of {erasure.ids_removed} customers")
 
 
@@ -151,6 +180,7 @@ def _parser() -> ArgumentParser:
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root of the lake")
     lake.add_argument("--format", default="parquet", help="format of the lake's tables (default: parquet)")
+    lake.add_argument("--subscription", default=SUBSCRIPTION, help="regular expression for the topics that feed it")
     database = ArgumentParser(add_help=False)
     database.add_argument("--database", required=True, help="JDBC URL, or a folder of Parquet tables")
     database.add_argument("--jdbc-option", help="an option of Spark's JDBC source", **pairs)
@@ -175,18 +205,22 @@ def _parser() -> ArgumentParser:
     publish.add_argument("--at", type=utc, help="time of the changes (default: now)")
     publish.add_argument("--topic-prefix", default=TOPIC_PREFIX)
 
+    correct = add("correct", _correct, database, lake)
+    correct.add_argument("--target", required=True, help="folder that the change stream reads")
+    correct.add_argument("--at", type=utc, required=True, help="when the dump was taken")
+
     add("deploy", _deploy, database, lake).add_argument("folder")
 
     stream = add("stream", _stream, lake)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--source", required=True, help="kafka://host:port, or a folder of record files")
-    stream.add_argument("--subscription", default=SUBSCRIPTION, help="regular expression for the topics to read")
     stream.add_argument("--option", help="an option of the source, such as maxOffsetsPerTrigger", **pairs)
     stream.add_argument("--checkpoint", help="checkpoint folder (default: in the lake)")
     stream.add_argument("--every", default="0 seconds", help="time between batches, such as '1 minute'")
     stream.add_argument("--once", action="store_true", help="stop after what has arrived so far")
 
     add("replay", _replay, lake)
+    add("restore-gaps", _restore_gaps, lake)
     add("compact", _compact, lake)
     add("retain", _retain, lake).add_argument("--cutoff", type=utc, required=True, help="keep all records from here on")
     add("purge", _purge, lake)

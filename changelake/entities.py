@@ -42,6 +42,10 @@ class Field:
     kind: Kind
     older_name: str | None = None
 
+    @property
+    def data_type(self) -> DataType:
+        return self.kind.data_type
+
     @property
     def spellings(self) -> tuple[str, ...]:
         """The names to look for in a row image, in order of preference."""
@@ -69,9 +73,14 @@ class Entity:
     def columns(self) -> tuple[str, ...]:
         return tuple(field.column for field in self.fields)
 
+    @property
+    def source_names(self) -> tuple[str, ...]:
+        """Every name under which one of its fields may be sent."""
+        return tuple(name for field in self.fields for name in field.spellings)
+
     @property
     def schema(self) -> StructType:
-        return StructType([StructField(field.column, field.kind.data_type) for field in self.fields])
+        return StructType([StructField(field.column, field.data_type) for field in self.fields])
 
     @property
     def value_columns(self) -> tuple[str, ...]:

@@ -30,8 +30,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._made: set[str] = set()
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -67,13 +66,12 @@ class Folder:
             stream.write(text.encode())
         self.move(draft, name)
 
-    def first_line(self, name: str) -> str | None:
-        """The first line of a UTF-8 file, or None if there is no such file."""
+    def text(self, name: str) -> str | None:
+        """The content of a small UTF-8 file, or None if there is no such file."""
         if not self.exists(name):
             return None
-        text = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._at(name)), "UTF-8")
-        with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as reader:
-            return reader.readLine()
+        with closing(self._fs.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def new_subfolder(self, prefix: str = "") -> str:
         """Makes a subfolder under a name of its own and returns that name."""

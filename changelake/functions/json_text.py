@@ -1,17 +1,27 @@
-"""Strict JSON reading on top of ``from_json``, which alone forgives too much and loses digits."""
+"""Reads JSON strictly as to its syntax and leniently as to its types, which is the reverse of ``from_json``.
+
+Nearly all messages send every field in its declared type, and for those one typed parse is the whole
+work. Only an irregular message is parsed again, with all values as text, and read field by field.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
+
+from changelake.functions.evaluation import with_value
+from changelake.functions.values import read_as
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR = "error"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
-# One of several comma-joined values that is spelled the way the JVM prints a double.
-_PRINTED_DOUBLE = r",-?+\d++\.\d++(?:E-?\d++)?+,"
+# How the JVM prints a double. Asked for text, ``from_json`` turns 4100000001.0 into 4.100000001E9.
+_PRINTED_DOUBLE = r"\A-?+\d++\.\d++(?:E-?\d++)?+\z"
 
 # From the previous match: everything up to the next number with a fraction or an exponent, stepping
 # over whole strings and whole integers, and then that number.
@@ -26,34 +36,69 @@ def quote_decimals(text: Column, mark: str = "") -> Column:
     return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{mark}$2"')
 
 
-def _parse_as_list(text: Column, schema: StructType) -> Column:
-    """Parses ``[text,null]``, since ``from_json`` would ignore whatever follows the first value of ``text``."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
+def read_json_object(value: Column, schema: StructType, exact_maps: bool = True) -> Column:
+    """A generator of one row with two structs, null unless the bytes are exactly one JSON object in UTF-8.
 
+    The first has ``schema``, whose fields may be structs, maps of text, and whatever :func:`read_as`
+    reads. The second is filled only for an irregular object and holds the same fields as they were sent.
+    Text keeps its spelling; readers that ignore the values of maps can save time with ``exact_maps``.
 
-def _only_value(values: Column) -> Column:
-    """The first of the parsed ``values``, if nothing but the added null follows it.
-
-    As a generator it also keeps later filters from being pushed below the parse, which would repeat it.
+    A filter cannot be pushed below a generator, where it would get a parse of its own.
     """
-    is_alone = (F.size(values) == 2) & F.get(values, 1).isNull()
-    return F.explode_outer(F.when(is_alone, F.slice(values, 1, 1)))
+    text, text_schema = F.try_validate_utf8(value.cast("string")), _as_text(schema)
 
+    def both(typed: Column, sent: Column) -> Column:
+        return F.struct(typed.alias("typed"), sent.alias("sent"))
 
-def json_object_reader(
-    value: str, name: str, schema: StructType, verbatim: Callable[[Column], Sequence[Column]]
-) -> Callable[[DataFrame], DataFrame]:
-    """A transform that parses the bytes in column ``value`` into a new struct column ``name``.
+    def read_irregular(parsed: Column) -> Column:
+        return with_value(_only_value(parsed), lambda sent: both(_read_fields(sent, schema), sent))
 
-    The struct is null unless the bytes are exactly one JSON object in UTF-8.
+    def read(parsed: Column) -> Column:
+        doubts = _doubts(F.get(parsed["values"], 0), schema, exact_maps)
+        is_irregular = reduce(or_, doubts, parsed[_ERROR].isNotNull())
+        parsed_again = with_value(_parse(quote_decimals(text), text_schema), read_irregular)
+        return F.when(is_irregular, parsed_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
 
-    ``verbatim`` picks the struct's strings, or arrays of them, that must keep their spelling.
-    ``from_json`` passes numbers with a fraction through a double, which turns the id ``4100000001.0``
-    into ``4.100000001E9``. The rare rows where that shows are parsed again with their numbers quoted.
-    """
-    text, values, empty = F.try_validate_utf8(F.col(value).cast("string")), F.col(name), F.lit("")
-    respelled = F.concat_ws(",", empty, *verbatim(F.get(values, 0)), empty).rlike(_PRINTED_DOUBLE)
-    parsed = _parse_as_list(text, schema)
-    exact = F.when(respelled, _parse_as_list(quote_decimals(text), schema)).otherwise(values)
-    unpacked = _only_value(values)
-    return lambda rows: rows.withColumn(name, parsed).withColumn(name, exact).withColumn(name, unpacked)
+    return F.inline(F.transform(F.array(_parse(text, schema)), read))
+
+
+def _parse(text: Column, schema: StructType) -> Column:
+    """Parses ``text`` as the head of a list, since ``from_json`` would ignore whatever follows its first value."""
+    wrapper = StructType([StructField("values", ArrayType(schema)), StructField(_ERROR, StringType())])
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), wrapper, _STRICT)
+
+
+def _only_value(parsed: Column) -> Column:
+    """The head of the parsed list, if nothing but the added null follows it."""
+    values = parsed["values"]
+    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+
+
+def _doubts(value: Column, data_type: DataType, exact_maps: bool) -> Iterator[Column]:
+    """The signs that the typed parse changed a value without reporting it."""
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _doubts(value[field.name], field.dataType, exact_maps)
+    elif isinstance(data_type, DoubleType):
+        yield F.abs(value) == float("inf")
+    elif isinstance(data_type, StringType):
+        yield _is_printed_double(value)
+    elif isinstance(data_type, MapType) and exact_maps:
+        yield F.exists(F.map_values(value), _is_printed_double)
+
+
+def _is_printed_double(text: Column) -> Column:
+    return text.contains(".") & text.rlike(_PRINTED_DOUBLE)
+
+
+def _as_text(data_type: DataType) -> DataType:
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _as_text(field.dataType)) for field in data_type])
+    return data_type if isinstance(data_type, MapType) else StringType()
+
+
+def _read_fields(sent: Column, data_type: DataType) -> Column:
+    if not isinstance(data_type, StructType):
+        return read_as(sent, data_type)
+    fields = [_read_fields(sent[field.name], field.dataType).alias(field.name) for field in data_type]
+    return F.when(sent.isNotNull(), F.struct(*fields))

@@ -33,6 +33,11 @@ def period_no(moment: Column | str, length: timedelta) -> Column:
     return floor_div(F.unix_micros(moment), micros(length))
 
 
+def utc_hour(moment: Column | str) -> Column:
+    """The start of the hour in which ``moment`` falls."""
+    return F.timestamp_micros(period_no(moment, HOUR) * micros(HOUR))
+
+
 def utc_day(moment: Column | str) -> Column:
     """The day on which ``moment`` falls."""
     return F.date_from_unix_date(period_no(moment, DAY).cast("int"))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from changelake.entities import Kind
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 _INTEGER = r"\A *+[+-]?+\d++(?:\.\d*+)?+ *+\z"
 _NUMBER = r"\A *+[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -33,12 +32,12 @@ def read_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY), text.try_cast("date"))
 
 
-def read_as(text: Column, kind: Kind) -> Column:
-    """``text`` as a value of a field of the given kind."""
-    if kind is Kind.NUMBER:
+def read_as(text: Column, data_type: DataType) -> Column:
+    """``text`` as an integer or a double if that is the given type, and otherwise unchanged."""
+    if isinstance(data_type, DoubleType):
         return read_number(text)
-    if kind in (Kind.LONG, Kind.INT):
-        return read_integer(text, kind.data_type.simpleString())
+    if isinstance(data_type, IntegralType):
+        return read_integer(text, data_type.simpleString())
     return text
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import Entity
-from changelake.operators.envelope import by_entity, entity_name, mapped_fields, parse_envelopes, with_typed_columns
+from changelake.operators.envelope import by_entity, entity_name, mapped_fields, parse_envelopes, typed_columns
 from changelake.records import RECORD_IDENTITY, route
 
 CHANGE_ORDER = ("event_time", "record_offset", "partition_no")
@@ -24,7 +24,8 @@ CHANGE_ORDER = ("event_time", "record_offset", "partition_no")
 CHANGE_DDL = "event_time timestamp, record_offset bigint, partition_no int, is_delete boolean"
 
 # Identifies a row among those of all entities. ``row_line`` is null where the id is the whole key.
-ROW_KEY = ("entity", "row_id", "row_line")
+# The id leads because Spark sorts fastest when the first column tells most rows apart.
+ROW_KEY = ("row_id", "row_line", "entity")
 
 
 def row_line(entity: Entity) -> Column:
@@ -51,8 +52,13 @@ def interpret(envelopes: DataFrame, *entities: Entity) -> DataFrame:
     Adds ``is_delete``, the ``image`` that names the row (the old one for a delete, else the new
     one), the typed columns read from that image, :data:`ROW_KEY` and ``is_change``.
     """
-    imaged = envelopes.selectExpr("*", "op <=> 'd' as is_delete", "if(op <=> 'd', before, after) as image")
-    return with_typed_columns(imaged, "image", entities).withColumns(_row_key_columns(entities))
+    imaged = envelopes.selectExpr(
+        "*",
+        "op <=> 'd' as is_delete",
+        "if(op <=> 'd', before, after) as image",
+        "if(op <=> 'd', before_sent, after_sent) as image_sent",
+    )
+    return imaged.withColumns(typed_columns(imaged, "image", entities)).withColumns(_row_key_columns(entities))
 
 
 def classify(records: DataFrame, *entities: Entity) -> DataFrame:

@@ -2,7 +2,7 @@
 
 An envelope is a JSON object with the row before and after a change, the operation (``r`` snapshot
 read, ``c`` insert, ``u`` update, ``d`` delete) and the time of the change. Everything here is a
-narrow transform that parses each value once, and works on batches and streams alike.
+narrow transform, and works on batches and streams alike.
 """
 
 from __future__ import annotations
@@ -13,102 +13,89 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, MapType, StringType, StructField, StructType
 
-from changelake.entities import Entity, Field, Kind
-from changelake.functions.json_text import json_object_reader
-from changelake.functions.values import read_as, read_integer
+from changelake.entities import Entity, Field
+from changelake.functions.json_text import read_json_object
+from changelake.functions.values import read_as
 from changelake.records import route
 
-_SOURCE_FIELDS = ("table", "txId")
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
 @dataclass(frozen=True)
 class ImageShape:
-    """What to keep of a row image: a struct of the named ``fields``, or without any a map of all.
+    """What to keep of a row image: a struct of some fields, or a map of all fields as text."""
 
-    Values are text. Those of the ``verbatim`` fields, by default all, keep the spelling they were sent in.
-    """
-
-    fields: tuple[str, ...] | None = None
-    verbatim: tuple[str, ...] | None = None
-
-    @property
-    def data_type(self) -> DataType:
-        return MapType(StringType(), StringType()) if self.fields is None else _text_fields(self.fields)
+    data_type: StructType | MapType
+    needs_values: bool = True
 
-    def verbatim_values(self, image: Column) -> list[Column]:
-        return [F.map_values(image)] if self.verbatim is None else [image[name] for name in self.verbatim]
 
-
-ALL_FIELDS = ImageShape()
+ALL_FIELDS = ImageShape(MapType(StringType(), StringType()))
 
 # Cheaper than ALL_FIELDS, for readers that only ask which fields are there and which are null.
-FIELD_NAMES = ImageShape(verbatim=())
+FIELD_NAMES = ImageShape(ALL_FIELDS.data_type, needs_values=False)
 
 
 def mapped_fields(*entities: Entity) -> ImageShape:
-    """Only the declared fields, so the parser skips all others. A number reads the same in any spelling."""
-    spellings = [(name, field.kind) for entity in entities for field in entity.fields for name in field.spellings]
-    return ImageShape(
-        fields=tuple(dict(spellings)),
-        verbatim=tuple(dict.fromkeys(name for name, kind in spellings if kind is not Kind.NUMBER)),
-    )
+    """Only the declared fields, so the parser skips all others. A name declared with two types stays text."""
+    types: dict[str, DataType] = {}
+    for entity in entities:
+        for field in entity.fields:
+            for name in field.spellings:
+                is_agreed = types.get(name, field.data_type) == field.data_type
+                types[name] = field.data_type if is_agreed else StringType()
+    return ImageShape(_struct(**types))
 
 
-def _text_fields(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _struct(**types: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def envelope_schema(images: ImageShape, with_source: bool = False) -> StructType:
-    """The envelope with all values as text; they are typed later, field by field."""
-    fields = [StructField("before", images.data_type), StructField("after", images.data_type)]
-    fields += _text_fields(["op", "ts_ms"])
+    """The fields of an envelope that are read, with the types in which they are usually sent."""
+    types = {"before": images.data_type, "after": images.data_type, "op": StringType(), "ts_ms": LongType()}
     if with_source:
-        fields += [StructField("source", _text_fields(_SOURCE_FIELDS)), StructField("transaction", StringType())]
-    return StructType(fields)
+        types |= {"source": _struct(table=StringType(), txId=LongType()), "transaction": StringType()}
+    return _struct(**types)
 
 
 def parse_envelopes(records: DataFrame, images: ImageShape = ALL_FIELDS, with_source: bool = False) -> DataFrame:
     """Adds ``op``, ``before``, ``after`` and the change's time to every record. What cannot be read is null.
 
     ``has_envelope`` is false for tombstones and for anything but one JSON object in UTF-8.
+    ``before_sent`` and ``after_sent`` hold the images as text if some value was not of its declared type.
     ``source_time`` is the time the envelope states; ``event_time`` falls back to ``record_ts``.
     ``with_source`` also reads where the change was made: ``source_table``, ``tx_id`` and ``transaction``.
     """
-    return _envelope_reader(images, with_source)(records)
+    parsed = records.select("*", _envelope_generator(images, with_source))
+    return parsed.withColumns(_envelope_columns(with_source)).drop("envelope", "sent")
 
 
 @cache
-def _envelope_reader(images: ImageShape, with_source: bool) -> Callable[[DataFrame], DataFrame]:
-    """Cached, so that a stream does not build the same expressions for every micro-batch."""
-
-    def verbatim(envelope: Column) -> list[Column]:
-        values = [envelope["op"], envelope["ts_ms"]]
-        if with_source:
-            values += [envelope["source"][name] for name in _SOURCE_FIELDS]
-        return values + images.verbatim_values(envelope["before"]) + images.verbatim_values(envelope["after"])
-
-    parse = json_object_reader("record_value", "envelope", envelope_schema(images, with_source), verbatim)
-    millis, columns = read_integer(F.col("envelope.ts_ms")), _envelope_columns(with_source)
-    return lambda records: parse(records).withColumn("ts_ms", millis).withColumns(columns).drop("envelope", "ts_ms")
+def _envelope_generator(images: ImageShape, with_source: bool) -> Column:
+    """Cached, like the expressions below, so that a stream does not build it anew for every micro-batch."""
+    schema = envelope_schema(images, with_source)
+    return read_json_object(F.col("record_value"), schema, images.needs_values).alias("envelope", "sent")
 
 
+@cache
 def _envelope_columns(with_source: bool) -> dict[str, Column]:
-    envelope, millis = F.col("envelope"), F.col("ts_ms")
+    envelope, millis = F.col("envelope"), F.col("envelope.ts_ms")
     source_time = F.when((millis >= 0) & (millis <= _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
     columns = {
         "has_envelope": envelope.isNotNull(),
         "op": envelope["op"],
         "before": envelope["before"],
         "after": envelope["after"],
+        "before_sent": F.col("sent.before"),
+        "after_sent": F.col("sent.after"),
         "source_time": source_time,
         "event_time": F.coalesce(source_time, F.col("record_ts")),
     }
     if with_source:
         columns["source_table"] = envelope["source"]["table"]
-        columns["tx_id"] = read_integer(envelope["source"]["txId"])
+        columns["tx_id"] = envelope["source"]["txId"]
         columns["transaction"] = envelope["transaction"]
     return columns
 
@@ -124,40 +111,49 @@ def entity_name(entities: Sequence[Entity]) -> Column:
 
 
 def field_text(image: str, field: Field) -> Column:
-    """The text of a field in the image column, under whichever of its names it was sent."""
-    return F.coalesce(*[F.col(image)[name] for name in field.spellings])
+    """A field of the image column as text, readable or not, under whichever of its names it was sent."""
+    typed, sent = F.col(image), F.col(f"{image}_sent")
+    return F.coalesce(*[F.coalesce(sent[name], typed[name].cast("string")) for name in field.spellings])
 
 
-@cache
-def typed_columns(image: str, entities: tuple[Entity, ...]) -> dict[str, Column]:
+def _field_value(image: str, image_type: StructType | MapType, field: Field) -> Column:
+    """The older name counts only where the newer was not sent, and not where its value is unreadable."""
+    typed, sent = F.col(image), F.col(f"{image}_sent")
+
+    def under(name: str) -> Column:
+        is_typed = isinstance(image_type, StructType) and image_type[name].dataType == field.data_type
+        return typed[name] if is_typed else read_as(typed[name], field.data_type)
+
+    if field.older_name is None:
+        return under(field.name)
+    is_absent = typed[field.name].isNull() & sent[field.name].isNull()
+    return F.when(is_absent, under(field.older_name)).otherwise(under(field.name))
+
+
+def typed_columns(envelopes: DataFrame, image: str, entities: Sequence[Entity]) -> dict[str, Column]:
     """The lake columns of ``entities`` read from an image; null where the record's entity lacks one."""
+    return _typed_columns(image, envelopes.schema[image].dataType, tuple(entities))
+
+
+@cache
+def _typed_columns(image: str, image_type: StructType | MapType, entities: tuple[Entity, ...]) -> dict[str, Column]:
     topics: dict[Field, list[str]] = {}
     for entity in entities:
         for field in entity.fields:
             topics.setdefault(field, []).append(entity.topic)
     readings: dict[str, list[Column]] = {}
     for field, on in topics.items():
-        value = read_as(field_text(image, field), field.kind)
+        value = _field_value(image, image_type, field)
         is_common = len(on) == len(entities)
         readings.setdefault(field.column, []).append(value if is_common else F.when(F.col("topic").isin(on), value))
     return {column: F.coalesce(*values) for column, values in readings.items()}
 
 
-def with_typed_columns(envelopes: DataFrame, image: str, entities: tuple[Entity, ...]) -> DataFrame:
-    """Adds the :func:`typed_columns`, each read once.
-
-    They come out of a generator, because a filter on a plain projection is pushed down with its own
-    copy of every expression. That doubles the work, and the generated code outgrows the JIT compiler.
-    """
-    values = [value.alias(column) for column, value in typed_columns(image, entities).items()]
-    return envelopes.select("*", F.inline(F.array(F.struct(*values))))
-
-
 def after_images(records: DataFrame, *entities: Entity) -> DataFrame:
     """The records whose new row image has a readable id, with ``entity`` and the typed columns.
 
     The operation is ignored. Deletes, tombstones and broken values have no new image and drop out.
     """
     parsed = parse_envelopes(route(records, *entities), mapped_fields(*entities))
-    typed = with_typed_columns(parsed, "after", entities).withColumn("entity", entity_name(entities))
+    typed = parsed.withColumns({"entity": entity_name(entities), **typed_columns(parsed, "after", entities)})
     return typed.where(by_entity(entities, lambda entity: F.col(entity.key[0])).isNotNull())

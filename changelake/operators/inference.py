@@ -46,4 +46,4 @@ def infer_kinds(texts: DataFrame) -> list[Kind]:
 def with_kinds(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Reads each column as its kind."""
     columns = zip(texts.columns, kinds, strict=True)
-    return texts.withColumns({name: read_as(F.col(name), kind) for name, kind in columns})
+    return texts.withColumns({name: read_as(F.col(name), kind.data_type) for name, kind in columns})

@@ -33,7 +33,7 @@ class LayerTable:
 
     @property
     def schema(self) -> StructType:
-        fields = [StructField(self._stored_name(name), self.entity.field(name).kind.data_type) for name in self.columns]
+        fields = [StructField(self._stored_name(name), self.entity.field(name).data_type) for name in self.columns]
         return StructType(fields + [StructField("processed_at", TimestampType())] if self.is_silver else fields)
 
     def project(self, images: DataFrame, processed_at: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from changelake.functions.evaluation import computed_once, with_value
 from changelake.settings import max_splits, rows_per_task
 
 _SAMPLES_PER_SLICE = 16
@@ -142,18 +145,17 @@ class Ordered:
 
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = (
-            self._rows.where(F.col(_SLICE) >= 0)
-            .groupBy(*self.keys, _SLICE)
-            .agg(*[scan.summarize(position).alias(name) for name, scan in scans.items()])
-        )
+        summaries = [scan.summarize(position).alias(name) for name, scan in scans.items()]
+        keys = [F.first(key).alias(key) for key in self.keys]
+        slices = self._rows.where(F.col(_SLICE) >= 0).groupBy(_SLICE).agg(*keys, *summaries)
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()]
-        return summaries.select(_SLICE, F.struct(*carried).alias("_carried"))
+        return slices.select(_SLICE, F.struct(*carried).alias("_carried"))
 
 
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("position"))
+def _has_key_of(place: Column, other: Column, keys: Sequence[str]) -> Column:
+    """Whether there is such a place, and it agrees with the other in all keys."""
+    return reduce(and_, (place[key].eqNullSafe(other[key]) for key in keys), place.isNotNull())
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int] | None:
@@ -163,10 +165,10 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
     if slices < 2:
         return None
     step = min(_SAMPLES_PER_SLICE, row_count // slices)
-    places = rows.select(_place(keys, order).alias("place"))
+    places = rows.select(F.struct(*keys, *order).alias("place"))
     sample = places.sample(step * slices / row_count, seed=0).agg(F.sort_array(F.collect_list("place")).alias("all"))
     # Cut at every step-th place, but only where the same key has lasted for a whole step.
-    cuts = F.expr(f"filter(all, (place, i) -> i % {step} = 0 and place.key = get(all, i - {step}).key)")
+    cuts = F.filter("all", lambda place, at: (at % step == 0) & _has_key_of(F.get("all", at - step), place, keys))
     text, count = sample.select(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
     if not count:
         return None
@@ -175,16 +177,20 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> t
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, count: int) -> DataFrame:
     """Numbers the slices of cut keys in their order, by binary search. Rows of other keys get -1."""
-    place = _place(keys, order)
     strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    search = F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(cuts, at + stride - 1) <= place, at + stride).otherwise(at)
-    )
-    passed = F.col("_cuts_passed")
+
+    def cuts_up_to(place: Column) -> Column:
+        def advance(at: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, at + stride - 1) <= place, at + stride).otherwise(at)
+
+        return F.aggregate(strides, F.lit(0), advance)
+
+    place, passed = F.struct(*keys, *order), F.col("_cuts_passed")
+    searched = rows.withColumn("_cuts_passed", computed_once(with_value(place, cuts_up_to)))
     # The rows between two cuts may hold the end of one cut key and the start of the next.
     number = (
-        F.when(F.get(cuts, passed - 1)["key"] == place["key"], 2 * passed)
-        .when(F.get(cuts, passed)["key"] == place["key"], 2 * passed + 1)
+        F.when(_has_key_of(F.get(cuts, passed - 1), place, keys), 2 * passed)
+        .when(_has_key_of(F.get(cuts, passed), place, keys), 2 * passed + 1)
         .otherwise(-1)
     )
-    return rows.withColumn("_cuts_passed", search).withColumn(_SLICE, number).drop("_cuts_passed")
+    return searched.withColumn(_SLICE, number).drop("_cuts_passed")

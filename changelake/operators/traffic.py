@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.functions.times import utc_hour
 from changelake.functions.values import total
 from changelake.operators.envelope import mapped_fields, parse_envelopes
 
@@ -13,14 +14,14 @@ _OPERATIONS = {"r": "snapshot_reads", "c": "inserts", "u": "updates", "d": "dele
 TRAFFIC_COUNTS = ("record_count", *_OPERATIONS.values(), "tombstones", "other_records", "value_bytes")
 
 
-def hourly_traffic(records: DataFrame) -> DataFrame:
+def hourly_traffic(records: DataFrame, *also_by: str) -> DataFrame:
     """:data:`TRAFFIC_COUNTS` per ``topic`` and hour of arrival (``window_start``). Copies count."""
     op, is_tombstone = F.col("op"), F.col("record_value").isNull()
-    hours = parse_envelopes(records, mapped_fields()).groupBy("topic", F.window("record_ts", "1 hour")).agg(
+    hours = parse_envelopes(records, mapped_fields()).withColumn("window_start", utc_hour("record_ts"))
+    return hours.groupBy("topic", "window_start", *also_by).agg(
         F.count("*").alias("record_count"),
         *[F.count_if(op == code).alias(name) for code, name in _OPERATIONS.items()],
         F.count_if(is_tombstone).alias("tombstones"),
         F.count_if(~is_tombstone & (op.isNull() | ~op.isin(*_OPERATIONS))).alias("other_records"),
         total(F.length("record_value")).alias("value_bytes"),
     )
-    return hours.select("topic", F.col("window.start").alias("window_start"), *TRAFFIC_COUNTS)

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from changelake.entities import Entity, Field, Kind
+from changelake.functions.evaluation import computed_once
 from changelake.functions.json_text import quote_decimals
 from changelake.functions.names import ascii_lower, names_where
 from changelake.functions.values import read_day
 from changelake.operators.changes import classify
 from changelake.operators.envelope import by_entity, field_text
-from changelake.records import route
+from changelake.records import RECORD_SCHEMA, route
+
+# A rejected record as it was delivered, and why it was rejected.
+REJECTED_SCHEMA = StructType([*RECORD_SCHEMA, *(StructField(name, StringType()) for name in ("reason", "bad_fields"))])
 
 _FIELDS = "map<string,variant>"
 
@@ -21,18 +26,17 @@ _FIELDS = "map<string,variant>"
 _NUMBER_MARK = "changelake-number:"
 
 
-def _bad_key_fields(entity: Entity) -> Column:
-    return names_where({field.name: F.col(field.column).isNull() for field in entity.key_fields})
-
-
 def is_unreadable(field: Field, image: str = "image") -> Column:
     """Whether the image has a value for the field that its typed column cannot hold."""
     value = read_day(F.col(field.column)) if field.kind is Kind.DAY else F.col(field.column)
-    return field_text(image, field).isNotNull() & value.isNull()
+    return value.isNull() & field_text(image, field).isNotNull()
 
 
-def _bad_value_fields(entity: Entity) -> Column:
-    return names_where({field.name: is_unreadable(field) for field in entity.fields if field.kind is not Kind.TEXT})
+def _bad_fields(entity: Entity) -> Column:
+    """The key fields that cannot be read or, if there are none, the unreadable values of an upsert."""
+    is_upsert = F.col("is_change") & ~F.col("is_delete")
+    values = {field.name: is_upsert & is_unreadable(field) for field in entity.fields if field.kind is not Kind.TEXT}
+    return names_where(values | {field.name: F.col(field.column).isNull() for field in entity.key_fields})
 
 
 def validate(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -42,8 +46,7 @@ def validate(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     upsert, ``bad_value``: a number or date that was sent but cannot be read. Tombstones have none.
     """
     classified = classify(route(records, *entities), *entities)
-    bad_values = F.when(~F.col("is_delete"), by_entity(entities, _bad_value_fields))
-    bad_fields = F.when(F.col("image").isNotNull(), F.coalesce(by_entity(entities, _bad_key_fields), bad_values))
+    bad_fields = computed_once(F.when(F.col("image").isNotNull(), by_entity(entities, _bad_fields)))
     reason = """case
         when record_value is null then null
         when not has_envelope then 'malformed'
@@ -54,6 +57,11 @@ def validate(records: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return classified.withColumn("bad_fields", bad_fields).withColumn("reason", F.expr(reason))
 
 
+def rejected(verdicts: DataFrame) -> DataFrame:
+    """The records that :func:`validate` gave a reason, in :data:`REJECTED_SCHEMA`."""
+    return verdicts.where("reason is not null").select(REJECTED_SCHEMA.names)
+
+
 def _lower_field_names(image: Column) -> Column:
     """An image under lower-case field names. Of names that collide, the greatest as sent wins."""
     fields = F.try_variant_get(image, "$", _FIELDS)

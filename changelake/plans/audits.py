@@ -60,10 +60,11 @@ def contradictions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
 
     Null fields of a before image are not compared, since many sources send only the key there.
     """
-    claimed = typed_columns("before", tuple(entities))
-    changes = in_change_order(read_changes(records, *entities), ROW_KEY, "topic", "op", "before", *claimed)
-    paired = changes.annotate(previous=previous_row("is_delete", *claimed)).rows
-    paired = paired.withColumns({f"claimed_{column}": value for column, value in claimed.items()})
+    changes = read_changes(records, *entities)
+    claimed = typed_columns(changes, "before", entities)
+    claims = [value.alias(f"claimed_{name}") for name, value in claimed.items()]
+    ordered = in_change_order(changes, ROW_KEY, "op", *claimed, *claims)
+    paired = ordered.annotate(previous=previous_row("is_delete", *claimed)).rows
 
     op, existed = F.col("op"), F.col("previous.is_delete").eqNullSafe(False)
     mismatch = " or ".join(f"claimed_{name} is not null and not claimed_{name} <=> previous.{name}" for name in claimed)
@@ -139,7 +140,7 @@ def schema_drift(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> D
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    is_mapped = by_entity(entities, lambda entity: F.col("field_name").isin(*mapped_fields(entity).fields))
+    is_mapped = by_entity(entities, lambda entity: F.col("field_name").isin(*entity.source_names))
     return look_up(fields, shapes.groupBy("topic").agg(F.sum("images").alias("images")), "topic").select(
         "topic",
         "field_name",

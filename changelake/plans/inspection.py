@@ -16,7 +16,7 @@ from changelake.operators.envelope import (
     field_text,
     mapped_fields,
     parse_envelopes,
-    with_typed_columns,
+    typed_columns,
 )
 from changelake.operators.validation import is_unreadable, validate
 from changelake.plans.ingest import typed_rows
@@ -53,7 +53,7 @@ def coercions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
         return F.array(*[_coercion(field) for field in entity.fields if field.kind is not Kind.TEXT])
 
     parsed = parse_envelopes(route(records, *entities), mapped_fields(*entities))
-    typed = with_typed_columns(parsed, "after", tuple(entities))
+    typed = parsed.withColumns(typed_columns(parsed, "after", entities))
     values = typed.select(entity_name(entities).alias("entity"), F.inline(by_entity(entities, typed_fields)))
     return (
         values.where("effect is not null")

@@ -13,12 +13,12 @@ from changelake.frames import union_all
 from changelake.functions.names import names_where
 from changelake.jobs import job
 from changelake.operators.capture import diff_events, encode_events, snapshot_events
-from changelake.operators.changes import classify, interpret
+from changelake.operators.changes import classify, interpret, state_as_of
 from changelake.operators.envelope import mapped_fields, parse_envelopes
 from changelake.records import RECORD_SCHEMA
 from changelake.sinks.lake import Lake
 from changelake.sinks.tables import Table
-from changelake.sources.datasets import DUMP_TIME, read_dump
+from changelake.sources.datasets import DUMP_TIME, as_lake_rows, read_dump, read_log
 
 
 def _publish(events: Mapping[str, DataFrame], target: str, captured_at: datetime, prefix: str) -> DataFrame:
@@ -54,6 +54,39 @@ def publish_changes(
     return _publish(events, target, captured_at, prefix)
 
 
+def publish_corrections(
+    records: DataFrame,
+    dump: Mapping[str, DataFrame],
+    target: str,
+    dumped_at: datetime,
+    entities: Sequence[Entity] = ENTITIES,
+) -> DataFrame:
+    """Publishes the changes that a log lacks to agree with a dump, which heals it without a new snapshot.
+
+    They are dated at the dump, so whatever the source has changed since still wins. Returns the records.
+    """
+
+    def as_source_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+        return rows.select([F.col(field.column).alias(field.name) for field in entity.fields])
+
+    known = {entity.name: as_source_rows(state_as_of(records, entity, dumped_at), entity) for entity in entities}
+    actual = {entity.name: as_source_rows(as_lake_rows(dump[entity.name], entity), entity) for entity in entities}
+    return publish_changes(known, actual, target, dumped_at, entities=entities)
+
+
+def _describe_changes(records: DataFrame) -> DataFrame:
+    images = mapped_fields(*ENTITIES)
+    differs = {name: F.expr(f"not before.{name} <=> after.{name}") for name in images.data_type.names}
+    return interpret(parse_envelopes(records, images), *keys_only(ENTITIES)).select(
+        "topic",
+        "row_id",
+        F.col("row_line").alias("line_item"),
+        "op",
+        F.when(F.col("op") == "u", names_where(differs)).alias("changed_columns"),
+        F.col("record_value").cast("string").alias("message"),
+    )
+
+
 @job
 def source_snapshot_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publishes every row of the database dump as a snapshot message and lists the messages."""
@@ -67,14 +100,12 @@ def source_snapshot_publish(spark: SparkSession, data_dir: str, lake_dir: str |
 def source_change_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publishes the differences between the two database dumps and lists the messages."""
     old, new = read_dump(spark, data_dir, "prior"), read_dump(spark, data_dir)
-    records = publish_changes(old, new, Lake.at(spark, lake_dir).path("messages"), DUMP_TIME)
-    images = mapped_fields(*ENTITIES)
-    differs = {name: F.expr(f"not before.{name} <=> after.{name}") for name in images.fields}
-    return interpret(parse_envelopes(records, images), *keys_only(ENTITIES)).select(
-        "topic",
-        "row_id",
-        F.col("row_line").alias("line_item"),
-        "op",
-        F.when(F.col("op") == "u", names_where(differs)).alias("changed_columns"),
-        F.col("record_value").cast("string").alias("message"),
-    )
+    return _describe_changes(publish_changes(old, new, Lake.at(spark, lake_dir).path("messages"), DUMP_TIME))
+
+
+@job
+def source_correction_publish(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Publishes the edits that the database dump has but the log never saw, and lists the messages."""
+    target = Lake.at(spark, lake_dir).path("messages")
+    corrections = publish_corrections(read_log(spark, data_dir), read_dump(spark, data_dir), target, DUMP_TIME)
+    return _describe_changes(corrections)

@@ -12,7 +12,7 @@ from changelake.entities import ENTITIES, Entity, keys_only
 from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, classify, read_changes
 from changelake.operators.counts import row_counts
-from changelake.operators.validation import repair, validate
+from changelake.operators.validation import REJECTED_SCHEMA, rejected, repair, validate
 from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY
 from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
@@ -21,15 +21,9 @@ from changelake.sources.datasets import read_log
 QUARANTINE = "quarantine/records"
 REPAIRED = "quarantine/repaired"
 
-_QUARANTINE_COLUMNS = (*RECORD_COLUMNS, "reason", "bad_fields")
-
 log = logging.getLogger(__name__)
 
 
-def _rejected(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("reason is not null").select(*_QUARANTINE_COLUMNS)
-
-
 def split_valid(records: DataFrame, lake: Lake, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Writes each entity's valid changes, typed, to ``silver/valid_<entity>`` and the rest to quarantine.
 
@@ -41,11 +35,11 @@ def split_valid(records: DataFrame, lake: Lake, entities: Sequence[Entity] = ENT
     raw = {name: F.when(F.col("reason").isNotNull(), F.col(name)) for name in ("record_key", "record_value")}
     verdicts = validate(records, entities).withColumns({"is_tombstone": F.col("record_value").isNull(), **raw})
     verdicts = materialize(
-        verdicts.select(*_QUARANTINE_COLUMNS, "is_tombstone", "event_time", "is_delete", *typed).distinct()
+        verdicts.select(*REJECTED_SCHEMA.names, "is_tombstone", "event_time", "is_delete", *typed).distinct()
     )
 
     valid = verdicts.where("reason is null and not is_tombstone")
-    contents = {QUARANTINE: _rejected(verdicts)}
+    contents = {QUARANTINE: rejected(verdicts)}
     for entity in entities:
         changes = valid.where(F.col("topic") == entity.topic)
         contents[f"silver/valid_{entity.name}"] = changes.select(*entity.columns, *CHANGE_ORDER, "is_delete")
@@ -71,7 +65,7 @@ def release_repairable(lake: Lake, entities: Sequence[Entity] = ENTITIES) -> Dat
     mended = repair(held.where(F.col("reason").isin("no_image", "bad_key")))
     released.append(read_changes(mended, *keys_only(entities)).select(*RECORD_COLUMNS, "repair"))
     repaired = released.read()
-    quarantine.rewrite(held.join(repaired, list(RECORD_IDENTITY), "anti").select(*_QUARANTINE_COLUMNS))
+    quarantine.rewrite(held.join(repaired, list(RECORD_IDENTITY), "anti").select(held.columns))
     return repaired
 
 
@@ -86,7 +80,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None =
 def quarantine_repair(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantines the log's invalid records, then lists the changes that repair recovers from them."""
     lake = Lake.at(spark, lake_dir)
-    lake.table(QUARANTINE).replace(_rejected(validate(read_log(spark, data_dir), ENTITIES)).distinct())
+    lake.table(QUARANTINE).replace(rejected(validate(read_log(spark, data_dir), ENTITIES)).distinct())
     changes = classify(release_repairable(lake), *keys_only(ENTITIES))
     report = changes.selectExpr(*RECORD_IDENTITY, "repair", "op", "row_id", "row_line as line_item", "event_time")
     return report.distinct()

@@ -1,21 +1,27 @@
-"""The library's own Spark settings, which govern how hot keys are split. None affects a result."""
+"""The library's own Spark settings, which govern how work and files are divided. None affects a result."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.changelake.rowsPerTask"
+NEIGHBOURING_IDS = "spark.changelake.neighbouringIds"
 
-_DEFAULT_ROWS_PER_TASK = 50_000
+_DEFAULTS = {ROWS_PER_TASK: "20000", NEIGHBOURING_IDS: "4096"}
 _SPLITS_PER_PARTITION = 4
 _MOST_SPLITS = 8192
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows of one key beyond which splitting it over several tasks pays."""
-    return int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK)))
+    """The number of rows of one key beyond which it is split over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK, _DEFAULTS[ROWS_PER_TASK]))
+
+
+def neighbouring_ids(spark: SparkSession) -> int:
+    """How many consecutive ids share a bucket in a new merged table. Aim for the id range over the buckets."""
+    return int(spark.conf.get(NEIGHBOURING_IDS, _DEFAULTS[NEIGHBOURING_IDS]))
 
 
 def max_splits(spark: SparkSession) -> int:
-    """The most pieces a key is split into: a few per shuffle partition, and never more than 8,192."""
+    """The most pieces a key or table is split into: a few per shuffle partition, and never more than 8,192."""
     return min(_SPLITS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SPLITS)

@@ -1,16 +1,15 @@
 """The lake: Bronze, Silver and Gold tables under one root, and the log of the batches that wrote them.
 
-Each append-only table is partitioned by ``segment``, the unit in which it was written:
-``batch-17`` for a micro-batch, ``load-...`` for a one-off load, and after maintenance a month or
-``replayed``. Writing a segment again replaces it, which is what makes a repeated batch harmless.
+Each append-only table is partitioned by ``segment``, the unit in which it was written: ``batch-17``
+for a micro-batch, ``load-...`` for a one-off load, and a month or a word such as ``replayed`` after
+maintenance. Writing a segment again replaces it, which is what makes a repeated batch harmless.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,18 +18,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from changelake.concurrency import side_by_side
 from changelake.entities import SUBSCRIPTION
-from changelake.files import Folder, last_of_series
 from changelake.operators.layers import LAYER_TABLES, LayerTable, typed_images
 from changelake.records import RECORD_COLUMNS, RECORD_SCHEMA, subscribed
 from changelake.scratch import new_folder
+from changelake.sinks.batch_log import BatchLog
 from changelake.sinks.tables import Table
 
 BRONZE = "bronze/all_events"
 
 _SEGMENT = StructField("segment", StringType())
 _BATCH_PREFIX = "batch-"
-_BATCH_LOG = "log/batches"
-_BATCH_LOG_SCHEMA = "batch_id bigint, table_name string, status string, row_count bigint, error string"
 
 
 def batch_segment(batch_id: int) -> str:
@@ -42,16 +39,6 @@ def _load_segment() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What a micro-batch did to one table: ``written``, ``failed`` or ``skipped``."""
-
-    table_name: str
-    status: str
-    row_count: int = 0
-    error: str | None = None
-
-
 @dataclass(frozen=True)
 class Lake:
     """The tables under ``root``, fed by the topics that match ``subscription``."""
@@ -70,14 +57,18 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, *partition_by: str) -> Table:
+    def table(self, name: str) -> Table:
         """A derived table, which has whatever schema was last written to it."""
-        return Table(self.spark, self.path(name), partition_by=partition_by, format=self.format)
+        return Table(self.spark, self.path(name), format=self.format)
 
     def replace_tables(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replaces several derived tables side by side and returns them read back."""
         written = side_by_side(self.spark, lambda name: self.table(name).replace(contents[name]), contents)
-        return dict(zip(contents, written))
+        return dict(zip(contents, written, strict=True))
+
+    @property
+    def batches(self) -> BatchLog:
+        return BatchLog(self.spark, self.path("log"))
 
     @property
     def bronze(self) -> Table:
@@ -114,37 +105,21 @@ class Lake:
 
     def recover(self) -> None:
         """Completes any rewrite of an append-only table that a maintenance job left unfinished."""
-        topics = dict.fromkeys(table.entity.topic for table in self.layout)
-        for table in (self.bronze, *map(self.bronze.partition, topics), *map(self.layer, self.layout)):
+        for table in (self.bronze, *map(self.layer, self.layout)):
             table.recover()
 
-    def finish_batch(self, batch_id: int, outcomes: Sequence[Outcome]) -> None:
-        """Logs a micro-batch's outcomes. This one atomic step publishes it to :meth:`snapshot`."""
-        lines = [json.dumps({"batch_id": batch_id, **asdict(outcome)}) for outcome in outcomes]
-        self._log_folder().create(f"{batch_id}.json", "\n".join(lines))
-
-    def has_finished(self, batch_id: int) -> bool:
-        return self._log_folder().exists(f"{batch_id}.json")
-
-    def last_finished_batch(self) -> int:
-        """The id of the newest finished micro-batch, or -1."""
-        return last_of_series(self.has_finished)
-
-    def batch_log(self) -> DataFrame:
-        """Status, row count and error for every finished micro-batch and table."""
-        return Table(self.spark, self.path(_BATCH_LOG), StructType.fromDDL(_BATCH_LOG_SCHEMA), format="json").read()
+    def restorable_gaps(self) -> dict[int, list[str]]:
+        """By batch, the Silver and Gold tables that lack its rows although Bronze has its records."""
+        return {batch_id: tables for batch_id, tables in self.batches.gaps().items() if BRONZE not in tables}
 
     def merged_segment(self, name: Column) -> Column:
-        """``name``, for maintenance that regroups rows. An unfinished batch keeps its own segment for its retry."""
-        unfinished = F.col("segment") == batch_segment(self.last_finished_batch() + 1)
-        return F.when(unfinished, F.col("segment")).otherwise(name)
+        """``name``, for maintenance that regroups rows. A batch that will be written again keeps its own segment."""
+        pending = [self.batches.last_finished() + 1, *self.restorable_gaps()]
+        return F.when(F.col("segment").isin(*map(batch_segment, pending)), F.col("segment")).otherwise(name)
 
     def snapshot(self) -> Snapshot:
         """A view of Silver and Gold that later batches and crashes do not change."""
-        return Snapshot(self, self.last_finished_batch())
-
-    def _log_folder(self) -> Folder:
-        return Folder(self.spark, self.path(_BATCH_LOG))
+        return Snapshot(self, self.batches.last_finished(), self.batches.gaps())
 
 
 @dataclass(frozen=True)
@@ -153,11 +128,12 @@ class Snapshot:
 
     lake: Lake
     batch_id: int
+    gaps: Mapping[int, Sequence[str]]
 
     def read(self, table: LayerTable) -> DataFrame:
-        same_layer = F.col("table_name").startswith(table.name.partition("/")[0])
-        incomplete = self.lake.batch_log().where(same_layer & (F.col("status") != "written"))
+        """The table's published rows. The filter is on its partitions, so no other file is opened."""
+        layer = {other.name for other in self.lake.layout if other.is_silver == table.is_silver}
+        incomplete = [batch_id for batch_id, missing in self.gaps.items() if not layer.isdisjoint(missing)]
         batch_id = F.regexp_extract("segment", rf"\A{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint")
-        rows = self.lake.layer(table).read().withColumn("batch_id", F.coalesce(batch_id, F.lit(-1)))
-        finished = rows.where(F.col("batch_id") <= self.batch_id)
-        return finished.join(incomplete, "batch_id", "anti").select(table.schema.names)
+        is_published = batch_id.isNull() | ((batch_id <= self.batch_id) & ~batch_id.isin(incomplete))
+        return self.lake.layer(table).read().where(is_published).drop("segment")

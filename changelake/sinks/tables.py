@@ -17,8 +17,8 @@ from changelake.frames import no_rows
 _TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
 _ENTRIES_CHECKED = 20
 
-# Marker files in the staged copy of a rewrite.
-_CHECKED = "_CHECKED"
+# The two names of the marker file in a rewrite's staged copy. It names the partition, if only one is replaced.
+_PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
 
@@ -69,33 +69,34 @@ class Table:
         schema = self.schema and StructType([field for field in self.schema if field.name != column])
         return replace(self, path=f"{self.path}/{column}={value}", schema=schema, partition_by=tuple(further))
 
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
-        """Replaces the table with ``rows`` that are computed from it. Nothing else may write meanwhile.
+    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, partition: str = "") -> None:
+        """Replaces the table, or one ``partition`` of it, with ``rows`` that are computed from it.
 
         The rows are first staged beside the table and shown to ``check``, which may raise to keep the
-        old files. If the job dies after that, :meth:`recover` completes it from the staged copy.
+        old files. If the job dies after that, the table refuses readers and writers until :meth:`recover`
+        completes it from the staged copy. Nothing else may write meanwhile.
         """
         staging = self._staging()
         name = staging.new_subfolder()
-        staged = replace(self, path=f"{staging.path}/{name}")
+        _, staged = self._target_and_copy(name, partition)
         try:
-            staged.append(rows)
+            staged.append(rows.select(staged.schema.names) if staged.schema else rows)
             if check:
                 check(staged.read())
         except BaseException:
             staging.discard(name)
             raise
-        staging.create(f"{name}/{_CHECKED}")
-        self._overwrite(staged.read())
-        staging.create(f"{name}/{_APPLIED}")
+        staging.create(f"{name}/{_PENDING}", partition)
+        self.recover()
         staging.discard(name)
 
     def recover(self) -> None:
         """Completes an interrupted :meth:`rewrite`, if there is one. Its staged copy is left in place."""
         staging = self._staging()
-        for name in self._unapplied(staging):
-            self._overwrite(replace(self, path=f"{staging.path}/{name}").read())
-            staging.create(f"{name}/{_APPLIED}")
+        for name in self._pending():
+            target, staged = self._target_and_copy(name, staging.text(f"{name}/{_PENDING}"))
+            target._overwrite(staged.read())
+            staging.move(f"{name}/{_PENDING}", f"{name}/{_APPLIED}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).partitionBy(*self.partition_by)
@@ -110,14 +111,14 @@ class Table:
         parent, _, name = self.path.rstrip("/").rpartition("/")
         return Folder(self.spark, f"{parent or '.'}/.rewrite-{name}")
 
-    @staticmethod
-    def _unapplied(staging: Folder) -> list[str]:
-        return [
-            name
-            for name in staging.names()
-            if staging.exists(f"{name}/{_CHECKED}") and not staging.exists(f"{name}/{_APPLIED}")
-        ]
+    def _target_and_copy(self, name: str, partition: str) -> tuple[Table, Table]:
+        target = self.partition(partition) if partition else self
+        return target, replace(target, path=f"{self._staging().path}/{name}")
+
+    def _pending(self) -> list[str]:
+        staging = self._staging()
+        return [name for name in staging.names() if staging.exists(f"{name}/{_PENDING}")]
 
     def _require_whole(self) -> None:
-        if self._unapplied(self._staging()):
+        if self._pending():
             raise InterruptedRewrite(f"A rewrite of {self.path} did not finish; run the same job again")

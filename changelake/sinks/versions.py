@@ -12,13 +12,12 @@ from pyspark.sql.types import StructType
 from changelake.files import Folder, last_of_series, literal_path
 from changelake.frames import as_schema, no_rows
 from changelake.functions.times import floor_div
-from changelake.settings import max_splits
+from changelake.settings import max_splits, neighbouring_ids
 
 # A stream needs the version before the newest to repeat a batch, and readers may still be on it.
 STREAM_VERSIONS = 2
 
-_NEIGHBOURING_IDS = 4096
-_BUCKET_COUNT_FILE = "_buckets"
+_BUCKETING_FILE = "_bucketing.json"
 
 
 class VersionedTable:
@@ -102,7 +101,7 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _index(self, version: int) -> dict[str, str]:
-        text = self._folder.first_line(self._index_name(version)) if version >= 0 else "{}"
+        text = self._folder.text(self._index_name(version)) if version >= 0 else "{}"
         if text is None:
             raise LookupError(f"{self._folder.path} has no version {version}")
         return json.loads(text)
@@ -116,17 +115,18 @@ class BucketedTable(VersionedTable):
     """A versioned table whose parts are buckets of an id column.
 
     Neighbouring ids share a bucket. New and recently edited rows have ids close together, so a batch
-    of changes touches few buckets. Their number suits the cluster that first writes the table.
+    of changes touches few buckets. The session that first writes the table fixes the bucketing.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, id_column: str, keep_versions: int | None = None
     ) -> None:
-        self._bucket_count = int(Folder(spark, path).first_line(_BUCKET_COUNT_FILE) or max_splits(spark))
-        run = floor_div(F.coalesce(id_column, F.lit(0)), _NEIGHBOURING_IDS)
-        super().__init__(spark, path, schema, F.pmod(run, F.lit(self._bucket_count)), "bucket", keep_versions)
+        stored = json.loads(Folder(spark, path).text(_BUCKETING_FILE) or "{}")
+        self._bucketing = stored or {"buckets": max_splits(spark), "neighbouring_ids": neighbouring_ids(spark)}
+        run = floor_div(F.coalesce(id_column, F.lit(0)), self._bucketing["neighbouring_ids"])
+        super().__init__(spark, path, schema, F.pmod(run, F.lit(self._bucketing["buckets"])), "bucket", keep_versions)
 
     def write(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
-        if not self._folder.exists(_BUCKET_COUNT_FILE):
-            self._folder.create(_BUCKET_COUNT_FILE, str(self._bucket_count))
+        if not self._folder.exists(_BUCKETING_FILE):
+            self._folder.create(_BUCKETING_FILE, json.dumps(self._bucketing))
         super().write(rows, version, parts)

@@ -7,20 +7,20 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from changelake.files import Folder
 from changelake.frames import no_rows
 from changelake.records import RECORD_SCHEMA
 from changelake.scratch import new_folder
-from changelake.sources.change_stream import read_change_stream
+from changelake.sinks.tables import Table
 
 DELIVERIES = 3
 
 _FEWEST_RECORDS_PER_FILE = 1000
 
 
-def even_cuts(records: DataFrame, position: Column, pieces: int) -> list[int]:
+def _even_cuts(records: DataFrame, position: Column, pieces: int) -> list[int]:
     """The values of ``position`` that cut the records into ``pieces`` of about equal size."""
     if pieces < 2:
         return []
@@ -28,7 +28,7 @@ def even_cuts(records: DataFrame, position: Column, pieces: int) -> list[int]:
     return records.agg(F.percentile_approx(position, shares, 1000)).first()[0] or [0] * len(shares)
 
 
-def piece_no(position: Column, cuts: Sequence[int | datetime]) -> Column:
+def _piece_no(position: Column, cuts: Sequence[int | datetime]) -> Column:
     """The number of ``cuts`` at or below ``position``."""
     return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
 
@@ -47,7 +47,7 @@ class Playback:
         self._folder.make("inbox")
         # With a file for every core, even a small delivery is parsed in parallel.
         files = len(self._waiting) * self._spark.sparkContext.defaultParallelism
-        writer = records.withColumn("delivery", piece_no(position, cuts)).write.partitionBy("delivery")
+        writer = records.withColumn("delivery", _piece_no(position, cuts)).write.partitionBy("delivery")
         writer = writer.option("maxRecordsPerFile", records.count() // files + _FEWEST_RECORDS_PER_FILE)
         writer.parquet(f"{self._folder.path}/waiting")
 
@@ -55,25 +55,24 @@ class Playback:
     def by_arrival(cls, records: DataFrame, deliveries: int = DELIVERIES) -> Playback:
         """Deliveries in the order in which the records reached the broker."""
         position = F.unix_micros("record_ts")
-        return cls(records, position, even_cuts(records, position, deliveries))
+        return cls(records, position, _even_cuts(records, position, deliveries))
 
     @classmethod
     def by_offset(cls, records: DataFrame, deliveries: int = DELIVERIES) -> Playback:
         """Deliveries that keep every topic partition in offset order, as a broker does."""
         position = F.col("record_offset")
-        return cls(records, position, even_cuts(records, position, deliveries))
+        return cls(records, position, _even_cuts(records, position, deliveries))
 
-    def stream(self) -> DataFrame:
-        """The records of subscribed topics as they arrive."""
-        return read_change_stream(self._spark, self.inbox)
+    def deliveries(self) -> list[DataFrame]:
+        """The records of each delivery that is still waiting, for a batch job that takes them piece by piece."""
+        return [self._waiting_table(number).read() for number in self._waiting]
 
-    def play(self, writer: DataStreamWriter, deliveries: int | None = None) -> None:
-        """Starts the stream, lets it handle the next ``deliveries`` (by default all), and stops it.
+    def feed(self, query: StreamingQuery, deliveries: int | None = None) -> None:
+        """Lets a stream that reads the inbox handle the next ``deliveries`` (by default all), and stops it.
 
         A batch that an earlier run left unfinished is repeated first. A failure of the stream is raised.
         """
         due = self._waiting[:deliveries]
-        query = writer.start()
         try:
             for number in due:
                 self._deliver(number)
@@ -83,9 +82,12 @@ class Playback:
         finally:
             query.stop()
 
+    def _waiting_table(self, number: int) -> Table:
+        return Table(self._spark, f"{self._folder.path}/waiting/delivery={number}", RECORD_SCHEMA)
+
     def _deliver(self, number: int) -> None:
-        waiting = f"waiting/delivery={number}"
-        if not self._folder.exists(waiting):
-            no_rows(self._spark, RECORD_SCHEMA).write.parquet(f"{self._folder.path}/{waiting}")
-        self._folder.move(waiting, f"inbox/{number}")
+        waiting = self._waiting_table(number)
+        if not waiting.exists():
+            waiting.append(no_rows(self._spark, RECORD_SCHEMA))
+        self._folder.move(f"waiting/delivery={number}", f"inbox/{number}")
         self._waiting.remove(number)

@@ -4,17 +4,36 @@ from __future__ import annotations
 
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from changelake.files import Folder
 from changelake.sinks.lake import Lake
+from changelake.sinks.tables import Table
+from changelake.sources.change_stream import read_change_stream
 from changelake.sources.playback import Playback
 
+# The column on which a stream's watermark runs.
+CLOCK = "_clock"
+
 _PAIRING = "_pairing"
 
 
+def with_clock(rows: DataFrame, time: Column, patience: timedelta) -> DataFrame:
+    """Adds ``time`` as the :data:`CLOCK`, under a watermark that admits rows up to ``patience`` behind the newest.
+
+    Spark drops rows at the watermark itself, and starts it at 1970, just after the time that brokers
+    give to records without one. So it trails by a second more, and the clock never reads that early.
+    """
+    clocked = rows.withColumn(CLOCK, F.greatest(time, F.timestamp_seconds(F.lit(1))))
+    return clocked.withWatermark(CLOCK, f"{int(patience.total_seconds()) + 1} seconds")
+
+
 class StreamJob(ABC):
     """Keeps the table ``name`` of a lake up to date from a stream of records."""
 
@@ -25,6 +44,10 @@ class StreamJob(ABC):
         self.spark = lake.spark
         self.path = lake.path(self.name)
 
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """The streaming transforms that come before the sink."""
+        return records
+
     @abstractmethod
     def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
         """The stream, ready for a trigger and ``start``. The checkpoint lies in the lake unless one is named."""
@@ -33,42 +56,59 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The table as the stream has left it so far."""
 
+    def start(
+        self, source: str, checkpoint: str | None = None, options: Mapping[str, str] | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Starts or resumes the stream on a source of records; see :func:`read_change_stream`.
+
+        ``trigger`` is Spark's, such as ``processingTime="1 minute"`` or ``availableNow=True``.
+        """
+        writer = self.writer(read_change_stream(self.spark, source, self.lake.subscription, options), checkpoint)
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
     def play(self, playback: Playback, deliveries: int | None = None) -> None:
         """Runs the stream, from its checkpoint, over the next deliveries of a stored log."""
-        playback.play(self.writer(playback.stream()), deliveries)
+        playback.feed(self.start(playback.inbox), deliveries)
 
     def _checkpoint(self, given: str | None) -> str:
-        return given or self.lake.path(f"checkpoints/{self.name}")
+        """The checkpoint's path. On first use, it and the table are tied together for life.
+
+        Batch ids count per checkpoint. With another one, new batches would pass for repeats and be lost.
+        """
+        checkpoint = given or self.lake.path(f"checkpoints/{self.name}")
+        progress, state = Folder(self.spark, checkpoint), Folder(self.spark, self._state_path(""))
+        if not state.exists(_PAIRING) and not progress.exists("offsets"):
+            if not progress.exists(_PAIRING):
+                progress.create(_PAIRING, uuid.uuid4().hex)
+            state.create(_PAIRING, progress.text(_PAIRING))
+        elif not state.exists(_PAIRING) or progress.text(_PAIRING) != state.text(_PAIRING):
+            raise ValueError(f"The checkpoint {checkpoint} does not belong to {self.name} in {self.lake.root}")
+        return checkpoint
 
     def _state_path(self, part: str) -> str:
         return self.lake.path(f"state/{self.name}/{part}")
 
 
+class AppendingJob(StreamJob):
+    """A stream that appends the prepared rows to a table of this ``schema``, exactly once, by Spark's file sink."""
+
+    schema: StructType
+
+    def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
+        options = {"path": self.path, "checkpointLocation": self._checkpoint(checkpoint)}
+        return self.prepare(records).select(self.schema.names).writeStream.format("parquet").options(**options)
+
+    def read(self) -> DataFrame:
+        return Table(self.spark, self.path, self.schema).read()
+
+
 class BatchwiseJob(StreamJob):
     """A stream whose sink is a batch job. Spark may repeat a batch, so :meth:`apply` must allow that."""
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        """The streaming transforms that come before the sink."""
-        return records
-
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Writes one micro-batch of prepared rows."""
 
     def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
-        checkpoint = self._checkpoint(checkpoint)
-        self._pair_with(checkpoint)
-        return self.prepare(records).writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
-
-    def _pair_with(self, checkpoint: str) -> None:
-        """Ties table and checkpoint together for life.
-
-        Batch ids count per checkpoint. With another one, new batches would pass for repeats and be lost.
-        """
-        progress, state = Folder(self.spark, checkpoint), Folder(self.spark, self._state_path(""))
-        if not state.exists(_PAIRING) and not progress.exists("offsets"):
-            if not progress.exists(_PAIRING):
-                progress.create(_PAIRING, uuid.uuid4().hex)
-            state.create(_PAIRING, progress.first_line(_PAIRING))
-        elif not state.exists(_PAIRING) or progress.first_line(_PAIRING) != state.first_line(_PAIRING):
-            raise ValueError(f"The checkpoint {checkpoint} does not belong to {self.name} in {self.lake.root}")
+        writer = self.prepare(records).writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", self._checkpoint(checkpoint))

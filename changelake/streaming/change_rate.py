@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from changelake.functions.times import utc_month
+from changelake.functions.times import HOUR, utc_hour, utc_month
 from changelake.jobs import job
 from changelake.operators.traffic import TRAFFIC_COUNTS, hourly_traffic
 from changelake.scratch import cached
@@ -15,7 +15,7 @@ from changelake.sinks.lake import Lake
 from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import CLOCK, BatchwiseJob, with_clock
 
 
 class ChangeRate(BatchwiseJob):
@@ -34,7 +34,7 @@ class ChangeRate(BatchwiseJob):
         self._table = VersionedTable(self.spark, self.path, schema, utc_month("window_start"), "month", STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return hourly_traffic(records.withWatermark("record_ts", f"{int(self._patience.total_seconds())} seconds"))
+        return hourly_traffic(with_clock(records, utc_hour("record_ts"), self._patience + HOUR), CLOCK).drop(CLOCK)
 
     def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
         return super().writer(records, checkpoint).outputMode("update")

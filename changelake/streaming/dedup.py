@@ -6,15 +6,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from changelake.jobs import job
 from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA
 from changelake.sinks.lake import Lake
-from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import StreamJob
+from changelake.streaming.base import CLOCK, AppendingJob, with_clock
 
 REDELIVERY_HORIZON = timedelta(days=7)
 
@@ -28,24 +26,19 @@ def drop_copies(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) ->
     Streaming deduplication has no partial step before its shuffle, so a flood of copies of one record
     would meet in one task. A first pass therefore thins them to one per input partition.
     """
-    # Spark drops rows at the watermark itself, so it trails by a second more.
-    marked = records.withWatermark("record_ts", f"{int(horizon.total_seconds()) + 1} seconds")
-    identity = [*RECORD_IDENTITY, "record_ts"]
-    thinned = marked.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*identity, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(identity)
+    salted = with_clock(records, F.col("record_ts"), horizon).withColumn("_salt", F.spark_partition_id())
+    identity = [*RECORD_IDENTITY, CLOCK]
+    return salted.dropDuplicates([*identity, "_salt"]).dropDuplicates(identity).drop("_salt", CLOCK)
 
 
-class DistinctRecords(StreamJob):
+class DistinctRecords(AppendingJob):
     """An append-only table of the stream's records without their copies."""
 
     name = "bronze/distinct_events"
+    schema = RECORD_SCHEMA
 
-    def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
-        options = {"path": self.path, "checkpointLocation": self._checkpoint(checkpoint)}
-        return drop_copies(records).writeStream.format("parquet").options(**options)
-
-    def read(self) -> DataFrame:
-        return Table(self.spark, self.path, RECORD_SCHEMA).read()
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return drop_copies(records)
 
 
 @job

@@ -13,7 +13,6 @@ from changelake.plans.ingest import load_exports, source_database
 from changelake.plans.publish import publish_snapshot
 from changelake.sinks.database import Database
 from changelake.sinks.lake import Lake
-from changelake.sources.change_stream import read_change_stream
 from changelake.sources.csv_archive import export_folder
 from changelake.sources.csv_files import EXTENSION
 from changelake.streaming.medallion import Medallion
@@ -28,8 +27,7 @@ def deploy(csv_folder: str, database: Database, lake: Lake) -> None:
     file_names = [entity.name + EXTENSION for entity in ENTITIES]
     load_exports(spark, csv_folder, file_names, database, lake.path("quarantine/csv"), ENTITIES)
     publish_snapshot({entity.name: database.read(entity.name) for entity in ENTITIES}, messages, datetime.now(UTC))
-    stream = Medallion(lake).writer(read_change_stream(spark, messages, lake.subscription))
-    stream.trigger(availableNow=True).start().awaitTermination()
+    Medallion(lake).start(messages, availableNow=True).awaitTermination()
 
 
 @job

@@ -18,6 +18,8 @@ from changelake.functions.times import utc
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
 from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES, SILVER_PRODUCT
+from changelake.plans.compaction import compact_layers
+from changelake.plans.replay import restore_gaps
 from changelake.sinks.lake import BRONZE, Lake
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
@@ -87,13 +89,41 @@ def medallion_failure_isolation(spark: SparkSession, data_dir: str) -> DataFrame
         lake = Lake.at(spark, None)
         Medallion(lake, keep_going=True, before_write=fault(failing_table)).play(Playback.by_arrival(records, 2))
         # Alphabetical order happens to put the worst status first: failed, skipped, written.
-        statuses = lake.batch_log().groupBy("table_name").agg(F.min("status").alias("status"))
+        statuses = lake.batches.read().groupBy("table_name").agg(F.min("status").alias("status"))
         report = statuses.join(row_counts(stored_ids(lake)), "table_name")
         return report.select(F.lit(failing_table).alias("failing_table"), "*")
 
     return union_all(side_by_side(spark, run_without, [BRONZE, SILVER_PRODUCT.name, DIM_CUSTOMER.name]))
 
 
+@job
+def medallion_gap_restore(spark: SparkSession, data_dir: str, broken_from: datetime = utc("2024-10-01")) -> DataFrame:
+    """Lets a Silver table fail from some moment on, keeps going, and then restores just the missing rows."""
+    lake = Lake.at(spark, None)
+    playback = Playback(read_log(spark, data_dir, spread=False), F.col("record_ts"), [broken_from])
+    Medallion(lake, keep_going=True, before_write=fault(SILVER_PRODUCT.name, batch_id=1)).play(playback)
+    before = _stored_counts(lake)
+    restore_gaps(lake)
+    report = [(name, count - before[name], count) for name, count in _stored_counts(lake).items()]
+    return small_table(spark, report, "table_name string, rows_restored bigint, row_count bigint")
+
+
+@job
+def layer_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the log, compacts Silver and Gold, and reports each table's rows and its files before and after."""
+    lake = Lake.at(spark, None)
+
+    def file_counts() -> dict[str, int]:
+        return {table.name: len(lake.layer(table).read().inputFiles()) for table in lake.layout}
+
+    Medallion(lake).play(Playback.by_arrival(read_log(spark, data_dir, spread=False)))
+    files_before = file_counts()
+    compact_layers(lake)
+    rows = _stored_counts(lake)
+    report = [(name, rows[name], files_before[name], files) for name, files in file_counts().items()]
+    return small_table(spark, report, "table_name string, row_count bigint, files_before bigint, files_after bigint")
+
+
 @job
 def stream_consistent_star_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes the stream between the Gold dimensions and the facts, and shows what snapshot readers see.
@@ -108,7 +138,7 @@ def stream_consistent_star_reads(spark: SparkSession, data_dir: str) -> DataFram
 
     def observe(moment: str) -> list[tuple]:
         snapshot = lake.snapshot()
-        published = dict(lake.batch_log().groupBy("table_name").sum("row_count").collect())
+        published = dict(lake.batches.read().groupBy("table_name").sum("row_count").collect())
         visible = dict(row_counts({table.name: snapshot.read(table) for table in gold}).collect())
         stored = _stored_counts(lake)
         return [(moment, name, snapshot.batch_id, published[name], visible[name], stored[name]) for name in visible]

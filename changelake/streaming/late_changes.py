@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import ENTITIES, keys_only
+from changelake.frames import union_all
 from changelake.functions.times import HOUR, micros, millis_between
 from changelake.jobs import job
 from changelake.operators.changes import read_changes
@@ -48,21 +49,23 @@ class LateChanges(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._marks.has(batch_id):
             return
-        marks = self._marks.read(batch_id - 1)
-        unseen = batch.join(marks, _PARTITION, "left").where("last_offset is null or record_offset > last_offset")
-        with cached(unseen.distinct()) as changes:
-            self._late.write(self._late_among(changes), batch_id)
-            reached = changes.selectExpr(*_PARTITION, "record_offset as last_offset", "event_time as high_mark")
-            maxima = [F.max(name).alias(name) for name in ("last_offset", "high_mark")]
-            self._marks.write(marks.unionByName(reached).groupBy(_PARTITION).agg(*maxima), batch_id)
+        # Having no offset, a stored mark sorts ahead of its partition's changes, so it needs no join to reach them.
+        marks = self._marks.read(batch_id - 1).withColumnRenamed("high_mark", "event_time")
+        with cached(union_all([marks, batch]).distinct()) as timeline:
+            self._late.write(self._late_among(timeline), batch_id)
+            last_offset = F.max(F.coalesce("record_offset", "last_offset")).alias("last_offset")
+            reached = timeline.groupBy(_PARTITION).agg(last_offset, F.max("event_time").alias("high_mark"))
+            self._marks.write(reached, batch_id)
 
     def read(self) -> DataFrame:
         return self._late.read()
 
-    def _late_among(self, changes: DataFrame) -> DataFrame:
-        ordered = Ordered.by(changes, _PARTITION, ["record_offset"]).annotate(in_batch=max_before(F.col("event_time")))
-        marked = ordered.rows.withColumn("high_mark", F.greatest("high_mark", "in_batch"))
-        late = marked.where(F.unix_micros("high_mark") - F.unix_micros("event_time") > micros(self._tolerance))
+    def _late_among(self, timeline: DataFrame) -> DataFrame:
+        marked = Ordered.by(timeline, _PARTITION, ["record_offset"]).annotate(
+            high_mark=max_before(F.col("event_time")), seen_until=max_before(F.col("last_offset"))
+        )
+        unseen = marked.rows.where("seen_until is null or record_offset > seen_until")
+        late = unseen.where(F.unix_micros("high_mark") - F.unix_micros("event_time") > micros(self._tolerance))
         behind = millis_between("event_time", "high_mark").alias("behind_ms")
         return late.select(*RECORD_IDENTITY, "row_id", "event_time", "high_mark", behind)
 

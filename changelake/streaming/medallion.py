@@ -18,12 +18,15 @@ from changelake.jobs import job
 from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.scratch import cached
-from changelake.settings import rows_per_task
-from changelake.sinks.lake import BRONZE, Lake, Outcome, batch_segment
+from changelake.sinks.batch_log import Outcome
+from changelake.sinks.lake import BRONZE, Lake, batch_segment
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
 
+# A small batch is written by few tasks, so that it leaves few files.
+_ROWS_PER_FILE = 100_000
+
 log = logging.getLogger(__name__)
 
 
@@ -56,7 +59,7 @@ class Medallion(BatchwiseJob):
         self._before_write = before_write
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.lake.has_finished(batch_id):
+        if self.lake.batches.has_finished(batch_id):
             return
         with cached(batch.withColumn("segment", F.lit(batch_segment(batch_id)))) as records:
             outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records))]
@@ -64,12 +67,12 @@ class Medallion(BatchwiseJob):
                 outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
             elif self.lake.layout:
                 outcomes += self._write_layers(records, batch_id)
-        self.lake.finish_batch(batch_id, outcomes)
+        self.lake.batches.finish(batch_id, outcomes)
         log.info("Batch %d: %s", batch_id, ", ".join(f"{o.table_name} {o.status} {o.row_count}" for o in outcomes))
 
     def read(self) -> DataFrame:
         """The batch log: status, row count and error per batch and table."""
-        return self.lake.batch_log()
+        return self.lake.batches.read()
 
     def _write_bronze(self, records: DataFrame) -> int:
         written = Observation()
@@ -86,7 +89,7 @@ class Medallion(BatchwiseJob):
                     row_count = rows_per_entity().get(table.entity.name, 0)
                 if row_count:
                     rows = table.project(images, self._processed_at, keep=["segment"])
-                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + row_count // rows_per_task(self.spark)))
+                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + row_count // _ROWS_PER_FILE))
                 return row_count
 
             def step(table: LayerTable) -> Outcome:

@@ -12,7 +12,7 @@ from changelake.files import literal_path
 from changelake.functions.names import safe_name
 from changelake.jobs import job
 from changelake.operators.changes import interpret
-from changelake.operators.envelope import mapped_fields, parse_envelopes
+from changelake.operators.envelope import parse_envelopes
 from changelake.records import route
 from changelake.scratch import cached
 from changelake.sinks.journal import Journal
@@ -46,7 +46,7 @@ class WideningTable(BatchwiseJob):
 
     def prepare(self, records: DataFrame) -> DataFrame:
         interpreted = interpret(parse_envelopes(route(records, self._entity)), self._entity)
-        unmapped = F.map_filter("after", lambda name, _: ~name.isin(*mapped_fields(self._entity).fields))
+        unmapped = F.map_filter("after", lambda name, _: ~name.isin(*self._entity.source_names))
         return interpreted.where("is_change and not is_delete").select(*self._fixed, unmapped.alias("_fields"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
