@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib.resources import files
 
 _PACKAGES = ("changelake.plans", "changelake.streaming")
-_SHARED = ("changes", "dumps", "csv_fields")
+_SHARED = ("changes", "verdicts", "dumps", "csv_fields")
 
 
 def with_shared_tables(query: str) -> str:

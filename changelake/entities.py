@@ -90,6 +90,11 @@ class Entity:
     def key_fields(self) -> tuple[Field, ...]:
         return tuple(self.field(column) for column in self.key)
 
+    @property
+    def source_key(self) -> list[str]:
+        """The key under the source's column names."""
+        return [field.name for field in self.key_fields]
+
     def field(self, column: str) -> Field:
         """The field that fills ``column``."""
         return self.fields[self.columns.index(column)]

@@ -6,7 +6,7 @@ work. Only an irregular message is parsed again, with all values as text, and re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
@@ -20,8 +20,9 @@ from changelake.functions.values import read_as
 _ERROR = "error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
-# How the JVM prints a double. Asked for text, ``from_json`` turns 4100000001.0 into 4.100000001E9.
-_PRINTED_DOUBLE = r"\A-?+\d++\.\d++(?:E-?\d++)?+\z"
+# Asked for text, ``from_json`` passes decimals through a double, so 4100000001.0 becomes 4.100000001E9.
+# This matches such a printed double, and the start of a nested value that may hold one.
+_MAYBE_RESPELLED = r"\A(?:-?+\d++\.\d++(?:E-?\d++)?+\z|[\[{])"
 
 # From the previous match: everything up to the next number with a fraction or an exponent, stepping
 # over whole strings and whole integers, and then that number.
@@ -29,11 +30,17 @@ _NEXT_DECIMAL = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?+\d++(?![.eE]))*+)'
     r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
 )
+_DECIMAL_MARK = "changelake-decimal:"
 
 
-def quote_decimals(text: Column, mark: str = "") -> Column:
-    """JSON text in which each number with a fraction or exponent is a string that starts with ``mark``."""
-    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{mark}$2"')
+def quote_decimals(text: Column) -> Column:
+    """JSON text in which each number with a fraction or exponent is a marked string, so its spelling survives."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_DECIMAL_MARK}$2"')
+
+
+def unquote_decimals(text: Column) -> Column:
+    """Undoes :func:`quote_decimals`, in JSON text or in a single value parsed from it."""
+    return F.regexp_replace(text, rf'\A{_DECIMAL_MARK}|"{_DECIMAL_MARK}([-+.\deE]++)"', "$1")
 
 
 def read_json_object(value: Column, schema: StructType, exact_maps: bool = True) -> Column:
@@ -41,7 +48,7 @@ def read_json_object(value: Column, schema: StructType, exact_maps: bool = True)
 
     The first has ``schema``, whose fields may be structs, maps of text, and whatever :func:`read_as`
     reads. The second is filled only for an irregular object and holds the same fields as they were sent.
-    Text keeps its spelling; readers that ignore the values of maps can save time with ``exact_maps``.
+    Text keeps its spelling; readers that ignore the values of maps save time by turning off ``exact_maps``.
 
     A filter cannot be pushed below a generator, where it would get a parse of its own.
     """
@@ -50,14 +57,11 @@ def read_json_object(value: Column, schema: StructType, exact_maps: bool = True)
     def both(typed: Column, sent: Column) -> Column:
         return F.struct(typed.alias("typed"), sent.alias("sent"))
 
-    def read_irregular(parsed: Column) -> Column:
-        return with_value(_only_value(parsed), lambda sent: both(_read_fields(sent, schema), sent))
-
     def read(parsed: Column) -> Column:
         doubts = _doubts(F.get(parsed["values"], 0), schema, exact_maps)
         is_irregular = reduce(or_, doubts, parsed[_ERROR].isNotNull())
-        parsed_again = with_value(_parse(quote_decimals(text), text_schema), read_irregular)
-        return F.when(is_irregular, parsed_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
+        read_again = with_value(_as_sent(text, text_schema), lambda sent: both(_convert(sent, schema, read_as), sent))
+        return F.when(is_irregular, read_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
 
     return F.inline(F.transform(F.array(_parse(text, schema)), read))
 
@@ -74,6 +78,20 @@ def _only_value(parsed: Column) -> Column:
     return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
 
 
+def _as_sent(text: Column, text_schema: StructType) -> Column:
+    """The object with every value in its own spelling.
+
+    Spark carries on after a broken string just as it does after a number in place of a struct. A parse
+    that reads no field tells the two apart, since only the first can make it fail.
+    """
+
+    def if_well_formed(parsed: Column) -> Column:
+        return F.when(parsed[_ERROR].isNull() | _parse(text, StructType())[_ERROR].isNull(), _only_value(parsed))
+
+    marked = with_value(_parse(quote_decimals(text), text_schema), if_well_formed)
+    return with_value(marked, lambda value: _convert(value, text_schema, lambda leaf, _: unquote_decimals(leaf)))
+
+
 def _doubts(value: Column, data_type: DataType, exact_maps: bool) -> Iterator[Column]:
     """The signs that the typed parse changed a value without reporting it."""
     if isinstance(data_type, StructType):
@@ -82,13 +100,13 @@ def _doubts(value: Column, data_type: DataType, exact_maps: bool) -> Iterator[Co
     elif isinstance(data_type, DoubleType):
         yield F.abs(value) == float("inf")
     elif isinstance(data_type, StringType):
-        yield _is_printed_double(value)
+        yield _may_be_respelled(value)
     elif isinstance(data_type, MapType) and exact_maps:
-        yield F.exists(F.map_values(value), _is_printed_double)
+        yield F.exists(F.map_values(value), _may_be_respelled)
 
 
-def _is_printed_double(text: Column) -> Column:
-    return text.contains(".") & text.rlike(_PRINTED_DOUBLE)
+def _may_be_respelled(text: Column) -> Column:
+    return text.contains(".") & text.rlike(_MAYBE_RESPELLED)
 
 
 def _as_text(data_type: DataType) -> DataType:
@@ -97,8 +115,11 @@ def _as_text(data_type: DataType) -> DataType:
     return data_type if isinstance(data_type, MapType) else StringType()
 
 
-def _read_fields(sent: Column, data_type: DataType) -> Column:
+def _convert(value: Column, data_type: DataType, convert: Callable[[Column, DataType], Column]) -> Column:
+    """Applies ``convert`` to every text within ``value``, with the type that ``data_type`` has in its place."""
+    if isinstance(data_type, MapType):
+        return F.transform_values(value, lambda _, text: convert(text, data_type.valueType))
     if not isinstance(data_type, StructType):
-        return read_as(sent, data_type)
-    fields = [_read_fields(sent[field.name], field.dataType).alias(field.name) for field in data_type]
-    return F.when(sent.isNotNull(), F.struct(*fields))
+        return convert(value, data_type)
+    fields = [_convert(value[field.name], field.dataType, convert).alias(field.name) for field in data_type]
+    return F.when(value.isNotNull(), F.struct(*fields))

@@ -39,7 +39,9 @@ def look_up(
     hot = F.broadcast(hot_keys(facts if counted_in is None else counted_in, on))
     is_hot = F.struct(*on) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(hot, is_hot, "left").withColumn("_salt", F.spark_partition_id() % salts)
+    # The task's number spreads equal rows too. Unlike a random salt, it is the same when a lost task is repeated.
+    salt = F.when(salts == 1, 0).otherwise(F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
+    spread = facts.join(hot, is_hot, "left").withColumn("_salt", salt)
     replicated = dimension.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(replicated, [*on, "_salt"], how).drop("_hot_key", "_salts", "_salt")
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from changelake.entities import Entity, Field, Kind
 from changelake.functions.evaluation import computed_once
-from changelake.functions.json_text import quote_decimals
+from changelake.functions.json_text import quote_decimals, unquote_decimals
 from changelake.functions.names import ascii_lower, names_where
 from changelake.functions.values import read_day
 from changelake.operators.changes import classify
@@ -22,9 +22,6 @@ REJECTED_SCHEMA = StructType([*RECORD_SCHEMA, *(StructField(name, StringType())
 
 _FIELDS = "map<string,variant>"
 
-# Marks numbers that travel as strings while a message is rebuilt, so that their spelling survives.
-_NUMBER_MARK = "changelake-number:"
-
 
 def is_unreadable(field: Field, image: str = "image") -> Column:
     """Whether the image has a value for the field that its typed column cannot hold."""
@@ -79,13 +76,13 @@ def repair(records: DataFrame) -> DataFrame:
     The values must be JSON objects. ``repair`` says ``unwrapped`` where there was a wrapper, else
     ``renamed``. No field's value changes.
     """
-    sent = F.from_json(quote_decimals(F.col("record_value").cast("string"), _NUMBER_MARK), _FIELDS)
+    sent = F.from_json(quote_decimals(F.col("record_value").cast("string")), _FIELDS)
     opened = records.withColumn("_sent", sent)
     opened = opened.withColumn("_payload", F.try_variant_get(F.col("_sent")["payload"], "$", _FIELDS))
     envelope = F.transform_values(
         F.coalesce("_payload", "_sent"),
         lambda name, value: F.when(name.isin("before", "after"), _lower_field_names(value)).otherwise(value),
     )
-    text = F.regexp_replace(F.to_json(envelope), f'"{_NUMBER_MARK}([-+.0-9eE]++)"', "$1")
+    text = unquote_decimals(F.to_json(envelope))
     kind = F.when(F.col("_payload").isNull(), "renamed").otherwise("unwrapped")
     return opened.withColumns({"record_value": text.cast("binary"), "repair": kind}).drop("_sent", "_payload")

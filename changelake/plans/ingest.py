@@ -128,6 +128,7 @@ def customer_table_replace(spark: SparkSession, data_dir: str, lake_dir: str | N
     """Restores the customer table from its dump, then replaces schema and rows with the newer CSV export."""
     database = source_database(Lake.at(spark, lake_dir))
     database.replace(CUSTOMER.name, read_table(spark, data_dir, "src_customer"))
-    export = read_export(spark, export_folder(spark, data_dir), CUSTOMER.name + EXTENSION)
+    file_name = CUSTOMER.name + EXTENSION
+    export = read_export(spark, export_folder(spark, data_dir, only=file_name), file_name)
     database.replace(CUSTOMER.name, typed_rows(export, CUSTOMER))
     return database.read(CUSTOMER.name)

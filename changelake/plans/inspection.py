@@ -72,14 +72,14 @@ def validation_summary(records: DataFrame, entities: Sequence[Entity] = ENTITIES
 @job
 def csv_scan_inferred(spark: SparkSession, data_dir: str, file_name: str = ORDER_LINE.name + EXTENSION) -> DataFrame:
     """Reads one CSV export's good records under safe names and inferred types."""
-    return typed_rows(read_export(spark, export_folder(spark, data_dir), file_name))
+    return typed_rows(read_export(spark, export_folder(spark, data_dir, only=file_name), file_name))
 
 
 @job
 def cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists the order lines that differ between the two dumps, with old and new values side by side."""
     old, new = (read_table(spark, data_dir, f"{dump}_{ORDER_LINE.name}") for dump in ("prior", "src"))
-    key = [field.name for field in ORDER_LINE.key_fields]
+    key = ORDER_LINE.source_key
     values = [name for name in new.columns if name not in key]
     return diff_events(old, new, key).selectExpr(
         *[f"coalesce(after.{name}, before.{name}) as {name}" for name in key],

@@ -21,10 +21,16 @@ from changelake.sinks.tables import Table
 from changelake.sources.datasets import DUMP_TIME, as_lake_rows, read_dump, read_log
 
 
-def _publish(events: Mapping[str, DataFrame], target: str, captured_at: datetime, prefix: str) -> DataFrame:
+def _next_offset(records: DataFrame) -> int:
+    return records.agg(F.max("record_offset") + 1).first()[0] or 0
+
+
+def _publish(
+    events: Mapping[str, DataFrame], target: str, captured_at: datetime, prefix: str, least_offset: int = 0
+) -> DataFrame:
     """Appends each table's events above all offsets used so far, and reads the new records back."""
     messages = Table(next(iter(events.values())).sparkSession, target, RECORD_SCHEMA)
-    first_offset = messages.read().agg(F.max("record_offset") + 1).first()[0] or 0
+    first_offset = max(least_offset, _next_offset(messages.read()))
     messages.append(
         union_all(encode_events(rows, table, captured_at, prefix, first_offset) for table, rows in events.items())
     )
@@ -47,10 +53,7 @@ def publish_changes(
     entities: Sequence[Entity] = ENTITIES,
 ) -> DataFrame:
     """Publishes the inserts, updates and deletes between two dumps of the tables. Returns the records."""
-    events = {
-        entity.name: diff_events(old[entity.name], new[entity.name], [field.name for field in entity.key_fields])
-        for entity in entities
-    }
+    events = {entity.name: diff_events(old[entity.name], new[entity.name], entity.source_key) for entity in entities}
     return _publish(events, target, captured_at, prefix)
 
 
@@ -63,15 +66,17 @@ def publish_corrections(
 ) -> DataFrame:
     """Publishes the changes that a log lacks to agree with a dump, which heals it without a new snapshot.
 
-    They are dated at the dump, so whatever the source has changed since still wins. Returns the records.
+    They are dated at the dump, so whatever the source has changed since still wins, and numbered above
+    the log, so they win against changes of that very moment. Returns the records.
     """
 
-    def as_source_rows(rows: DataFrame, entity: Entity) -> DataFrame:
-        return rows.select([F.col(field.column).alias(field.name) for field in entity.fields])
+    def corrections(entity: Entity) -> DataFrame:
+        names = {field.column: field.name for field in entity.fields}
+        known, actual = state_as_of(records, entity, dumped_at), as_lake_rows(dump[entity.name], entity)
+        return diff_events(known.withColumnsRenamed(names), actual.withColumnsRenamed(names), entity.source_key)
 
-    known = {entity.name: as_source_rows(state_as_of(records, entity, dumped_at), entity) for entity in entities}
-    actual = {entity.name: as_source_rows(as_lake_rows(dump[entity.name], entity), entity) for entity in entities}
-    return publish_changes(known, actual, target, dumped_at, entities=entities)
+    events = {entity.name: corrections(entity) for entity in entities}
+    return _publish(events, target, dumped_at, TOPIC_PREFIX, _next_offset(records))
 
 
 def _describe_changes(records: DataFrame) -> DataFrame:

@@ -67,9 +67,9 @@ def _with_headers(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return placed.select(F.inline(lines))
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Unpacks a dataset's archive into the session's shared folder and returns the path."""
-    target = new_folder(spark, "exports")
+def export_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:
+    """Unpacks a dataset's archive, or ``only`` one file of it, into the session's shared folder. Returns the path."""
+    target, files = new_folder(spark, "exports"), read_table(spark, data_dir, "csv_files")
     records = read_table(spark, data_dir, "csv_records", spread_by=["record_no"])
-    unpack_archive(read_table(spark, data_dir, "csv_files"), records, target)
+    unpack_archive(files.where(F.col("file_name") == only) if only else files, records, target)
     return target

@@ -49,7 +49,12 @@ COLUMN_TYPES = {
         "lastname": pa.string(),
         "emailaddress": pa.string(),
     },
-    "product": {"productid": pa.int64(), "productname": pa.string(), "category": pa.string(), "listprice": pa.float64()},
+    "product": {
+        "productid": pa.int64(),
+        "productname": pa.string(),
+        "category": pa.string(),
+        "listprice": pa.float64(),
+    },
     "salesorder": {
         "salesorderid": pa.int64(),
         "orderdate": pa.string(),

@@ -8,13 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from changelake.session import build_session
-from changelake.settings import ROWS_PER_TASK
 from changelake.sinks.lake import Lake
 from tests.awkward import write_awkward_dataset
-from tests.support import Dataset, spark_settings
-
-# Makes a few rows take the paths that only large data takes otherwise: sliced windows and salted, shuffled joins.
-AS_IF_LARGE = {ROWS_PER_TASK: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.support import AS_IF_LARGE, Dataset, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,9 +42,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_shop(data_root: Path) -> Dataset:
+    """A year of a shop with a few dozen customers."""
+    return Dataset(data_root / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def shop(data_root: Path) -> Dataset:
-    """A year of a small shop."""
+    """A year of a shop with several hundred customers."""
     return Dataset(data_root / "sf0.01")
 
 
@@ -59,19 +61,23 @@ def large_shop(data_root: Path) -> Dataset:
 
 
 @pytest.fixture(scope="session")
-def awkward_files(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    """A dataset dense with edge cases, to be read as if it were large and in a time zone far from UTC."""
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_dataset(folder)
-    return Dataset(folder)
+    return Dataset(folder, {**AS_IF_LARGE, "spark.sql.session.timeZone": "Asia/Kathmandu"})
 
 
-@pytest.fixture
-def awkward(spark: SparkSession, awkward_files: Dataset, as_if_large: None) -> Iterator[Dataset]:
-    """A dataset dense with edge cases, read as if it were large and in a time zone far from UTC."""
-    with spark_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        yield awkward_files
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    folder = tmp_path_factory.mktemp("empty")
+    write_awkward_dataset(folder, messages=0)
+    return Dataset(folder)
 
 
 @pytest.fixture(params=["shop", "awkward"])
-def dataset(request: pytest.FixtureRequest) -> Dataset:
-    return request.getfixturevalue(request.param)
+def dataset(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[Dataset]:
+    """The ordinary and the awkward dataset in turn, each with its settings in force."""
+    chosen = request.getfixturevalue(request.param)
+    with spark_settings(spark, chosen.settings):
+        yield chosen

@@ -12,20 +12,26 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelake.crosscheck import with_shared_tables
 from changelake.entities import topic_of
 from changelake.frames import small_table
 from changelake.records import RECORD_SCHEMA
+from changelake.settings import ROWS_PER_TASK
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 
+# Makes a few rows take the paths that only large data takes otherwise: sliced windows and salted, shuffled joins.
+AS_IF_LARGE = {ROWS_PER_TASK: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class Dataset:
-    """A dataset folder, with its tables open in DuckDB."""
+    """A dataset folder, with its tables open in DuckDB and the Spark settings under which to read it."""
 
-    def __init__(self, folder: Path) -> None:
+    def __init__(self, folder: Path, settings: Mapping[str, str] | None = None) -> None:
         self.path = str(folder)
+        self.settings = settings or {}
         self._database = duckdb.connect()
         for file in folder.glob("*.parquet"):
             self._database.read_parquet(str(file)).create_view(file.stem)
@@ -41,11 +47,11 @@ class Dataset:
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
-    return value
+    return tuple(value.values()) if isinstance(value, dict) else value
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """All rows as tuples, with times in UTC."""
+    """All rows and the structs in them as tuples, with times in UTC."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
     return [tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in arrow.columns))]
 
@@ -67,6 +73,11 @@ def message(op: str | None, minute: float, after: dict | None = None, before: di
     return {"before": before, "after": after, "op": op, "ts_ms": int(at(minute).timestamp() * 1000)}
 
 
+def line(order: int, item: int = 1, **fields: object) -> dict:
+    """The image of an order line."""
+    return {"salesorderid": order, "lineitem": item, **fields}
+
+
 def record(table: str, offset: int, value: dict | str | bytes | None, arrived: float | None = None) -> tuple:
     """A record in partition 0 of a table's topic. Unless told otherwise it arrives ``offset`` minutes into 2024."""
     text = json.dumps(value) if isinstance(value, dict) else value
@@ -87,6 +98,13 @@ def data_files(folder: str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task of their last stage produces."""
+    with spark_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that computing ``rows`` ends up with."""
     rows.collect()

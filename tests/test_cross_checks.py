@@ -1,19 +1,50 @@
-"""Every job that has cross-check SQL must return exactly the rows that DuckDB computes from it."""
+"""Every job that has cross-check SQL returns exactly what DuckDB computes from it, and no job needs data to run."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from changelake.crosscheck import cross_check_statements
 from changelake.jobs import all_jobs
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, spark_settings
 
 STATEMENTS = cross_check_statements()
+JOBS = all_jobs()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The future result of each selected test's job. On small data a job mostly waits, so several run at once."""
+
+    def run(name, dataset):
+        session = spark.newSession()
+        with spark_settings(session, dataset.settings):
+            return JOBS[name](session, dataset.path).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(6) as threads:
+        yield {
+            (test["name"], test["data"]): threads.submit(run, test["name"], request.getfixturevalue(test["data"]))
+            for test in selected
+        }
+        threads.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("data", ["shop", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, dataset, name):
-    expected = dataset.run(STATEMENTS[name])
-    actual = all_jobs()[name](spark, dataset.path)
+def test_job_agrees_with_its_sql(request, results, name, data):
+    expected = request.getfixturevalue(data).run(STATEMENTS[name])
+    actual = results[name, data].result()
 
     assert expected.num_rows > 0
-    assert actual.columns == expected.column_names
-    assert_same_rows(actual, rows_of(expected))
+    assert actual.column_names == expected.column_names
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_runs_on_empty_tables(results, empty, name, data):
+    actual = results[name, data].result()
+
+    if name in STATEMENTS:
+        assert_same_rows(rows_of(actual), rows_of(empty.run(STATEMENTS[name])))
