@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SUBSCRIPTION, TOPIC_PREFIX
+from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SHIPMENT, SUBSCRIPTION, TOPIC_PREFIX
 from changelake.functions.times import utc
 from changelake.jobs import Job, all_jobs
 from changelake.plans.compaction import compact_bronze, compact_layers
@@ -19,6 +19,7 @@ from changelake.plans.ingest import FILES_PER_EXPORT, load_csv_folder
 from changelake.plans.publish import publish_changes, publish_corrections, publish_snapshot
 from changelake.plans.replay import replay, restore_gaps
 from changelake.plans.retention import apply_retention, purge_deleted
+from changelake.plans.state import backfill_entity
 from changelake.scratch import scratch_scope
 from changelake.session import build_session
 from changelake.sinks.database import Database, FolderDatabase, JdbcDatabase
@@ -54,6 +55,8 @@ STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
     "late-changes": LateChanges,
 }
 
+DECLARED = {entity.name: entity for entity in (*ENTITIES, SHIPMENT)}
+
 Command = Callable[[SparkSession, Namespace], None]
 
 
@@ -127,6 +130,11 @@ def _restore_gaps(spark: SparkSession, args: Namespace) -> None:
     print(f"Restored {len(restore_gaps(_filled_lake(spark, args)))} batches")
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Builds an entity's current rows from Bronze."""
+    print(f"Wrote {backfill_entity(_filled_lake(spark, args), DECLARED[args.entity]).count()} rows")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merges the small files of Bronze, Silver and Gold."""
     lake = _filled_lake(spark, args)
@@ -221,6 +229,7 @@ def _parser() -> ArgumentParser:
 
     add("replay", _replay, lake)
     add("restore-gaps", _restore_gaps, lake)
+    add("backfill", _backfill, lake).add_argument("entity", choices=DECLARED)
     add("compact", _compact, lake)
     add("retain", _retain, lake).add_argument("--cutoff", type=utc, required=True, help="keep all records from here on")
     add("purge", _purge, lake)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
 
@@ -43,27 +43,30 @@ def unquote_decimals(text: Column) -> Column:
     return F.regexp_replace(text, rf'\A{_DECIMAL_MARK}|"{_DECIMAL_MARK}([-+.\deE]++)"', "$1")
 
 
-def read_json_object(value: Column, schema: StructType, exact_maps: bool = True) -> Column:
-    """A generator of one row with two structs, null unless the bytes are exactly one JSON object in UTF-8.
+def json_object_reader(value: str, schema: StructType, exact_maps: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """A transform that parses the bytes in column ``value`` into two new structs, ``typed`` and ``sent``.
 
-    The first has ``schema``, whose fields may be structs, maps of text, and whatever :func:`read_as`
-    reads. The second is filled only for an irregular object and holds the same fields as they were sent.
-    Text keeps its spelling; readers that ignore the values of maps save time by turning off ``exact_maps``.
-
-    A filter cannot be pushed below a generator, where it would get a parse of its own.
+    Both are null unless the bytes are exactly one JSON object in UTF-8. ``typed`` has ``schema``, whose
+    fields may be structs, maps of text, and whatever :func:`read_as` reads. ``sent`` is filled only for
+    an irregular object and holds the same fields as text. Text keeps its spelling; readers that ignore
+    the values of maps save time by turning off ``exact_maps``.
     """
-    text, text_schema = F.try_validate_utf8(value.cast("string")), _as_text(schema)
+    text, text_schema = F.try_validate_utf8(F.col(value).cast("string")), _as_text(schema)
+    first_parse, parsed = _parse(text, schema), F.col("_parsed")
 
     def both(typed: Column, sent: Column) -> Column:
         return F.struct(typed.alias("typed"), sent.alias("sent"))
 
-    def read(parsed: Column) -> Column:
-        doubts = _doubts(F.get(parsed["values"], 0), schema, exact_maps)
-        is_irregular = reduce(or_, doubts, parsed[_ERROR].isNotNull())
-        read_again = with_value(_as_sent(text, text_schema), lambda sent: both(_convert(sent, schema, read_as), sent))
-        return F.when(is_irregular, read_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
+    is_irregular = reduce(or_, _doubts(F.get(parsed["values"], 0), schema, exact_maps), parsed[_ERROR].isNotNull())
+    read_again = with_value(_as_sent(text, text_schema), lambda sent: both(_convert(sent, schema, read_as), sent))
+    result = F.when(is_irregular, read_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
+
+    def read(rows: DataFrame) -> DataFrame:
+        settled = rows.withColumn("_parsed", first_parse).withColumn("_parsed", result)
+        # No filter is pushed below a generator, where it would get a parse of its own.
+        return settled.select("*", F.inline(F.array(parsed))).drop("_parsed")
 
-    return F.inline(F.transform(F.array(_parse(text, schema)), read))
+    return read
 
 
 def _parse(text: Column, schema: StructType) -> Column:

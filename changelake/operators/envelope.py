@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, MapType, StringType, StructField, StructType
 
 from changelake.entities import Entity, Field
-from changelake.functions.json_text import read_json_object
+from changelake.functions.json_text import json_object_reader
 from changelake.functions.values import read_as
 from changelake.records import route
 
@@ -68,20 +68,19 @@ def parse_envelopes(records: DataFrame, images: ImageShape = ALL_FIELDS, with_so
     ``source_time`` is the time the envelope states; ``event_time`` falls back to ``record_ts``.
     ``with_source`` also reads where the change was made: ``source_table``, ``tx_id`` and ``transaction``.
     """
-    parsed = records.select("*", _envelope_generator(images, with_source))
-    return parsed.withColumns(_envelope_columns(with_source)).drop("envelope", "sent")
+    parsed = records.transform(_envelope_reader(images, with_source))
+    return parsed.withColumns(_envelope_columns(with_source)).drop("typed", "sent")
 
 
 @cache
-def _envelope_generator(images: ImageShape, with_source: bool) -> Column:
+def _envelope_reader(images: ImageShape, with_source: bool) -> Callable[[DataFrame], DataFrame]:
     """Cached, like the expressions below, so that a stream does not build it anew for every micro-batch."""
-    schema = envelope_schema(images, with_source)
-    return read_json_object(F.col("record_value"), schema, images.needs_values).alias("envelope", "sent")
+    return json_object_reader("record_value", envelope_schema(images, with_source), images.needs_values)
 
 
 @cache
 def _envelope_columns(with_source: bool) -> dict[str, Column]:
-    envelope, millis = F.col("envelope"), F.col("envelope.ts_ms")
+    envelope, millis = F.col("typed"), F.col("typed.ts_ms")
     source_time = F.when((millis >= 0) & (millis <= _LAST_MILLISECOND_OF_9999), F.timestamp_millis(millis))
     columns = {
         "has_envelope": envelope.isNotNull(),

@@ -10,19 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from changelake.functions.evaluation import computed_once, with_value
-from changelake.settings import max_splits, rows_per_task
+from changelake.operators.slices import Cuts
 
-_SAMPLES_PER_SLICE = 16
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -120,10 +114,10 @@ class Ordered:
         The rows are read more than once, so they should be materialised or cached. Rows that tie in
         ``order`` share a slice, so the order should tell a key's rows apart.
         """
-        cuts = _cut_points(rows, keys, order)
+        cuts = Cuts.find(rows, keys, order)
         if cuts is None:
             return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_sliced=False)
-        return cls(_with_slice(rows, keys, order, *cuts), keys, order, is_sliced=True)
+        return cls(cuts.number(rows, _SLICE), keys, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -151,46 +145,3 @@ class Ordered:
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = [scan.carry(F.col(name), across).alias(name) for name, scan in scans.items()]
         return slices.select(_SLICE, F.struct(*carried).alias("_carried"))
-
-
-def _has_key_of(place: Column, other: Column, keys: Sequence[str]) -> Column:
-    """Whether there is such a place, and it agrees with the other in all keys."""
-    return reduce(and_, (place[key].eqNullSafe(other[key]) for key in keys), place.isNotNull())
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Column, int] | None:
-    """The sorted places at which long keys are cut, as a constant array and its length."""
-    row_count = rows.count()
-    slices = min(row_count // rows_per_task(rows.sparkSession), max_splits(rows.sparkSession))
-    if slices < 2:
-        return None
-    step = min(_SAMPLES_PER_SLICE, row_count // slices)
-    places = rows.select(F.struct(*keys, *order).alias("place"))
-    sample = places.sample(step * slices / row_count, seed=0).agg(F.sort_array(F.collect_list("place")).alias("all"))
-    # Cut at every step-th place, but only where the same key has lasted for a whole step.
-    cuts = F.filter("all", lambda place, at: (at % step == 0) & _has_key_of(F.get("all", at - step), place, keys))
-    text, count = sample.select(F.to_json(cuts, _EXACT_TIMES), F.size(cuts)).first()
-    if not count:
-        return None
-    return F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), _EXACT_TIMES), count
-
-
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, count: int) -> DataFrame:
-    """Numbers the slices of cut keys in their order, by binary search. Rows of other keys get -1."""
-    strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-
-    def cuts_up_to(place: Column) -> Column:
-        def advance(at: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, at + stride - 1) <= place, at + stride).otherwise(at)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    place, passed = F.struct(*keys, *order), F.col("_cuts_passed")
-    searched = rows.withColumn("_cuts_passed", computed_once(with_value(place, cuts_up_to)))
-    # The rows between two cuts may hold the end of one cut key and the start of the next.
-    number = (
-        F.when(_has_key_of(F.get(cuts, passed - 1), place, keys), 2 * passed)
-        .when(_has_key_of(F.get(cuts, passed), place, keys), 2 * passed + 1)
-        .otherwise(-1)
-    )
-    return searched.withColumn(_SLICE, number).drop("_cuts_passed")

@@ -103,7 +103,7 @@ def bronze_file_compaction(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, appends: int = 12
 ) -> DataFrame:
     """Loads the log into Bronze in many small appends, compacts it, and lists what each month holds."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.unfilled(spark, lake_dir)
     playback = Playback.by_arrival(read_log(spark, data_dir, spread=False), appends)
     side_by_side(spark, lake.append_bronze, playback.deliveries())
     compact_bronze(lake)

@@ -62,7 +62,7 @@ def bronze_replay(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, stale_since: datetime = utc("2024-04-01")
 ) -> DataFrame:
     """Rebuilds Silver and Gold tables that stopped at ``stale_since`` from Bronze, and compares the counts."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.unfilled(spark, lake_dir)
     early, late = split_by_arrival(read_log(spark, data_dir), stale_since)
     lake.append_bronze(early)
     replay(lake)

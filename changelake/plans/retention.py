@@ -97,7 +97,7 @@ def bronze_retention(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, cutoff: datetime = utc("2024-10-01")
 ) -> DataFrame:
     """Loads the log into Bronze, shrinks its history before ``cutoff``, and lists what stays and why."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.unfilled(spark, lake_dir)
     lake.append_bronze(read_log(spark, data_dir))
     apply_retention(lake, cutoff)
     kept = lake.records().withColumn("reason", retention_reason(cutoff))
@@ -107,7 +107,7 @@ def bronze_retention(
 @job
 def deleted_customer_purge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Loads the tables that hold customer data, erases deleted customers from them, and reports the counts."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.unfilled(spark, lake_dir)
     lake.append_bronze(read_log(spark, data_dir, spread=False))
     side_by_side(spark, lambda table: lake.append_layer(table, lake.records()), [SILVER_CUSTOMER, DIM_CUSTOMER])
     schema = "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint, customers_removed bigint"

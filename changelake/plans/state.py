@@ -80,6 +80,6 @@ def order_line_net_changes(
 @job
 def shipment_backfill(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Loads the log into Bronze, then backfills the shipment table from Bronze alone."""
-    lake = Lake.at(spark, lake_dir)
+    lake = Lake.unfilled(spark, lake_dir)
     lake.append_bronze(read_log(spark, data_dir, spread=False))
     return backfill_entity(lake, SHIPMENT)

@@ -54,6 +54,14 @@ class Lake:
         """The lake at ``root``, or a new one in the session's shared folder."""
         return cls(spark, root or new_folder(spark, "lake"))
 
+    @classmethod
+    def unfilled(cls, spark: SparkSession, root: str | None) -> Lake:
+        """Like :meth:`at`, for a job that loads a whole log into Bronze and would double one that is there."""
+        lake = cls.at(spark, root)
+        if lake.bronze.exists():
+            raise FileExistsError(f"{lake.root} already has a Bronze table, and this job loads its own")
+        return lake
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 

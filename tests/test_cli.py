@@ -51,9 +51,11 @@ def test_a_lake_follows_two_exports_through_all_upkeep(spark, tmp_path, lake, ca
     run(*stream)
     for command in (["restore-gaps"], ["purge"], ["retain", "--cutoff", "2024-06-01"], ["replay"]):
         run(*command, "--lake", lake.root)
+    run("backfill", "product", "--lake", lake.root)
     run("run", "customer_value", "--data", lake.root, "--set", "today=2024-03-14", "--output", tmp_path / "report")
 
     assert rows_of(lake.snapshot().read(DIM_CUSTOMER)) == [(1, "Ada", "Li", "a@x.test")]
+    assert rows_of(lake.table("gold/current_product").read().select("product_name", "price")) == [("Kite, red", 2.5)]
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_same_rows(report.select("customer_id", "revenue", "recency_days"), [(1, 4.5, 10)])
 

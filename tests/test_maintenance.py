@@ -35,6 +35,15 @@ def test_compaction_leaves_one_file_per_topic_and_month_and_every_byte(spark, la
     assert len(data_files(lake.root)) == len(expected)
 
 
+def test_a_job_that_loads_its_own_bronze_refuses_a_filled_lake(spark, lake):
+    lake.append_bronze(records_of(spark, [record("customer", 0, None)]))
+
+    with pytest.raises(FileExistsError):
+        bronze_file_compaction(spark, lake.root, lake.root)
+
+    assert lake.records().count() == 1
+
+
 def test_a_large_month_is_compacted_into_several_files_even_if_it_is_all_copies(spark, lake):
     one = records_of(spark, [record("customer", 0, "x" * 100)])
     for _ in range(4):
