@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.entities import ENTITIES, Entity, Field, Kind, keys_only
 from changelake.functions.times import millis_between, utc_day
 from changelake.jobs import job
-from changelake.operators.changes import ROW_KEY, classify, interpret, once, read_changes
+from changelake.operators.changes import CHANGE_ORDER, ROW_KEY, classify, interpret, once, read_changes
 from changelake.operators.envelope import FIELD_NAMES, by_entity, mapped_fields, parse_envelopes, typed_columns
 from changelake.operators.history import in_change_order
 from changelake.operators.joins import look_up
@@ -55,6 +55,25 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     )
 
 
+def delivery_order(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Counts each entity's row keys, and those for which the broker's order cannot be trusted.
+
+    A broker keeps order only within a partition, which it picks by the message key. A row is ``keyless``
+    if one of its changes had no key, ``scattered`` if they came through several partitions, and
+    ``misordered`` if the last to arrive is not the last that happened.
+    """
+    change = F.struct(*CHANGE_ORDER)
+    last_to_arrive = F.max_by(change, F.struct("record_ts", "record_offset", "partition_no"))
+    flaws = {
+        "keyless": F.bool_or(F.col("record_key").isNull()),
+        "scattered": F.min("partition_no") != F.max("partition_no"),
+        "misordered": last_to_arrive != F.max(change),
+    }
+    changes = read_changes(records, *keys_only(entities))
+    rows = changes.groupBy(*ROW_KEY).agg(*[flaw.alias(name) for name, flaw in flaws.items()])
+    return rows.groupBy("entity").agg(F.count("*").alias("row_keys"), *[F.count_if(name).alias(name) for name in flaws])
+
+
 def contradictions(records: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The changes that do not fit the state that the change before left, each with its ``finding``.
 
@@ -182,6 +201,12 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return offset_gaps(subscribed(read_log(spark, data_dir, spread=False)))
 
 
+@job
+def delivery_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts the rows that a consumer would leave on an old change if it applied messages as they arrive."""
+    return delivery_order(read_log(spark, data_dir))
+
+
 @job
 def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds changes that contradict their row's history, a sign of lost or repeated messages."""
