@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.entities import SOURCE_SCHEMA, TOPIC_PREFIX, topic_of
@@ -34,19 +36,30 @@ def snapshot_events(rows: DataFrame) -> DataFrame:
     )
 
 
+def _differs(column: str, old: DataFrame, new: DataFrame) -> Column:
+    """A column that one dump lacks is null there, and one that is text in either is compared as text."""
+    types = {"before": dict(old.dtypes).get(column), "after": dict(new.dtypes).get(column)}
+    before, after = (F.col(image)[column] if data_type else F.lit(None) for image, data_type in types.items())
+    if "string" in types.values():
+        before, after = before.cast("string"), after.cast("string")
+    return ~before.eqNullSafe(after)
+
+
 def diff_events(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes that turn one dump of a table into another.
 
     The tables need no real key: rows with a null in ``key`` are ignored, and of rows that share one
-    the greatest counts. One aggregation settles that and pairs the dumps, so there is no join.
+    the greatest counts. One aggregation settles that and pairs the dumps, so there is no join. Their
+    other columns may differ in number and type, as those inferred from two exports do.
     """
     sides = [
-        finite_numbers(rows).dropna(subset=key).select(*key, F.struct(*new.columns).alias(image))
+        finite_numbers(rows).dropna(subset=key).select(*key, F.struct(*rows.columns).alias(image))
         for image, rows in (("before", old), ("after", new))
     ]
     paired = union_all(sides).groupBy(*key).agg(F.max("before").alias("before"), F.max("after").alias("after"))
     op = "case when before is null then 'c' when after is null then 'd' else 'u' end as op"
-    return paired.where("not before <=> after").selectExpr(op, "before", "after")
+    differences = [_differs(column, old, new) for column in dict.fromkeys(old.columns + new.columns)]
+    return paired.where(reduce(or_, differences)).selectExpr(op, "before", "after")
 
 
 def encode_events(

@@ -1,6 +1,7 @@
 """Merges the many small files that micro-batches leave in the append-only tables.
 
-These jobs replace files, so stop the stream while they run. They leave its checkpoint valid.
+Only the eras that have gained segments since the last compaction are rewritten, so the cost follows the
+new data. These jobs replace files, so stop the stream while they run. They leave its checkpoint valid.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from changelake.functions.values import total
 from changelake.jobs import job
 from changelake.operators.layers import LayerTable
 from changelake.scratch import materialize
-from changelake.sinks.lake import Lake
+from changelake.sinks.lake import PLACE, Lake
+from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 
@@ -23,14 +25,23 @@ SMALLEST_FILE_BYTES = 32 << 20
 LARGEST_FILE_BYTES = 1 << 30
 
 _MOST_BROADCAST_GROUPS = 100_000
+_GROUP = ["topic", *PLACE]
+_TIDY_SEGMENT = r"\A(?:\d{4}-\d\d|compacted|replayed)\z"
 
 
 def _month_name() -> Column:
     return F.substring(utc_month("record_ts").cast("string"), 1, len("yyyy-MM"))
 
 
+def _untidy_eras(table: Table) -> tuple[DataFrame, list[str]]:
+    """The rows and folders of the eras that need compacting."""
+    rows = table.read()
+    eras = [era for (era,) in rows.where(~F.col("segment").rlike(_TIDY_SEGMENT)).select("era").distinct().collect()]
+    return rows.where(F.col("era").isin(eras)), table.folders("era", eras)
+
+
 def _segment_sizes(records: DataFrame) -> DataFrame:
-    return records.groupBy("topic", "segment").agg(
+    return records.groupBy(_GROUP).agg(
         F.count("*").alias("row_count"), total(F.length("record_value")).alias("value_bytes")
     )
 
@@ -43,47 +54,49 @@ def compact_bronze(lake: Lake, file_bytes: int | None = None) -> None:
     bytes in every topic and month.
     """
     lake.recover()
-    records = lake.bronze.read().withColumn("segment", lake.merged_segment(_month_name()))
+    stored, folders = _untidy_eras(lake.bronze)
+    if not folders:
+        return
+    records = lake.regrouped(stored, segment=_month_name())
     sizes = materialize(_segment_sizes(records))
     group_count, all_bytes = sizes.agg(F.count("*"), F.sum("value_bytes")).first()
-    if not group_count:
-        return
     bytes_per_core = all_bytes // lake.spark.sparkContext.defaultParallelism
     file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
 
-    files = sizes.selectExpr("topic", "segment", f"1 + value_bytes div {file_bytes} as files")
-    sized = records.join(F.broadcast(files) if group_count <= _MOST_BROADCAST_GROUPS else files, ["topic", "segment"])
+    files = sizes.selectExpr(*_GROUP, f"1 + value_bytes div {file_bytes} as files")
+    sized = records.join(F.broadcast(files) if group_count <= _MOST_BROADCAST_GROUPS else files, _GROUP)
     # The reading task spreads the copies of one record, and is the same when a lost task is repeated.
     file_no = F.pmod(F.xxhash64("partition_no", "record_offset", F.spark_partition_id()), "files")
     tasks = group_count + all_bytes // file_bytes
-    dealt = sized.withColumn("file_no", file_no).repartition(tasks, "topic", "segment", "file_no")
+    dealt = sized.withColumn("file_no", file_no).repartition(tasks, *_GROUP, "file_no")
 
     def check(staged: DataFrame) -> None:
         tallies = _segment_sizes(staged).unionByName(sizes)
         if not tallies.groupBy(*sizes.columns).count().where("count != 2").isEmpty():
             raise RuntimeError("Compaction changed the number of rows or bytes, so Bronze was left as it was")
 
-    lake.bronze.rewrite(dealt, check)
+    lake.bronze.rewrite(dealt, check, folders)
 
 
 def compact_layers(lake: Lake) -> None:
-    """Merges the segments of each Silver and Gold table into one, in files of Spark's advisory partition size.
+    """Merges each era of the Silver and Gold tables into one segment, in files of Spark's advisory partition size.
 
     Unlike a replay it parses nothing and keeps the processing times.
     """
     lake.recover()
-    segment = lake.merged_segment(F.lit("compacted"))
 
     def compact(table: LayerTable) -> None:
-        rows = lake.layer(table).read()
+        rows, folders = _untidy_eras(lake.layer(table))
 
         def check(staged: DataFrame) -> None:
             if staged.count() != rows.count():
                 raise RuntimeError(f"Compaction changed the number of rows, so {table.name} was left as it was")
 
-        lake.layer(table).rewrite(rows.withColumn("segment", segment).hint("rebalance"), check)
+        if folders:
+            merged = lake.regrouped(rows, segment=F.lit("compacted"))
+            lake.layer(table).rewrite(merged.hint("rebalance", *PLACE), check, folders)
 
-    side_by_side(lake.spark, compact, [table for table in lake.layout if lake.layer(table).exists()])
+    side_by_side(lake.spark, compact, lake.layout)
 
 
 def bronze_inventory(lake: Lake) -> DataFrame:

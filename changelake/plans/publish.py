@@ -72,7 +72,8 @@ def publish_corrections(
 
     def corrections(entity: Entity) -> DataFrame:
         names = {field.column: field.name for field in entity.fields}
-        known, actual = state_as_of(records, entity, dumped_at), as_lake_rows(dump[entity.name], entity)
+        known = state_as_of(records, entity, dumped_at).drop("changed_at")
+        actual = as_lake_rows(dump[entity.name], entity)
         return diff_events(known.withColumnsRenamed(names), actual.withColumnsRenamed(names), entity.source_key)
 
     events = {entity.name: corrections(entity) for entity in entities}

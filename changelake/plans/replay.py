@@ -14,9 +14,12 @@ from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.records import split_by_arrival
 from changelake.scratch import materialize
-from changelake.sinks.lake import Lake, batch_segment
+from changelake.sinks.lake import PLACE, Lake, in_batches
 from changelake.sources.datasets import read_log
 
+# Replayed rows lie apart from all batches, so compacting the next ones does not rewrite them.
+_REPLAYED_ERA = -1
+
 
 def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     """Replaces all Silver and Gold tables with what the records in Bronze give, parsing them once.
@@ -24,11 +27,11 @@ def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     Stop the stream meanwhile. Its checkpoint stays valid.
     """
     lake.recover()
-    bronze = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("replayed")))
-    images = materialize(typed_images(bronze, lake.layout, keep=["segment"]))
+    bronze = lake.regrouped(lake.bronze.read(), era=F.lit(_REPLAYED_ERA), segment=F.lit("replayed"))
+    images = materialize(typed_images(bronze, lake.layout, keep=PLACE))
 
     def rebuild(table: LayerTable) -> None:
-        lake.layer(table).replace(table.project(images, processed_at, keep=["segment"]))
+        lake.layer(table).replace(table.project(images, processed_at, keep=PLACE))
 
     side_by_side(lake.spark, rebuild, lake.layout)
     lake.batches.mark_restored(lake.restorable_gaps())
@@ -44,13 +47,12 @@ def restore_gaps(lake: Lake, processed_at: datetime | None = None) -> list[int]:
     lacking = [table for table in lake.layout if any(table.name in missing for missing in gaps.values())]
     if not lacking:
         return []
-    records = lake.bronze.read().where(F.col("segment").isin(*map(batch_segment, gaps)))
-    images = materialize(typed_images(records, lacking, keep=["segment"]))
+    records = lake.bronze.read().where(in_batches(gaps))
+    images = materialize(typed_images(records, lacking, keep=PLACE))
 
     def restore(table: LayerTable) -> None:
-        segments = [batch_segment(batch_id) for batch_id, missing in gaps.items() if table.name in missing]
-        rows = table.project(images.where(F.col("segment").isin(segments)), processed_at, keep=["segment"])
-        lake.layer(table).replace_partitions(rows)
+        lost = images.where(in_batches(batch_id for batch_id, missing in gaps.items() if table.name in missing))
+        lake.layer(table).replace_partitions(table.project(lost, processed_at, keep=PLACE))
 
     side_by_side(lake.spark, restore, lacking)
     lake.batches.mark_restored(gaps)

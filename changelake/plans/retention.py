@@ -23,7 +23,7 @@ from changelake.operators.joins import look_up
 from changelake.operators.layers import DIM_CUSTOMER, SILVER_CUSTOMER, LayerTable
 from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY, route
 from changelake.scratch import cached, materialize
-from changelake.sinks.lake import BRONZE, Lake
+from changelake.sinks.lake import BRONZE, PLACE, Lake
 from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 
@@ -41,12 +41,12 @@ def apply_retention(lake: Lake, cutoff: datetime, entities: Sequence[Entity] = E
     without an entity stay in full, since nothing is known about their keys.
     """
     lake.recover()
-    records = lake.bronze.read().withColumn("segment", lake.merged_segment(F.lit("retained")))
+    records = lake.regrouped(lake.bronze.read(), segment=F.lit("retained"))
     shrinks = (F.col("record_ts") < cutoff) & F.col("topic").isin([entity.topic for entity in entities])
     last = F.max_by(F.struct(*records.columns), F.struct(*CHANGE_ORDER)).alias("record")
     latest = read_changes(records.where(shrinks), *keys_only(entities)).groupBy(*ROW_KEY).agg(last).select("record.*")
-    whole = records.where(~shrinks).groupBy(*RECORD_COLUMNS).agg(F.max("segment").alias("segment"))
-    lake.bronze.rewrite(latest.unionByName(whole))
+    whole = records.where(~shrinks).groupBy(*RECORD_COLUMNS).agg(F.min(F.struct(*PLACE)).alias("place"))
+    lake.bronze.rewrite(latest.unionByName(whole.select(*RECORD_COLUMNS, "place.*")))
 
 
 @dataclass(frozen=True)
@@ -78,17 +78,17 @@ def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
 
     erasures = side_by_side(lake.spark, purge_layer, [table for table in lake.layout if table.entity == entity])
     records = classify(route(lake.bronze.read(), entity), entity.only())
-    return [_erase(BRONZE, lake.bronze, records, deleted, partition=entity.topic), *erasures]
+    return [_erase(BRONZE, lake.bronze, records, deleted, lake.bronze.folders("topic", [entity.topic])), *erasures]
 
 
-def _erase(name: str, table: Table, rows: DataFrame, deleted: DataFrame, partition: str = "") -> Erasure:
-    """Rewrites the table, or one partition of it, without those of its ``rows`` whose ``row_id`` is deleted."""
+def _erase(name: str, table: Table, rows: DataFrame, deleted: DataFrame, folders: Sequence[str] = ("",)) -> Erasure:
+    """Rewrites the table, or some of its folders, without those of its ``rows`` whose ``row_id`` is deleted."""
     rows_before = table.read().count()
     with cached(rows.select(*table.schema.names, "row_id")) as identified:
         per_id = identified.groupBy("row_id").count().join(deleted, "row_id")
         rows_removed, ids_removed = per_id.agg(total("count"), F.count("*")).first()
         if rows_removed:
-            table.rewrite(look_up(identified, deleted, "row_id", how="anti"), partition=partition)
+            table.rewrite(look_up(identified, deleted, "row_id", how="anti"), folders=folders)
     return Erasure(name, rows_before, rows_removed, table.read().count(), ids_removed)
 
 

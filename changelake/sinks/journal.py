@@ -25,7 +25,7 @@ class Journal:
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stores a batch's rows and reads them back."""
-        return self._table.partition(str(batch_id)).replace(rows)
+        return self._table.partition(f"batch_id={batch_id}").replace(rows)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")

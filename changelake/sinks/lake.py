@@ -3,18 +3,19 @@
 Each append-only table is partitioned by ``segment``, the unit in which it was written: ``batch-17``
 for a micro-batch, ``load-...`` for a one-off load, and a month or a word such as ``replayed`` after
 maintenance. Writing a segment again replaces it, which is what makes a repeated batch harmless.
+The segments of consecutive batches lie in one ``era``, so that compaction can leave earlier ones alone.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from changelake.concurrency import side_by_side
 from changelake.entities import SUBSCRIPTION
@@ -25,18 +26,23 @@ from changelake.sinks.batch_log import BatchLog
 from changelake.sinks.tables import Table
 
 BRONZE = "bronze/all_events"
+BATCHES_PER_ERA = 1000
 
-_SEGMENT = StructField("segment", StringType())
+_PLACE_SCHEMA = StructType([StructField("era", IntegerType()), StructField("segment", StringType())])
 _BATCH_PREFIX = "batch-"
 
+# The partition columns that say where a row of an append-only table lies.
+PLACE = tuple(_PLACE_SCHEMA.names)
 
-def batch_segment(batch_id: int) -> str:
-    """The segment that holds a micro-batch's rows."""
-    return f"{_BATCH_PREFIX}{batch_id}"
 
+def batch_place(batch_id: int) -> dict[str, Column]:
+    """The :data:`PLACE` of a micro-batch's rows."""
+    return {"era": F.lit(batch_id // BATCHES_PER_ERA), "segment": F.lit(f"{_BATCH_PREFIX}{batch_id}")}
 
-def _load_segment() -> str:
-    return f"load-{uuid.uuid4().hex}"
+
+def in_batches(batch_ids: Iterable[int]) -> Column:
+    """Whether a row lies in the segment of one of these micro-batches."""
+    return F.col("segment").isin([f"{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids])
 
 
 @dataclass(frozen=True)
@@ -80,12 +86,12 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        schema = StructType([*RECORD_SCHEMA, _SEGMENT])
-        return Table(self.spark, self.path(BRONZE), schema, ("topic", "segment"), self.format)
+        schema = StructType([*RECORD_SCHEMA, *_PLACE_SCHEMA])
+        return Table(self.spark, self.path(BRONZE), schema, ("topic", *PLACE), self.format)
 
     def layer(self, table: LayerTable) -> Table:
-        schema = StructType([*table.schema, _SEGMENT])
-        return Table(self.spark, self.path(table.name), schema, ("segment",), self.format)
+        schema = StructType([*table.schema, *_PLACE_SCHEMA])
+        return Table(self.spark, self.path(table.name), schema, PLACE, self.format)
 
     def records(self) -> DataFrame:
         """The raw records in Bronze."""
@@ -97,19 +103,18 @@ class Lake:
 
     def append_bronze(self, records: DataFrame) -> None:
         """Appends the records of subscribed topics unchanged, outside any stream."""
-        kept = subscribed(records, self.subscription)
-        self.bronze.replace_partitions(kept.withColumn("segment", F.lit(_load_segment())))
+        self.bronze.replace_partitions(subscribed(records, self.subscription).withColumns(self._load_place()))
 
     def append_layer(self, table: LayerTable, records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         """Appends a table's share of ``records`` outside any stream, and reads those rows back.
 
         Without such rows nothing is written, so a table exists only once it has data.
         """
-        segment = _load_segment()
+        place = self._load_place()
         rows = table.project(typed_images(records, [table]), processed_at)
         if not rows.isEmpty():
-            self.layer(table).replace_partitions(rows.withColumn("segment", F.lit(segment)))
-        return self.layer(table).read().where(F.col("segment") == segment).drop("segment")
+            self.layer(table).replace_partitions(rows.withColumns(place))
+        return self.layer(table).read().where(F.col("segment") == place["segment"]).drop(*PLACE)
 
     def recover(self) -> None:
         """Completes any rewrite of an append-only table that a maintenance job left unfinished."""
@@ -120,15 +125,18 @@ class Lake:
         """By batch, the Silver and Gold tables that lack its rows although Bronze has its records."""
         return {batch_id: tables for batch_id, tables in self.batches.gaps().items() if BRONZE not in tables}
 
-    def merged_segment(self, name: Column) -> Column:
-        """``name``, for maintenance that regroups rows. A batch that will be written again keeps its own segment."""
-        pending = [self.batches.last_finished() + 1, *self.restorable_gaps()]
-        return F.when(F.col("segment").isin(*map(batch_segment, pending)), F.col("segment")).otherwise(name)
+    def regrouped(self, rows: DataFrame, **place: Column) -> DataFrame:
+        """Stored ``rows`` with a new ``segment`` or ``era``. A batch that will be written again stays where it is."""
+        stays = in_batches([self.batches.last_finished() + 1, *self.restorable_gaps()])
+        return rows.withColumns({name: F.when(stays, F.col(name)).otherwise(new) for name, new in place.items()})
 
     def snapshot(self) -> Snapshot:
         """A view of Silver and Gold that later batches and crashes do not change."""
         return Snapshot(self, self.batches.last_finished(), self.batches.gaps())
 
+    def _load_place(self) -> dict[str, Column]:
+        return batch_place(self.batches.last_finished() + 1) | {"segment": F.lit(f"load-{uuid.uuid4().hex}")}
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -144,4 +152,4 @@ class Snapshot:
         incomplete = [batch_id for batch_id, missing in self.gaps.items() if not layer.isdisjoint(missing)]
         batch_id = F.regexp_extract("segment", rf"\A{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint")
         is_published = batch_id.isNull() | ((batch_id <= self.batch_id) & ~batch_id.isin(incomplete))
-        return self.lake.layer(table).read().where(is_published).drop("segment")
+        return self.lake.layer(table).read().where(is_published).drop(*PLACE)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import islice
+from posixpath import join
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from changelake.concurrency import side_by_side
 from changelake.files import Folder, literal_path
 from changelake.frames import no_rows
 
@@ -17,7 +21,7 @@ from changelake.frames import no_rows
 _TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
 _ENTRIES_CHECKED = 20
 
-# The two names of the marker file in a rewrite's staged copy. It names the partition, if only one is replaced.
+# The two names of the marker file in a rewrite's staged copy. It lists the folders to replace.
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
@@ -63,14 +67,24 @@ class Table:
         self._require_whole()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def partition(self, value: str) -> Table:
-        """The part of the table with one value of its first partition column, as a table of its own."""
-        column, *further = self.partition_by
-        schema = self.schema and StructType([field for field in self.schema if field.name != column])
-        return replace(self, path=f"{self.path}/{column}={value}", schema=schema, partition_by=tuple(further))
-
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, partition: str = "") -> None:
-        """Replaces the table, or one ``partition`` of it, with ``rows`` that are computed from it.
+    def partition(self, folder: str) -> Table:
+        """The part of the table in a folder such as ``topic=orders/era=0``, as a table of its own."""
+        fixed = self.partition_by[: folder.count("=")]
+        schema = self.schema and StructType([field for field in self.schema if field.name not in fixed])
+        return replace(self, path=f"{self.path}/{folder}", schema=schema, partition_by=self.partition_by[len(fixed) :])
+
+    def folders(self, column: str, values: Iterable[object]) -> list[str]:
+        """The folders of the partitions in which a partition column has one of ``values``."""
+        table, found = Folder(self.spark, self.path), [""]
+        for level in self.partition_by[: self.partition_by.index(column) + 1]:
+            found = [join(above, name) for above in found for name in table.names(above) if name.startswith(level)]
+        wanted = set(map(str, values))
+        return [folder for folder in found if unquote(folder.rpartition("=")[2]) in wanted]
+
+    def rewrite(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, folders: Sequence[str] = ("",)
+    ) -> None:
+        """Replaces the table, or only some of its :meth:`folders`, with ``rows`` that are computed from it.
 
         The rows are first staged beside the table and shown to ``check``, which may raise to keep the
         old files. If the job dies after that, the table refuses readers and writers until :meth:`recover`
@@ -78,25 +92,31 @@ class Table:
         """
         staging = self._staging()
         name = staging.new_subfolder()
-        _, staged = self._target_and_copy(name, partition)
+        staged = replace(self, path=f"{staging.path}/{name}")
         try:
-            staged.append(rows.select(staged.schema.names) if staged.schema else rows)
+            staged.append(rows.select(self.schema.names) if self.schema else rows)
             if check:
                 check(staged.read())
         except BaseException:
             staging.discard(name)
             raise
-        staging.create(f"{name}/{_PENDING}", partition)
-        self.recover()
+        staging.create(f"{name}/{_PENDING}", json.dumps(folders))
+        self._apply(staging, name)
         staging.discard(name)
 
     def recover(self) -> None:
         """Completes an interrupted :meth:`rewrite`, if there is one. Its staged copy is left in place."""
-        staging = self._staging()
         for name in self._pending():
-            target, staged = self._target_and_copy(name, staging.text(f"{name}/{_PENDING}"))
-            target._overwrite(staged.read())
-            staging.move(f"{name}/{_PENDING}", f"{name}/{_APPLIED}")
+            self._apply(self._staging(), name)
+
+    def _apply(self, staging: Folder, name: str) -> None:
+        staged = replace(self, path=f"{staging.path}/{name}")
+
+        def copy(folder: str) -> None:
+            self.partition(folder)._overwrite(staged.partition(folder).read())
+
+        side_by_side(self.spark, copy, json.loads(staging.text(f"{name}/{_PENDING}")))
+        staging.move(f"{name}/{_PENDING}", f"{name}/{_APPLIED}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).partitionBy(*self.partition_by)
@@ -111,10 +131,6 @@ class Table:
         parent, _, name = self.path.rstrip("/").rpartition("/")
         return Folder(self.spark, f"{parent or '.'}/.rewrite-{name}")
 
-    def _target_and_copy(self, name: str, partition: str) -> tuple[Table, Table]:
-        target = self.partition(partition) if partition else self
-        return target, replace(target, path=f"{self._staging().path}/{name}")
-
     def _pending(self) -> list[str]:
         staging = self._staging()
         return [name for name in staging.names() if staging.exists(f"{name}/{_PENDING}")]

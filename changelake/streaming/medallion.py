@@ -19,7 +19,7 @@ from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.scratch import cached
 from changelake.sinks.batch_log import Outcome
-from changelake.sinks.lake import BRONZE, Lake, batch_segment
+from changelake.sinks.lake import BRONZE, PLACE, Lake, batch_place
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
@@ -61,7 +61,7 @@ class Medallion(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.lake.batches.has_finished(batch_id):
             return
-        with cached(batch.withColumn("segment", F.lit(batch_segment(batch_id)))) as records:
+        with cached(batch.withColumns(batch_place(batch_id))) as records:
             outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records))]
             if outcomes[0].status == "failed":
                 outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
@@ -80,7 +80,7 @@ class Medallion(BatchwiseJob):
         return written.get["rows"]
 
     def _write_layers(self, records: DataFrame, batch_id: int) -> list[Outcome]:
-        with cached(typed_images(records, self.lake.layout, keep=["segment"])) as images:
+        with cached(typed_images(records, self.lake.layout, keep=PLACE)) as images:
             rows_per_entity = cache(lambda: dict(images.groupBy("entity").count().collect()))
             counting = Lock()
 
@@ -88,7 +88,7 @@ class Medallion(BatchwiseJob):
                 with counting:
                     row_count = rows_per_entity().get(table.entity.name, 0)
                 if row_count:
-                    rows = table.project(images, self._processed_at, keep=["segment"])
+                    rows = table.project(images, self._processed_at, keep=PLACE)
                     self.lake.layer(table).replace_partitions(rows.coalesce(1 + row_count // _ROWS_PER_FILE))
                 return row_count
 

@@ -179,7 +179,8 @@ def _value(random: Random, table: str, moment: datetime) -> bytes | None:
 
 def _change_records(random: Random, count: int) -> list[tuple]:
     tables = ["salesorder"] * 10 + ["product"] * 6 + ["customer"] * 4 + ["shipment"]
-    other_topics = ["dbserver1_public_product", "dbserver1.public.Customer", "mirror.dbserver1.public.product", "beat"]
+    look_alikes = ["dbserver1_public_product", "dbserver1.public.Customer", "mirror.dbserver1.public.product"]
+    other_topics = [*look_alikes, "beat", "dbserver1.public.a/b:c=%41 {x}*[y] "]
     records, offsets = [], Counter()
     for _ in range(count):
         table = random.choice(tables)

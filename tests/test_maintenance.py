@@ -7,14 +7,15 @@ from changelake.entities import CUSTOMER, ENTITIES
 from changelake.functions.times import utc
 from changelake.operators.changes import current_state
 from changelake.operators.layers import DIM_CUSTOMER
-from changelake.plans.compaction import bronze_file_compaction, bronze_inventory, compact_bronze
+from changelake.plans.compaction import bronze_file_compaction, bronze_inventory, compact_bronze, compact_layers
 from changelake.plans.replay import replay
 from changelake.plans.retention import apply_retention, purge_deleted
 from changelake.records import subscribed
+from changelake.sinks.lake import BATCHES_PER_ERA
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.medallion import Medallion
-from tests.support import assert_same_rows, at, data_files, line, message, record, records_of, rows_of
+from tests.support import assert_same_rows, at, data_files, line, log_of, message, record, records_of, rows_of
 
 
 @pytest.fixture
@@ -35,6 +36,19 @@ def test_compaction_leaves_one_file_per_topic_and_month_and_every_byte(spark, la
     assert len(data_files(lake.root)) == len(expected)
 
 
+def test_compaction_leaves_earlier_eras_alone(spark, lake):
+    files = []
+    for batch_id in (0, BATCHES_PER_ERA, BATCHES_PER_ERA + 1):
+        Medallion(lake).apply(log_of(spark, "customer", [message("c", 0, {"customerid": batch_id})]), batch_id)
+        compact_bronze(lake)
+        compact_layers(lake)
+        files.append(data_files(lake.root))
+
+    assert files[0] < files[1] and files[0] < files[2]
+    assert list(map(len, files)) == [3, 6, 6]
+    assert lake.records().count() == lake.layer(DIM_CUSTOMER).read().count() == 3
+
+
 def test_a_job_that_loads_its_own_bronze_refuses_a_filled_lake(spark, lake):
     lake.append_bronze(records_of(spark, [record("customer", 0, None)]))
 

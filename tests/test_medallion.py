@@ -1,6 +1,7 @@
 """The main stream: what it writes, what it reports, and what readers see when it fails."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
@@ -56,6 +57,17 @@ def test_readers_never_see_half_a_batch_and_a_restart_completes_it(lake, playbac
     assert not lake.layer(SILVER_PRODUCT).exists() and not lake.layer(DIM_PRODUCT).exists()
 
 
+def test_a_reader_beside_the_running_stream_finds_every_order_with_its_customer(lake, playback):
+    with ThreadPoolExecutor(1) as thread:
+        streaming = thread.submit(Medallion(lake, keep_going=True).play, playback)
+        while not streaming.done():
+            snapshot = lake.snapshot()
+            published = list(range(snapshot.batch_id + 1))
+            assert visible_ids(snapshot, DIM_CUSTOMER) == visible_ids(snapshot, FACT_SALES) == published
+
+    streaming.result()
+
+
 @pytest.mark.parametrize("restore", [restore_gaps, replay])
 def test_rows_lost_while_keeping_going_are_restored_once_even_after_compaction(lake, playback, restore):
     Medallion(lake, keep_going=True, before_write=fault(SILVER_PRODUCT.name, batch_id=1)).play(playback)

@@ -4,6 +4,7 @@ import json
 
 from changelake.entities import CUSTOMER, ENTITIES
 from changelake.frames import small_table
+from changelake.operators.capture import diff_events
 from changelake.operators.changes import current_state, state_as_of
 from changelake.plans import publish
 from changelake.records import RECORD_IDENTITY
@@ -58,6 +59,16 @@ def test_change_messages_turn_the_old_dump_into_the_new(spark, dataset):
         assert state == target
 
 
+def test_dumps_are_compared_across_changes_of_type_and_columns(spark):
+    old = small_table(spark, [(n, 7, 2.0 + (n == 2) / 2) for n in range(5)], "id bigint, buyer bigint, price double")
+    rows = [(0, "7", 2, None), (1, "guest", 2, None), (2, "7", 2, None), (3, "7", 2, "fragile")]
+    new = small_table(spark, rows, "id bigint, buyer string, price bigint, note string")
+
+    events = diff_events(old, new, ["id"])
+
+    assert_same_rows(events.select("before.id", "op"), [(1, "u"), (2, "u"), (3, "u"), (4, "d")])
+
+
 def test_corrections_make_the_log_agree_with_the_dump(spark, dataset, lake):
     publish.source_correction_publish(spark, dataset.path, lake.root)
 

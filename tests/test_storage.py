@@ -49,8 +49,8 @@ def test_a_failed_check_keeps_the_old_rows_and_leaves_no_copy(tmp_path, table):
     assert data_files(tmp_path) == files
 
 
-@pytest.mark.parametrize(("partition", "expected"), [("", [0]), ("low", [0, 2, 3])])
-def test_an_interrupted_rewrite_blocks_the_table_until_it_is_recovered(table, monkeypatch, partition, expected):
+@pytest.mark.parametrize(("halves", "expected"), [(None, [0]), (["low"], [0, 2, 3]), (["low", "high"], [0])])
+def test_an_interrupted_rewrite_blocks_the_table_until_it_is_recovered(table, monkeypatch, halves, expected):
     overwrite = Table._overwrite
 
     def die_halfway(target, rows):
@@ -59,7 +59,7 @@ def test_an_interrupted_rewrite_blocks_the_table_until_it_is_recovered(table, mo
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(Table, "_overwrite", die_halfway)
-        table.rewrite(table.read().where("id = 0"), partition=partition)
+        table.rewrite(table.read().where("id = 0"), folders=table.folders("half", halves) if halves else [""])
 
     with pytest.raises(InterruptedRewrite):
         table.read()
