@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
-    """``path`` escaped so that Spark's readers do not take any of it for a pattern."""
+    """``path`` escaped so that Spark's readers do not take any of it for a pattern.
+
+    Hadoop refuses a path that needs escaping and also has a colon in one of its names.
+    """
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 

@@ -1,8 +1,11 @@
-"""Forecasts daily units per category from the shop's growth and weekly rhythm.
+"""Forecasts daily units per category from the shop's growth, season and weekly rhythm.
 
-One category's days are too noisy to show either, so both are learned from the sum of all categories::
+One category's days are too noisy to show these, so they are learned from the sum of all categories::
 
-    forecast(category, day) = mean(category) * trend(day) / mean(shop) * rhythm(weekday)
+    forecast(category, day) = mean(category) * trend(day) / mean(shop) * season * rhythm(weekday)
+
+The season is how far the last eight weeks lay above the trend. Days are clipped at the shop's 99th
+percentile first, so that one bulk order does not pass for growth.
 """
 
 from __future__ import annotations
@@ -20,20 +23,26 @@ from changelake.scratch import materialize
 from changelake.sources.datasets import read_log
 
 _WEEK = 7
+_RECENT_DAYS = 8 * _WEEK
+_USUAL_PERCENTILE = 0.99
+
+
+def _clipped(days: DataFrame, ceiling: float) -> DataFrame:
+    return days.withColumn("usual_units", F.greatest(F.least("units", F.lit(ceiling)), F.lit(-ceiling)))
 
 
-def _demand_index(training: DataFrame, training_days: int) -> Column:
-    """The demand expected on ``day_no``, as a multiple of the mean over the training days."""
-    calendar = training.sparkSession.range(training_days).toDF("day_no")
-    shop = union_all([calendar, training]).groupBy("day_no").agg(total("units").alias("units"))
-    line = shop.agg(F.avg("units"), F.regr_slope("units", "day_no"), F.regr_intercept("units", "day_no"))
+def _demand_index(shop: DataFrame, training_days: int) -> Column:
+    """The demand expected on ``day_no``, as a multiple of the shop's mean over the training days."""
+    units, day_no = F.col("usual_units"), F.col("day_no")
+    line = shop.agg(F.avg(units), F.regr_slope(units, day_no), F.regr_intercept(units, day_no))
     mean, slope, intercept = line.first()
     if mean <= 0 or training_days < _WEEK:
         return F.lit(1.0)
-    trend, weekday = F.greatest(intercept + slope * F.col("day_no"), F.lit(0.0)), F.col("day_no") % _WEEK
-    factor = F.coalesce(F.try_divide(F.sum("units"), F.sum(trend)), F.lit(1.0))
-    rhythm = dict(shop.groupBy(weekday).agg(factor).collect())
-    return trend / mean * F.get(F.lit([rhythm[day] for day in range(_WEEK)]), weekday)
+    trend, weekday = F.greatest(intercept + slope * day_no, F.lit(0.0)), day_no % _WEEK
+    above_trend = F.coalesce(F.try_divide(F.sum(units), F.sum(trend)), F.lit(1.0))
+    rhythm = dict(shop.groupBy(weekday).agg(above_trend).collect())
+    [season] = shop.where(day_no >= training_days - _RECENT_DAYS).agg(above_trend).first()
+    return trend / mean * season * F.get(F.lit([rhythm[day] for day in range(_WEEK)]), weekday)
 
 
 def forecast_demand(
@@ -50,9 +59,15 @@ def forecast_demand(
     daily = materialize(sold.groupBy("category", "day_no").agg(total("units").alias("units")))
 
     training = daily.where(F.col("day_no") < training_days)
-    means = training.groupBy("category").agg((F.sum("units") / training_days).alias("baseline_units"))
+    calendar = sales.sparkSession.range(training_days).toDF("day_no")
+    shop = materialize(union_all([calendar, training]).groupBy("day_no").agg(total("units").alias("units")))
+    [ceiling] = shop.agg(F.percentile(F.abs("units"), _USUAL_PERCENTILE)).first()
+
+    means = _clipped(training, ceiling).groupBy("category").agg(
+        (F.sum("units") / training_days).alias("baseline_units"), (F.sum("usual_units") / training_days).alias("usual")
+    )
     future = means.withColumn("day_no", F.explode(F.sequence(F.lit(training_days), F.lit(training_days + days - 1))))
-    forecast = F.col("baseline_units") * _demand_index(training, training_days)
+    forecast = F.col("usual") * _demand_index(_clipped(shop, ceiling), training_days)
     return future.join(daily, ["category", "day_no"], "left").select(
         "category",
         F.date_add(F.lit(train_from), "day_no").alias("forecast_date"),

@@ -11,6 +11,7 @@ from changelake.files import Folder
 from changelake.functions.csv_text import leaves_quote_open
 from changelake.functions.partitions import place_in_partition
 from changelake.scratch import new_folder
+from changelake.sources.csv_files import UNCLOSED
 from changelake.sources.datasets import read_table
 
 _MOST_FILES = 10_000
@@ -19,52 +20,49 @@ _MOST_FILES = 10_000
 def unpack_archive(files: DataFrame, records: DataFrame, target: str) -> None:
     """Writes each archived file into the new folder ``target``, as parts that start with its header.
 
-    Every task writes its own parts, so nothing is shuffled. A record with an unclosed quote gets a
-    part to itself, where it cannot swallow the records after it.
+    Every task writes its own parts, so nothing is shuffled. Records with an unclosed quote go to
+    :data:`UNCLOSED` instead, where they cannot swallow the records after them.
     """
     headers = files.select("file_name", "header_text").take(_MOST_FILES + 1)
     if len(headers) > _MOST_FILES or any("/" in name for name, _ in headers):
         raise ValueError(f"An archive lists one flat folder of at most {_MOST_FILES} files")
     folder = Folder(files.sparkSession, target)
-    folder.make()
+    folder.make(UNCLOSED)
     if not headers:
         return
 
     staging = folder.new_subfolder(".")
-    lines = _with_headers(records, dict(headers)).sortWithinPartitions("file_no", "piece", "record_no")
-    lines.drop("record_no").write.partitionBy("file_no", "piece").mode("append").text(f"{folder.path}/{staging}")
+    lines = _with_headers(records, dict(headers)).sortWithinPartitions("unclosed", "file_no", "record_no")
+    lines.drop("record_no").write.partitionBy("unclosed", "file_no").mode("append").text(f"{folder.path}/{staging}")
     for number, (name, header) in enumerate(headers):
-        parts = f"{staging}/file_no={number}"
+        parts, unclosed = (f"{staging}/unclosed={flag}/file_no={number}" for flag in ("false", "true"))
         if not folder.exists(parts):
             folder.create(f"{parts}/part-header.txt", f"{header}\n")
         folder.move(parts, name)
+        if folder.exists(unclosed):
+            folder.move(unclosed, f"{UNCLOSED}/{name}")
     folder.discard(staging)
 
 
 def _with_headers(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records as lines of parts, with one header line, which has no ``record_no``, for every part."""
-    shared, no_number = F.lit("shared"), F.lit(None).cast("bigint")
+    """The records as lines, and for every task and file one header line, which has no ``record_no``."""
 
     def line(*values: Column) -> Column:
-        return F.struct(*values).cast("struct<file_no int, piece string, record_no bigint, text string>")
+        return F.struct(*values).cast("struct<unclosed boolean, file_no int, record_no bigint, text string>")
 
-    header_texts = F.lit(list(headers.values()))
-    file_no, piece = F.col("file_no"), F.col("piece")
+    text, unclosed = F.col("record_text"), F.col("unclosed")
     placed = records.where(F.col("file_name").isin(*headers)).withColumns(
         {
-            "file_no": F.array_position(F.lit(list(headers)), F.col("file_name")).cast("int") - 1,
-            "piece": F.when(leaves_quote_open(F.col("record_text")), F.expr("string(record_no)")).otherwise(shared),
+            "file_no": F.array_position(F.lit(list(headers)), F.col("file_name")) - 1,
+            "unclosed": leaves_quote_open(text),
             "is_first": place_in_partition() == 0,
         }
     )
-    shared_headers = F.transform(header_texts, lambda text, number: line(number, shared, no_number, text))
-    own_header = F.array(line(file_no, piece, no_number, F.get(header_texts, file_no)))
-    lines = F.concat(
-        F.when(F.col("is_first"), shared_headers).otherwise(F.array()),
-        F.when(piece != shared, own_header).otherwise(F.array()),
-        F.array(line(file_no, piece, F.col("record_no"), F.col("record_text"))),
-    )
-    return placed.select(F.inline(lines))
+    written = F.when(unclosed, F.to_json(F.struct(text.alias("bad_text")))).otherwise(text)
+    own_line = F.array(line(unclosed, F.col("file_no"), F.col("record_no"), written))
+    header_texts = F.lit(list(headers.values()))
+    header_lines = F.transform(header_texts, lambda header, number: line(F.lit(False), number, F.lit(None), header))
+    return placed.select(F.inline(F.when(F.col("is_first"), F.concat(header_lines, own_line)).otherwise(own_line)))
 
 
 def export_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:

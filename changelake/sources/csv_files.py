@@ -10,15 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelake.files import Folder, literal_path
+from changelake.frames import union_all
 from changelake.functions.csv_text import fits_header, leaves_quote_open
 from changelake.functions.names import safe_name
 from changelake.operators.ordered import Ordered, last_known, max_before, running_count
 from changelake.scratch import materialize
+from changelake.sinks.tables import Table
 
 EXTENSION = ".csv"
 
+# An optional subfolder that holds, under an export's name and as JSON lines, its records with an unclosed quote.
+UNCLOSED = "_unclosed"
+
 # The spellings of a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "null", "NaN")
 
@@ -86,7 +92,9 @@ def read_export(spark: SparkSession, folder: str, file_name: str) -> CsvExport:
     header, records = _read_joined(lines) if needs_joining else _read_plain(spark, path, first_line)
     present = {name: F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)) for name in _field_columns(header)}
     bad_text = F.when(~fits_header(F.col("text"), len(header)), F.col("text"))
-    return CsvExport(file_name, header, records.withColumns({**present, "bad_text": bad_text}).drop("text"))
+    judged = records.withColumns({**present, "bad_text": bad_text}).drop("text")
+    unclosed = Table(spark, f"{folder}/{UNCLOSED}/{file_name}", StructType.fromDDL("bad_text string"), format="json")
+    return CsvExport(file_name, header, union_all([judged, unclosed.read()]))
 
 
 def _first_text() -> Column:

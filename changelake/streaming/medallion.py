@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import datetime
@@ -25,7 +26,7 @@ from changelake.sources.playback import Playback
 from changelake.streaming.base import BatchwiseJob
 
 # A small batch is written by few tasks, so that it leaves few files.
-_ROWS_PER_FILE = 100_000
+_ROWS_PER_WRITER = 100_000
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ class Medallion(BatchwiseJob):
 
     With ``keep_going`` the batch is committed in spite of errors. A Bronze failure then skips all
     later tables, a Silver failure skips the later Silver tables, and a Gold failure skips nothing.
-    The batch log says what is missing, and replay restores whatever reached Bronze.
+    The batch log says what is missing, and ``restore_gaps`` writes whatever reached Bronze.
 
     ``before_write`` is called with the table name and batch id ahead of each step. By raising, it
     fails that step, which serves health checks and recovery drills.
@@ -81,16 +82,17 @@ class Medallion(BatchwiseJob):
 
     def _write_layers(self, records: DataFrame, batch_id: int) -> list[Outcome]:
         with cached(typed_images(records, self.lake.layout, keep=PLACE)) as images:
-            rows_per_entity = cache(lambda: dict(images.groupBy("entity").count().collect()))
+            # The first step that needs the counts runs the parse, so a failure of it is handled like any other.
+            rows_per_entity = cache(lambda: Counter(dict(images.groupBy("entity").count().collect())))
             counting = Lock()
 
             def write(table: LayerTable) -> int:
                 with counting:
-                    row_count = rows_per_entity().get(table.entity.name, 0)
-                if row_count:
+                    counts = rows_per_entity()
+                if counts[table.entity.name]:
                     rows = table.project(images, self._processed_at, keep=PLACE)
-                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + row_count // _ROWS_PER_FILE))
-                return row_count
+                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + counts.total() // _ROWS_PER_WRITER))
+                return counts[table.entity.name]
 
             def step(table: LayerTable) -> Outcome:
                 return self._step(table.name, batch_id, partial(write, table))

@@ -5,11 +5,13 @@ from random import Random
 
 import pytest
 
+from changelake.frames import small_table
 from changelake.plans.ingest import load_csv_folder
 from changelake.plans.inspection import csv_scan_inferred
 from changelake.sinks.database import FolderDatabase
+from changelake.sources.csv_archive import unpack_archive
 from changelake.sources.csv_files import read_export
-from tests.support import assert_same_rows, rows_of, spark_settings
+from tests.support import assert_same_rows, data_files, rows_of, spark_settings
 
 COMPLETE = {"A.csv": "Id,Unit Price ($)\n1,2.5\n1,2.5\n\n2,NA\n3,4,5\n", "b-2.csv": "x\n", "c.csv": "day\n2024-01-01"}
 
@@ -44,6 +46,21 @@ def test_a_file_split_over_tasks_reads_back_as_written(spark, tmp_path, as_if_la
         assert_same_rows(export.good_rows(), [tuple(value or None for value in row) for row in rows])
 
 
+@pytest.mark.parametrize("name", ["a.csv", "_a.csv", ".csv", "10:30.csv", "a=b %41 {*}.csv"])
+def test_an_archive_full_of_unclosed_quotes_unpacks_into_few_files_and_loses_nothing(spark, tmp_path, name):
+    texts = [f'{n},"open\nend' if n % 3 == 0 else f"{n},fine" for n in range(300)]
+    files = small_table(spark, [(name, "id,note")], "file_name string, header_text string")
+    columns = "record_no bigint, file_name string, record_text string"
+    records = small_table(spark, [(n, name, text) for n, text in enumerate(texts)], columns)
+
+    unpack_archive(files, records.repartition(2), str(tmp_path))
+
+    export = read_export(spark, str(tmp_path), name)
+    assert len(data_files(tmp_path)) == 4
+    assert_same_rows(export.good_rows(), [(str(n), "fine") for n in range(300) if n % 3])
+    assert_same_rows(export.bad_records(), [(None, None, text) for text in texts[::3]])
+
+
 def test_folder_load_takes_three_files_and_sets_bad_records_aside(spark, tmp_path, load, database):
     report = load({**COMPLETE, "d.csv": "fourth\n1\n", "0.CSV": "other case\n1\n"})
 

@@ -110,11 +110,12 @@ def test_forecast_error_against_the_plain_mean(request, spark, data, allowed_err
     assert ((forecast - actual) ** 2).sum() <= allowed_error * ((baseline - actual) ** 2).sum()
 
 
-def test_forecast_learns_growth_and_rhythm_without_seeing_the_forecast_days(spark):
+@pytest.mark.parametrize("bulk_orders", [[], [(278, 50_000)]])
+def test_forecast_learns_growth_and_rhythm_without_seeing_the_forecast_days(spark, bulk_orders):
     def demand(day):
         return (100 + day) * (2 if day % 7 == 5 else 1)
 
-    units = [(day, demand(day) if day < 280 else 10**6) for day in range(287)]
+    units = [(day, demand(day) if day < 280 else 10**6) for day in range(287)] + bulk_orders
     sales = small_table(spark, units, "day int, quantity int").selectExpr(
         "1L as product_id", "date '2024-01-01' + day as order_date", "quantity", "0 as revenue"
     )

@@ -36,6 +36,14 @@ def test_daily_sketches_stay_small_and_close_for_many_buyers(spark):
     assert daily.where("length(orders) > 300000").isEmpty()
 
 
+def test_a_day_without_known_buyers_estimates_none(spark):
+    sales = spark.sql("select date '2024-01-30' as order_date, bigint(null) as customer_id, 0L as order_id")
+
+    estimates = sketches.buyers_by_period(sketches.daily_buyer_sketches(sales))
+
+    assert rows_of(estimates.select("approx_buyers", "approx_orders")) == [(0, 1)] * 4
+
+
 def test_lag_percentiles_are_within_half_a_percent_of_their_rank(spark, dataset):
     exact = dataset.query(
         """select entity, date_trunc('month', arrived_at)::date,
