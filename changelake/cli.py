@@ -85,8 +85,8 @@ def _source_tables(database: Database) -> dict[str, DataFrame]:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
     """Loads a folder of CSV exports into the source database."""
-    database = _database(spark, args.database, args)
-    load_csv_folder(spark, args.folder, database, args.rejects, args.files).show(args.files, truncate=False)
+    database, entities = _database(spark, args.database, args), ENTITIES if args.declared_types else ()
+    load_csv_folder(spark, args.folder, database, args.rejects, args.files, entities).show(args.files, truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -206,6 +206,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("folder")
     load.add_argument("--rejects", required=True, help="folder for the records that cannot be loaded")
     load.add_argument("--files", type=int, default=FILES_PER_EXPORT, help="how many files make a complete export")
+    load.add_argument("--declared-types", action="store_true", help="use the entities' types instead of inferred ones")
 
     publish = add("publish", _publish, database)
     publish.add_argument("--target", required=True, help="folder that the change stream reads")

@@ -64,7 +64,7 @@ def load_exports(
     """Replaces one table per export, keeps its bad records under ``rejects_dir``, and reports the counts.
 
     All names are checked before anything is written. Tables named like one of ``entities`` get that
-    entity's types.
+    entity's types, and all others inferred ones.
     """
     unique_safe_names(name.removesuffix(EXTENSION) for name in file_names)
     exports = side_by_side(spark, lambda name: read_export(spark, folder, name), file_names)
@@ -83,10 +83,15 @@ def load_exports(
 
 
 def load_csv_folder(
-    spark: SparkSession, folder: str, database: Database, rejects_dir: str, file_count: int = FILES_PER_EXPORT
+    spark: SparkSession,
+    folder: str,
+    database: Database,
+    rejects_dir: str,
+    file_count: int = FILES_PER_EXPORT,
+    entities: Sequence[Entity] = (),
 ) -> DataFrame:
-    """Loads the first ``file_count`` CSV exports of ``folder`` with inferred types; see :func:`load_exports`."""
-    return load_exports(spark, folder, choose_exports(spark, folder, file_count), database, rejects_dir)
+    """Loads the first ``file_count`` CSV exports of ``folder``; see :func:`load_exports`."""
+    return load_exports(spark, folder, choose_exports(spark, folder, file_count), database, rejects_dir, entities)
 
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,6 @@ def _with_headers(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def export_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:
     """Unpacks a dataset's archive, or ``only`` one file of it, into the session's shared folder. Returns the path."""
     target, files = new_folder(spark, "exports"), read_table(spark, data_dir, "csv_files")
-    records = read_table(spark, data_dir, "csv_records", spread_by=["record_no"])
+    records = read_table(spark, data_dir, "csv_records", spread=True)
     unpack_archive(files.where(F.col("file_name") == only) if only else files, records, target)
     return target

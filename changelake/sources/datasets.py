@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +10,7 @@ from changelake.entities import ENTITIES, Entity
 from changelake.files import Folder, literal_path
 from changelake.functions.times import utc
 from changelake.operators.capture import finite_numbers
-from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA
+from changelake.records import RECORD_SCHEMA
 from changelake.sinks.lake import Lake
 
 # When the newer of a dataset's two dumps was taken.
@@ -27,19 +25,19 @@ _SPREAD_BYTES = 256 << 10
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, spread_by: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, spread: bool = False
 ) -> DataFrame:
     """The dataset's table of that name.
 
-    With ``spread_by``, a table too small to occupy all cores is spread over them by those columns, for
-    readers that do much work per row. A larger table is never shuffled.
+    With ``spread``, a table too small to occupy all cores is dealt out evenly over them, for readers
+    that do much work per row. A larger table is never shuffled.
     """
     folder, file_name = Folder(spark, data_dir), f"{name}.parquet"
     rows = spark.read.load(literal_path(f"{folder.path}/{file_name}"), "parquet", schema)
-    if spread_by:
+    if spread:
         size, cores = folder.size(file_name), spark.sparkContext.defaultParallelism
         if _SPREAD_BYTES < size < min(cores * _SMALLEST_SPLIT_BYTES, _SMALL_TABLE_BYTES):
-            return rows.repartition(min(cores, 1 + size // _SPREAD_BYTES), *spread_by)
+            return rows.repartition(min(cores, 1 + size // _SPREAD_BYTES))
     return rows
 
 
@@ -49,7 +47,7 @@ def read_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFra
     Readers that parse nothing can turn off the ``spread`` of a small log; see :func:`read_table`.
     """
     if Folder(spark, data_dir).exists(f"{_LOG}.parquet"):
-        return read_table(spark, data_dir, _LOG, RECORD_SCHEMA, RECORD_IDENTITY if spread else ())
+        return read_table(spark, data_dir, _LOG, RECORD_SCHEMA, spread)
     lake = Lake(spark, data_dir)
     if not lake.bronze.exists():
         raise FileNotFoundError(f"{data_dir} holds neither a {_LOG} table nor a Bronze table")

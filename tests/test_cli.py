@@ -34,6 +34,15 @@ def test_deploy_takes_exports_to_gold(tmp_path, lake):
     assert rows_of(lake.snapshot().read(FACT_SALES)) == [(9, 1, 5, 2, "2024-03-04")]
 
 
+@pytest.mark.parametrize(("options", "data_type"), [([], "bigint"), (["--declared-types"], "int")])
+def test_exports_load_under_inferred_or_declared_types(spark, tmp_path, options, data_type):
+    export, database = write_export(tmp_path / "export"), tmp_path / "database"
+
+    run("load-csv", export, "--database", database, "--rejects", tmp_path / "rejects", *options)
+
+    assert dict(spark.read.parquet(str(database / "salesorder")).dtypes)["orderqty"] == data_type
+
+
 @pytest.mark.parametrize("catch_up", ["publish", "correct"])
 def test_a_lake_follows_two_exports_through_all_upkeep(spark, tmp_path, lake, catch_up):
     old, new, messages = (tmp_path / name for name in ("old", "new", "messages"))
