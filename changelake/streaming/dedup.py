@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,19 @@ from changelake.streaming.base import CLOCK, AppendingJob, with_clock
 REDELIVERY_HORIZON = timedelta(days=7)
 
 
+def thin_copies(records: DataFrame) -> DataFrame:
+    """Leaves one copy of a record among each few thousand rows that a task reads, without a shuffle or state."""
+
+    # Being nested, the function travels to the executors by value, so they need not have this package.
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            numbered = pa.table(chunk.select(RECORD_IDENTITY)).append_column("row", [np.arange(len(chunk))])
+            firsts = numbered.group_by(RECORD_IDENTITY, use_threads=False).aggregate([("row", "min")])
+            yield chunk.take(firsts["row_min"].combine_chunks())
+
+    return records.mapInArrow(first_of_each, records.schema)
+
+
 def drop_copies(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:
     """Passes each record of a stream on once. The state holds only the identities within ``horizon``.
 
@@ -24,11 +40,10 @@ def drop_copies(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) ->
     row that comes further behind the newest one than ``horizon`` is dropped.
 
     Streaming deduplication has no partial step before its shuffle, so a flood of copies of one record
-    would meet in one task. A first pass therefore thins them to one per input partition.
+    would meet in one task. They are therefore thinned first.
     """
-    salted = with_clock(records, F.col("record_ts"), horizon).withColumn("_salt", F.spark_partition_id())
-    identity = [*RECORD_IDENTITY, CLOCK]
-    return salted.dropDuplicates([*identity, "_salt"]).dropDuplicates(identity).drop("_salt", CLOCK)
+    clocked = with_clock(thin_copies(records), F.col("record_ts"), horizon)
+    return clocked.dropDuplicates([*RECORD_IDENTITY, CLOCK]).drop(CLOCK)
 
 
 class DistinctRecords(AppendingJob):

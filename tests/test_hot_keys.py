@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from changelake.entities import PRODUCT
 from changelake.frames import small_table
+from changelake.operators.changes import current_state
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, last_known, max_before, next_row, previous_row, running_count
 from changelake.scratch import materialize
-from tests.support import assert_same_rows, at, largest_task_share
+from changelake.streaming.dedup import thin_copies
+from tests.support import assert_same_rows, at, final_plan, largest_task_share, message, record, records_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -72,3 +75,19 @@ def test_look_up_spreads_a_hot_key(skewed, input_partitions):
 
     assert largest_task_share(facts.join(dimension, "key", "left")) > 0.5
     assert largest_task_share(look_up(facts, dimension, "key")) < 0.3
+
+
+def test_current_state_reduces_in_every_task_before_its_only_shuffle(spark):
+    changes = records_of(spark, [record("product", n, message("u", n, {"productid": 1})) for n in range(50)])
+
+    _, before_shuffle = final_plan(current_state(changes, PRODUCT)).split("Exchange hashpartitioning")
+
+    assert "partial_max" in before_shuffle
+
+
+def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
+    distinct = [record("product", 0, "{}"), record("product", 1, None), record("customer", 0, "")]
+
+    thinned = thin_copies(records_of(spark, distinct + distinct[:1] * 3000).coalesce(1))
+
+    assert_same_rows(thinned, distinct)
