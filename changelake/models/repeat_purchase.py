@@ -6,7 +6,7 @@ import logging
 import uuid
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +61,10 @@ def train_and_score(sales: DataFrame, lake: Lake, trained_at: date, scored_at: d
     if training.isEmpty():
         scored = scoring.withColumn("probability", F.lit(0.5))
     else:
-        model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training)
         model_path = lake.path(f"{_FOLDER}/{trained_at}-{uuid.uuid4().hex}")
-        model.save(model_path)
+        LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(training).save(model_path)
+        # A model fresh from fitting holds the session, which Spark cannot always send to its tasks.
+        model = LogisticRegressionModel.load(model_path)
         scored = model.transform(scoring).withColumn("probability", vector_to_array(F.col("probability"))[1])
         area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
         log.info("Area under the ROC curve at %s: %.3f", scored_at, area)

@@ -7,6 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from changelake.frames import small_table
@@ -149,6 +150,15 @@ def test_repeat_buyers_are_ranked_above_others_without_a_look_at_the_future(spar
     assert {row[0]: row[4] for row in blind} == pytest.approx({row[0]: row[4] for row in rows})
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, small_shop):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+
+    probabilities = rows_of(repeat_purchase_model(session, small_shop.path).select("probability"))
+
+    assert probabilities and all(0 < probability < 1 for (probability,) in probabilities)
+
+
 def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
     random, hours = np.random.default_rng(0), np.arange(24 * 90)
     level = 60 + 40 * np.sin(hours * 2 * np.pi / 24)
