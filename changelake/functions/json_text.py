@@ -21,8 +21,9 @@ _ERROR = "error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
 # Asked for text, ``from_json`` passes decimals through a double, so 4100000001.0 becomes 4.100000001E9.
-# This matches such a printed double, and the start of a nested value that may hold one.
-_MAYBE_RESPELLED = r"\A(?:-?+\d++\.\d++(?:E-?\d++)?+\z|[\[{])"
+# Among joined texts, this matches such a printed double, and a nested value that may hold one.
+_SEPARATOR = "\x1f"
+_MAYBE_RESPELLED = r"\x1f(?:-?+\d++\.\d++(?:E-?\d++)?+\x1f|[\[{][^.\x1f]*+\.)"
 
 # From the previous match: everything up to the next number with a fraction or an exponent, stepping
 # over whole strings and whole integers, and then that number.
@@ -95,21 +96,23 @@ def _as_sent(text: Column, text_schema: StructType) -> Column:
     return with_value(marked, lambda value: _convert(value, text_schema, lambda leaf, _: unquote_decimals(leaf)))
 
 
-def _doubts(value: Column, data_type: DataType, exact_maps: bool) -> Iterator[Column]:
-    """The signs that the typed parse changed a value without reporting it."""
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _doubts(value[field.name], field.dataType, exact_maps)
-    elif isinstance(data_type, DoubleType):
-        yield F.abs(value) == float("inf")
-    elif isinstance(data_type, StringType):
-        yield _may_be_respelled(value)
-    elif isinstance(data_type, MapType) and exact_maps:
-        yield F.exists(F.map_values(value), _may_be_respelled)
+def _doubts(value: Column, schema: StructType, exact_maps: bool) -> list[Column]:
+    """The signs that the typed parse changed a value without reporting it.
+
+    All texts are tested at once, because a test for each makes generated code that is slow to compile.
+    """
+    maps = map(F.map_values, _fields_of_type(value, schema, MapType)) if exact_maps else ()
+    texts = F.concat_ws(_SEPARATOR, F.lit(""), *_fields_of_type(value, schema, StringType), *maps, F.lit(""))
+    overflows = [F.abs(number) == float("inf") for number in _fields_of_type(value, schema, DoubleType)]
+    return [*overflows, texts.rlike(_MAYBE_RESPELLED)]
 
 
-def _may_be_respelled(text: Column) -> Column:
-    return text.contains(".") & text.rlike(_MAYBE_RESPELLED)
+def _fields_of_type(value: Column, data_type: DataType, wanted: type[DataType]) -> Iterator[Column]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _fields_of_type(value[field.name], field.dataType, wanted)
+    elif isinstance(data_type, wanted):
+        yield value
 
 
 def _as_text(data_type: DataType) -> DataType:
