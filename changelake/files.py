@@ -39,6 +39,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, by which libraries other than Hadoop can find it."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
@@ -60,13 +65,13 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
-    def create(self, name: str, text: str = "") -> None:
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Creates a small file that appears whole or not at all. It never replaces one."""
         if self.exists(name):
             raise FileExistsError(f"{self.path}/{name}")
         draft = f"{name.rpartition('/')[0]}/.{uuid.uuid4().hex}"
         with closing(self._fs.create(self._at(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self.move(draft, name)
 
     def text(self, name: str) -> str | None:

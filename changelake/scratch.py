@@ -57,14 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         parent.discard(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Computes ``rows`` once into a table in the shared folder, which cuts their lineage.
 
     Unlike a checkpoint, the table is columnar and has a known size, so counting or sampling it is
     cheap and Spark can tell whether it is small enough to broadcast.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
