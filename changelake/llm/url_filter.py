@@ -3,7 +3,7 @@
 The tree grows a path segment at a time. Numbers and ids become wildcards by their form, and so do the
 segments that are too rare under their parent to be sections of the site. Sibling branches whose labels
 do not differ significantly are merged, so that their subtrees share their evidence. The purity of a
-template is its share of bad URLs, smoothed towards the purity of its parent.
+template is its share of bad URLs, smoothed towards the share among its nearest relatives in the tree.
 """
 
 from __future__ import annotations
@@ -48,12 +48,12 @@ class TreeSettings:
 
     A segment is a branch of its own with ``min_urls`` URLs and a ``min_share`` of its parent's, which
     also bounds the branches of a node. It is merged unless its labels are ``merge_within`` standard
-    errors from those of its median sibling. The parent's purity weighs as ``smoothing`` labels. At
+    errors from those of its median sibling. The relatives' purity weighs as ``smoothing`` labels. At
     ``max_depth``, all the rest of a path is one segment.
     """
 
     reject_purity: float = 0.8
-    smoothing: float = 4.0
+    smoothing: float = 2.0
     min_urls: int = 5
     min_share: float = 1e-4
     merge_within: float = 3.0
@@ -137,10 +137,10 @@ def _templates(forms: DataFrame, settings: TreeSettings) -> DataFrame:
     # Each host counts once, so that one huge site does not set the prior. No host is suspect without evidence.
     prior = F.lit(min(hosts.agg(F.avg(F.try_divide("bad", "labelled"))).first()[0] or 0.0, 0.5))
     purity = _purity(F.col("bad"), F.col("labelled"), prior, settings)
-    roots = hosts.select("host", F.col("host").alias("template"), F.col("urls").alias("size"), purity.alias("purity"))
+    roots = hosts.withColumns({"template": F.col("host"), "size": F.col("urls"), "prior": prior, "purity": purity})
 
     segments = F.split("form", "/", settings.max_depth + 1)
-    walking, arrived = attach(forms, roots, "host"), []
+    walking, arrived = attach(forms, roots.drop(*_COUNTS), "host"), []
     for depth in range(1, forms.agg(F.max(F.size(segments))).first()[0] or 0):
         walking = materialize(walking).withColumn("segment", F.get(segments, depth))
         arrived.append(walking.where("segment is null"))
@@ -154,17 +154,16 @@ def _descend(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     named = branches.select("template", "segment", F.lit(True).alias("is_named"))
     walking = attach(walking, named, "template", "segment", how="left")
     walking = walking.withColumn("segment", F.when(F.col("is_named"), F.col("segment")).otherwise(_RARE))
-    return attach(walking, branches, "template", "segment").selectExpr(
-        "host", "form", *_COUNTS, "template || '/' || child as template", "child_size as size", "child_purity as purity"
-    )
+    moved = attach(walking.select("host", "form", *_COUNTS, "template", "segment"), branches, "template", "segment")
+    return moved.withColumn("template", F.concat_ws("/", "template", "child")).drop("segment", "child")
 
 
 def _branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each frequent ``segment`` under a ``template``, and for its rare ones together, the ``child`` node."""
-    segments = walking.groupBy("template", "size", "purity", "segment").agg(*_sums())
+    segments = walking.groupBy("template", "size", "prior", "segment").agg(*_sums())
     is_frequent = F.col("urls") >= F.greatest(F.lit(settings.min_urls), settings.min_share * F.col("size"))
     segment = F.when(is_frequent, F.col("segment")).otherwise(_RARE).alias("segment")
-    branches = segments.groupBy("template", "purity", segment).agg(*_sums())
+    branches = segments.groupBy("template", "prior", segment).agg(*_sums())
 
     siblings = Window.partitionBy("template")
     typical = F.percentile_approx(F.try_divide("bad", "labelled"), 0.5).over(siblings)
@@ -176,5 +175,8 @@ def _branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     branches = branches.withColumn("child", F.when(is_merged, _MERGED).otherwise(F.col("segment")))
 
     urls, labelled, bad = (F.sum(name).over(Window.partitionBy("template", "child")) for name in _COUNTS)
-    purity = _purity(bad, labelled, F.col("purity"), settings)
-    return branches.select("template", "segment", "child", urls.alias("child_size"), purity.alias("child_purity"))
+    # The prior leaves the child's own labels out, or a lone path would gain confidence with every segment.
+    others = F.sum("bad").over(siblings) - bad, F.sum("labelled").over(siblings) - labelled
+    prior = _purity(*others, F.col("prior"), settings)
+    node = {"size": urls, "prior": prior, "purity": _purity(bad, labelled, prior, settings)}
+    return branches.withColumns(node).select("template", "segment", "child", *node)

@@ -41,6 +41,7 @@ _SHAPE_BYTES = {
     Shape.STOP: b".?",
     Shape.BEYOND_ASCII: bytes(range(0x80, 0x100)),
 }
+_MARKS = byte_class(string.punctuation.encode())
 _BYTE_SHAPES = sum(int(shape) * byte_class(members) for shape, members in _SHAPE_BYTES.items()).astype(np.uint8)
 
 
@@ -66,6 +67,11 @@ class Signals:
         """The share of each text's words that have any part of ``shape``."""
         return self.words.count_words(self.shapes & int(shape) > 0) / self.padded_counts
 
+    @cached_property
+    def odd_share(self) -> np.ndarray:
+        """The share of words that are rare in prose."""
+        return self.share(Shape.INNER_UPPER | Shape.DIGIT | Shape.SYMBOL | Shape.EXCLAMATION | Shape.ECHO)
+
     @cached_property
     def repeated_share(self) -> np.ndarray:
         """The share of words in runs of three that the text has more than once."""
@@ -105,21 +111,29 @@ def repeating_phrases(text: Signals) -> np.ndarray:
     return _votes(bad=text.repeated_share > 0.6)
 
 
+def heavy_with_marks(text: Signals) -> np.ndarray:
+    return _votes(bad=text.words.count_bytes(_MARKS) / text.padded_counts > 1)
+
+
+def broken_by_separators(text: Signals) -> np.ndarray:
+    is_wordless = text.shapes & int(Shape.LOWER | Shape.UPPER | Shape.DIGIT | Shape.BEYOND_ASCII) == 0
+    return _votes(bad=text.words.count_words(is_wordless) / text.padded_counts > 0.2)
+
+
 def plain_words(text: Signals) -> np.ndarray:
-    odd = text.share(Shape.INNER_UPPER | Shape.DIGIT | Shape.SYMBOL | Shape.EXCLAMATION | Shape.ECHO)
-    return _votes(bad=odd > 0.3, good=odd < 0.12)
+    return _votes(bad=text.odd_share > 0.3, good=text.odd_share < 0.1)
 
 
 def running_sentences(text: Signals) -> np.ndarray:
-    stops, is_calm = text.share(Shape.STOP), text.share(Shape.SYMBOL | Shape.EXCLAMATION) < 0.05
-    return _votes(bad=(stops == 0) & (text.words.counts > 80), good=is_calm & (stops > 0.02) & (stops < 0.25))
+    stops = text.share(Shape.STOP)
+    is_prose = (stops > 0.02) & (stops < 0.25) & (text.odd_share < 0.2)
+    return _votes(bad=(stops == 0) & (text.words.counts > 80), good=is_prose)
 
 
 def varied_vocabulary(text: Signals) -> np.ndarray:
     """Prose has far more one-off words than the square root of its length."""
     variety = text.single_words / np.sqrt(text.padded_counts)
-    is_lettered = text.share(Shape.LOWER | Shape.BEYOND_ASCII) > 0.7
-    return _votes(bad=(variety < 1) & (text.words.counts > 10), good=(variety > 3) & is_lettered)
+    return _votes(bad=(variety < 1) & (text.words.counts > 10), good=(variety > 3) & (text.odd_share < 0.2))
 
 
 LABELLERS: tuple[Labeller, ...] = (
@@ -128,12 +142,14 @@ LABELLERS: tuple[Labeller, ...] = (
     exclaiming,
     stuttering,
     repeating_phrases,
+    heavy_with_marks,
+    broken_by_separators,
     plain_words,
     running_sentences,
     varied_vocabulary,
 )
 
-# Before any evidence, a labeller counts as right in 16 of 20 votes. This also tells good from bad.
+# Before any evidence, a labeller counts as right in 16 of 20 votes.
 _PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
 
 
@@ -146,12 +162,15 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
-        """Expectation-maximisation, given the distinct rows of ``votes`` and the number of texts with each."""
+        """Expectation-maximisation, given the distinct rows of ``votes`` and the number of texts with each.
+
+        No labeller is taken to be worse than chance, or one that is outvoted would count for the opposite.
+        """
         model = cls(0.5, np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES))
         for _ in range(max_steps):
             good = model.posterior(votes)
             right = (counts * good) @ (votes > 0) + (counts * (1 - good)) @ (votes < 0)
-            accuracies = (right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES)
+            accuracies = np.maximum((right + _PRIOR_RIGHT) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5)
             before, model = model, cls((counts @ good + 1) / (counts.sum() + 2), accuracies)
             if np.abs(accuracies - before.accuracies).max() < 1e-7:
                 break
