@@ -81,7 +81,8 @@ def _grow(columns: list, slopes: np.ndarray, rows: np.ndarray, depth: int, learn
     feature, code = best
     values, codes = columns[feature]
     sides = (rows[codes[rows] <= code], rows[codes[rows] > code])
-    return Split(feature, values[code].item(), *(_grow(columns, slopes, side, depth - 1, learning_rate) for side in sides))
+    branches = (_grow(columns, slopes, side, depth - 1, learning_rate) for side in sides)
+    return Split(feature, values[code].item(), *branches)
 
 
 def _leaves(tree: Split | float, features: np.ndarray) -> np.ndarray | float:

@@ -116,7 +116,8 @@ def _blocks(windows: DataFrame, matching: Matching) -> Iterator[DataFrame]:
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
-    sized = windows.withColumns({"length": F.size("window"), "width": F.least(F.size("window"), F.lit(matching.shingle_words))})
+    length = F.size("window")
+    sized = windows.withColumns({"length": length, "width": F.least(length, F.lit(matching.shingle_words))})
     wanted = sized.withColumn("offset", F.explode(F.expr("sequence(0, length - width)")))
     wanted = wanted.withColumn("shingle", _shingle("window", "offset", F.col("width"), matching))
 
@@ -135,7 +136,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> Dat
 def _document_shingles(docs: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
     """Each ``shingle`` of the documents with its ``place``. Within one stage, the rows share their ``words``."""
     # For an inner explode, Spark would split each text twice more to filter out those without words.
-    places = docs.select("doc_id", _text_hash(), _words()).select("*", F.posexplode_outer("words").alias("place", "word"))
+    each_word = F.posexplode_outer("words").alias("place", "word")
+    places = docs.select("doc_id", _text_hash(), _words()).select("*", each_word)
     shingles = [_shingle("words", "place", F.lit(width), matching) for width in sorted(widths)]
     return places.withColumn("shingle", shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(shingles)))
 

@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 import changelake
 from changelake.files import Folder
@@ -101,8 +100,8 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measures whether a stored table of scalars and arrays of numbers is small enough for every executor."""
-    sizes = [F.octet_length(field.name) for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
-    sizes += [8 * F.array_size(field.name) for field in table.schema if isinstance(field.dataType, ArrayType)]
+    sizes = [F.octet_length(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
+    sizes += [8 * F.array_size(name) for name, data_type in table.dtypes if data_type.startswith("array")]
     row_bytes = sum(map(F.zeroifnull, sizes), F.lit(16 + 8 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 

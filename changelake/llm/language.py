@@ -75,8 +75,11 @@ class LanguageModel:
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         chunk_bytes = min(_CHUNK_BYTES, _CHUNK_CELLS // (len(self.languages) + 1))
-        labels = per_text(docs.sparkSession, lambda texts: model.value.label(texts, switch_penalty), _FIELDS, chunk_bytes)
-        return with_fields(docs, labels)
+
+        def label(texts: pa.Array) -> dict:
+            return model.value.label(texts, switch_penalty)
+
+        return with_fields(docs, per_text(docs.sparkSession, label, _FIELDS, chunk_bytes))
 
     def label(self, texts: pa.Array, switch_penalty: float) -> dict:
         """The columns of :meth:`identify` for UTF-8 texts."""
@@ -96,11 +99,12 @@ class LanguageModel:
 
         names, origins = pa.array([*self.languages, UNDETERMINED]), words.text_offsets[owners]
         lasts = np.append(firsts, len(scores))[1:] - 1
-        spans = {"start": words.starts[firsts] - origins, "end": words.ends[lasts] - origins, "lang": names.take(labels)}
+        starts, ends = words.starts[firsts] - origins, words.ends[lasts] - origins
+        spans = pa.StructArray.from_arrays([starts, ends, names.take(labels)], ["start", "end", "lang"])
         return {
             "lang_pred": names.take(winners),
             "score": support / np.maximum(letters.sum(axis=1), 1),
-            "spans": list_array(pa.record_batch(spans).to_struct_array(), np.searchsorted(firsts, words.offsets)),
+            "spans": list_array(spans, np.searchsorted(firsts, words.offsets)),
         }
 
     def word_scores(self, words: ScriptWords) -> np.ndarray:
@@ -130,7 +134,8 @@ def best_spans(scores: np.ndarray, offsets: np.ndarray, penalty: float) -> tuple
         behind[words] = front
 
     # A span reaches back to the last word at which its label was behind by more than a switch costs.
-    last_hopeless = np.maximum.accumulate(np.where(behind < -penalty, np.arange(len(scores), dtype=np.int32)[:, None], -1))
+    places = np.arange(len(scores), dtype=np.int32)[:, None]
+    last_hopeless = np.maximum.accumulate(np.where(behind < -penalty, places, -1))
     labels = np.full(len(scores), -1)
     text_starts, span_ends = offsets[:-1], offsets[1:]
     while (is_open := span_ends > text_starts).any():

@@ -75,7 +75,8 @@ class Mixture:
         for margin, own in zip(margins, strata, strict=True):
             available = np.bincount(own, counts, len(values[margin.column]) + 1)
             targets.append(_within_reach(_target_shares(margin, available), available, token_share * counts.sum()))
-        return cls(values, {name: own.tolist() for name, own in zip(columns, rake(counts, strata, targets), strict=True)})
+        factors = rake(counts, strata, targets)
+        return cls(values, {name: own.tolist() for name, own in zip(columns, factors, strict=True)})
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """``docs`` with their ``probability`` and whether they are ``kept``.

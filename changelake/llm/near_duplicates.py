@@ -188,7 +188,8 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
 def _full_sets(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     needed = texts.toDF("node", "text").join(broadcast_if_small(nodes), "node", "left_semi").distinct()
     fields = "n_shingles long, bitmap binary, shingles array<long>"
-    return with_fields(needed, per_text(texts.sparkSession, minhash.full_sets, fields)).drop("text").where("n_shingles > 0")
+    sets = with_fields(needed, per_text(texts.sparkSession, minhash.full_sets, fields))
+    return sets.where("n_shingles > 0").drop("text")
 
 
 def _block_count(size: Column, minhash: MinHash) -> Column:
@@ -210,7 +211,9 @@ def _tiles(members: DataFrame, roots: DataFrame, minhash: MinHash) -> DataFrame:
     placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("component"))
     buckets = placed.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = buckets.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-    mixed = buckets.selectExpr("bucket", "main.component as main", "main.count as inside", "size - main.count as outside")
+    mixed = buckets.selectExpr(
+        "bucket", "main.component as main", "main.count as inside", "size - main.count as outside"
+    )
 
     is_outside = F.col("component") != F.col("main")
     outer_blocks, inner_blocks = _block_count(F.col("outside"), minhash), _block_count(F.col("inside"), minhash)

@@ -7,6 +7,7 @@ The trees run as SQL, so detection is one projection of built-in functions and s
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from changelake.llm.boosting import BoostedTrees
 from changelake.llm.pii_candidates import KINDS, candidates, running
 
 # Put before a piece of UTF-32, this keeps the decoder from taking the piece's first character for a mark.
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,12 @@ class Detector:
         hashes, kinds, features, labels = map(np.array, zip(*sample, strict=True))
 
         held_out = hashes % 4 == 0
-        model = BoostedTrees.fit(features[~held_out], labels[~held_out]).calibrated(features[held_out], labels[held_out])
+        model = BoostedTrees.fit(features[~held_out], labels[~held_out])
+        model = model.calibrated(features[held_out], labels[held_out])
         probabilities = model.probabilities(features)
         by_kind = {kind: held_out & (kinds == kind) for kind in KINDS}
-        return cls(model, {kind: _threshold(probabilities[own], labels[own], precision) for kind, own in by_kind.items()})
+        thresholds = {kind: _threshold(probabilities[own], labels[own], precision) for kind, own in by_kind.items()}
+        return cls(model, thresholds)
 
     def detect(self, docs: DataFrame) -> DataFrame:
         """``docs`` with the ``spans`` of personal data in their text, ordered by place.
@@ -107,7 +110,8 @@ def _without_nested(spans: Column) -> Column:
 
 def _redacted(wide: Column, spans: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
     def join(covered: Column) -> Column:
         def up_to_marker(span: Column, at: Column) -> Column:

@@ -64,14 +64,18 @@ GENERATORS = (
     Generator("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card),
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     # Addresses spelled out against harvesting, such as "name [at] host [dot] org".
-    Generator("email", r"[\[(]at[\])]", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)*+"),
+    Generator(
+        "email", r"[\[(]at[\])]", r"(?<![\w.+-])[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)*+"
+    ),
     # IPv6 addresses.
     Generator("ip", ":", r"(?<![\w:])\p{XDigit}{1,4}(?::\p{XDigit}{0,4}){2,7}(?![\w:])"),
     # Numbers without a country code.
     Generator("phone", "[0-9]", r"[(0-9](?<![\w+.(-].)[ ().0-9-]{5,16}[0-9](?![.-]?\w)"),
     Generator("id_number", "[0-9]", r"[0-9](?<![\w.-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![.-]?\w)"),
     # Long tokens with a digit or many capitals.
-    Generator("secret", "[0-9A-Z](?:(?<=[0-9])|[A-Z]{7})", r"(?<![\w-])(?=[\w-]{16})(?=[\w-]*?(?:[0-9]|[A-Z]{8}))[\w-]++"),
+    Generator(
+        "secret", "[0-9A-Z](?:(?<=[0-9])|[A-Z]{7})", r"(?<![\w-])(?=[\w-]{16})(?=[\w-]*?(?:[0-9]|[A-Z]{8}))[\w-]++"
+    ),
     # Values that are assigned to a name.
     Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)[^\s"'=:,;&<>]{6,}+"""),
 )
@@ -94,11 +98,11 @@ _FORMATS = (
 
 # What the text just before a span may say about it.
 _CUES = (
-    r"(?iu)\b(?:phone|telephone|t[eé]l|t[eé]l[eé]phone|telefon|tel[eé]fono|mobile|cell|fax|call|whatsapp)\b[^\n0-9]*$",
+    r"(?iu)\b(?:phone|t[eé]l|t[eé]l[eé]phone|telefon|tel[eé]fono|mobile|cell|fax|call|whatsapp)\b[^\n0-9]*$",
     r"(?i)\b(?:card|visa|mastercard|amex|carte|karte|kreditkarte|tarjeta)\b[^\n0-9]*$",
     r"(?i)\b(?:ssn|social security|taxpayer|tax id|passport|national id)\b[^\n0-9]*$",
     r"(?iu)(?:password|passwd|pwd|passwort|contraseña|secret|token|key|bearer|credentials?)(?: is)?\W*$",
-    r"(?i)\b(?:order|invoice|isbn|sku|serial|tracking|version|build|commit|sha[0-9]*|md5|checksum|page|total)\b[^\n0-9]*$",
+    r"(?i)\b(?:order|invoice|isbn|sku|serial|tracking|version|build|commit|sha\d*|md5|checksum|total)\b[^\n0-9]*$",
     r"""[=:] ?["']?$""",
     r"[$€£#] ?$",
 )
@@ -161,4 +165,5 @@ def _features(match: Column) -> Column:
     value = match["value"]
     counts = [F.length(F.regexp_replace(value, f"[^{characters}]+", "")) for characters in _COUNTED]
     flags = [*map(value.rlike, _FORMATS), *map(match["before"].rlike, _CUES), match["after"].rlike(_UNIT_AFTER)]
-    return F.array(match["generator"], F.length(value), *counts, *[flag.cast("int") for flag in flags]).alias("features")
+    features = [match["generator"], F.length(value), *counts, *[flag.cast("int") for flag in flags]]
+    return F.array(features).alias("features")

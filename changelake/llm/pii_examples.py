@@ -94,4 +94,6 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
         F.array_join(F.transform(F.split(choose(F.col("formats"), F.lit("format")), ""), fill), "").alias("value"),
     )
     span = "named_struct('kind', kind, 'start', length(around[0]), 'end', length(around[0] || value))"
-    return chosen.selectExpr("around[0] || value || around[1] as text", f"if(kind is null, array(), array({span})) as spans")
+    return chosen.selectExpr(
+        "around[0] || value || around[1] as text", f"if(kind is null, array(), array({span})) as spans"
+    )

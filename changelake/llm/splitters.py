@@ -53,7 +53,10 @@ def range_of(key: Column, least_keys: Sequence[str]) -> Column:
     steps = F.lit([1 << bit for bit in reversed(range(len(least_keys).bit_length()))])
 
     def search(key: Column) -> Column:
-        return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step) <= key, at + step).otherwise(at))
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(table, at + step) <= key, at + step).otherwise(at)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
     return with_value(key, search)
 

@@ -19,7 +19,7 @@ _PIECES_PER_CALL = 1000
 _ASCII_LETTERS = byte_class(string.ascii_letters.encode())
 _VISIBLE = byte_class(bytes(range(0x21, 0x7F)))
 # No white space begins with one of these bytes in UTF-8.
-_WORD_STARTS = byte_class((string.ascii_letters + string.digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_WORD_STARTS = _ASCII_LETTERS | byte_class(bytes([*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
 class Encoder:

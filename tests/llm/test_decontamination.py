@@ -54,13 +54,15 @@ def test_odd_rows_and_short_items_in_a_benchmark_of_several_blocks(spark):
     chance = random.Random(3)
     rows = numbered(" ".join(chance.choices(["a", "B,", "b"], k=chance.randint(1, 60))) for _ in range(80)) + odd_rows()
     items = list(enumerate(" ".join(chance.choices("ab", k=chance.randint(9, 14))) for _ in range(12)))
-    items += [(20, "ONE!"), (21, "é"), (22, "\U0001f600 日本語\u2003end"), (23, "..."), (24, None), (None, "a a a a"), items[0]]
+    items += [(20, "ONE!"), (21, "é"), (22, "\U0001f600 日本語\u2003end")]
+    items += [(23, "..."), (24, None), (None, "a a a a"), items[0]]
     docs = documents(spark, rows, "words window start row text_hash")
 
     with spark_settings(spark, {BROADCAST_BYTES: "5000"}):
         found = measure_contamination(docs, small_table(spark, items, ITEM)).collect()
 
-    assert Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in found) == Counter(brute_force(rows, items))
+    measured = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in found]
+    assert Counter(measured) == Counter(brute_force(rows, items))
 
 
 def test_a_longer_prefix_finds_windows_with_a_substituted_word(spark):

@@ -19,7 +19,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
     firsts, labels = best_spans(scores, offsets, penalty)
 
     def total(start: int, path: tuple) -> float:
-        return sum(scores[start + at, label] for at, label in enumerate(path)) - penalty * np.count_nonzero(np.diff(path))
+        switches = np.count_nonzero(np.diff(path))
+        return sum(scores[start + at, label] for at, label in enumerate(path)) - penalty * switches
 
     by_word = np.repeat(labels, np.diff(firsts, append=len(scores)))
     for start, stop in pairwise(offsets):

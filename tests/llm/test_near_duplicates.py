@@ -53,7 +53,8 @@ def test_no_link_is_lost_in_large_tangled_families(spark):
 
 
 def test_the_threshold_itself_links_and_only_ascii_case_is_ignored(spark):
-    texts = ["a b c d e f g h", "A B\tc d  e f g", "i j k l m n o", "i j k l m n", "école", "École", "x y", "X\ny", "", ""]
+    texts = ["a b c d e f g h", "A B\tc d  e f g", "i j k l m n o", "i j k l m n"]
+    texts += ["école", "École", "x y", "X\ny", "", ""]
 
     found = find_near_duplicates(documents(spark, numbered(texts))).orderBy("doc_id").collect()
 

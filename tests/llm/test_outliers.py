@@ -52,7 +52,8 @@ def test_a_text_is_an_outlier_only_where_its_kind_is_rare(spark):
 
     rows = [(at, prose(chance, 100), "en", None) for at in range(400)]
     rows += [(at, table_row(), "en", "tables") for at in range(400, 460)]
-    rows += [(460, table_row(), "en", None)] * 300 + [(461, table_row(), "en", "rare"), (462, table_row(), "la", "rare")]
+    rows += [(460, table_row(), "en", None)] * 300
+    rows += [(461, table_row(), "en", "rare"), (462, table_row(), "la", "rare")]
 
     with spark_settings(spark, NO_BROADCASTS):
         rejected = flag_outliers(documents(spark, rows)).where("not kept").collect()

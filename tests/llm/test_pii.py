@@ -61,7 +61,8 @@ def test_the_corpus_has_the_spans_of_the_plain_rules_and_its_secrets(spark, corp
 
 def test_certain_spans_equal_the_plain_rules_on_tangled_text(spark, detector):
     chance = random.Random(10)
-    pieces = [*"a_@.-+ (1é\n\U0001f600", "a@b.c", "1.2.", "255.", "256", "0" * 12, "4111 1111 1111 1111", "+49 30 12345"]
+    pieces = [*"a_@.-+ (1é\n\U0001f600", "a@b.c", "1.2.", "255.", "256"]
+    pieces += ["0" * 12, "4111 1111 1111 1111", "+49 30 12345"]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(600)]
 
     for row in detector.detect(documents(spark, numbered(texts))).collect():

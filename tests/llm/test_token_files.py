@@ -17,7 +17,8 @@ from changelake.llm.queries import TOKENIZER, token_checksums
 from changelake.llm.token_files import read_token_file, read_tokens, tokenizer_file, write_tokens
 from tests.llm.corpora import documents, numbered, odd_rows
 
-FRAGMENTS = [*" \n\t\r.,'!<\u00a0\u0085\u2003\u3000\x1c\x00aZé日1", "  ", "'s", " the", "...", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*" \n\t\r.,'!<\u00a0\u0085\u2003\u3000\x1c\x00aZé日1", "  ", "'s", " the", "..."]
+FRAGMENTS += ["<|endoftext|>", "\U0001f600"]
 
 
 @pytest.fixture(scope="module")
@@ -85,8 +86,9 @@ def test_the_corpus_reads_back_as_the_tokenizer_encodes_it(spark, corpus_dir, co
 
 def test_odd_rows_make_the_round_trip_through_many_files(spark, tmp_path, tokenizer, corpus):
     rows, path = odd_rows() + corpus[:200], tmp_path / "my tokens"
+    docs = documents(spark, rows, "ids part data")
 
-    manifest = write_tokens(documents(spark, rows, "ids part data"), str(path), tokenizer_file(TOKENIZER), 70_000, 50_000)
+    manifest = write_tokens(docs, str(path), tokenizer_file(TOKENIZER), 70_000, 50_000)
     (path / "left-by-a-failed-task.tokens").write_bytes(b"half")
     stored = read_tokens(spark, str(path)).orderBy("start").collect()
 

@@ -54,7 +54,7 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     pages = small_table(spark, rows + [(url, None) for url in expected], PAGE)
 
     with spark_settings(spark, NO_BROADCASTS):
-        judged = judge_urls(pages, F.col("is_bad"), settings=TreeSettings(smoothing=2)).where("is_bad is null").collect()
+        judged = judge_urls(pages, F.col("is_bad")).where("is_bad is null").collect()
 
     assert {row.url: (row.template, row.verdict) for row in judged} == expected
 
