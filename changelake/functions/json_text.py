@@ -6,13 +6,14 @@ work. Only an irregular message is parsed again, with all values as text, and re
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
 from changelake.functions.evaluation import with_value
 from changelake.functions.values import read_as
@@ -20,18 +21,23 @@ from changelake.functions.values import read_as
 _ERROR = "error"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
-# Asked for text, ``from_json`` passes decimals through a double, so 4100000001.0 becomes 4.100000001E9.
-# Among joined texts, this matches such a printed double, and a nested value that may hold one.
+# A name that no message can supply, since it is drawn anew by each process and never written anywhere.
+_MARK = f"mark{secrets.token_hex(8)}"
+
+# Asked for text, ``from_json`` passes decimals through a double, so 4100000001.0 becomes 4.100000001E9,
+# 1e400 becomes "Infinity" and -0 becomes 0. Among joined texts, this matches such a result, and a nested
+# value that may hold one. It can be one only if the message has a number of that kind.
 _SEPARATOR = "\x1f"
-_MAYBE_RESPELLED = r"\x1f(?:-?+\d++\.\d++(?:E-?\d++)?+\x1f|[\[{][^.\x1f]*+\.)"
+_MAYBE_RESPELLED = r'\x1f(?:(?:-?+\d++\.\d++(?:E-?\d++)?+|0|"-?Infinity")\x1f|[\[{])'
+_RESPELLABLE = r"\d[.eE]|-0(?!\d)"
 
-# From the previous match: everything up to the next number with a fraction or an exponent, stepping
-# over whole strings and whole integers, and then that number.
+# From the previous match: everything up to the next -0 or number with a fraction or an exponent, stepping
+# over whole strings and other whole integers, and then that number.
 _NEXT_DECIMAL = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?+\d++(?![.eE]))*+)'
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?+\d++(?![.eE]))*+)'
     r"(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,\]}])"
 )
-_DECIMAL_MARK = "changelake-decimal:"
+_DECIMAL_MARK = f"{_MARK}:"
 
 
 def quote_decimals(text: Column) -> Column:
@@ -47,18 +53,20 @@ def unquote_decimals(text: Column) -> Column:
 def json_object_reader(value: str, schema: StructType, exact_maps: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A transform that parses the bytes in column ``value`` into two new structs, ``typed`` and ``sent``.
 
-    Both are null unless the bytes are exactly one JSON object in UTF-8. ``typed`` has ``schema``, whose
-    fields may be structs, maps of text, and whatever :func:`read_as` reads. ``sent`` is filled only for
+    Both are null unless the bytes are exactly one JSON object in UTF-8. ``typed`` has the fields of
+    ``schema``: structs, maps of text, and whatever :func:`read_as` reads. ``sent`` is filled only for
     an irregular object and holds the same fields as text. Text keeps its spelling; readers that ignore
     the values of maps save time by turning off ``exact_maps``.
     """
+    schema = StructType([*schema, StructField(_MARK, LongType())])
     text, text_schema = F.try_validate_utf8(F.col(value).cast("string")), _as_text(schema)
     first_parse, parsed = _parse(text, schema), F.col("_parsed")
 
     def both(typed: Column, sent: Column) -> Column:
         return F.struct(typed.alias("typed"), sent.alias("sent"))
 
-    is_irregular = reduce(or_, _doubts(F.get(parsed["values"], 0), schema, exact_maps), parsed[_ERROR].isNotNull())
+    doubts = _doubts(text, F.get(parsed[_MARK], 0), schema, exact_maps)
+    is_irregular = reduce(or_, doubts, parsed[_ERROR].isNotNull())
     read_again = with_value(_as_sent(text, text_schema), lambda sent: both(_convert(sent, schema, read_as), sent))
     result = F.when(is_irregular, read_again).otherwise(both(_only_value(parsed), F.lit(None).cast(text_schema)))
 
@@ -71,15 +79,18 @@ def json_object_reader(value: str, schema: StructType, exact_maps: bool = True)
 
 
 def _parse(text: Column, schema: StructType) -> Column:
-    """Parses ``text`` as the head of a list, since ``from_json`` would ignore whatever follows its first value."""
-    wrapper = StructType([StructField("values", ArrayType(schema)), StructField(_ERROR, StringType())])
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit(",null]}")), wrapper, _STRICT)
+    """Parses ``text`` as the head of a list, since ``from_json`` would ignore whatever follows its first value.
+
+    The list is named and ended by the mark, so a text that closes it early or opens another is found out.
+    """
+    wrapper = StructType([StructField(_MARK, ArrayType(schema)), StructField(_ERROR, StringType())])
+    return F.from_json(F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":1}}]}}')), wrapper, _STRICT)
 
 
 def _only_value(parsed: Column) -> Column:
-    """The head of the parsed list, if nothing but the added null follows it."""
-    values = parsed["values"]
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    """The head of the parsed list, if nothing but the added mark follows it."""
+    values = parsed[_MARK]
+    return F.when((F.size(values) == 2) & F.get(values, 1)[_MARK].isNotNull(), F.get(values, 0))
 
 
 def _as_sent(text: Column, text_schema: StructType) -> Column:
@@ -96,7 +107,7 @@ def _as_sent(text: Column, text_schema: StructType) -> Column:
     return with_value(marked, lambda value: _convert(value, text_schema, lambda leaf, _: unquote_decimals(leaf)))
 
 
-def _doubts(value: Column, schema: StructType, exact_maps: bool) -> list[Column]:
+def _doubts(text: Column, value: Column, schema: StructType, exact_maps: bool) -> list[Column]:
     """The signs that the typed parse changed a value without reporting it.
 
     All texts are tested at once, because a test for each makes generated code that is slow to compile.
@@ -104,7 +115,7 @@ def _doubts(value: Column, schema: StructType, exact_maps: bool) -> list[Column]
     maps = map(F.map_values, _fields_of_type(value, schema, MapType)) if exact_maps else ()
     texts = F.concat_ws(_SEPARATOR, F.lit(""), *_fields_of_type(value, schema, StringType), *maps, F.lit(""))
     overflows = [F.abs(number) == float("inf") for number in _fields_of_type(value, schema, DoubleType)]
-    return [*overflows, texts.rlike(_MAYBE_RESPELLED)]
+    return [*overflows, texts.rlike(_MAYBE_RESPELLED) & text.rlike(_RESPELLABLE)]
 
 
 def _fields_of_type(value: Column, data_type: DataType, wanted: type[DataType]) -> Iterator[Column]:

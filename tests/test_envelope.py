@@ -62,12 +62,23 @@ def test_large_ids_keep_every_digit_in_any_spelling(spark):
 @pytest.mark.parametrize("other_field", ['"customerid":1', '"customerid":"1"', '"customerid":1.0'])
 def test_values_in_text_fields_keep_their_json_spelling(spark, other_field):
     spellings = ["19723", "true", "1.50", "1e3", "4100000001.0", '{"rate":[1.50,"2.5"]}']
+    spellings += ["1e400", "-1e400", "-0", "0", "[-0,1e400]"]
     log = log_of(spark, "customer", [f'{{"after":{{{other_field},"lastname":{text}}}}}' for text in spellings])
 
     assert_same_rows(after_images(log, CUSTOMER).select("last_name"), zip(spellings))
     assert_same_rows(parse_envelopes(log).select("after.lastname"), zip(spellings))
 
 
+def test_a_value_cannot_close_or_imitate_what_the_parser_wraps_it_in(spark):
+    whole = '{"after":{"customerid":1}}'
+    crafted = [whole + tail for tail in (",null]} junk", ',null],"x":[1', ",{}]}", "]}", f'],"values":[{whole}')]
+    irregular = {"after": {"customerid": "2", "lastname": "changelake-decimal:Bob"}}
+
+    images = after_images(log_of(spark, "customer", [*crafted, irregular]), CUSTOMER)
+
+    assert rows_of(images.select("customer_id", "last_name")) == [(2, "changelake-decimal:Bob")]
+
+
 def test_older_field_name_counts_only_where_the_newer_was_not_sent(spark):
     images = [{}, {"price": None}, {"price": 1}, {"price": "12,50"}]
     log = log_of(spark, "product", [message("c", 0, {"productid": 1, "listprice": 9, **image}) for image in images])
