@@ -11,11 +11,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from changelake.frames import union_all
 from changelake.functions.times import HOUR, floor_div, micros, period_no, utc_month
 from changelake.jobs import job
 from changelake.operators.calendar import fill_gaps
 from changelake.operators.traffic import hourly_traffic
 from changelake.records import subscribed
+from changelake.scratch import materialize
 from changelake.sinks.lake import Lake
 from changelake.sources.datasets import read_log
 
@@ -25,6 +27,9 @@ SURPRISE = 6.0
 # A silence is an outage when the chance of so many silent hours in a row is below this.
 OUTAGE_CHANCE = 1e-6
 
+# A topic that is silent for longer is dormant, or has a stray timestamp. Such a gap says nothing of its habits.
+DORMANT_HOURS = 31 * 24
+
 _MEASURES = ("record_count", "updates", "deletes")
 _HOURS_PER_DAY = 24
 _USUAL_PERCENTILE = 0.99
@@ -34,15 +39,21 @@ def _start_of(hour_no: Column) -> Column:
     return F.timestamp_micros(hour_no * micros(HOUR))
 
 
+def _is_unstamped() -> Column:
+    """Brokers date a record that has no time at the start of 1970, or just before."""
+    return period_no("window_start", HOUR) <= 0
+
+
 def usual_traffic(traffic: DataFrame) -> DataFrame:
-    """Every hour from a topic's first to its last, with the expectation and variance of each measure.
+    """Every hour in which a topic was in use, silent or not, with the expectation and variance of each measure.
 
     The expectation is the month's level, times the topic's profiles for the hour
     of the day and the day of the week. Counts are clipped at their 99th percentile first, so that the
     very bursts to be found do not set the standard. ``silence_chance`` is how often the topic is
     silent at that hour of the day.
     """
-    hours = fill_gaps(traffic.withColumn("hour_no", period_no("window_start", HOUR)), "topic", "hour_no", _MEASURES)
+    stamped = traffic.where(~_is_unstamped()).withColumn("hour_no", period_no("window_start", HOUR))
+    hours = fill_gaps(stamped, "topic", "hour_no", _MEASURES, DORMANT_HOURS)
     hour_no = F.col("hour_no")
     topic = Window.partitionBy("topic")
     same_month = Window.partitionBy("topic", utc_month(_start_of(hour_no)))
@@ -88,7 +99,8 @@ def find_anomalies(usual: DataFrame) -> DataFrame:
 
     A ``mass_delete`` or ``bulk_update`` has far more of that operation than expected, and it makes up
     most of the hour's excess; any other large excess is a ``surge``. Their ``score`` is the peak in
-    standard deviations. That of an ``outage`` is minus the decimal logarithm of its chance.
+    standard deviations. That of an ``outage`` is minus the decimal logarithm of its chance. A ``dormant``
+    spell has neither counts nor a score.
     """
 
     def excess(name: str) -> Column:
@@ -105,11 +117,31 @@ def find_anomalies(usual: DataFrame) -> DataFrame:
     bursts = usual.withColumn("burst", burst).where("burst is not null").select("*", "burst.*")
     silences = usual.where("record_count = 0").withColumn("finding", F.lit("outage"))
     outages = _episodes(silences, -F.sum(F.log10("silence_chance"))).where(F.col("score") >= -math.log10(OUTAGE_CHANCE))
-    return _episodes(bursts, F.max("deviations")).unionByName(outages)
+    return union_all([_episodes(bursts, F.max("deviations")), outages, _dormant_spells(usual)])
+
+
+def _dormant_spells(usual: DataFrame) -> DataFrame:
+    gaps = usual.withColumn("next", F.lead("hour_no").over(Window.partitionBy("topic").orderBy("hour_no")))
+    return gaps.where("next > hour_no + 1").select(
+        "topic",
+        F.lit("dormant").alias("finding"),
+        _start_of(F.col("hour_no") + 1).alias("window_start"),
+        _start_of(F.col("next")).alias("window_end"),
+    )
+
+
+def unstamped_records(traffic: DataFrame) -> DataFrame:
+    """For each topic that has records without a time, their counts as an ``unstamped`` finding."""
+    return traffic.where(_is_unstamped()).groupBy("topic", F.lit("unstamped").alias("finding")).agg(
+        F.min("window_start").alias("window_start"),
+        _start_of(F.lit(1)).alias("window_end"),
+        *[F.sum(name).alias(name) for name in _MEASURES],
+    )
 
 
 @job
 def change_volume_anomalies(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Saves each topic's usual hourly traffic and lists the episodes that depart from it."""
-    usual = usual_traffic(hourly_traffic(subscribed(read_log(spark, data_dir))))
-    return find_anomalies(Lake.at(spark, lake_dir).table("models/usual_traffic").replace(usual))
+    traffic = materialize(hourly_traffic(subscribed(read_log(spark, data_dir))))
+    usual = Lake.at(spark, lake_dir).table("models/usual_traffic").replace(usual_traffic(traffic))
+    return union_all([find_anomalies(usual), unstamped_records(traffic)])

@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_gaps(figures: DataFrame, key: str, period: str, measures: Sequence[str]) -> DataFrame:
+def fill_gaps(
+    figures: DataFrame, key: str, period: str, measures: Sequence[str], longest: int | None = None
+) -> DataFrame:
     """Adds a row of zeros for each period between a key's first and last that has none.
 
     ``period`` is a date or a period's number. There is one row per key and period, so the window over
-    a key is bounded by the calendar.
+    a key is bounded by the calendar. A gap of more than ``longest`` periods stays open.
     """
     this = F.col(period)
     last_quiet = F.coalesce(F.lead(this).over(Window.partitionBy(key).orderBy(this)) - 1, this)
+    if longest is not None:
+        last_quiet = F.when(last_quiet <= this + longest, last_quiet).otherwise(this)
     periods = figures.withColumn("_until", last_quiet).withColumn("_period", F.explode(F.sequence(this, "_until")))
     filled = [F.when(F.col("_period") == this, F.col(name)).otherwise(0).alias(name) for name in measures]
     return periods.select(key, F.col("_period").alias(period), *filled)

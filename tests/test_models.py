@@ -11,7 +11,8 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from changelake.frames import small_table
-from changelake.models.anomalies import change_volume_anomalies, find_anomalies, usual_traffic
+from changelake.functions.times import utc
+from changelake.models.anomalies import change_volume_anomalies, find_anomalies, unstamped_records, usual_traffic
 from changelake.models.forecast import category_demand_forecast, forecast_demand
 from changelake.models.recommendations import PRIOR_PURCHASES, Recommender, product_recommendations
 from changelake.models.repeat_purchase import repeat_purchase_model, train_and_score
@@ -159,7 +160,7 @@ def test_scoring_works_in_a_session_that_has_observed_metrics(spark, small_shop)
     assert probabilities and all(0 < probability < 1 for (probability,) in probabilities)
 
 
-def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
+def test_planted_anomalies_are_found_despite_noise_and_stray_timestamps(spark):
     random, hours = np.random.default_rng(0), np.arange(24 * 90)
     level = 60 + 40 * np.sin(hours * 2 * np.pi / 24)
     inserts, updates, deletes = (random.poisson(level * share) for share in (0.6, 0.3, 0.1))
@@ -171,12 +172,16 @@ def test_planted_anomalies_are_found_and_ordinary_noise_is_not(spark):
     totals = np.column_stack([hours, inserts + updates + deletes, updates, deletes]).tolist()
     rows = [("orders", at(60 * hour), total, *kinds) for hour, total, *kinds in totals if total]
     columns = "topic string, window_start timestamp, record_count bigint, updates bigint, deletes bigint"
+    strays = [("orders", utc("1970-01-01"), 2, 0, 0), ("orders", at(-60 * 100_000), 1, 0, 0)]
+    traffic = small_table(spark, rows + strays, columns)
 
-    found = find_anomalies(usual_traffic(small_table(spark, rows, columns)))
+    found = find_anomalies(usual_traffic(traffic))
 
     planted = [("mass_delete", 500, 501), ("bulk_update", 900, 902), ("surge", 1300, 1301), ("outage", 1700, 1706)]
+    planted.append(("dormant", -99_999, 0))
     expected = [(finding, at(60 * start), at(60 * end)) for finding, start, end in planted]
     assert_same_rows(found.select("finding", "window_start", "window_end"), expected)
+    assert rows_of(unstamped_records(traffic).select("topic", "record_count")) == [("orders", 2)]
 
 
 def test_long_silences_are_outages_by_day_but_not_at_night(spark, large_shop):
