@@ -45,13 +45,12 @@ def _each_salt(salts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
-def _in_same_order(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Structs ``a`` and ``b`` of the items that share an order. A large order is spread over many tasks."""
-    salts = _salts(left, F.pow("size", 2))
-    item = F.struct("product_id", "orders", "largest")
-    spread = left.select("order_id", F.pmod(F.hash("product_id"), salts).alias("salt"), item.alias("a"))
-    replicated = right.select("order_id", _each_salt(salts).alias("salt"), item.alias("b"))
-    return spread.hint("merge").join(replicated, ["order_id", "salt"]).select("a", "b")
+def _in_same_order(left: DataFrame, right: DataFrame, item: Column, *also_on: str) -> DataFrame:
+    """The struct ``item``, as ``a`` and ``b``, of items that share an order. A large order takes many tasks."""
+    salts, on = _salts(left, F.pow("size", 2)), ["order_id", *also_on]
+    spread = left.select(*on, F.pmod(F.hash("product_id"), salts).alias("salt"), item.alias("a"))
+    replicated = right.select(*on, _each_salt(salts).alias("salt"), item.alias("b"))
+    return spread.hint("merge").join(replicated, [*on, "salt"]).select("a", "b")
 
 
 def frequent_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -62,8 +61,8 @@ def frequent_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     """
     if min_orders < 2:
         raise ValueError("A frequent pair shares at least two orders")
-    lesser = _outside_largest(items)
-    met = _in_same_order(lesser, lesser).where("a.product_id < b.product_id").groupBy("a", "b").count()
+    lesser, item = _outside_largest(items), F.struct("product_id", "orders", "largest")
+    met = _in_same_order(lesser, lesser, item).where("a.product_id < b.product_id").groupBy("a", "b").count()
     candidates = met.where(F.col("count") >= min_orders - 1).selectExpr(
         "a.product_id as product_a",
         "b.product_id as product_b",
@@ -82,18 +81,24 @@ def frequent_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
 def neighbour_counts(items: DataFrame) -> DataFrame:
     """How many other products each product shares an order with, where there are any.
 
-    These are the rest of its largest order, plus those in its other orders that the largest lacks.
+    These are the rest of its largest order, plus those in its other orders that the largest lacks. Products
+    that are in the very same orders count as one, and those with the same largest order are never paired.
     """
-    met = _in_same_order(_outside_largest(items), items).where("a.largest != b.largest")
-    others = met.selectExpr("a.product_id as centre", "a.largest.order_id", "b.product_id").distinct()
-    further = look_up(materialize(others), items.select("order_id", "product_id"), "order_id", "product_id", how="anti")
-    counts = union_all(
-        [
-            items.where("order_id = largest.order_id and size > 1").selectExpr("product_id", "size - 1 as count"),
-            further.selectExpr("centre as product_id", "1L as count"),
-        ]
-    )
-    return counts.groupBy("product_id").agg(F.sum("count").alias("neighbour_count"))
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)]
+    products = materialize(items.groupBy("product_id", "largest").agg(F.array(digests).alias("order_set")))
+    twins = products.groupBy("order_set").agg(F.min("product_id").alias("product_id"), F.count("*").alias("twins"))
+    distinct = materialize(look_up(items, twins, "product_id", how="inner"))
+
+    groups = distinct.selectExpr("order_id", "largest.order_id as group").distinct()
+    seekers = look_up(_outside_largest(distinct), groups, "order_id", how="inner").where("group != largest.order_id")
+    grouped = distinct.withColumn("group", F.col("largest.order_id"))
+    met = _in_same_order(seekers, grouped, F.struct("product_id", "order_set", "twins", "largest"), "group")
+    others = materialize(met.select("a.order_set", "a.largest.order_id", "b.product_id", "b.twins").distinct())
+    further = look_up(others, distinct.select("order_id", "product_id"), "order_id", "product_id", how="anti")
+
+    counted = look_up(products, further.groupBy("order_set").agg(F.sum("twins").alias("further")), "order_set")
+    counts = counted.selectExpr("product_id", "largest.size - 1 + coalesce(further, 0) as neighbour_count")
+    return counts.where("neighbour_count > 0")
 
 
 def page_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -52,6 +52,15 @@ def test_a_huge_order_is_counted_without_being_paired_off(spark):
     assert_same_rows(products_by_count, [(2, 1), (100_000, 2), (99_999, 99_998)])
 
 
+def test_equal_and_overlapping_huge_orders_are_not_paired_off_either(spark):
+    bounds = small_table(spark, [(1, 1, 100_000), (2, 1, 100_000), (3, 60_001, 170_000)], "id long, lo long, hi long")
+
+    counts = neighbour_counts(basket_items(bounds.selectExpr("id order_id", "explode(sequence(lo, hi)) product_id")))
+
+    products_by_count = counts.groupBy("neighbour_count").count()
+    assert_same_rows(products_by_count, [(99_999, 60_000), (169_999, 40_000), (109_999, 70_000)])
+
+
 def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
     chain = Random(0).sample(range(100, 164), 64)
     star = [(999, node) for node in range(500, 700)]
