@@ -6,16 +6,42 @@ commas, line breaks and doubled quotes. Backslashes, spaces and quotes elsewhere
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+def closes_quotes(text: str) -> bool:
+    """Whether a single text, such as a header, ends outside any quoted field."""
+    return re.fullmatch(_RECORD, text) is not None
 
 
 def leaves_quote_open(text: Column) -> Column:
     """Whether the text ends inside a quoted field."""
-    return text.contains('"') & ~text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return text.contains('"') & ~text.rlike(rf"\A{_RECORD}\z")
+
+
+def continues_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends inside it, or ends that field and opens another."""
+    return ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:"(?:,{_FIELD})*+,"{_QUOTED_TEXT})?\z')
+
+
+def closes_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends that field with its quote, and opens no other."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
+def is_self_delimiting(record: Column) -> Column:
+    """Whether a reader of lines can tell where the record ends: each quote that spans lines ends a field."""
+    field = rf'(?:"{_QUOTED_TEXT}"(?=,|\z)|"(?:[^"\n]++|"")*+"[^,\n]*+|(?!")[^,\n]*+)'
+    return ~(record.contains('"') | record.contains("\n")) | record.rlike(rf"\A{field}(?:,{field})*+\z")
 
 
 def fits_header(text: Column, width: int) -> Column:
     """Whether the text closes its quotes and has at most ``width`` fields."""
-    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z")
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{width - 1}}}+\z") if width else F.lit(False)

@@ -1,17 +1,31 @@
-"""The library's own Spark settings, which govern how work and files are divided. None affects a result."""
+"""The library's own Spark settings, which say how to read the source and how to divide work and files."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from changelake.entities import TOPIC_PREFIX
+
+SOURCE_PREFIX = "spark.changelake.topicPrefix"
+RECORDS_IN_FIELD = "spark.changelake.csvRecordsInField"
 ROWS_PER_TASK = "spark.changelake.rowsPerTask"
 NEIGHBOURING_IDS = "spark.changelake.neighbouringIds"
 
-_DEFAULTS = {ROWS_PER_TASK: "20000", NEIGHBOURING_IDS: "4096"}
+_DEFAULTS = {SOURCE_PREFIX: TOPIC_PREFIX, RECORDS_IN_FIELD: "20", ROWS_PER_TASK: "20000", NEIGHBOURING_IDS: "4096"}
 _SPLITS_PER_PARTITION = 4
 _MOST_SPLITS = 8192
 
 
+def source_prefix(spark: SparkSession) -> str:
+    """What the names of the source's topics start with."""
+    return spark.conf.get(SOURCE_PREFIX, _DEFAULTS[SOURCE_PREFIX])
+
+
+def records_in_field(spark: SparkSession) -> int:
+    """How many lines of a quoted CSV field may look like whole records before its quotes are in doubt."""
+    return int(spark.conf.get(RECORDS_IN_FIELD, _DEFAULTS[RECORDS_IN_FIELD]))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows of one key beyond which it is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, _DEFAULTS[ROWS_PER_TASK]))

@@ -2,67 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.files import Folder
-from changelake.functions.csv_text import leaves_quote_open
-from changelake.functions.partitions import place_in_partition
+from changelake.functions.csv_text import is_self_delimiting
 from changelake.scratch import new_folder
-from changelake.sources.csv_files import UNCLOSED
+from changelake.sources.csv_files import HEADER_FILE, VERBATIM
 from changelake.sources.datasets import read_table
 
-_MOST_FILES = 10_000
-
 
 def unpack_archive(files: DataFrame, records: DataFrame, target: str) -> None:
-    """Writes each archived file into the new folder ``target``, as parts that start with its header.
+    """Writes each archived file into the new folder ``target``, as a header and parts.
 
-    Every task writes its own parts, so nothing is shuffled. Records with an unclosed quote go to
-    :data:`UNCLOSED` instead, where they cannot swallow the records after them.
+    Every task writes its own parts. The archive knows where each record ends, so those whose quotes
+    leave that in doubt go to :data:`VERBATIM` instead.
     """
-    headers = files.select("file_name", "header_text").take(_MOST_FILES + 1)
-    if len(headers) > _MOST_FILES or any("/" in name for name, _ in headers):
-        raise ValueError(f"An archive lists one flat folder of at most {_MOST_FILES} files")
+    if not files.where(F.col("file_name").contains("/")).isEmpty():
+        raise ValueError("An archive lists one flat folder")
     folder = Folder(files.sparkSession, target)
-    folder.make(UNCLOSED)
-    if not headers:
-        return
-
+    folder.make(VERBATIM)
     staging = folder.new_subfolder(".")
-    lines = _with_headers(records, dict(headers)).sortWithinPartitions("unclosed", "file_no", "record_no")
-    lines.drop("record_no").write.partitionBy("unclosed", "file_no").mode("append").text(f"{folder.path}/{staging}")
-    for number, (name, header) in enumerate(headers):
-        parts, unclosed = (f"{staging}/unclosed={flag}/file_no={number}" for flag in ("false", "true"))
-        if not folder.exists(parts):
-            folder.create(f"{parts}/part-header.txt", f"{header}\n")
-        folder.move(parts, name)
-        if folder.exists(unclosed):
-            folder.move(unclosed, f"{UNCLOSED}/{name}")
-    folder.discard(staging)
 
+    text, file_key = F.col("record_text"), F.md5("file_name").alias("file_key")
+    listed = records.join(files, "file_name", "semi").withColumn("is_plain", is_self_delimiting(text))
+    line = F.when(F.col("is_plain"), text).otherwise(F.to_json(F.struct(text.alias("text"))))
+    lines = listed.dropna(subset="record_text").select("is_plain", file_key, "record_no", line.alias("line"))
+    writer = lines.sortWithinPartitions("is_plain", "file_key", "record_no").drop("record_no").write
+    writer.partitionBy("is_plain", "file_key").mode("append").text(f"{folder.path}/{staging}")
 
-def _with_headers(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The records as lines, and for every task and file one header line, which has no ``record_no``."""
-
-    def line(*values: Column) -> Column:
-        return F.struct(*values).cast("struct<unclosed boolean, file_no int, record_no bigint, text string>")
-
-    text, unclosed = F.col("record_text"), F.col("unclosed")
-    placed = records.where(F.col("file_name").isin(*headers)).withColumns(
-        {
-            "file_no": F.array_position(F.lit(list(headers)), F.col("file_name")) - 1,
-            "unclosed": leaves_quote_open(text),
-            "is_first": place_in_partition() == 0,
-        }
-    )
-    written = F.when(unclosed, F.to_json(F.struct(text.alias("bad_text")))).otherwise(text)
-    own_line = F.array(line(unclosed, F.col("file_no"), F.col("record_no"), written))
-    header_texts = F.lit(list(headers.values()))
-    header_lines = F.transform(header_texts, lambda header, number: line(F.lit(False), number, F.lit(None), header))
-    return placed.select(F.inline(F.when(F.col("is_first"), F.concat(header_lines, own_line)).otherwise(own_line)))
+    for name, header, key in files.select("file_name", "header_text", file_key).toLocalIterator():
+        parts, verbatim = (f"{staging}/is_plain={flag}/file_key={key}" for flag in ("true", "false"))
+        folder.create(f"{parts}/{HEADER_FILE}", header)
+        folder.move(parts, name)
+        if folder.exists(verbatim):
+            folder.move(verbatim, f"{VERBATIM}/{name}")
+    folder.discard(staging)
 
 
 def export_folder(spark: SparkSession, data_dir: str, only: str | None = None) -> str:

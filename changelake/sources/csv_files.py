@@ -1,6 +1,7 @@
 """Reads CSV exports in parallel, even where quoted fields hold line breaks.
 
-An export is one UTF-8 file with a header, or a folder of parts that each start with that header.
+An export is one UTF-8 file with a header, or a folder of parts. Either each part starts with the
+header, or the folder has it in a file of its own, ``_header``.
 """
 
 from __future__ import annotations
@@ -8,32 +9,30 @@ from __future__ import annotations
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.files import Folder, literal_path
 from changelake.frames import union_all
-from changelake.functions.csv_text import fits_header, leaves_quote_open
+from changelake.functions.csv_text import closes_quotes, fits_header
 from changelake.functions.names import safe_name
-from changelake.operators.ordered import Ordered, last_known, max_before, running_count
 from changelake.scratch import materialize
 from changelake.sinks.tables import Table
+from changelake.sources.csv_lines import block_starts, joined_records, quote_flags
 
 EXTENSION = ".csv"
 
-# An optional subfolder that holds, under an export's name and as JSON lines, its records with an unclosed quote.
-UNCLOSED = "_unclosed"
+# An optional subfolder that holds, under an export's name and as JSON lines, records whose ends
+# are known but cannot be told from their quotes.
+VERBATIM = "_verbatim"
+HEADER_FILE = "_header"
 
 # The spellings of a missing value, quoted or not.
 MISSING_VALUES = ("", "NA", "N/A", "NULL", "null", "NaN")
 
-# A quote still open after this many lines was never closed. The lines so far are one bad record, and
-# each later line is a record of its own, so that a stray quote cannot pull a whole file into one row.
-LONGEST_RECORD_LINES = 100_000
-
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_PLACE = ("part", "block", "line")
+_LONGEST_HEADER_LINES = 100
 
 
 @dataclass(frozen=True)
@@ -73,11 +72,10 @@ def export_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_export(spark: SparkSession, folder: str, file_name: str) -> CsvExport:
-    """Reads one export as text columns.
+    """Reads one export as text columns. It is scanned and parsed once, into the shared folder.
 
-    Spark's CSV reader splits a file over many tasks only if every line is a record; its multi-line
-    mode reads a whole file in one task. So one pass first checks the lines. If they are all records,
-    the CSV reader takes over. Otherwise lines are joined into records by :func:`_join_lines`.
+    Spark's CSV reader needs a whole file in one task if quoted fields may hold line breaks. Here every line
+    is first parsed as a record. Only if some leave a quote open are these joined with their neighbours.
     """
     path = literal_path(f"{folder}/{file_name}")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -86,24 +84,30 @@ def read_export(spark: SparkSession, folder: str, file_name: str) -> CsvExport:
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
     )
-    first_line, needs_joining = lines.agg(_first_text(), F.bool_or(_misleads_csv_reader(F.col("text")))).first()
-    if first_line is None:
-        raise ValueError(f"{file_name} has no header")
-    header, records = _read_joined(lines) if needs_joining else _read_plain(spark, path, first_line)
-    present = {name: F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)) for name in _field_columns(header)}
-    bad_text = F.when(~fits_header(F.col("text"), len(header)), F.col("text"))
-    judged = records.withColumns({**present, "bad_text": bad_text}).drop("text")
-    unclosed = Table(spark, f"{folder}/{UNCLOSED}/{file_name}", StructType.fromDDL("bad_text string"), format="json")
-    return CsvExport(file_name, header, union_all([judged, unclosed.read()]))
-
-
-def _first_text() -> Column:
-    return F.min_by("text", F.struct(*_PLACE))
-
-
-def _misleads_csv_reader(line: Column) -> Column:
-    """Besides cutting quoted line breaks, the reader drops lines of spaces and ends one at a lone CR."""
-    return leaves_quote_open(line) | line.rlike(r"\A(?!\r\z)[\x00-\x20]++\z|\r(?!\z)")
+    header_apart = Folder(spark, folder).text(f"{file_name}/{HEADER_FILE}")
+    header = _split_header(_first_record(lines, file_name) if header_apart is None else header_apart)
+    columns = [*_field_columns(header), "bad_text"]
+    lines = materialize(_parse(lines.withColumns(quote_flags(F.col("text"))), header))
+
+    records = lines
+    if not lines.where("opens").isEmpty():
+        joined = materialize(_parse(joined_records(lines, len(header)), header))
+        whole = lines.join(materialize(joined.select(F.explode("lines").alias("line"))), "line", "anti")
+        records = union_all([whole, joined.withColumn("line", F.col("lines")[0])])
+    if header_apart is None:
+        header_lines = block_starts(lines.where("block = 0")).select(F.col("first_line").alias("line"))
+        records = records.join(materialize(header_lines), "line", "anti")
+    verbatim = Table(spark, f"{folder}/{VERBATIM}/{file_name}", StructType.fromDDL("text string"), format="json")
+    records = union_all([records, _parse(verbatim.read(), header)])
+    return CsvExport(file_name, header, records.where("not is_blank").select(columns))
+
+
+def _first_record(lines: DataFrame, file_name: str) -> str:
+    first_lines = [text for (text,) in lines.where("block = 0").select("text").take(_LONGEST_HEADER_LINES)]
+    for count in range(1, len(first_lines) + 1):
+        if closes_quotes(text := "\n".join(first_lines[:count])):
+            return text
+    raise ValueError(f"{file_name} has no header, or one with an unclosed quote")
 
 
 def _split_header(text: str) -> tuple[str, ...]:
@@ -114,46 +118,11 @@ def _field_columns(header: tuple[str, ...]) -> list[str]:
     return [f"c{number}" for number in range(len(header))]
 
 
-def _text_schema(columns: list[str]) -> str:
-    return ", ".join(f"{name} string" for name in columns)
-
-
-def _read_plain(spark: SparkSession, path: str, first_line: str) -> tuple[tuple[str, ...], DataFrame]:
-    header = _split_header(first_line)
-    # The reader hands over the raw text of just those records whose width is not the header's.
-    reader = spark.read.schema(_text_schema([*_field_columns(header), "text"])).options(
-        header=True, recursiveFileLookup=True, columnNameOfCorruptRecord="text", columnPruning=False, **_DIALECT
-    )
-    return header, reader.csv(path)
-
-
-def _read_joined(lines: DataFrame) -> tuple[tuple[str, ...], DataFrame]:
-    records = materialize(_join_lines(lines))
-    header = _split_header(records.where("first_line_no = 1").agg(F.min_by("text", "part")).first()[0])
-    fields = F.from_csv("text", _text_schema(_field_columns(header)), _DIALECT)
-    return header, records.where("first_line_no > 1 and text != ''").select(F.inline(F.array(fields)), "text")
-
-
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Joins the lines of each part into records, without reading a part from start to end in one task.
-
-    Each line is judged on its own under both assumptions, that it starts inside a quoted field and
-    that it does not. Then it either keeps the state it finds, flips it, or settles it whatever came
-    before. The true state at a line follows from the last settling line and the flips since.
-    """
-    text = F.col("text")
-    judged = lines.withColumns(
-        {"opens": leaves_quote_open(text), "stays_open": leaves_quote_open(F.concat(F.lit('"'), text))}
-    )
-    flips = F.col("opens") & ~F.col("stays_open")
-    ordered = Ordered.by(materialize(judged), _PLACE[:1], _PLACE[1:])
-    ordered = ordered.annotate(line_no=running_count(), flip_count=running_count(flips))
-
-    settled_state = F.struct("line_no", (F.col("opens").cast("int") + F.col("flip_count")).alias("parity"))
-    ordered = ordered.annotate(settled=max_before(F.when(F.col("opens") == F.col("stays_open"), settled_state)))
-    parity = F.coalesce("settled.parity", F.lit(0)) + F.col("flip_count") - flips.cast("int")
-    placed = ordered.annotate(start=last_known(F.when(parity % 2 == 0, F.col("line_no")))).rows
-
-    first_line_no = F.expr(f"if(line_no - start < {LONGEST_RECORD_LINES}, start, line_no)").alias("first_line_no")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n")
-    return placed.groupBy("part", first_line_no).agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
+def _parse(records: DataFrame, header: tuple[str, ...]) -> DataFrame:
+    """Adds the fields of each ``text``, ``bad_text`` and ``is_blank``."""
+    text, names = F.col("text"), _field_columns(header)
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    fields = F.from_csv(text, ", ".join(f"{name} string" for name in names), _DIALECT)
+    present = {name: F.when(~F.col(name).isin(*MISSING_VALUES), F.col(name)) for name in names}
+    verdict = {"bad_text": F.when(~fits_header(text, len(header)), text), "is_blank": text == ""}
+    return records.select("*", F.inline_outer(F.array(fields))).withColumns(present | verdict)

@@ -8,6 +8,7 @@ import pytest
 from changelake.frames import small_table
 from changelake.plans.ingest import load_csv_folder
 from changelake.plans.inspection import csv_scan_inferred
+from changelake.settings import RECORDS_IN_FIELD
 from changelake.sinks.database import FolderDatabase
 from changelake.sources.csv_archive import unpack_archive
 from changelake.sources.csv_files import read_export
@@ -46,6 +47,49 @@ def test_a_file_split_over_tasks_reads_back_as_written(spark, tmp_path, as_if_la
         assert_same_rows(export.good_rows(), [tuple(value or None for value in row) for row in rows])
 
 
+def read_text(spark, folder, text, split_bytes=1 << 20):
+    (folder / "notes.csv").write_text(text)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return read_export(spark, str(folder), "notes.csv")
+
+
+@pytest.mark.parametrize("count", [1000, 150_000])
+def test_a_stray_quote_costs_one_record_in_a_file_of_any_size(spark, tmp_path, count):
+    lines = [f'{n},"stray' if n == 5 else f"{n},fine" for n in range(count)]
+
+    export = read_text(spark, tmp_path, "\n".join(["id,note", *lines]))
+
+    assert export.good_rows().where("c1 = 'fine'").count() == count - 1
+    assert rows_of(export.bad_records().select("bad_text")) == [('5,"stray',)]
+
+
+def test_fields_of_several_lines_survive_among_stray_quotes(spark, tmp_path, as_if_large):
+    notes = {"plain": "plain", '"a, b"': "a, b", '"one\n\n""two""\n"': 'one\n\n"two"\n', '""': None, '5" cd': '5" cd'}
+    written = Random(1).choices([*notes, '"stray'], k=400)
+    text = "".join(f"{n},{note}\n" for n, note in enumerate(written))
+
+    export = read_text(spark, tmp_path, f'id,"the\nnote"\n{text}', split_bytes=500)
+
+    assert export.header == ("id", "the\nnote")
+    assert_same_rows(export.good_rows(), [(str(n), notes[note]) for n, note in enumerate(written) if note in notes])
+    assert export.bad_records().count() == written.count('"stray')
+
+
+def test_two_stray_quotes_that_may_be_one_field_fail_rather_than_hide_records(spark, tmp_path):
+    text = "\n".join(["id,note", '0,"stray', *(f"{n},fine" for n in range(1, 99)), '99,twelve inches, or 12"'])
+
+    with pytest.raises(ValueError, match="line 2 .* look like records"):
+        read_text(spark, tmp_path, text)
+    with spark_settings(spark, {RECORDS_IN_FIELD: "100"}):
+        assert read_text(spark, tmp_path, text).good_rows().count() == 1
+
+
+def test_an_export_is_not_read_again_once_it_is_parsed(spark, tmp_path):
+    export = read_text(spark, tmp_path, 'id,note\n1,"two\nlines"\n2,one line\n')
+
+    assert not any(name.endswith(".csv") for name in export.records.inputFiles())
+
+
 @pytest.mark.parametrize("name", ["a.csv", "_a.csv", ".csv", "10:30.csv", "a=b %41 {*}.csv"])
 def test_an_archive_full_of_unclosed_quotes_unpacks_into_few_files_and_loses_nothing(spark, tmp_path, name):
     texts = [f'{n},"open\nend' if n % 3 == 0 else f"{n},fine" for n in range(300)]
@@ -58,7 +102,7 @@ def test_an_archive_full_of_unclosed_quotes_unpacks_into_few_files_and_loses_not
     export = read_export(spark, str(tmp_path), name)
     assert len(data_files(tmp_path)) == 4
     assert_same_rows(export.good_rows(), [(str(n), "fine") for n in range(300) if n % 3])
-    assert_same_rows(export.bad_records(), [(None, None, text) for text in texts[::3]])
+    assert_same_rows(export.bad_records().select("bad_text"), [(text,) for text in texts[::3]])
 
 
 def test_folder_load_takes_three_files_and_sets_bad_records_aside(spark, tmp_path, load, database):
