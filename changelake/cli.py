@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SHIPMENT, SUBSCRIPTION, TOPIC_PREFIX
+from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SHIPMENT, TOPIC_PREFIX
 from changelake.functions.times import utc
 from changelake.jobs import Job, all_jobs
 from changelake.plans.compaction import compact_bronze, compact_layers
@@ -22,8 +22,10 @@ from changelake.plans.retention import apply_retention, purge_deleted
 from changelake.plans.state import backfill_entity
 from changelake.scratch import scratch_scope
 from changelake.session import build_session
+from changelake.settings import SOURCE_PREFIX, source_prefix
 from changelake.sinks.database import Database, FolderDatabase, JdbcDatabase
 from changelake.sinks.lake import Lake
+from changelake.sinks.versions import expired_folders
 from changelake.streaming.base import StreamJob
 from changelake.streaming.category_sales import CategorySales
 from changelake.streaming.change_rate import ChangeRate
@@ -80,7 +82,10 @@ def _database(spark: SparkSession, location: str, args: Namespace) -> Database:
 
 
 def _source_tables(database: Database) -> dict[str, DataFrame]:
-    return {entity.name: database.read(entity.name) for entity in ENTITIES}
+    names = database.table_names()
+    if not names:
+        raise FileNotFoundError("The database has no tables")
+    return {name: database.read(name) for name in names}
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> None:
@@ -90,19 +95,19 @@ def _load_csv(spark: SparkSession, args: Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Publishes the source tables as messages: all rows, or the changes since an earlier dump."""
+    """Publishes all source tables as messages: all rows, or the changes since an earlier dump."""
     tables, captured_at = _source_tables(_database(spark, args.database, args)), args.at or datetime.now(UTC)
     if args.since:
         earlier = _source_tables(_database(spark, args.since, args))
-        publish_changes(earlier, tables, args.target, captured_at, args.topic_prefix)
+        publish_changes(earlier, tables, args.target, captured_at, source_prefix(spark), list(DECLARED.values()))
     else:
-        publish_snapshot(tables, args.target, captured_at, args.topic_prefix)
+        publish_snapshot(tables, args.target, captured_at, source_prefix(spark))
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Publishes the changes that the lake lacks to agree with a dump of the source tables."""
-    dump = _source_tables(_database(spark, args.database, args))
-    corrections = publish_corrections(_filled_lake(spark, args).records(), dump, args.target, args.at)
+    dump, lake = _source_tables(_database(spark, args.database, args)), _filled_lake(spark, args)
+    corrections = publish_corrections(lake.records(), dump, args.target, args.at, prefix=lake.topic_prefix)
     print(f"Published {corrections.count()} corrections")
 
 
@@ -153,6 +158,12 @@ def _purge(spark: SparkSession, args: Namespace) -> None:
         print(f"{erasure.table_name}: removed {erasure.rows_removed} rows of {erasure.ids_removed} customers")
 
 
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    """Lists the folders of old table versions that earlier runs of the streams have left behind."""
+    for folder in expired_folders(spark, args.lake):
+        print(folder)
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Runs one of the ready-made jobs on a dataset or on a lake's Bronze table."""
     result = all_jobs()[args.job](spark, args.data, **args.parameters)
@@ -163,10 +174,10 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def job_parameters(job: Job, texts: Mapping[str, str]) -> dict[str, object]:
-    """Reads a job's optional parameters from text, each as the type of its default."""
+    """Reads a job's optional parameters from text, each as the type it is declared with."""
     optional = list(inspect.signature(job).parameters.values())[2:]
-    readers = {datetime: utc, date: date.fromisoformat, int: int, float: float}
-    known = {parameter.name: readers.get(type(parameter.default), str) for parameter in optional}
+    readers = {"datetime": utc, "date": date.fromisoformat, "int": int, "float": float}
+    known = {parameter.name: readers.get(parameter.annotation.removesuffix(" | None"), str) for parameter in optional}
     unknown = sorted(set(texts) - set(known))
     if unknown:
         raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}; it takes {sorted(known) or 'none'}")
@@ -185,10 +196,11 @@ def _parser() -> ArgumentParser:
     session = ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, if spark-submit does not set one")
     session.add_argument("--conf", help="a Spark setting", **pairs)
+    session.add_argument("--topic-prefix", help=f"what the source's topics start with (default: {TOPIC_PREFIX})")
     lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root of the lake")
-    lake.add_argument("--format", default="parquet", help="format of the lake's tables (default: parquet)")
-    lake.add_argument("--subscription", default=SUBSCRIPTION, help="regular expression for the topics that feed it")
+    lake.add_argument("--format", default="parquet", help="format of Bronze, Silver and Gold (default: parquet)")
+    lake.add_argument("--subscription", help="regular expression for its topics (default: all under the prefix)")
     database = ArgumentParser(add_help=False)
     database.add_argument("--database", required=True, help="JDBC URL, or a folder of Parquet tables")
     database.add_argument("--jdbc-option", help="an option of Spark's JDBC source", **pairs)
@@ -209,13 +221,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("--declared-types", action="store_true", help="use the entities' types instead of inferred ones")
 
     publish = add("publish", _publish, database)
-    publish.add_argument("--target", required=True, help="folder that the change stream reads")
+    publish.add_argument("--target", required=True, help="kafka://host:port, or a folder that the stream reads")
     publish.add_argument("--since", help="an earlier dump of the database")
     publish.add_argument("--at", type=utc, help="time of the changes (default: now)")
-    publish.add_argument("--topic-prefix", default=TOPIC_PREFIX)
 
     correct = add("correct", _correct, database, lake)
-    correct.add_argument("--target", required=True, help="folder that the change stream reads")
+    correct.add_argument("--target", required=True, help="kafka://host:port, or a folder that the stream reads")
     correct.add_argument("--at", type=utc, required=True, help="when the dump was taken")
 
     add("deploy", _deploy, database, lake).add_argument("folder")
@@ -225,7 +236,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--source", required=True, help="kafka://host:port, or a folder of record files")
     stream.add_argument("--option", help="an option of the source, such as maxOffsetsPerTrigger", **pairs)
     stream.add_argument("--checkpoint", help="checkpoint folder (default: in the lake)")
-    stream.add_argument("--every", default="0 seconds", help="time between batches, such as '1 minute'")
+    stream.add_argument("--every", default="10 seconds", help="time between batches (default: 10 seconds)")
     stream.add_argument("--once", action="store_true", help="stop after what has arrived so far")
 
     add("replay", _replay, lake)
@@ -234,6 +245,7 @@ def _parser() -> ArgumentParser:
     add("compact", _compact, lake)
     add("retain", _retain, lake).add_argument("--cutoff", type=utc, required=True, help="keep all records from here on")
     add("purge", _purge, lake)
+    add("expired", _expired, lake)
 
     run = add("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
@@ -257,6 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("changelake").setLevel(logging.INFO)
-    spark = build_session(args.master, dict(args.conf))
+    prefix = {SOURCE_PREFIX: args.topic_prefix} if args.topic_prefix else {}
+    spark = build_session(args.master, dict(args.conf) | prefix)
     with scratch_scope(spark):
         args.command(spark, args)

@@ -99,6 +99,10 @@ class Entity:
         """The field that fills ``column``."""
         return self.fields[self.columns.index(column)]
 
+    def under(self, prefix: str) -> Entity:
+        """This entity as a connector with another topic prefix publishes it."""
+        return replace(self, topic=topic_of(self.name, prefix)) if self.topic == topic_of(self.name) else self
+
     def only(self, *columns: str) -> Entity:
         """This entity with just its key and ``columns``.
 

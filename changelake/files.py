@@ -47,6 +47,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
+    def is_folder(self, name: str = "") -> bool:
+        return self._fs.isDirectory(self._at(name))
+
     def size(self, name: str = "") -> int:
         """The bytes in a file, or in all files under a folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

@@ -23,6 +23,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def earlier(moment: Column | str, span: timedelta) -> Column:
+    """The moment exactly ``span`` before, whatever the clocks of the session's zone do meanwhile."""
+    return F.timestamp_micros(F.unix_micros(moment) - micros(span))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Integer division towards minus infinity that stays exact beyond the range of a double."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")

@@ -51,12 +51,16 @@ def diff_events(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame
     The tables need no real key: rows with a null in ``key`` are ignored, and of rows that share one
     the greatest counts. One aggregation settles that and pairs the dumps, so there is no join. Their
     other columns may differ in number and type, as those inferred from two exports do.
+
+    Without a ``key`` a row is known by all its values, so an edit is a delete and an insert.
     """
-    sides = [
-        finite_numbers(rows).dropna(subset=key).select(*key, F.struct(*rows.columns).alias(image))
-        for image, rows in (("before", old), ("after", new))
-    ]
-    paired = union_all(sides).groupBy(*key).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+    def side(rows: DataFrame, image: str) -> DataFrame:
+        row = F.struct(*rows.columns).alias(image)
+        return rows.dropna(subset=key).select(*key, row) if key else rows.select(F.to_json(row).alias("_values"), row)
+
+    sides = union_all([side(finite_numbers(old), "before"), side(finite_numbers(new), "after")])
+    paired = sides.groupBy(*key or ["_values"]).agg(F.max("before").alias("before"), F.max("after").alias("after"))
     op = "case when before is null then 'c' when after is null then 'd' else 'u' end as op"
     differences = [_differs(column, old, new) for column in dict.fromkeys(old.columns + new.columns)]
     return paired.where(reduce(or_, differences)).selectExpr(op, "before", "after")

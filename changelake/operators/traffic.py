@@ -1,4 +1,4 @@
-"""Counts the traffic on each topic, in batches and streams alike."""
+"""Counts the traffic on each topic."""
 
 from __future__ import annotations
 
@@ -14,11 +14,11 @@ _OPERATIONS = {"r": "snapshot_reads", "c": "inserts", "u": "updates", "d": "dele
 TRAFFIC_COUNTS = ("record_count", *_OPERATIONS.values(), "tombstones", "other_records", "value_bytes")
 
 
-def hourly_traffic(records: DataFrame, *also_by: str) -> DataFrame:
+def hourly_traffic(records: DataFrame) -> DataFrame:
     """:data:`TRAFFIC_COUNTS` per ``topic`` and hour of arrival (``window_start``). Copies count."""
     op, is_tombstone = F.col("op"), F.col("record_value").isNull()
     hours = parse_envelopes(records, mapped_fields()).withColumn("window_start", utc_hour("record_ts"))
-    return hours.groupBy("topic", "window_start", *also_by).agg(
+    return hours.groupBy("topic", "window_start").agg(
         F.count("*").alias("record_count"),
         *[F.count_if(op == code).alias(name) for code, name in _OPERATIONS.items()],
         F.count_if(is_tombstone).alias("tombstones"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changelake.entities import ORDER_LINE
@@ -36,21 +38,27 @@ def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def silver_customer(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_customer(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, processed_at: datetime | None = None
+) -> DataFrame:
     """Appends the typed customer images to Silver."""
-    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_CUSTOMER, read_log(spark, data_dir))
+    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_CUSTOMER, read_log(spark, data_dir), processed_at)
 
 
 @job
-def silver_product(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_product(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, processed_at: datetime | None = None
+) -> DataFrame:
     """Appends the typed product images, in either field spelling, to Silver."""
-    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_PRODUCT, read_log(spark, data_dir))
+    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_PRODUCT, read_log(spark, data_dir), processed_at)
 
 
 @job
-def silver_salesorder(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_salesorder(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, processed_at: datetime | None = None
+) -> DataFrame:
     """Appends the typed order-line images to Silver."""
-    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_SALESORDER, read_log(spark, data_dir))
+    return Lake.at(spark, lake_dir).append_layer(layers.SILVER_SALESORDER, read_log(spark, data_dir), processed_at)
 
 
 @job

@@ -1,4 +1,4 @@
-"""Publishes source tables as change messages into a folder that the change stream reads."""
+"""Publishes source tables as change messages to a Kafka cluster, or into a folder that the change stream reads."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from changelake.operators.envelope import mapped_fields, parse_envelopes
 from changelake.records import RECORD_SCHEMA
 from changelake.sinks.lake import Lake
 from changelake.sinks.tables import Table
+from changelake.sources.change_stream import KAFKA_SCHEME
 from changelake.sources.datasets import DUMP_TIME, as_lake_rows, read_dump, read_log
 
 
@@ -26,14 +27,29 @@ def _next_offset(records: DataFrame) -> int:
 
 
 def _publish(
-    events: Mapping[str, DataFrame], target: str, captured_at: datetime, prefix: str, least_offset: int = 0
+    events: Mapping[str, DataFrame], target: str, captured_at: datetime, prefix: str, beside: DataFrame | None = None
 ) -> DataFrame:
-    """Appends each table's events above all offsets used so far, and reads the new records back."""
+    """Sends each table's events to ``kafka://host:port``, or appends them to a folder. Returns the new records.
+
+    A broker numbers the records anew. In a folder they come above all offsets used so far. Records that
+    will lie ``beside`` another log also come above that, in negative partitions, which no broker has.
+    """
+
+    def encoded(first_offset: int) -> DataFrame:
+        return union_all(encode_events(rows, name, captured_at, prefix, first_offset) for name, rows in events.items())
+
+    if target.startswith(KAFKA_SCHEME):
+        writer = encoded(0).selectExpr("topic", "record_key as key", "record_value as value").write.format("kafka")
+        writer.options(**{"kafka.bootstrap.servers": target.removeprefix(KAFKA_SCHEME)}).save()
+        return encoded(0)
+
     messages = Table(next(iter(events.values())).sparkSession, target, RECORD_SCHEMA)
-    first_offset = max(least_offset, _next_offset(messages.read()))
-    messages.append(
-        union_all(encode_events(rows, table, captured_at, prefix, first_offset) for table, rows in events.items())
-    )
+    first_offset = _next_offset(messages.read())
+    if beside is None:
+        messages.append(encoded(first_offset))
+    else:
+        first_offset = max(first_offset, _next_offset(beside))
+        messages.append(encoded(first_offset).withColumn("partition_no", -1 - F.col("partition_no")))
     return messages.read().where(F.col("record_offset") >= first_offset)
 
 
@@ -52,8 +68,15 @@ def publish_changes(
     prefix: str = TOPIC_PREFIX,
     entities: Sequence[Entity] = ENTITIES,
 ) -> DataFrame:
-    """Publishes the inserts, updates and deletes between two dumps of the tables. Returns the records."""
-    events = {entity.name: diff_events(old[entity.name], new[entity.name], entity.source_key) for entity in entities}
+    """Publishes the inserts, updates and deletes between two dumps of the tables. Returns the records.
+
+    A table that one dump lacks is empty there. One that is not among ``entities`` has no key.
+    """
+    keys = {entity.name: entity.source_key for entity in entities}
+    events = {
+        name: diff_events(old.get(name, rows.limit(0)), new.get(name, rows.limit(0)), keys.get(name, []))
+        for name, rows in {**old, **new}.items()
+    }
     return _publish(events, target, captured_at, prefix)
 
 
@@ -63,6 +86,7 @@ def publish_corrections(
     target: str,
     dumped_at: datetime,
     entities: Sequence[Entity] = ENTITIES,
+    prefix: str = TOPIC_PREFIX,
 ) -> DataFrame:
     """Publishes the changes that a log lacks to agree with a dump, which heals it without a new snapshot.
 
@@ -72,12 +96,12 @@ def publish_corrections(
 
     def corrections(entity: Entity) -> DataFrame:
         names = {field.column: field.name for field in entity.fields}
-        known = state_as_of(records, entity, dumped_at).drop("changed_at")
+        known = state_as_of(records, entity.under(prefix), dumped_at).drop("changed_at")
         actual = as_lake_rows(dump[entity.name], entity)
         return diff_events(known.withColumnsRenamed(names), actual.withColumnsRenamed(names), entity.source_key)
 
     events = {entity.name: corrections(entity) for entity in entities}
-    return _publish(events, target, dumped_at, TOPIC_PREFIX, _next_offset(records))
+    return _publish(events, target, dumped_at, prefix, beside=records)
 
 
 def _describe_changes(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.records import split_by_arrival
 from changelake.scratch import materialize
-from changelake.sinks.lake import PLACE, Lake, in_batches
+from changelake.sinks.lake import LINEAGE, Lake, Segment, in_batches
 from changelake.sources.datasets import read_log
 
 # Replayed rows lie apart from all batches, so compacting the next ones does not rewrite them.
@@ -24,16 +25,19 @@ _REPLAYED_ERA = -1
 def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     """Replaces all Silver and Gold tables with what the records in Bronze give, parsing them once.
 
-    Stop the stream meanwhile. Its checkpoint stays valid.
+    No table is replaced before all are staged. Stop the stream meanwhile. Its checkpoint stays valid.
     """
     lake.recover()
     bronze = lake.regrouped(lake.bronze.read(), era=F.lit(_REPLAYED_ERA), segment=F.lit("replayed"))
-    images = materialize(typed_images(bronze, lake.layout, keep=PLACE))
+    images = materialize(typed_images(bronze, lake.layout, keep=LINEAGE))
 
-    def rebuild(table: LayerTable) -> None:
-        lake.layer(table).replace(table.project(images, processed_at, keep=PLACE))
+    with ExitStack() as rewrites:
+        staged = {table.name: rewrites.enter_context(lake.layer(table).rewriting()) for table in lake.layout}
 
-    side_by_side(lake.spark, rebuild, lake.layout)
+        def rebuild(table: LayerTable) -> None:
+            staged[table.name].append(table.project(images, processed_at, keep=LINEAGE))
+
+        side_by_side(lake.spark, rebuild, lake.layout)
     lake.batches.mark_restored(lake.restorable_gaps())
 
 
@@ -48,11 +52,13 @@ def restore_gaps(lake: Lake, processed_at: datetime | None = None) -> list[int]:
     if not lacking:
         return []
     records = lake.bronze.read().where(in_batches(gaps))
-    images = materialize(typed_images(records, lacking, keep=PLACE))
+    images = materialize(typed_images(records, lacking, keep=LINEAGE))
 
     def restore(table: LayerTable) -> None:
-        lost = images.where(in_batches(batch_id for batch_id, missing in gaps.items() if table.name in missing))
-        lake.layer(table).replace_partitions(table.project(lost, processed_at, keep=PLACE))
+        for batch_id, missing in gaps.items():
+            lost = table.project(images.where(F.col("batch_id") == batch_id), processed_at)
+            if table.name in missing and not lost.isEmpty():
+                Segment.of_batch(batch_id).write(lake.layer(table), lost)
 
     side_by_side(lake.spark, restore, lacking)
     lake.batches.mark_restored(gaps)

@@ -21,7 +21,7 @@ from changelake.jobs import job
 from changelake.operators.changes import CHANGE_ORDER, ROW_KEY, classify, latest_changes, read_changes
 from changelake.operators.joins import look_up
 from changelake.operators.layers import DIM_CUSTOMER, SILVER_CUSTOMER, LayerTable
-from changelake.records import RECORD_COLUMNS, RECORD_IDENTITY, route
+from changelake.records import RECORD_IDENTITY, route
 from changelake.scratch import cached, materialize
 from changelake.sinks.lake import BRONZE, PLACE, Lake
 from changelake.sinks.tables import Table
@@ -39,14 +39,28 @@ def apply_retention(lake: Lake, cutoff: datetime, entities: Sequence[Entity] = E
 
     A last change stays even if it is a delete, so that a late upsert cannot revive the row. Topics
     without an entity stay in full, since nothing is known about their keys.
+
+    What stays is decided on the records' identities, and only the partitions that lose rows are rewritten.
     """
     lake.recover()
-    records = lake.regrouped(lake.bronze.read(), segment=F.lit("retained"))
+    entities, identity, records = list(map(lake.entity, entities)), list(RECORD_IDENTITY), lake.bronze.read()
     shrinks = (F.col("record_ts") < cutoff) & F.col("topic").isin([entity.topic for entity in entities])
-    last = F.max_by(F.struct(*records.columns), F.struct(*CHANGE_ORDER)).alias("record")
-    latest = read_changes(records.where(shrinks), *keys_only(entities)).groupBy(*ROW_KEY).agg(last).select("record.*")
-    whole = records.where(~shrinks).groupBy(*RECORD_COLUMNS).agg(F.min(F.struct(*PLACE)).alias("place"))
-    lake.bronze.rewrite(latest.unionByName(whole.select(*RECORD_COLUMNS, "place.*")))
+    home = F.struct(*identity, *PLACE)
+
+    # A record that competes with other changes or with its own copies stays in just one partition, its home.
+    by_row = read_changes(records.where(shrinks), *keys_only(entities)).groupBy(*ROW_KEY)
+    latest = by_row.agg(F.max(F.struct(*CHANGE_ORDER, home.alias("home")))["home"].alias("home"))
+    copied = records.where(~shrinks).groupBy(identity).agg(F.max(home).alias("home"), F.count("*").alias("copies"))
+    homes = materialize(latest.select("home.*").union(copied.where("copies > 1").select("home.*")))
+
+    def survivors(rows: DataFrame) -> DataFrame:
+        alone = rows.where(~shrinks).join(homes, identity, "anti")
+        return alone.unionByName(rows.join(homes, homes.columns, "semi").dropDuplicates(identity))
+
+    narrow, partition = records.select(*identity, *PLACE, "record_ts"), lake.bronze.partition_by
+    losing = narrow.groupBy(*partition).count().subtract(survivors(narrow).groupBy(*partition).count())
+    if folders := lake.bronze.folders_of(losing):
+        lake.bronze.rewrite(survivors(lake.bronze.read_folders(folders)), folders=folders)
 
 
 @dataclass(frozen=True)
@@ -68,6 +82,7 @@ def purge_deleted(lake: Lake, entity: Entity = CUSTOMER) -> list[Erasure]:
     """
     if len(entity.key) != 1:
         raise ValueError(f"Silver and Gold do not keep the whole key of {entity.name}")
+    entity = lake.entity(entity)
     lake.recover()
     latest = latest_changes(read_changes(lake.records(), entity.only()), entity.only())
     deleted = materialize(latest.where("is_delete").select(F.col(entity.key[0]).alias("row_id")))

@@ -35,6 +35,7 @@ def net_changes(records: DataFrame, entity: Entity, start: datetime, end: dateti
 
 def backfill_entity(lake: Lake, entity: Entity) -> DataFrame:
     """Builds ``gold/current_<entity>`` for a newly declared entity, reading only its topic in Bronze."""
+    entity = lake.entity(entity)
     latest = latest_changes(read_changes(lake.records(), entity), entity, F.min("event_time").alias("first_seen"))
     rows = live_rows(latest, entity, "first_seen").select(*entity.columns, "first_seen", "changed_at")
     return lake.table(f"gold/current_{entity.name}").replace(rows)

@@ -26,6 +26,9 @@ RECORD_COLUMNS = tuple(RECORD_SCHEMA.names)
 # Rows that agree in these columns are copies: one record that the broker delivered more than once.
 RECORD_IDENTITY = ("topic", "partition_no", "record_offset")
 
+# What a stream remembers of a record to know its copies, which have its time too.
+SIGHTING_DDL = "topic string, partition_no int, record_offset bigint, record_ts timestamp"
+
 
 def is_subscribed(pattern: str = SUBSCRIPTION) -> Column:
     """Whether the whole topic name matches ``pattern``, as in a broker's pattern subscription."""

@@ -29,7 +29,7 @@ class BatchLog:
     """One small JSON file per finished batch.
 
     The few batches that left a table out are also listed in a folder of their own, so finding them
-    does not take reading the whole log.
+    does not take reading the whole log. Of consecutive batches that lack the same tables, only the last is read.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,9 +38,12 @@ class BatchLog:
 
     def finish(self, batch_id: int, outcomes: Sequence[Outcome]) -> None:
         """Logs a batch's outcomes. Its file appears in one atomic step, which publishes the batch to readers."""
-        if any(outcome.status != "written" for outcome in outcomes):
+        missing, since = [outcome.table_name for outcome in outcomes if outcome.status != "written"], batch_id
+        if missing:
             self._mark("incomplete", batch_id)
-        lines = [json.dumps({"batch_id": batch_id, **asdict(outcome)}) for outcome in outcomes]
+            missing_before, since_before = self._missing(batch_id - 1)
+            since = since_before if missing_before == missing else batch_id
+        lines = [json.dumps({"batch_id": batch_id, "same_since": since, **asdict(outcome)}) for outcome in outcomes]
         self._folder.create(self._file_name(batch_id), "\n".join(lines))
 
     def has_finished(self, batch_id: int) -> bool:
@@ -56,17 +59,24 @@ class BatchLog:
 
     def gaps(self) -> dict[int, list[str]]:
         """By batch, the tables that it failed or skipped, unless its rows were restored since."""
-        gaps = {}
-        for batch_id in sorted(self._marked("incomplete") - self._marked("restored")):
-            steps = map(json.loads, (self._folder.text(self._file_name(batch_id)) or "").splitlines())
-            gaps[batch_id] = [step["table_name"] for step in steps if step["status"] != "written"]
+        gaps, missing, since = {}, [], None
+        for batch_id in sorted(self._marked("incomplete") - self._marked("restored"), reverse=True):
+            if since is None or batch_id < since:
+                missing, since = self._missing(batch_id)
+            gaps[batch_id] = missing
         # A batch may have died after it was marked, and then succeeded or not been repeated yet.
-        return {batch_id: tables for batch_id, tables in gaps.items() if tables}
+        return {batch_id: tables for batch_id, tables in reversed(gaps.items()) if tables}
 
     def mark_restored(self, batch_ids: Iterable[int]) -> None:
         for batch_id in batch_ids:
             self._mark("restored", batch_id)
 
+    def _missing(self, batch_id: int) -> tuple[list[str], int]:
+        """The tables that a batch left out, and the batch since which all have left out the same."""
+        steps = list(map(json.loads, (self._folder.text(self._file_name(batch_id)) or "").splitlines()))
+        missing = [step["table_name"] for step in steps if step["status"] != "written"]
+        return missing, steps[0]["same_since"] if missing else batch_id
+
     def _mark(self, kind: str, batch_id: int) -> None:
         if not self._folder.exists(f"{kind}/{batch_id}"):
             self._folder.create(f"{kind}/{batch_id}")

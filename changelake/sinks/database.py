@@ -8,6 +8,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from changelake.entities import SOURCE_SCHEMA
+from changelake.files import Folder
+from changelake.scratch import materialize
 from changelake.sinks.tables import Table
 
 
@@ -20,6 +23,9 @@ class Database(Protocol):
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
 
+    def table_names(self) -> list[str]:
+        """The names of all tables, in order."""
+
 
 @dataclass(frozen=True)
 class FolderDatabase:
@@ -34,6 +40,10 @@ class FolderDatabase:
     def read(self, table: str) -> DataFrame:
         return Table(self.spark, f"{self.path}/{table}").read()
 
+    def table_names(self) -> list[str]:
+        folder = Folder(self.spark, self.path)
+        return sorted(name for name in folder.names() if not name.startswith((".", "_")) and folder.is_folder(name))
+
 
 @dataclass(frozen=True)
 class JdbcDatabase:
@@ -48,7 +58,8 @@ class JdbcDatabase:
     connections: int = 16
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.format("jdbc").options(url=self.url, **self.options)
+        """Computes all rows before it drops the old table. The database's own writes are not one transaction."""
+        writer = materialize(rows).write.format("jdbc").options(url=self.url, **self.options)
         writer.options(dbtable=_quoted(table), numPartitions=self.connections).mode("overwrite").save()
 
     def read(self, table: str) -> DataFrame:
@@ -66,6 +77,11 @@ class JdbcDatabase:
             dbtable=name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
         )
 
+    def table_names(self) -> list[str]:
+        in_schema = f"lower(table_schema) = '{SOURCE_SCHEMA}' and table_type = 'BASE TABLE'"
+        tables = self._reader().load(query=f"select table_name from information_schema.tables where {in_schema}")
+        return sorted(name for (name,) in tables.collect())
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, **self.options)
 

@@ -1,43 +1,58 @@
-"""An append-only table with one partition per micro-batch."""
+"""An append-only table with one partition per micro-batch, and a memory of the rows that it has had."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from changelake.frames import as_schema
+from changelake.functions.times import DAY, earlier, period_no
+from changelake.sinks.folded_log import FoldedLog
 from changelake.sinks.tables import Table
 
-
-def least_of(rows: DataFrame, column: str) -> Column:
-    """The least value of a column, as a subquery that Spark can push into another table's scan."""
-    return rows.agg(F.min(column)).scalar()
+# Days this far apart share a part, so that wild timestamps cannot make countless folders.
+_DAYS_IN_CYCLE = 512
 
 
 class Journal:
-    """What a stream has to remember, on storage rather than in executor memory.
+    """What a stream has put out. Writing a batch again replaces it, so a repeated batch leaves its rows once."""
 
-    Writing a batch again replaces it, so a repeated batch leaves its rows once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self._table = Table(spark, path, StructType.fromDDL(f"{schema}, batch_id bigint"), ("batch_id",))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        stored = StructType([*as_schema(schema), StructField("batch_id", LongType())])
+        self._table = Table(spark, path, stored, ("batch_id",))
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stores a batch's rows and reads them back."""
-        return self._table.partition(f"batch_id={batch_id}").replace(rows)
+        self._table.write_partition(f"batch_id={batch_id}", rows)
+        return self._table.partition(f"batch_id={batch_id}").read()
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._table.read().where(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def unseen(self, rows: DataFrame, batch_id: int, time: str) -> DataFrame:
-        """Those of ``rows`` that no earlier batch had, compared in the journal's columns.
+class Memory(FoldedLog):
+    """Rows that a stream has seen, on storage and by the day of their ``time``. A batch reads only its own days.
+
+    With a ``horizon``, folds forget the rows that are further than that behind the newest.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, time: str, horizon: timedelta | None = None
+    ) -> None:
+        def forget(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col(time) >= rows.agg(earlier(F.max(time), horizon)).scalar()) if horizon else rows
+
+        super().__init__(spark, path, schema, F.pmod(period_no(time, DAY), F.lit(_DAYS_IN_CYCLE)), "day", forget)
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One of each of ``rows`` that no earlier batch had, compared in the memory's columns."""
+        columns = self._schema.names
+        return rows.dropDuplicates(columns).join(self.near(rows, batch_id - 1), columns, "anti")
 
-        A repeat has the ``time`` of its original, so files that end before the batch starts are skipped.
-        """
-        earlier = self.before(batch_id).where(F.col(time) >= least_of(rows, time))
-        return rows.join(earlier, earlier.columns, "anti")
+    def pass_on(self, rows: DataFrame, journal: Journal, batch_id: int) -> None:
+        """Writes the :meth:`unseen` rows to ``journal`` and remembers them, unless the batch has done so."""
+        if not self.has(batch_id):
+            self.append(journal.write(self.unseen(rows, batch_id), batch_id), batch_id)

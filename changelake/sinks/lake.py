@@ -4,56 +4,93 @@ Each append-only table is partitioned by ``segment``, the unit in which it was w
 for a micro-batch, ``load-...`` for a one-off load, and a month or a word such as ``replayed`` after
 maintenance. Writing a segment again replaces it, which is what makes a repeated batch harmless.
 The segments of consecutive batches lie in one ``era``, so that compaction can leave earlier ones alone.
+Each row also holds its ``batch_id``, so a snapshot reads the same rows wherever maintenance has put them.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from changelake.concurrency import side_by_side
-from changelake.entities import SUBSCRIPTION
+from changelake.entities import ENTITIES, Entity, topic_of
 from changelake.operators.layers import LAYER_TABLES, LayerTable, typed_images
 from changelake.records import RECORD_COLUMNS, RECORD_SCHEMA, subscribed
 from changelake.scratch import new_folder
+from changelake.settings import source_prefix
 from changelake.sinks.batch_log import BatchLog
 from changelake.sinks.tables import Table
 
 BRONZE = "bronze/all_events"
 BATCHES_PER_ERA = 1000
 
-_PLACE_SCHEMA = StructType([StructField("era", IntegerType()), StructField("segment", StringType())])
+_LINEAGE_SCHEMA = StructType(
+    [StructField("batch_id", LongType()), StructField("era", IntegerType()), StructField("segment", StringType())]
+)
 _BATCH_PREFIX = "batch-"
+_LONG_RUN = 100
 
-# The partition columns that say where a row of an append-only table lies.
-PLACE = tuple(_PLACE_SCHEMA.names)
+# The columns that every row of an append-only table has, and the partition columns among them.
+LINEAGE = tuple(_LINEAGE_SCHEMA.names)
+PLACE = LINEAGE[1:]
 
 
-def batch_place(batch_id: int) -> dict[str, Column]:
-    """The :data:`PLACE` of a micro-batch's rows."""
-    return {"era": F.lit(batch_id // BATCHES_PER_ERA), "segment": F.lit(f"{_BATCH_PREFIX}{batch_id}")}
+@dataclass(frozen=True)
+class Segment:
+    """The rows that one write adds to an append-only table. They have a folder to themselves."""
+
+    era: int
+    name: str
+    batch_id: int | None = None
+
+    @classmethod
+    def of_batch(cls, batch_id: int) -> Segment:
+        return cls(batch_id // BATCHES_PER_ERA, f"{_BATCH_PREFIX}{batch_id}", batch_id)
+
+    def write(self, table: Table, rows: DataFrame) -> None:
+        batch_id = F.lit(self.batch_id).cast("bigint")
+        table.write_partition(f"era={self.era}/segment={self.name}", rows.withColumn("batch_id", batch_id))
+
+
+def _is_among(number: Column, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, but a long run of numbers, as a table leaves that stays broken, is one comparison."""
+    runs = [[own for _, own in run] for _, run in groupby(enumerate(sorted(numbers)), lambda at: at[1] - at[0])]
+    scattered = number.isin([own for run in runs if len(run) < _LONG_RUN for own in run])
+    return reduce(or_, (number.between(run[0], run[-1]) for run in runs if len(run) >= _LONG_RUN), scattered)
 
 
 def in_batches(batch_ids: Iterable[int]) -> Column:
     """Whether a row lies in the segment of one of these micro-batches."""
-    return F.col("segment").isin([f"{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids])
+    return _is_among(F.regexp_extract("segment", rf"\A{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint"), batch_ids)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Lake:
-    """The tables under ``root``, fed by the topics that match ``subscription``."""
+    """The tables under ``root``, fed by the topics that match ``subscription``.
+
+    The ``topic_prefix`` defaults to the session's, and the subscription to all tables under that prefix.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     layout: Sequence[LayerTable] = LAYER_TABLES
-    subscription: str = SUBSCRIPTION
+    subscription: str | None = None
+    topic_prefix: str | None = None
+
+    def __post_init__(self) -> None:
+        self.topic_prefix = self.topic_prefix or source_prefix(self.spark)
+        self.subscription = self.subscription or topic_of("*", self.topic_prefix)
+        self.layout = tuple(replace(table, entity=self.entity(table.entity)) for table in self.layout)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lake:
@@ -68,6 +105,14 @@ class Lake:
             raise FileExistsError(f"{lake.root} already has a Bronze table, and this job loads its own")
         return lake
 
+    def entity(self, declared: Entity) -> Entity:
+        """A declared entity, on the topic that this lake gets it from."""
+        return declared.under(self.topic_prefix)
+
+    @property
+    def entities(self) -> tuple[Entity, ...]:
+        return tuple(map(self.entity, ENTITIES))
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
@@ -86,11 +131,11 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        schema = StructType([*RECORD_SCHEMA, *_PLACE_SCHEMA])
-        return Table(self.spark, self.path(BRONZE), schema, ("topic", *PLACE), self.format)
+        schema = StructType([*RECORD_SCHEMA, *_LINEAGE_SCHEMA])
+        return Table(self.spark, self.path(BRONZE), schema, (*PLACE, "topic"), self.format)
 
     def layer(self, table: LayerTable) -> Table:
-        schema = StructType([*table.schema, *_PLACE_SCHEMA])
+        schema = StructType([*table.schema, *_LINEAGE_SCHEMA])
         return Table(self.spark, self.path(table.name), schema, PLACE, self.format)
 
     def records(self) -> DataFrame:
@@ -103,18 +148,18 @@ class Lake:
 
     def append_bronze(self, records: DataFrame) -> None:
         """Appends the records of subscribed topics unchanged, outside any stream."""
-        self.bronze.replace_partitions(subscribed(records, self.subscription).withColumns(self._load_place()))
+        self._new_load().write(self.bronze, subscribed(records, self.subscription))
 
     def append_layer(self, table: LayerTable, records: DataFrame, processed_at: datetime | None = None) -> DataFrame:
         """Appends a table's share of ``records`` outside any stream, and reads those rows back.
 
         Without such rows nothing is written, so a table exists only once it has data.
         """
-        place = self._load_place()
+        load, table = self._new_load(), replace(table, entity=self.entity(table.entity))
         rows = table.project(typed_images(records, [table]), processed_at)
         if not rows.isEmpty():
-            self.layer(table).replace_partitions(rows.withColumns(place))
-        return self.layer(table).read().where(F.col("segment") == place["segment"]).drop(*PLACE)
+            load.write(self.layer(table), rows)
+        return self.layer(table).read().where(F.col("segment") == load.name).drop(*LINEAGE)
 
     def recover(self) -> None:
         """Completes any rewrite of an append-only table that a maintenance job left unfinished."""
@@ -131,11 +176,11 @@ class Lake:
         return rows.withColumns({name: F.when(stays, F.col(name)).otherwise(new) for name, new in place.items()})
 
     def snapshot(self) -> Snapshot:
-        """A view of Silver and Gold that later batches and crashes do not change."""
+        """A view of Silver and Gold that later batches, crashes, compactions and replays do not change."""
         return Snapshot(self, self.batches.last_finished(), self.batches.gaps())
 
-    def _load_place(self) -> dict[str, Column]:
-        return batch_place(self.batches.last_finished() + 1) | {"segment": F.lit(f"load-{uuid.uuid4().hex}")}
+    def _new_load(self) -> Segment:
+        return Segment(Segment.of_batch(self.batches.last_finished() + 1).era, f"load-{uuid.uuid4().hex}")
 
 
 @dataclass(frozen=True)
@@ -147,9 +192,11 @@ class Snapshot:
     gaps: Mapping[int, Sequence[str]]
 
     def read(self, table: LayerTable) -> DataFrame:
-        """The table's published rows. The filter is on its partitions, so no other file is opened."""
+        """The table's published rows."""
         layer = {other.name for other in self.lake.layout if other.is_silver == table.is_silver}
         incomplete = [batch_id for batch_id, missing in self.gaps.items() if not layer.isdisjoint(missing)]
-        batch_id = F.regexp_extract("segment", rf"\A{_BATCH_PREFIX}(\d+)\z", 1).try_cast("bigint")
-        is_published = batch_id.isNull() | ((batch_id <= self.batch_id) & ~batch_id.isin(incomplete))
-        return self.lake.layer(table).read().where(is_published).drop(*PLACE)
+        batch_id = F.col("batch_id")
+        is_published = batch_id.isNull() | ((batch_id <= self.batch_id) & ~_is_among(batch_id, incomplete))
+        # The files of a batch that is being written may come and go, so they are not even opened.
+        is_unsettled = in_batches([self.lake.batches.last_finished() + 1, *incomplete]).eqNullSafe(True)
+        return self.lake.layer(table).read().where(~is_unsettled & is_published).drop(*LINEAGE)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changelake.entities import Entity
-from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, latest_changes, live_rows, two_states
-from changelake.scratch import cached
-from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
+from changelake.operators.changes import CHANGE_DDL, latest_changes, live_rows, two_states
+from changelake.sinks.folded_log import BucketedLog
 
 
 class Mirror:
@@ -22,16 +23,11 @@ class Mirror:
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         self.entity = entity
         schema = StructType([*entity.schema, *StructType.fromDDL(CHANGE_DDL)])
-        self.versions = BucketedTable(spark, path, schema, entity.key[0], STREAM_VERSIONS)
+        self.versions = BucketedLog(spark, path, schema, entity.key[0], fold=partial(latest_changes, entity=entity))
 
     def merge(self, changes: DataFrame, version: int) -> None:
-        """Merges ``changes`` as the given version, unless it exists. Only touched buckets are rewritten."""
-        if self.versions.has(version):
-            return
-        with cached(changes.select(*self.entity.columns, *CHANGE_ORDER, "is_delete")) as arrived:
-            buckets = self.versions.parts_of(arrived)
-            stored = self.versions.read(version - 1, buckets)
-            self.versions.write(latest_changes(arrived.unionByName(stored), self.entity), version, buckets)
+        """Merges ``changes`` as the given version, unless it exists. The last one of each row is appended."""
+        self.versions.append(latest_changes(changes, self.entity), version)
 
     def read(self, *further: str) -> DataFrame:
         """The live rows, with ``changed_at`` and any further columns of their last change."""
@@ -39,6 +35,7 @@ class Mirror:
 
     def net_changes(self, version: int) -> DataFrame:
         """The keys whose live values a version altered, with structs ``old`` and ``new``."""
-        before, after = self.versions.rewritten(version)
-        both = before.withColumn("is_new", F.lit(False)).unionByName(after.withColumn("is_new", F.lit(True)))
-        return two_states(both, self.entity, ~F.col("is_new"), F.col("is_new")).where("not old <=> new")
+        added = self.versions.added(version)
+        before = self.versions.about(added, self.entity.key, version - 1)
+        both = before.withColumn("is_old", F.lit(True)).unionByName(added.withColumn("is_old", F.lit(False)))
+        return two_states(both, self.entity, F.col("is_old")).where("not old <=> new")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import islice
 from posixpath import join
 from urllib.parse import unquote
 
@@ -17,9 +17,8 @@ from changelake.concurrency import side_by_side
 from changelake.files import Folder, literal_path
 from changelake.frames import no_rows
 
-# What Spark puts into a table's folder: data files, partition folders and hidden bookkeeping.
-_TABLE_ENTRY = re.compile(r"part-|[_.]|[^=]+=")
-_ENTRIES_CHECKED = 20
+# What Spark puts into a table's folder beside partition folders: data files and hidden bookkeeping.
+_TABLE_FILE = re.compile(r"part-|[_.]")
 
 # The two names of the marker file in a rewrite's staged copy. It lists the folders to replace.
 _PENDING = "_PENDING"
@@ -30,6 +29,10 @@ class InterruptedRewrite(RuntimeError):
     """A rewrite stopped halfway, so the table's files are incomplete until it is recovered."""
 
 
+def _partition_values(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(name.partition("=")[2]) for name in folder.split("/"))
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of data files. With a ``schema``, a table that was never written reads as empty."""
@@ -54,18 +57,26 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self._require_whole()
-        self._writer(rows).mode("append").save(self.path)
+        self._writer(self._own_columns(rows)).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Replaces the table's schema and rows, and returns the table read back."""
-        self._require_whole()
-        self._overwrite(rows)
-        return replace(self, schema=rows.schema).read()
+        """Replaces the table's schema and rows, and returns the table read back.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replaces just the partitions that occur in ``rows``, so writing them again changes nothing."""
+        If computing or writing the rows fails, the old ones stay readable; see :meth:`rewrite`.
+        """
+        self.recover()
+        new = replace(self, schema=rows.schema)
+        if self.exists():
+            new.rewrite(rows)
+        else:
+            new.append(rows)
+        return new.read()
+
+    def write_partition(self, folder: str, rows: DataFrame) -> None:
+        """Writes ``rows`` straight to the folder of one :meth:`partition`, so writing them again changes nothing."""
         self._require_whole()
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        partition = self.partition(folder)
+        partition._overwrite(partition._own_columns(rows))
 
     def partition(self, folder: str) -> Table:
         """The part of the table in a folder such as ``topic=orders/era=0``, as a table of its own."""
@@ -75,28 +86,43 @@ class Table:
 
     def folders(self, column: str, values: Iterable[object]) -> list[str]:
         """The folders of the partitions in which a partition column has one of ``values``."""
-        table, found = Folder(self.spark, self.path), [""]
-        for level in self.partition_by[: self.partition_by.index(column) + 1]:
-            found = [join(above, name) for above in found for name in table.names(above) if name.startswith(level)]
         wanted = set(map(str, values))
-        return [folder for folder in found if unquote(folder.rpartition("=")[2]) in wanted]
+        return [folder for folder in self._folders_down_to(column) if _partition_values(folder)[-1] in wanted]
+
+    def folders_of(self, rows: DataFrame) -> list[str]:
+        """The innermost folders that some stored ``rows`` lie in."""
+        wanted = {tuple(map(str, values)) for values in rows.select(*self.partition_by).distinct().collect()}
+        innermost = self._folders_down_to(self.partition_by[-1])
+        return [folder for folder in innermost if _partition_values(folder) in wanted]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in at least one of the table's :meth:`folders`."""
+        reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
+        return reader.load([literal_path(f"{self.path}/{folder}") for folder in folders])
 
     def rewrite(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, folders: Sequence[str] = ("",)
     ) -> None:
-        """Replaces the table, or only some of its :meth:`folders`, with ``rows`` that are computed from it.
+        """Replaces the table, or only some of its :meth:`folders`, with ``rows`` that may be computed from it.
 
         The rows are first staged beside the table and shown to ``check``, which may raise to keep the
         old files. If the job dies after that, the table refuses readers and writers until :meth:`recover`
         completes it from the staged copy. Nothing else may write meanwhile.
         """
+        with self.rewriting(folders) as staged:
+            staged.append(rows)
+            if check:
+                check(staged.read())
+
+    @contextmanager
+    def rewriting(self, folders: Sequence[str] = ("",)) -> Iterator[Table]:
+        """An empty table for the block to fill. Unless the block fails, it then replaces ``folders``."""
+        for folder in folders:
+            self.partition(folder)._require_only_table_files()
         staging = self._staging()
         name = staging.new_subfolder()
-        staged = replace(self, path=f"{staging.path}/{name}")
         try:
-            staged.append(rows.select(self.schema.names) if self.schema else rows)
-            if check:
-                check(staged.read())
+            yield replace(self, path=f"{staging.path}/{name}")
         except BaseException:
             staging.discard(name)
             raise
@@ -121,12 +147,30 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).partitionBy(*self.partition_by)
 
+    def _own_columns(self, rows: DataFrame) -> DataFrame:
+        return rows if self.schema is None or rows.columns == self.schema.names else rows.select(self.schema.names)
+
+    def _folders_down_to(self, column: str) -> list[str]:
+        table, found = Folder(self.spark, self.path), [""]
+        for level in self.partition_by[: self.partition_by.index(column) + 1]:
+            found = [join(above, name) for above in found for name in table.names(above) if name.startswith(level)]
+        return found
+
     def _overwrite(self, rows: DataFrame) -> None:
-        for name in islice(Folder(self.spark, self.path).names(), _ENTRIES_CHECKED):
-            if not _TABLE_ENTRY.match(name):
-                raise FileExistsError(f"{self.path} holds {name}, so it is not a table and will not be replaced")
+        self._require_only_table_files()
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
+    def _require_only_table_files(self) -> None:
+        table, unchecked = Folder(self.spark, self.path), [""]
+        while unchecked:
+            folder = unchecked.pop()
+            for name in table.names(folder):
+                if _TABLE_FILE.match(name):
+                    continue
+                if "=" not in name or not table.is_folder(join(folder, name)):
+                    raise FileExistsError(f"{self.path} holds {name}, so it is not a table and will not be replaced")
+                unchecked.append(join(folder, name))
+
     def _staging(self) -> Folder:
         parent, _, name = self.path.rstrip("/").rpartition("/")
         return Folder(self.spark, f"{parent or '.'}/.rewrite-{name}")

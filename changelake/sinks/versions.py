@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,18 +19,20 @@ from changelake.settings import max_splits, neighbouring_ids
 STREAM_VERSIONS = 2
 
 _BUCKETING_FILE = "_bucketing.json"
+_INDEX_FOLDER = "_versions"
+_DATA_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{32}")
 
 
-class VersionedTable:
-    """Each version writes only the parts that changed, into a new folder.
+class Versions:
+    """Numbered versions of a table. Each writes its new rows into new folders.
 
-    A small index file, written last, says in which folder each part of that version lies. A job can
-    therefore read one version while it writes the next, a failed write leaves no trace that readers
-    see, and a stream can use its batch id as the version to recognise a repeated batch.
+    A small index file, written last, says which folders make up the version. A job can therefore read
+    one version while it writes the next, a failed write leaves no trace that readers see, and a stream
+    can use its batch id as the version to recognise a repeated batch.
 
     ``part`` gives the part a row belongs to, in letters, digits and hyphens, and must stay the same
     for the life of the table. With ``keep_versions``, files that this object wrote are removed once
-    none of that many newest versions needs them.
+    none of that many newest versions needs them. Those of earlier runs are among :func:`expired_folders`.
     """
 
     def __init__(
@@ -49,7 +52,7 @@ class VersionedTable:
         self._keep_versions = keep_versions
 
     def has(self, version: int) -> bool:
-        return self._folder.exists(self._index_name(version))
+        return self._folder.exists(_index_name(version))
 
     def latest(self) -> int:
         """The newest version. They count from 0, and -1 is the empty table before the first."""
@@ -59,39 +62,23 @@ class VersionedTable:
         """The parts that ``rows`` belong to."""
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the newest. Only the files of ``parts`` are opened."""
-        index = self._index(self.latest() if version is None else version)
-        return self._load(index.values() if parts is None else (index[part] for part in parts if part in index))
-
-    def rewritten(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The parts that a version rewrote: their rows before it, and their rows in it."""
-        old, new = set(self._index(version - 1).values()), set(self._index(version).values())
-        return self._load(old - new), self._load(new - old)
+    def _new_folder(self, version: int) -> str:
+        return self._folder.new_subfolder(f"v{version}-")
 
-    def write(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
-        """Adds a version in which ``rows`` are the whole new content of ``parts``, or of the table.
-
-        A part that is named but has no rows leaves the table.
-        """
-        index = {} if parts is None else self._index(version - 1)
-        for part in parts or ():
-            index.pop(part, None)
-        if parts is None or parts:
-            index |= self._store(rows, version)
-        self._folder.create(self._index_name(version), json.dumps(index))
-        if self._keep_versions:
-            self._expire(version - self._keep_versions)
-
-    def _store(self, rows: DataFrame, version: int) -> dict[str, str]:
-        folder = self._folder.new_subfolder(f"v{version}-")
+    def _store_in_parts(self, rows: DataFrame, version: int) -> str:
+        folder = self._new_folder(version)
         parted = rows.select(*self._schema.names, self._part.alias(self._part_name)).hint("rebalance", self._part_name)
         parted.write.partitionBy(self._part_name).mode("append").parquet(f"{self._folder.path}/{folder}")
+        return folder
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self._folder.names(folder) if "=" in name}
 
-    def _expire(self, version: int) -> None:
-        if version >= 0:
-            for name in set(self._index(version).values()) - set(self._index(version + 1).values()):
+    def _commit(self, version: int, index: dict[str, str]) -> None:
+        oldest_kept = max(version - self._keep_versions + 1, 0) if self._keep_versions else 0
+        self._folder.create(_index_name(version), json.dumps({"folders": index, "oldest_kept": oldest_kept}))
+        if oldest_kept:
+            for name in set(self._index(oldest_kept - 1).values()) - set(self._index(oldest_kept).values()):
                 self._folder.discard(name)
 
     def _load(self, names: Iterable[str]) -> DataFrame:
@@ -101,32 +88,78 @@ class VersionedTable:
         return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
     def _index(self, version: int) -> dict[str, str]:
-        text = self._folder.text(self._index_name(version)) if version >= 0 else "{}"
-        if text is None:
-            raise LookupError(f"{self._folder.path} has no version {version}")
-        return json.loads(text)
+        return _read_index(self._folder, version)["folders"] if version >= 0 else {}
 
-    @staticmethod
-    def _index_name(version: int) -> str:
-        return f"_versions/{version}.json"
 
+class VersionedTable(Versions):
+    """Each version writes the whole new content of the parts that changed."""
 
-class BucketedTable(VersionedTable):
-    """A versioned table whose parts are buckets of an id column.
+    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. Only the files of ``parts`` are opened."""
+        index = self._index(self.latest() if version is None else version)
+        return self._load(index.values() if parts is None else (index[part] for part in parts if part in index))
+
+    def write(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
+        """Adds a version in which ``rows`` are the whole new content of ``parts``, or of the table.
+
+        A part that is named but has no rows leaves the table.
+        """
+        index = {} if parts is None else self._index(version - 1)
+        for part in parts or ():
+            index.pop(part, None)
+        if parts is None or parts:
+            index |= self._parts_in(self._store_in_parts(rows, version))
+        self._commit(version, index)
+
+
+class BucketedByIds(Versions):
+    """Versions whose parts are buckets of an id column.
 
     Neighbouring ids share a bucket. New and recently edited rows have ids close together, so a batch
     of changes touches few buckets. The session that first writes the table fixes the bucketing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, id_column: str, keep_versions: int | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, id_column: str, **options) -> None:
         stored = json.loads(Folder(spark, path).text(_BUCKETING_FILE) or "{}")
         self._bucketing = stored or {"buckets": max_splits(spark), "neighbouring_ids": neighbouring_ids(spark)}
         run = floor_div(F.coalesce(id_column, F.lit(0)), self._bucketing["neighbouring_ids"])
-        super().__init__(spark, path, schema, F.pmod(run, F.lit(self._bucketing["buckets"])), "bucket", keep_versions)
+        super().__init__(spark, path, schema, F.pmod(run, F.lit(self._bucketing["buckets"])), "bucket", **options)
 
-    def write(self, rows: DataFrame, version: int, parts: Collection[str] | None = None) -> None:
+    def _commit(self, version: int, index: dict[str, str]) -> None:
         if not self._folder.exists(_BUCKETING_FILE):
             self._folder.create(_BUCKETING_FILE, json.dumps(self._bucketing))
-        super().write(rows, version, parts)
+        super()._commit(version, index)
+
+
+class BucketedTable(BucketedByIds, VersionedTable):
+    """A versioned table whose parts are buckets of an id column."""
+
+
+def expired_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The data folders of the versioned tables under ``root`` that no kept version needs.
+
+    A stream removes only what it wrote itself, so each restart leaves some for the lake's owner to remove.
+    """
+    folder = Folder(spark, root)
+    latest = last_of_series(lambda version: folder.exists(_index_name(version)))
+    if latest < 0:
+        for name in sorted(folder.names()):
+            if "=" not in name and folder.is_folder(name):
+                yield from expired_folders(spark, f"{folder.path}/{name}")
+        return
+    kept = range(_read_index(folder, latest)["oldest_kept"], latest + 1)
+    needed = {name.partition("/")[0] for version in kept for name in _read_index(folder, version)["folders"].values()}
+    for name in sorted(set(folder.names()) - needed):
+        if (match := _DATA_FOLDER.fullmatch(name)) and int(match[1]) <= latest:
+            yield f"{folder.path}/{name}"
+
+
+def _index_name(version: int) -> str:
+    return f"{_INDEX_FOLDER}/{version}.json"
+
+
+def _read_index(folder: Folder, version: int) -> dict:
+    text = folder.text(_index_name(version))
+    if text is None:
+        raise LookupError(f"{folder.path} has no version {version}")
+    return json.loads(text)

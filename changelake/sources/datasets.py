@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changelake.entities import ENTITIES, Entity
+from changelake.entities import ENTITIES, TOPIC_PREFIX, Entity
 from changelake.files import Folder, literal_path
 from changelake.functions.times import utc
 from changelake.operators.capture import finite_numbers
 from changelake.records import RECORD_SCHEMA
+from changelake.settings import source_prefix
 from changelake.sinks.lake import Lake
 
 # When the newer of a dataset's two dumps was taken.
@@ -45,7 +46,15 @@ def read_log(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFra
     """The raw records of a dataset. Given the root of a lake instead, those in its Bronze table.
 
     Readers that parse nothing can turn off the ``spread`` of a small log; see :func:`read_table`.
+    Topics under the session's topic prefix are read under the one that the entities are declared with.
     """
+    records, prefix = _stored_log(spark, data_dir, spread), source_prefix(spark)
+    if prefix == TOPIC_PREFIX:
+        return records
+    return records.withColumn("topic", F.regexp_replace("topic", rf"\A\Q{prefix}.\E", f"{TOPIC_PREFIX}."))
+
+
+def _stored_log(spark: SparkSession, data_dir: str, spread: bool) -> DataFrame:
     if Folder(spark, data_dir).exists(f"{_LOG}.parquet"):
         return read_table(spark, data_dir, _LOG, RECORD_SCHEMA, spread)
     lake = Lake(spark, data_dir)

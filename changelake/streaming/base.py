@@ -5,41 +5,27 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from changelake.files import Folder
 from changelake.sinks.lake import Lake
-from changelake.sinks.tables import Table
 from changelake.sources.change_stream import read_change_stream
 from changelake.sources.playback import Playback
 
-# The column on which a stream's watermark runs.
-CLOCK = "_clock"
-
 _PAIRING = "_pairing"
 
 
-def with_clock(rows: DataFrame, time: Column, patience: timedelta) -> DataFrame:
-    """Adds ``time`` as the :data:`CLOCK`, under a watermark that admits rows up to ``patience`` behind the newest.
-
-    Spark drops rows at the watermark itself, and starts it at 1970, just after the time that brokers
-    give to records without one. So it trails by a second more, and the clock never reads that early.
-    """
-    clocked = rows.withColumn(CLOCK, F.greatest(time, F.timestamp_seconds(F.lit(1))))
-    return clocked.withWatermark(CLOCK, f"{int(patience.total_seconds()) + 1} seconds")
-
-
 class StreamJob(ABC):
     """Keeps the table ``name`` of a lake up to date from a stream of records."""
 
     name: str
+    writes_any_format = False
 
     def __init__(self, lake: Lake) -> None:
+        if lake.format != "parquet" and not self.writes_any_format:
+            raise ValueError(f"{self.name} can be kept only as Parquet, not as {lake.format}")
         self.lake = lake
         self.spark = lake.spark
         self.path = lake.path(self.name)
@@ -49,8 +35,13 @@ class StreamJob(ABC):
         return records
 
     @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Writes one micro-batch of prepared rows. Spark may repeat a batch, which must change nothing."""
+
     def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
         """The stream, ready for a trigger and ``start``. The checkpoint lies in the lake unless one is named."""
+        writer = self.prepare(records).writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", self._checkpoint(checkpoint))
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -87,28 +78,3 @@ class StreamJob(ABC):
 
     def _state_path(self, part: str) -> str:
         return self.lake.path(f"state/{self.name}/{part}")
-
-
-class AppendingJob(StreamJob):
-    """A stream that appends the prepared rows to a table of this ``schema``, exactly once, by Spark's file sink."""
-
-    schema: StructType
-
-    def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
-        options = {"path": self.path, "checkpointLocation": self._checkpoint(checkpoint)}
-        return self.prepare(records).select(self.schema.names).writeStream.format("parquet").options(**options)
-
-    def read(self) -> DataFrame:
-        return Table(self.spark, self.path, self.schema).read()
-
-
-class BatchwiseJob(StreamJob):
-    """A stream whose sink is a batch job. Spark may repeat a batch, so :meth:`apply` must allow that."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Writes one micro-batch of prepared rows."""
-
-    def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
-        writer = self.prepare(records).writeStream.foreachBatch(self.apply)
-        return writer.option("checkpointLocation", self._checkpoint(checkpoint))

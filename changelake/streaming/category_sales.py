@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,21 +12,21 @@ from changelake.jobs import job
 from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
 from changelake.records import route
 from changelake.scratch import cached
+from changelake.sinks.folded_log import BucketedLog
 from changelake.sinks.lake import Lake
 from changelake.sinks.mirror import Mirror
-from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable, VersionedTable
+from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 _PER_PRODUCT = f"""product_id bigint, last_change struct<{CHANGE_DDL}, category string, price double>,
     line_count bigint, units bigint, revenue decimal(38,4)"""
 _PER_CATEGORY = "category string, line_count bigint, units bigint, list_value decimal(38,4), revenue decimal(38,4)"
 
 
-def _difference(table: VersionedTable, version: int, shares: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What a version added to and withdrew from some sums, given each row's ``shares`` in them."""
-    withdrawn, added = (shares(rows) for rows in table.rewritten(version))
+def _difference(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """The net shares in some sums, for rows of a key followed by its shares."""
     return added.unionByName(withdrawn.withColumns({name: -F.col(name) for name in withdrawn.columns[1:]}))
 
 
@@ -56,12 +54,12 @@ def _per_product(*parts: DataFrame) -> DataFrame:
     )
 
 
-class CategorySales(BatchwiseJob):
+class CategorySales(StreamJob):
     """Lines, units, list value and revenue of the live order lines, by their product's current category.
 
     Three tables feed each other: lines, totals per product, and totals per category. Each is updated
-    with the difference that the batch made to the one before. A product's new price or category thus
-    moves one row of totals, however many lines the product is on, and nothing is ever joined.
+    with the difference that the batch made to its own keys in the one before. A product's new price or
+    category thus moves one row of totals, however many lines the product is on.
     """
 
     name = "gold/category_sales"
@@ -70,11 +68,11 @@ class CategorySales(BatchwiseJob):
         super().__init__(lake)
         self._lines = Mirror(self.spark, self._state_path("lines"), ORDER_LINE)
         products_path = self._state_path("products")
-        self._products = BucketedTable(self.spark, products_path, _PER_PRODUCT, "product_id", STREAM_VERSIONS)
+        self._products = BucketedLog(self.spark, products_path, _PER_PRODUCT, "product_id", fold=_per_product)
         self._categories = VersionedTable(self.spark, self.path, _PER_CATEGORY, keep_versions=STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        changes = read_changes(records, ORDER_LINE, PRODUCT)
+        changes = read_changes(records, self.lake.entity(ORDER_LINE), self.lake.entity(PRODUCT))
         return changes.select("entity", *ORDER_LINE.columns, "category", "price", *CHANGE_ORDER, "is_delete")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -91,15 +89,13 @@ class CategorySales(BatchwiseJob):
     def _update_products(self, changes: DataFrame, batch_id: int) -> None:
         change = F.struct(*CHANGE_ORDER, "is_delete", "category", "price")
         described = changes.select("product_id", change.alias("last_change"))
-        sold = _difference(self._lines.versions, batch_id, _line_shares)
+        sold = _difference(*map(_line_shares, self._lines.versions.effect(ORDER_LINE.key, batch_id)))
         has_effect = "last_change is not null or line_count != 0 or units != 0 or revenue != 0"
-        with cached(_per_product(described, sold).where(has_effect)) as updates:
-            buckets = self._products.parts_of(updates)
-            stored = self._products.read(batch_id - 1, buckets)
-            self._products.write(_per_product(stored, updates), batch_id, buckets)
+        self._products.append(_per_product(described, sold).where(has_effect), batch_id)
 
     def _update_categories(self, batch_id: int) -> None:
-        shares = self._categories.read(batch_id - 1).unionByName(_difference(self._products, batch_id, _product_shares))
+        moved = _difference(*map(_product_shares, self._products.effect(PRODUCT.key, batch_id)))
+        shares = self._categories.read(batch_id - 1).unionByName(moved)
         totals = shares.groupBy("category").agg(
             total("line_count").alias("line_count"),
             total("units").alias("units"),

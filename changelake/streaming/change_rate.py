@@ -2,53 +2,41 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
-from changelake.functions.times import HOUR, utc_hour, utc_month
+from changelake.functions.times import utc_month
 from changelake.jobs import job
 from changelake.operators.traffic import TRAFFIC_COUNTS, hourly_traffic
-from changelake.scratch import cached
+from changelake.sinks.folded_log import FoldedLog
 from changelake.sinks.lake import Lake
-from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import CLOCK, BatchwiseJob, with_clock
+from changelake.streaming.base import StreamJob
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("topic", "window_start").agg(*[F.sum(name).alias(name) for name in TRAFFIC_COUNTS])
 
 
-class ChangeRate(BatchwiseJob):
+class ChangeRate(StreamJob):
     """Hourly traffic, written as it is counted, so the running hour is in the table too.
 
-    An hour is forgotten once the stream is ``patience`` past it, and rows that come later still are
-    not counted. Choose more than the slowest partition ever lags behind the fastest.
+    Each batch adds its own counts to the table and remembers no hour. A row counts however late it comes.
     """
 
     name = "monitoring/change_rate"
 
-    def __init__(self, lake: Lake, patience: timedelta = timedelta(days=7)) -> None:
+    def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._patience = patience
         schema = "topic string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in TRAFFIC_COUNTS)
-        self._table = VersionedTable(self.spark, self.path, schema, utc_month("window_start"), "month", STREAM_VERSIONS)
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return hourly_traffic(with_clock(records, utc_hour("record_ts"), self._patience + HOUR), CLOCK).drop(CLOCK)
-
-    def writer(self, records: DataFrame, checkpoint: str | None = None) -> DataStreamWriter:
-        return super().writer(records, checkpoint).outputMode("update")
+        self._counts = FoldedLog(self.spark, self.path, schema, utc_month("window_start"), "month", _added_up)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Reading the batch is what commits Spark's state, so a repeated batch is read too.
-            months = self._table.parts_of(batch)
-            if not self._table.has(batch_id):
-                unchanged = self._table.read(batch_id - 1, months).join(batch, ["topic", "window_start"], "anti")
-                self._table.write(unchanged.unionByName(batch), batch_id, months)
+        self._counts.append(hourly_traffic(batch), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._counts.read()
 
 
 @job

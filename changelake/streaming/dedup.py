@@ -2,58 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.functions.times import earlier
 from changelake.jobs import job
-from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA
+from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA, SIGHTING_DDL
+from changelake.scratch import cached
+from changelake.sinks.journal import Journal, Memory
 from changelake.sinks.lake import Lake
+from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import CLOCK, AppendingJob, with_clock
+from changelake.streaming.base import StreamJob
 
 REDELIVERY_HORIZON = timedelta(days=7)
 
 
-def thin_copies(records: DataFrame) -> DataFrame:
-    """Leaves one copy of a record among each few thousand rows that a task reads, without a shuffle or state."""
+class DistinctRecords(StreamJob):
+    """An append-only table of the stream's records without their copies.
 
-    # Being nested, the function travels to the executors by value, so they need not have this package.
-    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            numbered = pa.table(chunk.select(RECORD_IDENTITY)).append_column("row", [np.arange(len(chunk))])
-            firsts = numbered.group_by(RECORD_IDENTITY, use_threads=False).aggregate([("row", "min")])
-            yield chunk.take(firsts["row_min"].combine_chunks())
-
-    return records.mapInArrow(first_of_each, records.schema)
-
-
-def drop_copies(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:
-    """Passes each record of a stream on once. The state holds only the identities within ``horizon``.
-
-    The horizon runs on the broker's time, not the event's, so old changes that arrive late pass. A
-    row that comes further behind the newest one than ``horizon`` is dropped.
-
-    Streaming deduplication has no partial step before its shuffle, so a flood of copies of one record
-    would meet in one task. They are therefore thinned first.
+    A record is remembered until the broker's time, not the event's, is ``horizon`` past it. Of a row that
+    comes further behind the earlier batches, nobody can tell whether it is a copy, so it is set aside
+    among the :meth:`overdue` ones.
     """
-    clocked = with_clock(thin_copies(records), F.col("record_ts"), horizon)
-    return clocked.dropDuplicates([*RECORD_IDENTITY, CLOCK]).drop(CLOCK)
-
-
-class DistinctRecords(AppendingJob):
-    """An append-only table of the stream's records without their copies."""
 
     name = "bronze/distinct_events"
-    schema = RECORD_SCHEMA
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return drop_copies(records)
+    def __init__(self, lake: Lake, horizon: timedelta = REDELIVERY_HORIZON) -> None:
+        super().__init__(lake)
+        self._horizon = horizon
+        self._passed = Journal(self.spark, self.path, RECORD_SCHEMA)
+        self._overdue = Journal(self.spark, lake.path("bronze/overdue_events"), RECORD_SCHEMA)
+        self.memory = Memory(self.spark, self._state_path("seen"), SIGHTING_DDL, "record_ts", horizon)
+        self._clock = VersionedTable(
+            self.spark, self._state_path("clock"), "record_ts timestamp", keep_versions=STREAM_VERSIONS
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self._clock.has(batch_id):
+            return
+        clock = self._clock.read(batch_id - 1)
+        [remembered_since] = clock.agg(F.unix_micros(earlier(F.max("record_ts"), self._horizon))).first()
+        is_overdue = (F.unix_micros("record_ts") < remembered_since).eqNullSafe(True)
+        with cached(batch):
+            self.memory.pass_on(batch.where(~is_overdue), self._passed, batch_id)
+            if not batch.where(is_overdue).isEmpty():
+                self._overdue.write(batch.where(is_overdue), batch_id)
+            times = clock.union(batch.select("record_ts"))
+            self._clock.write(times.agg(F.max("record_ts").alias("record_ts")), batch_id)
+
+    def read(self) -> DataFrame:
+        return self._passed.read()
+
+    def overdue(self) -> DataFrame:
+        """The rows that came too late to be judged, as they were delivered."""
+        return self._overdue.read()
 
 
 @job

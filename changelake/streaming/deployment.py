@@ -26,7 +26,8 @@ def deploy(csv_folder: str, database: Database, lake: Lake) -> None:
     spark, messages = lake.spark, lake.path("messages")
     file_names = [entity.name + EXTENSION for entity in ENTITIES]
     load_exports(spark, csv_folder, file_names, database, lake.path("quarantine/csv"), ENTITIES)
-    publish_snapshot({entity.name: database.read(entity.name) for entity in ENTITIES}, messages, datetime.now(UTC))
+    tables = {entity.name: database.read(entity.name) for entity in ENTITIES}
+    publish_snapshot(tables, messages, datetime.now(UTC), lake.topic_prefix)
     Medallion(lake).start(messages, availableNow=True).awaitTermination()
 
 

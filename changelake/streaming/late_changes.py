@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES, keys_only
+from changelake.entities import keys_only
 from changelake.frames import union_all
 from changelake.functions.times import HOUR, micros, millis_between
 from changelake.jobs import job
@@ -20,7 +20,7 @@ from changelake.sinks.lake import Lake
 from changelake.sinks.versions import STREAM_VERSIONS, VersionedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 _PARTITION = ["topic", "partition_no"]
 _MARK = "topic string, partition_no int, last_offset bigint, high_mark timestamp"
@@ -28,7 +28,7 @@ _LATE_CHANGE = """topic string, partition_no int, record_offset bigint, row_id b
     event_time timestamp, high_mark timestamp, behind_ms bigint"""
 
 
-class LateChanges(BatchwiseJob):
+class LateChanges(StreamJob):
     """The changes that happened more than ``tolerance`` before the high mark of their partition.
 
     The high mark is the greatest event time at any lower offset. It is stored with the last offset
@@ -44,7 +44,7 @@ class LateChanges(BatchwiseJob):
         self._marks = VersionedTable(self.spark, self._state_path("marks"), _MARK, keep_versions=STREAM_VERSIONS)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return read_changes(records, *keys_only(ENTITIES)).select(*RECORD_IDENTITY, "row_id", "event_time")
+        return read_changes(records, *keys_only(self.lake.entities)).select(*RECORD_IDENTITY, "row_id", "event_time")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._marks.has(batch_id):

@@ -20,18 +20,19 @@ from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.scratch import cached
 from changelake.sinks.batch_log import Outcome
-from changelake.sinks.lake import BRONZE, PLACE, Lake, batch_place
+from changelake.sinks.lake import BRONZE, Lake, Segment
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 # A small batch is written by few tasks, so that it leaves few files.
 _ROWS_PER_WRITER = 100_000
+_SIFTED_PER_WRITER = 10 * _ROWS_PER_WRITER
 
 log = logging.getLogger(__name__)
 
 
-class Medallion(BatchwiseJob):
+class Medallion(StreamJob):
     """Writes raw records to Bronze, parses them once, and fans them out to the lake's other tables.
 
     No step shuffles the records. By default an error stops the stream and leaves the batch
@@ -46,6 +47,7 @@ class Medallion(BatchwiseJob):
     """
 
     name = "medallion"
+    writes_any_format = True
 
     def __init__(
         self,
@@ -62,8 +64,8 @@ class Medallion(BatchwiseJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.lake.batches.has_finished(batch_id):
             return
-        with cached(batch.withColumns(batch_place(batch_id))) as records:
-            outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records))]
+        with cached(batch) as records:
+            outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records, batch_id))]
             if outcomes[0].status == "failed":
                 outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
             elif self.lake.layout:
@@ -75,13 +77,13 @@ class Medallion(BatchwiseJob):
         """The batch log: status, row count and error per batch and table."""
         return self.lake.batches.read()
 
-    def _write_bronze(self, records: DataFrame) -> int:
+    def _write_bronze(self, records: DataFrame, batch_id: int) -> int:
         written = Observation()
-        self.lake.bronze.replace_partitions(records.observe(written, F.count("*").alias("rows")))
+        Segment.of_batch(batch_id).write(self.lake.bronze, records.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
     def _write_layers(self, records: DataFrame, batch_id: int) -> list[Outcome]:
-        with cached(typed_images(records, self.lake.layout, keep=PLACE)) as images:
+        with cached(typed_images(records, self.lake.layout)) as images:
             # The first step that needs the counts runs the parse, so a failure of it is handled like any other.
             rows_per_entity = cache(lambda: Counter(dict(images.groupBy("entity").count().collect())))
             counting = Lock()
@@ -90,8 +92,8 @@ class Medallion(BatchwiseJob):
                 with counting:
                     counts = rows_per_entity()
                 if counts[table.entity.name]:
-                    rows = table.project(images, self._processed_at, keep=PLACE)
-                    self.lake.layer(table).replace_partitions(rows.coalesce(1 + counts.total() // _ROWS_PER_WRITER))
+                    rows = _for_writers(table.project(images, self._processed_at), counts[table.entity.name], counts)
+                    Segment.of_batch(batch_id).write(self.lake.layer(table), rows)
                 return counts[table.entity.name]
 
             def step(table: LayerTable) -> Outcome:
@@ -123,6 +125,13 @@ class Medallion(BatchwiseJob):
             return Outcome(table_name, "failed", error=f"{type(error).__name__}: {error}")
 
 
+def _for_writers(rows: DataFrame, count: int, batch_counts: Counter) -> DataFrame:
+    """``rows`` in as many tasks as they fill files. Merged tasks would each have to sift a large batch for few rows."""
+    writers = 1 + count // _ROWS_PER_WRITER
+    is_rare = batch_counts.total() > _SIFTED_PER_WRITER * writers
+    return rows.repartition(writers) if is_rare else rows.coalesce(writers)
+
+
 def stored_ids(lake: Lake) -> dict[str, DataFrame]:
     """The ``row_id`` of every stored row, by table. Bronze is not parsed, so its ids are null."""
     return {BRONZE: lake.bronze.read().selectExpr("bigint(null) as row_id"), **lake.layer_ids()}

@@ -14,56 +14,60 @@ from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered
 from changelake.records import route
 from changelake.scratch import cached
-from changelake.sinks.journal import Journal, least_of
+from changelake.sinks.folded_log import BucketedLog, CorrectedTable
 from changelake.sinks.lake import Lake
-from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
+from changelake.sinks.mirror import Mirror
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 _TRACKED = ("product_name", "category")
 _CHANGE = f"product_id bigint, product_name string, category string, {CHANGE_DDL}"
 
 
-class ProductHistory(BatchwiseJob):
+class ProductHistory(StreamJob):
     """One version per run of upserts with the same name and category. Price changes open none.
 
     The table stores just the changes that start or end a version. A late change can turn any later
-    one into such a change, so a journal keeps them all, and a batch reads back only those that its own
-    changes precede. A product that is repriced all day therefore costs its new changes, not its past.
+    one into such a change, so a journal keeps them all. It is read only for the products whose changes
+    came out of order. A product that is repriced all day therefore costs its new changes, not its past.
     """
 
     name = "gold/product_history"
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self._journal = Journal(self.spark, self._state_path("changes"), _CHANGE)
+        self._journal = BucketedLog(self.spark, self._state_path("changes"), _CHANGE, "product_id")
+        self._latest = Mirror(self.spark, self._state_path("latest"), PRODUCT.only())
         schema = f"{_CHANGE}, version_no bigint, valid_to timestamp"
-        self._table = BucketedTable(self.spark, self.path, schema, "product_id", STREAM_VERSIONS)
+        self._table = CorrectedTable(self.spark, self.path, schema, "product_id")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        changes = read_changes(records, PRODUCT.only(*_TRACKED))
+        changes = read_changes(records, self.lake.entity(PRODUCT).only(*_TRACKED))
         return changes.select(*PRODUCT.key, *_TRACKED, *CHANGE_ORDER, "is_delete")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.has(batch_id):
             return
-        arrived = self._journal.write(batch, batch_id)
-        buckets = self._table.parts_of(arrived)
-        stored = self._table.read(batch_id - 1, buckets)
-        relevant = union_all([stored, self._preceded_by(arrived, batch_id), arrived]).select(arrived.columns)
-        with cached(relevant.distinct()) as changes:
-            points = turning_points(Ordered.by(changes, PRODUCT.key, CHANGE_ORDER), _TRACKED)
-            self._table.write(with_validity(points), batch_id, buckets)
+        arrived = self._journal.append(batch, batch_id)
+        self._latest.merge(arrived, batch_id)
+        with cached(self._table.about(arrived, batch_id - 1)) as stored:
+            relevant = union_all([stored, self._preceded_by(arrived, batch_id), arrived]).select(arrived.columns)
+            with cached(relevant.distinct()) as changes:
+                points = turning_points(Ordered.by(changes, PRODUCT.key, CHANGE_ORDER), _TRACKED)
+                self._table.correct(stored, with_validity(points), batch_id)
 
     def read(self) -> DataFrame:
         return versions(self._table.read(), PRODUCT.key, _TRACKED)
 
     def _preceded_by(self, arrived: DataFrame, batch_id: int) -> DataFrame:
         """The changes of earlier batches that happened no earlier than a new change of their product."""
-        recent = self._journal.before(batch_id).where(F.col("event_time") >= least_of(arrived, "event_time"))
         earliest = arrived.groupBy("product_id").agg(F.min("event_time").alias("earliest_new"))
-        return look_up(recent, earliest, "product_id", how="inner").where("event_time >= earliest_new")
+        known = self._latest.versions.about(arrived, PRODUCT.key, batch_id - 1)
+        late = earliest.join(known, "product_id").where("earliest_new <= event_time").select(earliest.columns)
+        since = late.agg(F.min("earliest_new")).scalar()
+        recent = self._journal.near(late, batch_id - 1).where(F.col("event_time") >= since)
+        return look_up(recent, late, "product_id", how="inner").where("event_time >= earliest_new")
 
 
 @job

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changelake.entities import ENTITIES
 from changelake.jobs import job
 from changelake.operators.validation import REJECTED_SCHEMA, rejected, validate
-from changelake.records import RECORD_IDENTITY
+from changelake.records import RECORD_IDENTITY, SIGHTING_DDL
+from changelake.scratch import cached
+from changelake.sinks.journal import Journal, Memory
 from changelake.sinks.lake import Lake
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import AppendingJob
-from changelake.streaming.dedup import drop_copies
+from changelake.streaming.base import StreamJob
 
 
-class RejectedRecords(AppendingJob):
-    """Every record that Silver drops or blanks, once, with its raw value and the reason.
+class RejectedRecords(StreamJob):
+    """Every record that Silver drops or blanks, once and however late, with its raw value and the reason.
 
     Copies are dropped after validation, so only the few rejected records are shuffled and remembered.
     """
 
     name = "quarantine/streamed"
-    schema = REJECTED_SCHEMA
+
+    def __init__(self, lake: Lake) -> None:
+        super().__init__(lake)
+        self._rejected = Journal(self.spark, self.path, REJECTED_SCHEMA)
+        self._seen = Memory(self.spark, self._state_path("seen"), SIGHTING_DDL, "record_ts")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return drop_copies(rejected(validate(records, ENTITIES)))
+        return rejected(validate(records, self.lake.entities))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._seen.pass_on(batch, self._rejected, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._rejected.read()
 
 
 @job

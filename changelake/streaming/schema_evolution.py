@@ -3,46 +3,44 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import CUSTOMER, Entity
-from changelake.files import literal_path
 from changelake.functions.names import safe_name
 from changelake.jobs import job
 from changelake.operators.changes import interpret
 from changelake.operators.envelope import parse_envelopes
 from changelake.records import route
 from changelake.scratch import cached
-from changelake.sinks.journal import Journal
+from changelake.sinks.folded_log import FoldedLog
+from changelake.sinks.journal import Journal, Memory
 from changelake.sinks.lake import Lake
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
-
-# More new fields than this in one batch mean that the source puts data into field names.
-MOST_ADDED_COLUMNS = 2000
+from changelake.streaming.base import StreamJob
 
 _DELIVERY = "partition_no int, record_offset bigint, record_ts timestamp"
 
-# The key of the column metadata that holds a field's name as it was sent.
-_SENT_AS = "sent_as"
-
 
-class WideningTable(BatchwiseJob):
+class WideningTable(StreamJob):
     """Each upsert of an entity once, with its mapped columns and a text column for every other field.
 
-    Every batch writes the columns that it has seen, and readers merge the files' schemas. Earlier
-    files are never rewritten; their rows read null in the columns that came later.
+    The other fields are stored as a map, and their names in a table of their own, from which readers get
+    the columns. So any number of fields may appear, and earlier rows read null in them without a rewrite.
     """
 
     def __init__(self, lake: Lake, entity: Entity = CUSTOMER) -> None:
         self.name = f"silver/{entity.name}_wide"
         super().__init__(lake)
-        self._entity = entity
+        self._entity = lake.entity(entity)
         self._fixed = ("partition_no", "record_offset", "record_ts", *entity.columns)
-        self._table = Journal(self.spark, self.path, _DELIVERY)
+        stored = f"{_DELIVERY}, {entity.schema.toDDL()}, _fields map<string,string>"
+        self._table = Journal(self.spark, self.path, stored)
+        self._seen = Memory(self.spark, self._state_path("seen"), _DELIVERY, "record_ts")
+        self._names = FoldedLog(self.spark, self._state_path("names"), "name string", fold=lambda rows: rows.distinct())
 
     def prepare(self, records: DataFrame) -> DataFrame:
         interpreted = interpret(parse_envelopes(route(records, self._entity)), self._entity)
@@ -50,31 +48,33 @@ class WideningTable(BatchwiseJob):
         return interpreted.where("is_change and not is_delete").select(*self._fixed, unmapped.alias("_fields"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(["partition_no", "record_offset"])) as upserts:
-            names = upserts.select(F.explode(F.map_keys("_fields"))).distinct().take(MOST_ADDED_COLUMNS + 1)
-            if len(names) > MOST_ADDED_COLUMNS:
-                raise ValueError(f"Batch {batch_id} has more than {MOST_ADDED_COLUMNS} unmapped fields")
-            added = [self._column_for(name) for (name,) in sorted(names)]
-            self._table.write(self._table.unseen(upserts, batch_id, "record_ts").select(*self._fixed, *added), batch_id)
+        with cached(batch):
+            self._names.append(batch.select(F.explode(F.map_keys("_fields")).alias("name")).distinct(), batch_id)
+            self._seen.pass_on(batch, self._table, batch_id)
+
+    def field_names(self) -> DataFrame:
+        """The ``name`` of every unmapped field so far, as it was sent."""
+        return self._names.read()
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(literal_path(self.path), mergeSchema=True).drop("batch_id")
+    def read(self, fields: Sequence[str] | None = None) -> DataFrame:
+        """The table with a column for each of ``fields``. Name them if there may be too many for one table."""
+        if fields is None:
+            fields = sorted(name for (name,) in self.field_names().collect())
+        return self._table.read().select(*self._fixed, *map(self._column_for, fields))
 
     def added_values(self) -> DataFrame:
         """The non-null values of the added columns in long form, under the field names as sent."""
-        table = self.read()
-        added = {column.metadata[_SENT_AS]: column.name for column in table.schema if _SENT_AS in column.metadata}
-        values = F.map_from_arrays(F.lit(list(added)), F.array(*added.values())).cast("map<string,string>")
-        cells = table.select(*self._fixed, F.explode(values).alias("column_name", "column_value"))
-        present = cells.where("column_value is not null")
-        return present.select("partition_no", "record_offset", "column_name", *self._entity.key, "column_value")
+        cells = self._table.read().withColumn("column_name", F.explode(F.array_distinct(F.map_keys("_fields"))))
+        return cells.selectExpr(
+            "partition_no", "record_offset", "column_name", *self._entity.key, "_fields[column_name] as column_value"
+        ).dropna(subset="column_value")
 
     def _column_for(self, field_name: str) -> Column:
         """A field as a column. A name that is unsafe or taken, even if only by case, gets a digest appended."""
         column = safe_name(field_name)
-        if column != field_name or not column.isascii() or "__" in column or column in (*self._fixed, "batch_id"):
+        if column != field_name or not column.isascii() or "__" in column or column in self._fixed:
             column += "__" + hashlib.sha256(field_name.encode()).hexdigest()[:12]
-        return F.col("_fields")[field_name].alias(column, metadata={_SENT_AS: field_name})
+        return F.col("_fields")[field_name].alias(column)
 
 
 @job

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from changelake.entities import ORDER_LINE
 from changelake.functions.times import micros
 from changelake.jobs import job
-from changelake.operators.changes import CHANGE_ORDER, read_changes
+from changelake.operators.changes import CHANGE_DDL, CHANGE_ORDER, read_changes
 from changelake.operators.ordered import Ordered, last_known, max_before
 from changelake.records import route
 from changelake.scratch import cached
-from changelake.sinks.journal import Journal
+from changelake.sinks.folded_log import CorrectedTable
+from changelake.sinks.journal import Memory
 from changelake.sinks.lake import Lake
-from changelake.sinks.versions import STREAM_VERSIONS, BucketedTable
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
-_SEEN = "partition_no int, record_offset bigint, record_ts timestamp"
+_EDIT = f"order_id bigint, line_item int, record_ts timestamp, {CHANGE_DDL}"
 _SPAN = """order_id bigint, session_start timestamp, line_item int,
     first_change timestamp, last_change timestamp, change_count bigint, deletes bigint"""
 _SESSION = """order_id bigint, session_start timestamp, session_end timestamp,
@@ -47,12 +47,17 @@ def merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return placed.groupBy(*ORDER_LINE.key, "session_start").agg(first_change, *_span_totals())
 
 
-class OrderSessions(BatchwiseJob):
+def _sessions_of(spans: DataFrame) -> DataFrame:
+    sessions = spans.groupBy("order_id", "session_start").agg(F.count("*").alias("lines_touched"), *_span_totals())
+    return sessions.withColumnRenamed("last_change", "session_end")
+
+
+class OrderSessions(StreamJob):
     """An order's changes belong to one session while they are at most ``gap`` apart. Snapshot reads are no edits.
 
     Spark's session windows drop what comes behind a watermark. Here a change of any age still extends
     or joins sessions: the state has one span per session and line, and each batch merges its changes
-    with the spans of the buckets it touches.
+    with the spans of their orders.
     """
 
     name = "gold/order_sessions"
@@ -60,31 +65,28 @@ class OrderSessions(BatchwiseJob):
     def __init__(self, lake: Lake, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(lake)
         self._gap = gap
-        self._seen = Journal(self.spark, self._state_path("seen"), _SEEN)
-        self._spans = BucketedTable(self.spark, self._state_path("spans"), _SPAN, "order_id", STREAM_VERSIONS)
-        self._sessions = BucketedTable(self.spark, self.path, _SESSION, "order_id", STREAM_VERSIONS)
+        self._seen = Memory(self.spark, self._state_path("seen"), _EDIT, "record_ts")
+        self._spans = CorrectedTable(self.spark, self._state_path("spans"), _SPAN, "order_id")
+        self._sessions = CorrectedTable(self.spark, self.path, _SESSION, "order_id")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        edits = read_changes(records, ORDER_LINE.only()).where("not op <=> 'r'")
+        edits = read_changes(records, self.lake.entity(ORDER_LINE).only()).where("not op <=> 'r'")
         return edits.select(*ORDER_LINE.key, *CHANGE_ORDER, "record_ts", "is_delete")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._sessions.has(batch_id):
             return
-        with cached(batch.distinct()) as changes:
-            fresh = self._seen.write(self._seen.unseen(changes, batch_id, "record_ts"), batch_id)
-        buckets = self._spans.parts_of(fresh)
-        if not self._spans.has(batch_id):
-            self._update_spans(fresh, batch_id, buckets)
-        sessions = self._spans.read(batch_id, buckets).groupBy("order_id", "session_start").agg(
-            F.count("*").alias("lines_touched"), *_span_totals()
-        )
-        self._sessions.write(sessions.withColumnRenamed("last_change", "session_end"), batch_id, buckets)
+        with cached(batch):
+            fresh = self._seen.append(self._seen.unseen(batch, batch_id), batch_id)
+        with cached(self._spans.about(fresh, batch_id - 1)) as stored:
+            if not self._spans.has(batch_id):
+                self._update_spans(fresh, stored, batch_id)
+            self._sessions.correct(_sessions_of(stored), _sessions_of(self._spans.about(fresh, batch_id)), batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read()
 
-    def _update_spans(self, changes: DataFrame, batch_id: int, buckets: list[str]) -> None:
+    def _update_spans(self, changes: DataFrame, stored: DataFrame, batch_id: int) -> None:
         points = changes.selectExpr(
             *ORDER_LINE.key,
             "event_time as first_change",
@@ -92,9 +94,9 @@ class OrderSessions(BatchwiseJob):
             "1 as change_count",
             "int(is_delete) as deletes",
         )
-        both = self._spans.read(batch_id - 1, buckets).drop("session_start").unionByName(points)
+        both = stored.drop("session_start").unionByName(points)
         with cached(both.groupBy(*ORDER_LINE.key, "first_change").agg(*_span_totals())) as spans:
-            self._spans.write(merge_spans(spans, self._gap), batch_id, buckets)
+            self._spans.correct(stored, merge_spans(spans, self._gap), batch_id)
 
 
 @job

@@ -8,29 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.entities import CUSTOMER, ORDER_LINE
-from changelake.functions.times import DAY, micros, millis_between, period_no
+from changelake.functions.times import DAY, earlier, micros, millis_between, period_no
 from changelake.jobs import job
 from changelake.operators.changes import read_changes
 from changelake.operators.joins import look_up
 from changelake.records import route
 from changelake.scratch import cached
-from changelake.sinks.journal import Journal, least_of
+from changelake.sinks.journal import Journal, Memory
 from changelake.sinks.lake import Lake
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 # A signup or a new order line. The line's key is a struct so that a signup's nulls compare as equal.
 _INSERT = "entity string, customer_id bigint, event_time timestamp, line struct<order_id bigint, line_item int>"
 _MATCH = "customer_id bigint, signup_at timestamp, order_id bigint, line_item int, ordered_at timestamp, wait_ms bigint"
 
 
-class SignupOrders(BatchwiseJob):
+class SignupOrders(StreamJob):
     """The new order lines placed from 0 up to ``within`` after a signup of their customer.
 
     A stream-stream join either drops rows behind a watermark or holds both streams in executor state
-    for ever. Here the inserts go to a journal on storage instead, and each batch is matched against the
-    stretch of it that its own event times reach. Either side may come first, however late.
+    for ever. Here the inserts are remembered on storage instead, and each batch is matched against the
+    days that its own event times reach. Either side may come first, however late.
     """
 
     name = "gold/signup_orders"
@@ -38,19 +38,20 @@ class SignupOrders(BatchwiseJob):
     def __init__(self, lake: Lake, within: timedelta = DAY) -> None:
         super().__init__(lake)
         self._within = within
-        self._inserts = Journal(self.spark, self._state_path("inserts"), _INSERT)
+        self._inserts = Memory(self.spark, self._state_path("inserts"), _INSERT, "event_time")
         self._matches = Journal(self.spark, self.path, _MATCH)
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        changes = read_changes(records, CUSTOMER.only(), ORDER_LINE.only("customer_id"))
+        changes = read_changes(records, *map(self.lake.entity, (CUSTOMER.only(), ORDER_LINE.only("customer_id"))))
         inserts = changes.where("op = 'c' and customer_id is not null")
         return inserts.select("entity", "customer_id", "event_time", F.struct(*ORDER_LINE.key).alias("line"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as inserts:
-            new = self._inserts.write(self._inserts.unseen(inserts, batch_id, "event_time"), batch_id)
-        reach = new.select(F.timestamp_micros(F.unix_micros("event_time") - micros(self._within)).alias("start"))
-        old = self._inserts.before(batch_id).where(F.col("event_time") >= least_of(reach, "start"))
+        with cached(batch):
+            new = self._inserts.append(self._inserts.unseen(batch, batch_id), batch_id)
+        shifts = [*(self._within - day * DAY for day in range(2 * self._within // DAY + 1)), -self._within]
+        reach = new.select(F.explode(F.array([earlier("event_time", shift) for shift in shifts])).alias("event_time"))
+        old = self._inserts.near(reach, batch_id - 1)
         # Every match has a newer side, or two of the same batch, so it is found exactly once.
         self._matches.write(self._match(new, old.unionByName(new)).unionByName(self._match(old, new)), batch_id)
 

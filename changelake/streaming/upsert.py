@@ -12,16 +12,16 @@ from changelake.sinks.lake import Lake
 from changelake.sinks.mirror import Mirror
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.base import BatchwiseJob
+from changelake.streaming.base import StreamJob
 
 
-class LiveTable(BatchwiseJob):
+class LiveTable(StreamJob):
     """The live rows of an entity. Late and repeated messages neither overwrite newer values nor revive a row."""
 
     def __init__(self, lake: Lake, entity: Entity = ORDER_LINE) -> None:
         self.name = f"gold/live_{entity.name}"
         super().__init__(lake)
-        self._mirror = Mirror(self.spark, self.path, entity)
+        self._mirror = Mirror(self.spark, self.path, lake.entity(entity))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         entity = self._mirror.entity

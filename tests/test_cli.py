@@ -1,11 +1,16 @@
 """The commands, run in the order in which a team would use them. The people in the exports are made up."""
 
+import json
+
 import pytest
 
 from changelake.cli import main
+from changelake.entities import CUSTOMER, TOPIC_PREFIX
 from changelake.jobs import all_jobs
 from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES
-from tests.support import assert_same_rows, rows_of
+from changelake.settings import SOURCE_PREFIX
+from changelake.streaming.upsert import LiveTable
+from tests.support import assert_same_rows, rows_of, spark_settings
 
 EXPORT = {
     "customer.csv": "CustomerID,FirstName,LastName,EmailAddress\n1,Ada,Lo,a@x.test\n2,Bo,Li,b@x.test\n",
@@ -69,6 +74,25 @@ def test_a_lake_follows_two_exports_through_all_upkeep(spark, tmp_path, lake, ca
     assert_same_rows(report.select("customer_id", "revenue", "recency_days"), [(1, 4.5, 10)])
 
 
+def test_another_prefix_reaches_gold_and_an_undeclared_table_reaches_bronze(spark, tmp_path, lake):
+    old, new, messages, shop = tmp_path / "old", tmp_path / "new", tmp_path / "messages", ("--topic-prefix", "shop")
+    for database, city in ((old, "Oslo"), (new, "Bergen")):
+        spark.sql("select 1L as customerid").write.parquet(str(database / "customer"))
+        spark.sql(f"select 1 as storeid, '{city}' as city").write.parquet(str(database / "store"))
+
+    with spark_settings(spark, {SOURCE_PREFIX: TOPIC_PREFIX}):
+        run("publish", "--database", old, "--target", messages, *shop)
+        run("publish", "--database", new, "--since", old, "--target", messages, *shop)
+        for stream in ("medallion", "live-customers"):
+            run("stream", stream, "--source", messages, "--lake", lake.root, "--once", *shop)
+        run("run", "current_customers", "--data", lake.root, "--output", tmp_path / "report", *shop)
+
+    stores = lake.records().where("topic = 'shop.public.store'").orderBy("record_offset").collect()
+    assert sorted(json.loads(row.record_value)["op"] for row in stores) == ["c", "d", "r"]
+    assert rows_of(lake.snapshot().read(DIM_CUSTOMER)) == [(1, None, None, None)]
+    assert LiveTable(lake, CUSTOMER).read().count() == spark.read.parquet(str(tmp_path / "report")).count() == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_upkeep_refuses_a_folder_without_bronze(tmp_path):
     with pytest.raises(FileNotFoundError):

@@ -4,8 +4,11 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from changelake.plans.publish import publish_snapshot
+from changelake.sinks import database
 from changelake.sinks.database import JdbcDatabase
 from changelake.sources.change_stream import read_change_stream
+from tests.support import at
 
 URL = "jdbc:postgresql://database.test/shop"
 
@@ -42,7 +45,9 @@ def connector():
     return Connector()
 
 
-def test_a_table_is_replaced_over_a_bounded_number_of_connections(connector):
+def test_a_table_is_replaced_over_a_bounded_number_of_connections(connector, monkeypatch):
+    monkeypatch.setattr(database, "materialize", lambda rows: rows)
+
     JdbcDatabase(MagicMock(), URL, {"user": "loader"}, connections=4).replace('or"der', MagicMock(write=connector))
 
     settings = {"format": "jdbc", "url": URL, "user": "loader", "mode": "overwrite"}
@@ -72,3 +77,13 @@ def test_a_broker_is_read_by_pattern_from_its_earliest_record(connector):
             "maxOffsetsPerTrigger": "5",
         }
     ]
+
+
+def test_a_snapshot_is_sent_to_a_broker_under_each_tables_topic(spark, connector, monkeypatch):
+    rows, sent = spark.range(1), []
+    monkeypatch.setattr(type(rows), "write", property(lambda records: sent.extend(records.collect()) or connector))
+
+    publish_snapshot({"store": rows}, "kafka://a.test:9092", at(0), "shop")
+
+    assert connector.requests == [{"format": "kafka", "kafka.bootstrap.servers": "a.test:9092"}]
+    assert [(row.topic, b'"after":{"id":0}' in row.value) for row in sent] == [("shop.public.store", True)]

@@ -1,5 +1,7 @@
 """Upkeep changes how Bronze is stored, or removes what it should, and nothing else."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from changelake.plans.replay import replay
 from changelake.plans.retention import apply_retention, purge_deleted
 from changelake.records import subscribed
 from changelake.sinks.lake import BATCHES_PER_ERA
+from changelake.sinks.tables import Table
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.medallion import Medallion
@@ -83,6 +86,54 @@ def test_replay_gives_what_the_stream_wrote_however_often_it_runs(lake, log):
         assert_same_rows(lake.snapshot().read(table), rows)
 
 
+def test_a_replay_that_fails_in_one_table_replaces_none(spark, lake, monkeypatch):
+    Medallion(lake).apply(log_of(spark, "customer", [message("c", 0, {"customerid": 1})]), 0)
+    files, append = data_files(lake.root), Table.append
+
+    def fail_on_facts(table, rows):
+        if "fact_sales" in table.path:
+            raise OSError("disk full")
+        append(table, rows)
+
+    monkeypatch.setattr(Table, "append", fail_on_facts)
+    with pytest.raises(OSError, match="disk full"):
+        replay(lake)
+
+    assert data_files(lake.root) == files
+    assert lake.snapshot().read(DIM_CUSTOMER).count() == 1
+
+
+def test_a_snapshot_reads_the_same_rows_after_compaction_and_replay(spark, lake):
+    snapshots = []
+    for batch_id in range(3):
+        Medallion(lake).apply(log_of(spark, "customer", [message("c", 0, {"customerid": batch_id})]), batch_id)
+        snapshots.append(lake.snapshot())
+
+    for upkeep in (compact_layers, compact_bronze, replay):
+        upkeep(lake)
+        assert [snapshot.read(DIM_CUSTOMER).count() for snapshot in snapshots] == [1, 2, 3]
+
+
+def test_retention_rewrites_only_the_partitions_that_lose_rows(spark, lake):
+    def change(table, offset, row_id):
+        return record(table, offset, message("u", offset, {f"{table}id": row_id}))
+
+    first = [change("customer", 0, 1), change("product", 0, 1)]
+    second = [change("customer", 1, 1), change("product", 20, 1), change("product", 20, 1)]
+    for batch_id, records in enumerate([first, second]):
+        Medallion(replace(lake, layout=())).apply(records_of(spark, records), batch_id)
+    before = data_files(lake.root)
+
+    apply_retention(lake, at(10))
+    after = data_files(lake.root)
+    apply_retention(lake, at(10))
+
+    untouched = {(file.parents[1].name[-1], file.parent.suffix) for file in before & after}
+    assert untouched == {("0", ".product"), ("1", ".customer")}
+    assert data_files(lake.root) == after
+    assert_same_rows(lake.records(), [first[1], *second[:2]])
+
+
 def test_retention_keeps_the_live_rows(lake, log):
     lake.append_bronze(log)
 

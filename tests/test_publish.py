@@ -89,7 +89,7 @@ def test_corrections_touch_only_what_differs_and_yield_to_later_changes(spark, t
     corrections = publish.publish_corrections(log, {"customer": dump}, str(tmp_path / "out"), at(5), [CUSTOMER])
 
     state = current_state(log.unionByName(corrections), CUSTOMER)
-    assert corrections.count() == 3
+    assert corrections.count() == corrections.where("partition_no < 0").count() == 3
     assert_same_rows(state.select("customer_id", "first_name"), [(1, "same"), (2, "edited"), (3, "newest")])
 
 

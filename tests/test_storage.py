@@ -8,7 +8,7 @@ from changelake.files import Folder, last_of_series
 from changelake.scratch import materialize, scratch_scope, shared_folder
 from changelake.settings import NEIGHBOURING_IDS
 from changelake.sinks.tables import InterruptedRewrite, Table
-from changelake.sinks.versions import BucketedTable, VersionedTable
+from changelake.sinks.versions import BucketedTable, VersionedTable, expired_folders
 from tests.support import data_files, rows_of, spark_settings
 
 
@@ -38,6 +38,24 @@ def test_a_folder_that_is_no_table_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+@pytest.mark.parametrize("foreign", ["thesis.txt", "a=b.txt", "half=low/thesis.txt"])
+def test_one_foreign_file_among_many_blocks_a_replace(table, foreign):
+    for name in (*(f"_note{n}" for n in range(100)), foreign):
+        (Path(table.path) / name).write_text("precious")
+
+    with pytest.raises(FileExistsError):
+        table.replace(table.spark.range(1).selectExpr("id", "'low' as half"))
+
+    assert (Path(table.path) / foreign).exists()
+
+
+def test_a_failed_replace_leaves_the_old_rows_readable(table):
+    with pytest.raises(Exception, match="bad row"):
+        table.replace(table.spark.range(9).selectExpr("id", "if(id < 8, 'low', raise_error('bad row')) as half"))
+
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
 def test_a_failed_check_keeps_the_old_rows_and_leaves_no_copy(tmp_path, table):
     def refuse(staged):
         raise ValueError(f"only {staged.count()} rows")
@@ -102,6 +120,17 @@ def test_only_files_that_no_kept_version_needs_expire(spark, tmp_path):
     assert len(data_files(tmp_path)) == 3
 
 
+def test_what_earlier_runs_left_is_listed_as_expired(spark, tmp_path):
+    for version in range(6):
+        VersionedTable(spark, str(tmp_path / "state/a"), "id bigint", keep_versions=2).write(spark.range(1), version)
+    for version in range(3):
+        VersionedTable(spark, str(tmp_path / "kept whole"), "id bigint").write(spark.range(1), version)
+
+    expired = [Path(folder).relative_to(tmp_path) for folder in expired_folders(spark, str(tmp_path))]
+
+    assert [str(folder).partition("-")[0] for folder in expired] == [f"state/a/v{version}" for version in range(4)]
+
+
 def test_bucketing_outlives_the_settings_it_came_from(spark, tmp_path):
     with spark_settings(spark, {NEIGHBOURING_IDS: "10"}):
         BucketedTable(spark, str(tmp_path), "id bigint", "id").write(spark.range(50), 0)

@@ -1,13 +1,18 @@
 """What every stream promises: late data counts, and restarts and repeated batches change nothing."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from changelake.crosscheck import cross_check_statements
 from changelake.entities import topic_of
 from changelake.functions.times import utc
+from changelake.records import subscribed
+from changelake.sinks import folded_log
+from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.category_sales import CategorySales
 from changelake.streaming.change_rate import ChangeRate
@@ -25,6 +30,12 @@ from tests.support import assert_same_rows, at, data_files, line, message, recor
 MINUTES_PER_DAY = 24 * 60
 
 
+@pytest.fixture(autouse=True)
+def folding_in_every_batch(monkeypatch):
+    """Lets a few batches meet both fresh and folded state."""
+    monkeypatch.setattr(folded_log, "FOLD_EVERY", 1)
+
+
 class Harness:
     """Feeds a stream batch by batch. It is restarted for each, and has to repeat the one before."""
 
@@ -160,7 +171,7 @@ def test_a_copy_is_recognised_a_week_and_a_restart_later(lake, stream_type):
 
 
 @pytest.mark.parametrize("stream_type", [DistinctRecords, ChangeRate])
-def test_old_state_is_forgotten_and_records_without_a_time_still_count(lake, stream_type):
+def test_executors_hold_no_state_and_records_without_a_time_still_count(lake, stream_type):
     unstamped = utc("1970-01-01") - timedelta(milliseconds=1)
     times = [unstamped, utc("1970-01-01"), at(0), at(30 * MINUTES_PER_DAY)]
     stream = Harness(lake, stream_type)
@@ -168,4 +179,32 @@ def test_old_state_is_forgotten_and_records_without_a_time_still_count(lake, str
     table = stream.deliver(*[(None, None, topic_of("customer"), 0, n, time, 0) for n, time in enumerate(times)])
 
     assert table.count() == 4
-    assert {operator.numRowsTotal for operator in stream.progress.stateOperators} == {1}
+    assert stream.progress.stateOperators == []
+
+
+def test_a_backlog_read_by_offset_loses_no_reject_no_count_and_no_record(spark, lake, shop):
+    log, dedup = subscribed(read_log(spark, shop.path, spread=False)), DistinctRecords(lake)
+
+    for stream in (RejectedRecords(lake), ChangeRate(lake), dedup):
+        stream.play(Playback.by_offset(log))
+
+    assert RejectedRecords(lake).read().count() == len(shop.run(cross_check_statements()["stream_quarantine"]))
+    assert ChangeRate(lake).read().agg(F.sum("record_count")).first()[0] == log.count()
+    assert not dedup.overdue().isEmpty()
+    assert_same_rows(dedup.read().union(dedup.overdue().distinct()), log.distinct())
+
+
+def test_thousands_of_new_fields_do_not_stop_the_widening_table(lake):
+    stream, fields = Harness(lake, WideningTable), {f"extra{n}": str(n) for n in range(2001)}
+    stream.deliver(record("customer", 0, message("c", 0, {"customerid": 1, **fields})))
+
+    table = stream.deliver(record("customer", 1, message("c", 1, {"customerid": 2, "tier": "gold"})))
+
+    assert set(table.columns) > {*fields, "tier"}
+    values = WideningTable(lake).added_values().select("column_name", "column_value")
+    assert_same_rows(values, [*fields.items(), ("tier", "gold")])
+
+
+def test_a_stream_that_keeps_only_parquet_refuses_another_format(lake):
+    with pytest.raises(ValueError, match="only as Parquet"):
+        LiveTable(replace(lake, format="orc"))
