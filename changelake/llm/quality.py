@@ -56,9 +56,10 @@ class QualityClassifier:
         ballots = with_fields(docs.select("text"), ballot).where("n_words > 0").select(text_hash, "votes")
         ballots = materialize(ballots.distinct())
         patterns = ballots.groupBy("votes").count().toArrow()
-        label_model = LabelModel.fit(_flat(patterns, "votes").reshape(-1, len(labellers)), patterns["count"].to_numpy())
+        counts = patterns["count"].to_numpy()
+        label_model = LabelModel.fit(_flat(patterns, "votes").reshape(-1, len(labellers)), counts)
 
-        last_hash = ballots.orderBy("text_hash").limit(sample_size).agg(F.max("text_hash")).first()[0]
+        last_hash = _last_of_least(ballots, int(counts.sum()), sample_size)
         if last_hash is None:
             return cls(label_model, np.zeros(_BUCKETS), 0.0)
         fields = "votes array<tinyint>, buckets array<smallint>, shares array<float>"
@@ -87,6 +88,13 @@ class QualityClassifier:
         return {"quality_score": np.where(signals.words.counts > 0, sigmoid(log_odds), 0.0)}
 
 
+def _last_of_least(ballots: DataFrame, count: int, sample_size: int) -> int | None:
+    """The greatest of the ``sample_size`` least hashes. As they are spread evenly, few need to be sorted."""
+    bound = min(2**64 * (2 * sample_size + 100) // (count + 1), 2**64 - 1) - 2**63
+    least = ballots.where(F.col("text_hash") <= bound).orderBy("text_hash").limit(sample_size)
+    return least.agg(F.max("text_hash")).first()[0]
+
+
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     return table[name].combine_chunks().flatten().to_numpy()
 
