@@ -3,10 +3,15 @@
 Each stage takes the documents that the one before it kept and returns those that it keeps, with their
 columns unchanged. The last one adds each document's ``size``, ``shard`` and ``slot``. An empty table
 passes through as an empty table.
+
+    python corpus_pipeline.py DATASET OUTPUT
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,9 @@ from changelake.llm.mixing import Mixture, with_tokens_and_topic
 from changelake.llm.near_duplicates import drop_near_duplicates
 from changelake.llm.quality import QualityClassifier
 from changelake.llm.queries import SHARDS
-from changelake.llm.sharding import shard_documents
-from changelake.scratch import materialize
+from changelake.llm.sharding import shard_documents, write_shards
+from changelake.scratch import materialize, scratch_scope
+from changelake.session import build_session
 from changelake.sources.datasets import read_table
 
 
@@ -61,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("dataset", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args, spark = parser.parse_args(arguments), build_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, args.dataset), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -38,6 +38,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_the_columns(spark,
     assert tables[-1].columns == [*tables[0].columns, "size", "shard", "slot"]
 
 
+def test_the_command_writes_each_surviving_text_to_one_of_forty_shards(spark, corpus_dir, is_good, tmp_path):
+    corpus_pipeline.main([corpus_dir, str(tmp_path / "shards")])
+
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert {row.shard for row in written} == set(range(40))
+    assert len({row.text for row in written}) == len(written)
+    assert all(is_good.get(row.doc_id, True) for row in written)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(spark, corpus_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty-corpus")
