@@ -27,7 +27,7 @@ _ID_SEGMENT = r"(?<=/)(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+(?![^/.])"
 _COUNTS = ("urls", "labelled", "bad")
 
 # Words in the addresses of gambling, drug, adult and advertising pages.
-SPAM_WORDS = ("ads", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "viagra", "xxx")
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 @dataclass(frozen=True)
