@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.frames import union_all
 from changelake.operators.joins import look_up
 from changelake.scratch import materialize
 from changelake.settings import max_splits, rows_per_task
