@@ -5,7 +5,8 @@
 2. Within a bucket, members are tied to central members in stars, so a bucket yields fewer
    candidate edges than it has members. Each edge is confirmed on the full sets.
 3. Stars can miss a link between two outer members. So the buckets that still span several groups
-   are searched, tile by tile, for links between those groups.
+   are searched, tile by tile, for links between those groups. Texts that merely fill in the same
+   template have too many shingles of their own to be linked, and are not compared with each other.
 
 A parity bitmap of each set proves most dissimilar pairs to be so, and never rejects a similar one.
 A link is thus lost only if its two texts share no bucket: with the defaults, five in a million links
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, groupby, islice, pairwise
+from itertools import accumulate, count, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -25,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changelake.frames import union_all
 from changelake.llm.execution import attach, broadcast_if_small, per_text, spare_name, with_fields
 from changelake.llm.words import Words, binary_array, list_array, mix, offsets_of, sums
 from changelake.operators.components import component_roots
@@ -173,8 +175,8 @@ def _roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
     blocks = members.select("node", F.struct("bucket", _block(F.col("size"), minhash).alias("block")).alias("group"))
     roots = _components(_confirmed(_candidates(blocks, sets, partial(_stars, minhash)), sets, minhash).union(copies))
 
-    bridges = _candidates(_tiles(members, roots, minhash), sets, partial(_bridges, minhash))
-    bridges = materialize(_confirmed(bridges, sets, minhash))
+    tiles = _tiles(_with_slack(members, sets, minhash), roots, minhash)
+    bridges = materialize(_confirmed(_candidates(tiles, sets, partial(_bridges, minhash)), sets, minhash))
     return roots if bridges.isEmpty() else _components(bridges.union(roots))
 
 
@@ -200,35 +202,60 @@ def _block(size: Column, minhash: MinHash) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), _block_count(size, minhash))
 
 
+def _with_slack(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that the stars may have missed a link of, each with its ``slack``.
+
+    A link leaves room for differences in proportion to the sizes of its two sets. A text's slack is its
+    share of that room, less the shingles that it alone has. Two texts can be linked only if their slacks
+    add up to 0 or more. That is worth working out only in buckets of several blocks; in others it is null.
+    """
+    unsettled, is_crowded = members.where("size > 2"), F.col("size") > minhash.block_size
+    if unsettled.where(is_crowded).isEmpty():
+        return unsettled.withColumn("slack", F.lit(None).cast("long"))
+    crowd = sets.join(unsettled.where(is_crowded).select("node").distinct(), "node")
+    crowd = crowd.withColumn("digest", F.xxhash64("shingles"))
+    by_shingle = crowd.select("node", "digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = by_shingle.agg(F.min("node").alias("node"), F.min("digest").alias("digest"), F.count("*").alias("texts"))
+    room = crowd.select("node", "digest", ((100 - minhash.min_percent) * F.col("n_shingles")).alias("slack"))
+    used = holders.where("texts = 1").select("node", "digest", F.lit(-100 - minhash.min_percent))
+    slacks = room.union(used).groupBy("node", "digest").agg(F.sum("slack").alias("slack"))
+    slacks = materialize(slacks.groupBy("node").agg(F.max("slack").alias("slack")))
+
+    crowded = attach(unsettled.where(is_crowded), slacks, "node")
+    most = materialize(crowded.groupBy("bucket").agg(F.max("slack").alias("most")))
+    hopeful = attach(crowded, most, "bucket").where("slack + most >= 0").drop("most")
+    return union_all([hopeful, unsettled.where(~is_crowded)])
+
+
 def _tiles(members: DataFrame, roots: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of buckets with several components, in groups of two blocks.
 
-    The members outside a bucket's largest component fill its first blocks, and only those blocks are
-    paired with others. A flood of near copies is thus never compared with itself.
+    A bucket's blocks come in three tiers: the members of its largest component come last, and before them
+    the others with negative slack. Neither of these two tiers is paired with itself, so neither a flood of
+    near copies nor one of filled-in templates is.
     """
-    # The stars have already settled the buckets of two.
-    placed = attach(members.where("size > 2"), roots, "node", how="left")
-    placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("component"))
-    buckets = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = buckets.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
-    mixed = buckets.selectExpr(
-        "bucket", "main.component as main", "main.count as inside", "size - main.count as outside"
-    )
-
-    is_outside = F.col("component") != F.col("main")
-    outer_blocks, inner_blocks = _block_count(F.col("outside"), minhash), _block_count(F.col("inside"), minhash)
-    block = F.when(is_outside, _block(F.col("outside"), minhash))
-    block = block.otherwise(outer_blocks + _block(F.col("inside"), minhash))
-    partners = F.sequence(F.lit(0), outer_blocks + F.when(is_outside, inner_blocks).otherwise(0) - 1)
-    paired = attach(placed, materialize(mixed.where("outside > 0")), "bucket").select(
-        "bucket", "node", "component", block.alias("block"), F.explode(partners).alias("partner")
-    )
-    return paired.selectExpr(
-        "node",
-        "component",
-        "block",
-        "struct(bucket, least(block, partner) as low, greatest(block, partner) as high) as group",
+    placed = attach(members, roots, "node", how="left")
+    placed = placed.selectExpr("bucket", "node", "coalesce(root, node) as component", "slack < 0 as is_aloof")
+    counts = F.count("*").alias("size"), F.count_if("is_aloof").alias("aloof")
+    buckets = placed.groupBy("bucket", "component").agg(*counts).groupBy("bucket").agg(
+        F.max(F.struct("size", "aloof", "component")).alias("main"),
+        F.sum("size").alias("size"),
+        F.sum("aloof").alias("aloof"),
     )
+    tier_sizes = "array(size - main.size - aloof + main.aloof, aloof - main.aloof, main.size) as tier_sizes"
+    mixed = buckets.where("size > main.size").selectExpr("bucket", "main.component as main", tier_sizes)
+
+    def blocks(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+    tier, sizes = F.expr("case when component = main then 2 when is_aloof then 1 else 0 end"), F.col("tier_sizes")
+    starts = F.array(*accumulate((_block_count(sizes[at], minhash) for at in range(3)), initial=F.lit(0)))
+    after_own = F.when(tier > 0, starts[tier + 1]).otherwise(0)
+    partners = F.concat(blocks(starts[0], starts[tier]), blocks(after_own, starts[3]))
+    block = starts[tier] + _block(sizes[tier], minhash)
+    paired = attach(placed, materialize(mixed), "bucket").withColumn("block", block)
+    tile = "struct(bucket, least(block, partner) as low, greatest(block, partner) as high) as group"
+    return paired.withColumn("partner", F.explode(partners)).selectExpr("node", "component", "block", tile)
 
 
 def _column(members: list[dict], name: str) -> np.ndarray:

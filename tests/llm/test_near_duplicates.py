@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from changelake.llm import near_duplicates
 from changelake.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from changelake.llm.queries import near_duplicate_groups
 from tests.llm.corpora import NO_BROADCASTS, documents, numbered, odd_rows, some_words
@@ -38,7 +39,8 @@ def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, corpus_dir, corp
     assert Counter(map(tuple, near_duplicate_groups(spark, corpus_dir).collect())) == brute_force(corpus)
 
 
-def test_no_link_is_lost_in_large_tangled_families(spark):
+def test_no_link_is_lost_in_large_tangled_families(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_EDGES_PER_TASK", 500)
     chance = random.Random(1)
     family = [some_words(chance, 150)]
     for _ in range(400):
@@ -52,6 +54,24 @@ def test_no_link_is_lost_in_large_tangled_families(spark):
     assert Counter(map(tuple, found)) == brute_force(rows)
 
 
+def test_a_flood_of_filled_in_templates_is_not_compared_with_itself(spark, monkeypatch):
+    template = " ".join(some_words(random.Random(2), 80))
+    texts = [template + "".join(f" page{page}word{at}" for at in range(16)) for page in range(3000)]
+    tiles, tiled_rows = near_duplicates._tiles, []
+
+    def count_rows(*arguments):
+        tiled = tiles(*arguments)
+        tiled_rows.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(near_duplicates, "_tiles", count_rows)
+    found = find_near_duplicates(documents(spark, numbered([*texts, texts[7] + " more"])), MinHash(block_size=32))
+
+    assert [(row.doc_id, row.component_id) for row in found.where("not kept").collect()] == [(3000, 7)]
+    # Each text is in about 15 buckets of 40 blocks.
+    assert tiled_rows[0] < 100 * len(texts)
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_is_ignored(spark):
     texts = ["a b c d e f g h", "A B\tc d  e f g", "i j k l m n o", "i j k l m n"]
     texts += ["école", "École", "x y", "X\ny", "", ""]
