@@ -66,18 +66,20 @@ def write_tokens(
 
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), end_id, id_type)
     tokens = per_text(spark, tokenize, "n_tokens long, ids binary", _TEXT_BYTES_AT_ONCE)
-    tokens = materialize(with_fields(docs.select(F.col("doc_id").cast("long"), "text"), tokens).drop("text"), "zstd")
+    tokens = with_fields(docs.select(F.col("doc_id").cast("long"), "text"), tokens).drop("text")
+    # With its position in the key, even a flood of equal rows is cut into parts.
+    key = sort_key(F.col("doc_id"), F.xxhash64("ids"), F.monotonically_increasing_id())
+    tokens = materialize(tokens.withColumn("key", key), "zstd")
     counts = _token_counts(tokens, id_type, vocabulary_size)
     ranking = np.argsort(-counts, kind="stable").astype("<u4")
     folder.create("ranking.u32", ranking.tobytes())
 
-    key = sort_key(F.col("doc_id"))
     parts = min(1 + int(counts.sum()) // tokens_per_task, MOST_RANGES)
-    splitters = find_splitters(tokens.select(key.alias("key"), F.col("n_tokens").alias("weight")), parts, tolerance=0.1)
+    splitters = find_splitters(tokens.select("key", F.col("n_tokens").alias("weight")), parts, tolerance=0.1)
     pack = partial(_pack, np.argsort(ranking).astype("<u4"), id_type)
-    packed = tokens.mapInArrow(pack, "doc_id long, n_tokens long, control binary, data binary")
-    packed = packed.withColumn("part", range_of(key, [start.key for start in splitters]))
-    in_order = packed.repartitionById(parts, "part").sortWithinPartitions("doc_id", "n_tokens", "control", "data")
+    packed = tokens.mapInArrow(pack, "doc_id long, n_tokens long, key string, control binary, data binary")
+    packed = packed.withColumn("part", range_of(F.col("key"), [start.key for start in splitters]))
+    in_order = packed.repartitionById(parts, "part").sortWithinPartitions("key")
     write = partial(_write_files, folder.uri, [start.weight_below for start in splitters])
     in_order.mapInArrow(write, "file string, start long, n_tokens long").write.parquet(f"{folder.path}/manifest")
     return _manifest(spark, folder)

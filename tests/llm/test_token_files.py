@@ -100,6 +100,14 @@ def test_odd_rows_make_the_round_trip_through_many_files(spark, tmp_path, tokeni
     )
 
 
+def test_a_flood_of_equal_rows_is_spread_over_files(spark, tmp_path):
+    docs = documents(spark, [(1, "the same", "en", "web")] * 3000)
+
+    manifest = write_tokens(docs, str(tmp_path), tokenizer_file(TOKENIZER), tokens_per_task=1000)
+
+    assert max(row.n_tokens for row in manifest.collect()) <= 1100
+
+
 def test_frequent_tokens_take_one_byte_and_damage_is_noticed(spark, tmp_path):
     docs = documents(spark, numbered([" government" * 3999]))
     write_tokens(docs, str(tmp_path), tokenizer_file(TOKENIZER))
