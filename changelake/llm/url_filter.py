@@ -136,16 +136,17 @@ def _templates(forms: DataFrame, settings: TreeSettings) -> DataFrame:
     hosts = materialize(forms.groupBy("host").agg(*_sums()))
     # Each host counts once, so that one huge site does not set the prior. No host is suspect without evidence.
     prior = F.lit(min(hosts.agg(F.avg(F.try_divide("bad", "labelled"))).first()[0] or 0.0, 0.5))
-    purity = _purity(F.col("bad"), F.col("labelled"), prior, settings)
-    roots = hosts.withColumns({"template": F.col("host"), "size": F.col("urls"), "prior": prior, "purity": purity})
+    node = F.struct(*_COUNTS, prior.alias("prior"))
+    roots = hosts.select("host", F.col("host").alias("template"), node.alias("node"))
 
     segments = F.split("form", "/", settings.max_depth + 1)
-    walking, arrived = attach(forms, roots.drop(*_COUNTS), "host"), []
+    walking, arrived = attach(forms, roots, "host"), []
     for depth in range(1, forms.agg(F.max(F.size(segments))).first()[0] or 0):
         walking = materialize(walking).withColumn("segment", F.get(segments, depth))
         arrived.append(walking.where("segment is null"))
         walking = _descend(walking.where("segment is not null"), settings)
-    return union_all(rows.selectExpr("host || form as address", "template", "purity") for rows in [*arrived, walking])
+    purity = _purity(F.col("node.bad"), F.col("node.labelled"), F.col("node.prior"), settings).alias("purity")
+    return union_all([*arrived, walking]).select(F.concat("host", "form").alias("address"), "template", purity)
 
 
 def _descend(walking: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -159,11 +160,11 @@ def _descend(walking: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 def _branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each frequent ``segment`` under a ``template``, and for its rare ones together, the ``child`` node."""
-    segments = walking.groupBy("template", "size", "prior", "segment").agg(*_sums())
-    is_frequent = F.col("urls") >= F.greatest(F.lit(settings.min_urls), settings.min_share * F.col("size"))
+    """For each frequent ``segment`` under a ``template``, and for its rare ones together, the ``child``'s ``node``."""
+    segments = walking.groupBy("template", "node", "segment").agg(*_sums())
+    is_frequent = F.col("urls") >= F.greatest(F.lit(settings.min_urls), settings.min_share * F.col("node.urls"))
     segment = F.when(is_frequent, F.col("segment")).otherwise(_RARE).alias("segment")
-    branches = segments.groupBy("template", "prior", segment).agg(*_sums())
+    branches = segments.groupBy("template", "node", segment).agg(*_sums())
 
     siblings = Window.partitionBy("template")
     typical = F.percentile_approx(F.try_divide("bad", "labelled"), 0.5).over(siblings)
@@ -176,7 +177,6 @@ def _branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
 
     urls, labelled, bad = (F.sum(name).over(Window.partitionBy("template", "child")) for name in _COUNTS)
     # The prior leaves the child's own labels out, or a lone path would gain confidence with every segment.
-    others = F.sum("bad").over(siblings) - bad, F.sum("labelled").over(siblings) - labelled
-    prior = _purity(*others, F.col("prior"), settings)
-    node = {"size": urls, "prior": prior, "purity": _purity(bad, labelled, prior, settings)}
-    return branches.withColumns(node).select("template", "segment", "child", *node)
+    prior = _purity(F.col("node.bad") - bad, F.col("node.labelled") - labelled, F.col("node.prior"), settings)
+    node = F.struct(urls.alias("urls"), labelled.alias("labelled"), bad.alias("bad"), prior.alias("prior"))
+    return branches.select("template", "segment", "child", node.alias("node"))
