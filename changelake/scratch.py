@@ -27,12 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="changelake-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="changelake-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

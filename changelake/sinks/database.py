@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -63,19 +64,24 @@ class JdbcDatabase:
         writer.options(dbtable=_quoted(table), numPartitions=self.connections).mode("overwrite").save()
 
     def read(self, table: str) -> DataFrame:
-        """All rows, fetched in parallel over ranges of the table's first integer column."""
+        """All rows, fetched in parallel over ranges of the table's first integer column, if it has one.
+
+        The database itself cuts the column into ranges with equally many rows, so a stray huge id does no harm.
+        """
         name = _quoted(table)
         whole = self._reader().load(dbtable=name)
-        integers = [_quoted(column) for column, data_type in whole.dtypes if data_type in ("int", "bigint")]
-        if not integers:
+        column = next((_quoted(column) for column, data_type in whole.dtypes if data_type in ("int", "bigint")), None)
+        if column is None:
             return whole
-        column = integers[0]
-        low, high = self._reader().load(query=f"select min({column}) lo, max({column}) hi from {name}").first()
-        if low is None:
+        tile = f"ntile({self.connections}) over (order by {column})"
+        tiled = f"select {column} as id, {tile} as tile from {name} where {column} is not null"
+        starts = self._reader().load(query=f"select min(id) as id from ({tiled}) tiled group by tile").collect()
+        cuts = sorted({start for (start,) in starts})[1:]
+        if not cuts:
             return whole
-        return self._reader().load(
-            dbtable=name, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        between = [f"{column} >= {low} and {column} < {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{column} < {cuts[0]} or {column} is null", *between, f"{column} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=dict(self.options))
 
     def table_names(self) -> list[str]:
         in_schema = f"lower(table_schema) = '{SOURCE_SCHEMA}' and table_type = 'BASE TABLE'"

@@ -2,6 +2,8 @@
 
 from unittest.mock import MagicMock
 
+import duckdb
+import pyarrow as pa
 import pytest
 
 from changelake.plans.publish import publish_snapshot
@@ -35,6 +37,9 @@ class Connector:
     def save(self):
         self.load()
 
+    def jdbc(self, url, table, **options):
+        return self.load(url=url, dbtable=table, **options)
+
     def load(self, **options):
         self.requests.append(self._settings | options)
         return self.rows
@@ -54,15 +59,17 @@ def test_a_table_is_replaced_over_a_bounded_number_of_connections(connector, mon
     assert connector.requests == [{**settings, "dbtable": '"or""der"', "numPartitions": 4}]
 
 
-@pytest.mark.parametrize(("bounds", "split_by"), [((3, 90), '"id"'), ((None, None), None)])
-def test_a_table_is_read_in_ranges_unless_it_has_no_ids(connector, bounds, split_by):
+@pytest.mark.parametrize(("ids", "rows_per_task"), [([*range(99), 2**62, None], [26, 25, 25, 25]), ([None], [1])])
+def test_a_table_is_read_in_even_ranges_unless_it_has_no_ids(connector, ids, rows_per_task):
+    engine = duckdb.connect()
+    engine.register("customer", pa.table({"id": pa.array(ids, pa.int64())}))
     connector.rows.dtypes = [("name", "string"), ("id", "bigint")]
-    connector.rows.first.return_value = bounds
+    connector.rows.collect = lambda: engine.sql(connector.requests[-1]["query"]).fetchall()
 
-    JdbcDatabase(MagicMock(read=connector), URL).read("customer")
+    JdbcDatabase(MagicMock(read=connector), URL, connections=4).read("customer")
 
-    ranges = [connector.requests[-1].get(name) for name in ("partitionColumn", "lowerBound", "upperBound")]
-    assert ranges == [split_by, *bounds]
+    ranges = connector.requests[-1].get("predicates", ["true"])
+    assert [len(engine.sql(f"select * from customer where {each}").fetchall()) for each in ranges] == rows_per_task
 
 
 def test_a_broker_is_read_by_pattern_from_its_earliest_record(connector):
