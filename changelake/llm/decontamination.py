@@ -11,6 +11,7 @@ The documents are never shuffled. The windows go to them, in blocks that are sma
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,9 +22,10 @@ from changelake.frames import union_all
 from changelake.llm.execution import attach, broadcast_bytes, broadcast_if_small, spare_name
 from changelake.scratch import materialize
 
-# A word is a run of ASCII letters, digits and any characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# A word is a run of ASCII letters, digits and any characters beyond ASCII. Java finds a character among
+# listed ones by one lookup, whereas it would try ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def _text_hash() -> Column:
 
 
 def _words() -> Column:
-    lowered = F.translate(F.col("text").cast("string"), _UPPER_CASE, _UPPER_CASE.lower())
+    lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
 
 
@@ -127,12 +129,17 @@ def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> Dat
 
     start = F.col("place") - F.col("offset")
     fits = (F.col("length") <= F.size("words")) & start.between(0, F.size("words") - F.col("length"))
-    steps = range(matching.window_words)
-    substitutions = sum(F.when(F.get("window", step) != F.get("words", start + step), 1).otherwise(0) for step in steps)
-    found = offered.join(F.broadcast(prefixes), "shingle").where(fits & (substitutions <= F.col("allowed")))
+    found = offered.join(F.broadcast(prefixes), "shingle").where(F.when(fits, _is_window_at(start, matching)))
     return found.select("doc_id", "text_hash", "window_id", start.alias("start"), "length")
 
 
+def _is_window_at(start: Column, matching: Matching) -> Column:
+    if not matching.max_substitutions:
+        return F.slice("words", start + 1, F.col("length")) == F.col("window")
+    differs = (F.get("window", step) != F.get("words", start + step) for step in range(matching.window_words))
+    return sum(F.when(each, 1).otherwise(0) for each in differs) <= F.col("allowed")
+
+
 def _document_shingles(docs: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
     """Each ``shingle`` of the documents with its ``place``. Within one stage, the rows share their ``words``."""
     # For an inner explode, Spark would split each text twice more to filter out those without words.
