@@ -38,13 +38,14 @@ def apply_retention(lake: Lake, cutoff: datetime, entities: Sequence[Entity] = E
     """Drops copies from Bronze and shrinks what arrived before ``cutoff`` to each row's last change.
 
     A last change stays even if it is a delete, so that a late upsert cannot revive the row. Topics
-    without an entity stay in full, since nothing is known about their keys.
+    without an entity stay in full, since nothing is known about their keys. So do records without a time.
 
     What stays is decided on the records' identities, and only the partitions that lose rows are rewritten.
     """
     lake.recover()
     entities, identity, records = list(map(lake.entity, entities)), list(RECORD_IDENTITY), lake.bronze.read()
-    shrinks = (F.col("record_ts") < cutoff) & F.col("topic").isin([entity.topic for entity in entities])
+    is_old = (F.col("record_ts") < cutoff).eqNullSafe(True)
+    shrinks = is_old & F.col("topic").isin([entity.topic for entity in entities])
     home = F.struct(*identity, *PLACE)
 
     # A record that competes with other changes or with its own copies stays in just one partition, its home.

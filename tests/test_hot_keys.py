@@ -11,8 +11,9 @@ from changelake.frames import small_table
 from changelake.operators.changes import current_state
 from changelake.operators.joins import look_up
 from changelake.operators.ordered import Ordered, last_known, max_before, next_row, previous_row, running_count
+from changelake.records import SIGHTING_DDL
 from changelake.scratch import materialize
-from changelake.streaming.dedup import thin_copies
+from changelake.sinks.journal import Memory
 from tests.support import assert_same_rows, at, final_plan, largest_task_share, message, record, records_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -85,9 +86,12 @@ def test_current_state_reduces_in_every_task_before_its_only_shuffle(spark):
     assert "partial_max" in before_shuffle
 
 
-def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
+def test_a_flood_of_copies_is_thinned_where_it_is_read(spark, tmp_path):
     distinct = [record("product", 0, "{}"), record("product", 1, None), record("customer", 0, "")]
+    flood = records_of(spark, distinct + distinct[:1] * 3000)
 
-    thinned = thin_copies(records_of(spark, distinct + distinct[:1] * 3000).coalesce(1))
+    thinned = Memory(spark, str(tmp_path), SIGHTING_DDL, "record_ts").unseen(flood, 0).select(flood.columns)
 
+    _, before_shuffle = final_plan(thinned).split("Exchange hashpartitioning")
+    assert "partial_first" in before_shuffle and "Arrow" not in before_shuffle
     assert_same_rows(thinned, distinct)

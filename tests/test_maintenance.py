@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from changelake.entities import CUSTOMER, ENTITIES
+from changelake.entities import CUSTOMER, ENTITIES, PRODUCT
 from changelake.functions.times import utc
 from changelake.operators.changes import current_state
 from changelake.operators.layers import DIM_CUSTOMER
@@ -118,7 +118,7 @@ def test_retention_rewrites_only_the_partitions_that_lose_rows(spark, lake):
     def change(table, offset, row_id):
         return record(table, offset, message("u", offset, {f"{table}id": row_id}))
 
-    first = [change("customer", 0, 1), change("product", 0, 1)]
+    first = [change("customer", 0, 1), change("product", 0, 1), (None, b"undated", PRODUCT.topic, 0, 1, None, 0)]
     second = [change("customer", 1, 1), change("product", 20, 1), change("product", 20, 1)]
     for batch_id, records in enumerate([first, second]):
         Medallion(replace(lake, layout=())).apply(records_of(spark, records), batch_id)
@@ -131,7 +131,7 @@ def test_retention_rewrites_only_the_partitions_that_lose_rows(spark, lake):
     untouched = {(file.parents[1].name[-1], file.parent.suffix) for file in before & after}
     assert untouched == {("0", ".product"), ("1", ".customer")}
     assert data_files(lake.root) == after
-    assert_same_rows(lake.records(), [first[1], *second[:2]])
+    assert_same_rows(lake.records(), [*first[1:], *second[:2]])
 
 
 def test_retention_keeps_the_live_rows(lake, log):
