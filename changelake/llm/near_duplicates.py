@@ -172,11 +172,13 @@ def _roots(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
 
     members = materialize(_shared_buckets(classes.select("node", F.explode("buckets").alias("bucket"))))
     sets = materialize(_full_sets(texts, materialize(members.select("node").distinct()), minhash))
-    blocks = members.select("node", F.struct("bucket", _block(F.col("size"), minhash).alias("block")).alias("group"))
-    roots = _components(_confirmed(_candidates(blocks, sets, partial(_stars, minhash)), sets, minhash).union(copies))
+    members = materialize(members.join(sets.drop("shingles"), "node"))
+    blocks = members.withColumn("group", F.struct("bucket", _block(F.col("size"), minhash).alias("block")))
+    stars = _candidates(blocks.drop("bucket", "size"), partial(_stars, minhash))
+    roots = _components(_confirmed(stars, sets, minhash).union(copies))
 
     tiles = _tiles(_with_slack(members, sets, minhash), roots, minhash)
-    bridges = materialize(_confirmed(_candidates(tiles, sets, partial(_bridges, minhash)), sets, minhash))
+    bridges = materialize(_confirmed(_candidates(tiles, partial(_bridges, minhash)), sets, minhash))
     return roots if bridges.isEmpty() else _components(bridges.union(roots))
 
 
@@ -221,7 +223,7 @@ def _with_slack(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
     slacks = room.union(used).groupBy("node", "digest").agg(F.sum("slack").alias("slack"))
     slacks = materialize(slacks.groupBy("node").agg(F.max("slack").alias("slack")))
 
-    crowded = attach(unsettled.where(is_crowded), slacks, "node")
+    crowded = materialize(attach(unsettled.where(is_crowded), slacks, "node"))
     most = materialize(crowded.groupBy("bucket").agg(F.max("slack").alias("most")))
     hopeful = attach(crowded, most, "bucket").where("slack + most >= 0").drop("most")
     return union_all([hopeful, unsettled.where(~is_crowded)])
@@ -235,7 +237,7 @@ def _tiles(members: DataFrame, roots: DataFrame, minhash: MinHash) -> DataFrame:
     near copies nor one of filled-in templates is.
     """
     placed = attach(members, roots, "node", how="left")
-    placed = placed.selectExpr("bucket", "node", "coalesce(root, node) as component", "slack < 0 as is_aloof")
+    placed = placed.withColumns({"component": F.coalesce("root", "node"), "is_aloof": F.col("slack") < 0})
     counts = F.count("*").alias("size"), F.count_if("is_aloof").alias("aloof")
     buckets = placed.groupBy("bucket", "component").agg(*counts).groupBy("bucket").agg(
         F.max(F.struct("size", "aloof", "component")).alias("main"),
@@ -255,7 +257,8 @@ def _tiles(members: DataFrame, roots: DataFrame, minhash: MinHash) -> DataFrame:
     block = starts[tier] + _block(sizes[tier], minhash)
     paired = attach(placed, materialize(mixed), "bucket").withColumn("block", block)
     tile = "struct(bucket, least(block, partner) as low, greatest(block, partner) as high) as group"
-    return paired.withColumn("partner", F.explode(partners)).selectExpr("node", "component", "block", tile)
+    paired = paired.withColumn("partner", F.explode(partners))
+    return paired.selectExpr("node", "n_shingles", "bitmap", "component", "block", tile)
 
 
 def _column(members: list[dict], name: str) -> np.ndarray:
@@ -279,9 +282,7 @@ def _bridges(minhash: MinHash, members: list[dict]) -> tuple[np.ndarray, np.ndar
     return low[rows], others
 
 
-def _candidates(
-    grouped: DataFrame, sets: DataFrame, pick: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]]
-) -> DataFrame:
+def _candidates(members: DataFrame, pick: Callable[[list[dict]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """The distinct edges that ``pick`` chooses, as two arrays of places, among the members of each ``group``."""
 
     def edges_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
@@ -296,7 +297,6 @@ def _candidates(
         while some := list(islice(edges, 1 << 16)):
             yield pa.record_batch(list(zip(*some, strict=True)), _EDGES)
 
-    members = grouped.join(broadcast_if_small(sets.drop("shingles")), "node")
     in_order = members.repartition("group").sortWithinPartitions("group", "node")
     return in_order.mapInArrow(in_batches, "node long, other long").distinct()
 
