@@ -23,13 +23,21 @@ from changelake.scratch import shared_folder
 BROADCAST_BYTES = "spark.changelake.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 16 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CHUNK_BYTES = 1 << 20
 
 # The applications whose executors have been sent this package.
 _shipped: set[str] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Readies a session's Python workers. Unless it has its own limit, they get Arrow batches of 8 MB."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Sends this package to the executors, so that it need not be installed there."""
     context = spark.sparkContext
     if context.applicationId in _shipped:
@@ -74,7 +82,7 @@ def per_text(
         structs = [pa.record_batch(result).to_struct_array() for result in results]
         return pa.concat_arrays(structs).take(np.argsort(order))
 
-    ship_package(spark)
+    prepare_workers(spark)
     # Spark would compute a deterministic function once more for each filter on its result.
     return F.arrow_udf(apply, fields).asNondeterministic()(utf8_text())
 

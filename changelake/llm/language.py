@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.execution import chunks, per_text, ship_package, utf8_text, with_fields
+from changelake.llm.execution import chunks, per_text, prepare_workers, utf8_text, with_fields
 from changelake.llm.scripts import SCRIPTS, ScriptWords
 from changelake.llm.words import list_array, offsets_of
 
@@ -50,7 +50,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> LanguageModel:
         """Counts the n-grams in all texts with a ``lang``. The model takes half a megabyte per language."""
-        ship_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), utf8_text().alias("text"))
         by_task = labelled.mapInArrow(_count_features, "lang string, feature long, count long")
         totals = by_task.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.execution import attach, ship_package
+from changelake.llm.execution import attach, prepare_workers
 from changelake.scratch import materialize
 
 _ESTIMATE = "group string, mean array<double>, whitening array<double>, log_determinant double, gain double"
@@ -55,7 +55,7 @@ def robust_estimates(
     The squares of ``least_spreads`` are added to the variances, so a mostly constant statistic does no
     harm. The steps start from the medians and quartiles, and end when no determinant falls by 1%.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     dimensions = len(least_spreads)
     factors = ["1D", *(f"vector[{at}]" for at in range(dimensions))]
     products = (f"sum({factors[row]} * {factors[at]})" for row, at in zip(*np.tril_indices(len(factors)), strict=True))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from changelake.files import Folder, literal_path
 from changelake.llm import varbyte
-from changelake.llm.execution import chunks, per_text, ship_package, with_fields
+from changelake.llm.execution import chunks, per_text, prepare_workers, with_fields
 from changelake.llm.splitters import MOST_RANGES, find_splitters, range_of, sort_key
 from changelake.llm.tokenizing import Encoder, shared_encoder
 from changelake.llm.words import binary_array, bytes_of, offsets_of, ranges
@@ -90,7 +90,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the tokens of all earlier documents. ``ids`` holds unsigned 32-bit integers.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     files, uri = _manifest(spark, folder).select("file"), folder.uri
 
