@@ -214,7 +214,7 @@ def _with_slack(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFr
     unsettled, is_crowded = members.where("size > 2"), F.col("size") > minhash.block_size
     if unsettled.where(is_crowded).isEmpty():
         return unsettled.withColumn("slack", F.lit(None).cast("long"))
-    crowd = sets.join(unsettled.where(is_crowded).select("node").distinct(), "node")
+    crowd = sets.join(broadcast_if_small(materialize(unsettled.where(is_crowded).select("node").distinct())), "node")
     crowd = crowd.withColumn("digest", F.xxhash64("shingles"))
     by_shingle = crowd.select("node", "digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
     holders = by_shingle.agg(F.min("node").alias("node"), F.min("digest").alias("digest"), F.count("*").alias("texts"))
