@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import cache
 from math import exp, lgamma, log
 
 import numpy as np
@@ -62,22 +62,29 @@ def robust_estimates(
     sums = [F.expr(f"array({', '.join(products)}) as moments"), F.first("log_determinant").alias("log_determinant")]
     band = F.floor(_BANDS_PER_E * F.log(squared_distance(dimensions) + 0.01)).alias("band")
 
+    def concentrate(bands: pa.Table) -> pa.Table:
+        return _concentrate(least_spreads, support, bands)
+
     estimates = materialize(_first_estimates(rows, least_spreads, min_rows))
     for _ in range(max_steps):
         bands = attach(rows, estimates, "group").groupBy("group", band).agg(*sums)
-        concentrate = partial(_concentrate, least_spreads, support)
-        estimates = materialize(bands.groupBy("group").applyInArrow(lambda table: concentrate(table), _ESTIMATE))
+        estimates = materialize(bands.groupBy("group").applyInArrow(concentrate, _ESTIMATE))
         if estimates.where("gain > 0.01").isEmpty():
             break
     return estimates.select("group", "mean", "whitening")
 
 
 def _first_estimates(rows: DataFrame, least_spreads: Sequence[float], min_rows: int) -> DataFrame:
+    """Medians and quartiles from a histogram of each statistic, whose bins are a quarter of its least spread."""
     places = range(len(least_spreads))
-    quartiles = [F.percentile_approx(F.col("vector")[at], [0.25, 0.5, 0.75], 1000) for at in places]
+    rounded = F.array([F.rint(F.col("vector")[at] * 4 / least) * least / 4 for at, least in enumerate(least_spreads)])
+    binned = rows.select("group", F.posexplode(rounded).alias("place", "value"))
+    bins = binned.groupBy(binned.columns).count()
+    values = [F.when(F.col("place") == at, F.col("value")) for at in places]
+    quartiles = [F.percentile(value, [0.25, 0.5, 0.75], F.col("count")) for value in values]
     spreads = [F.hypot((q[2] - q[0]) / _QUARTILE_RANGE_OF_NORMAL, least) for q, least in zip(quartiles, least_spreads)]
-    estimates = rows.groupBy("group").agg(
-        F.count("*").alias("rows"),
+    estimates = bins.groupBy("group").agg(
+        (F.sum("count") / len(places)).alias("rows"),
         F.array([q[1] for q in quartiles]).alias("mean"),
         F.array([1 / spreads[row] if row == at else F.lit(0.0) for row in places for at in places]).alias("whitening"),
         F.lit(float("inf")).alias("log_determinant"),
