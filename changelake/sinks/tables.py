@@ -24,6 +24,9 @@ _TABLE_FILE = re.compile(r"part-|[_.]")
 _PENDING = "_PENDING"
 _APPLIED = "_APPLIED"
 
+# No file is this large, and opening one counts for as much, so Spark neither splits files nor packs them together.
+_FILE_PER_TASK = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(1 << 40))
+
 
 class InterruptedRewrite(RuntimeError):
     """A rewrite stopped halfway, so the table's files are incomplete until it is recovered."""
@@ -33,6 +36,14 @@ def _partition_values(folder: str) -> tuple[str, ...]:
     return tuple(unquote(name.partition("=")[2]) for name in folder.split("/"))
 
 
+def _file_by_file(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` in which each task reads one whole file, so that a copy has the same files."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _FILE_PER_TASK).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of data files. With a ``schema``, a table that was never written reads as empty."""
@@ -47,7 +58,12 @@ class Table:
         return Folder(self.spark, self.path).exists()
 
     def read(self) -> DataFrame:
-        self._require_whole()
+        """All rows. While a rewrite of the whole table is being copied into place, they come from its staged copy."""
+        for name in self._pending():
+            staging = self._staging()
+            if staging.text(f"{name}/{_PENDING}") == json.dumps([""]):
+                return replace(self, path=f"{staging.path}/{name}").read()
+            self._require_whole()
         reader = self.spark.read.format(self.format)
         if self.schema is None:
             return reader.load(literal_path(self.path))
@@ -59,15 +75,16 @@ class Table:
         self._require_whole()
         self._writer(self._own_columns(rows)).mode("append").save(self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, before_commit: Callable[[], None] | None = None) -> DataFrame:
         """Replaces the table's schema and rows, and returns the table read back.
 
-        If computing or writing the rows fails, the old ones stay readable; see :meth:`rewrite`.
+        Wherever the job dies, a new reader gets all the old rows or all the new ones; see :meth:`rewriting`.
         """
         self.recover()
         new = replace(self, schema=rows.schema)
         if self.exists():
-            new.rewrite(rows)
+            with new.rewriting(before_commit=before_commit) as staged:
+                staged.append(rows)
         else:
             new.append(rows)
         return new.read()
@@ -106,8 +123,8 @@ class Table:
         """Replaces the table, or only some of its :meth:`folders`, with ``rows`` that may be computed from it.
 
         The rows are first staged beside the table and shown to ``check``, which may raise to keep the
-        old files. If the job dies after that, the table refuses readers and writers until :meth:`recover`
-        completes it from the staged copy. Nothing else may write meanwhile.
+        old files. If the job dies after that, the table refuses writers until :meth:`recover` completes it
+        from the staged copy, and readers too if only some folders were staged. Nothing else may write meanwhile.
         """
         with self.rewriting(folders) as staged:
             staged.append(rows)
@@ -115,8 +132,15 @@ class Table:
                 check(staged.read())
 
     @contextmanager
-    def rewriting(self, folders: Sequence[str] = ("",)) -> Iterator[Table]:
-        """An empty table for the block to fill. Unless the block fails, it then replaces ``folders``."""
+    def rewriting(
+        self, folders: Sequence[str] = ("",), before_commit: Callable[[], None] | None = None
+    ) -> Iterator[Table]:
+        """An empty table for the block to fill. Unless the block fails, its files then replace ``folders``.
+
+        One small file commits the rewrite. By raising just ahead of it, ``before_commit`` leaves what
+        a killed job would: a staged copy that readers and later rewrites ignore.
+        """
+        self._require_whole()
         for folder in folders:
             self.partition(folder)._require_only_table_files()
         staging = self._staging()
@@ -126,6 +150,8 @@ class Table:
         except BaseException:
             staging.discard(name)
             raise
+        if before_commit:
+            before_commit()
         staging.create(f"{name}/{_PENDING}", json.dumps(folders))
         self._apply(staging, name)
         staging.discard(name)
@@ -136,7 +162,7 @@ class Table:
             self._apply(self._staging(), name)
 
     def _apply(self, staging: Folder, name: str) -> None:
-        staged = replace(self, path=f"{staging.path}/{name}")
+        staged = replace(self, spark=_file_by_file(self.spark), path=f"{staging.path}/{name}")
 
         def copy(folder: str) -> None:
             self.partition(folder)._overwrite(staged.partition(folder).read())

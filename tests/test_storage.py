@@ -68,7 +68,7 @@ def test_a_failed_check_keeps_the_old_rows_and_leaves_no_copy(tmp_path, table):
 
 
 @pytest.mark.parametrize(("halves", "expected"), [(None, [0]), (["low"], [0, 2, 3]), (["low", "high"], [0])])
-def test_an_interrupted_rewrite_blocks_the_table_until_it_is_recovered(table, monkeypatch, halves, expected):
+def test_an_interrupted_rewrite_is_never_read_in_part_and_can_be_recovered(table, monkeypatch, halves, expected):
     overwrite = Table._overwrite
 
     def die_halfway(target, rows):
@@ -79,12 +79,36 @@ def test_an_interrupted_rewrite_blocks_the_table_until_it_is_recovered(table, mo
         patch.setattr(Table, "_overwrite", die_halfway)
         table.rewrite(table.read().where("id = 0"), folders=table.folders("half", halves) if halves else [""])
 
-    with pytest.raises(InterruptedRewrite):
-        table.read()
+    if halves:
+        with pytest.raises(InterruptedRewrite):
+            table.read()
+    else:
+        assert ids(table.read()) == expected
+    for write in (table.append, table.rewrite):
+        with pytest.raises(InterruptedRewrite):
+            write(table.spark.sql("select 9L as id, 'low' as half"))
     table.recover()
     assert ids(table.read()) == expected
 
 
+def test_a_replace_that_dies_before_its_commit_changes_nothing_and_hinders_no_later_one(table):
+    def die():
+        raise OSError("power cut")
+
+    with pytest.raises(OSError, match="power cut"):
+        table.replace(table.spark.sql("select 8L as id, 'low' as half"), before_commit=die)
+    table.recover()
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+    assert ids(table.replace(table.spark.sql("select 9L as id, 'low' as half"))) == [9]
+
+
+def test_a_rewrite_ends_with_the_files_that_were_staged(table):
+    table.rewrite(table.spark.range(40, numPartitions=40).selectExpr("id", "'low' as half"))
+
+    assert len(data_files(table.path)) == 40
+
+
 def test_a_version_writes_only_its_parts_and_leaves_older_ones_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint", F.col("id") % 3)
     table.write(spark.range(6), 0)
