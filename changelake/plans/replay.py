@@ -15,12 +15,9 @@ from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
 from changelake.records import split_by_arrival
 from changelake.scratch import materialize
-from changelake.sinks.lake import LINEAGE, Lake, Segment, in_batches
+from changelake.sinks.lake import LINEAGE, REWRITTEN_ERA, Lake, Segment, in_batches
 from changelake.sources.datasets import read_log
 
-# Replayed rows lie apart from all batches, so compacting the next ones does not rewrite them.
-_REPLAYED_ERA = -1
-
 
 def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     """Replaces all Silver and Gold tables with what the records in Bronze give, parsing them once.
@@ -28,7 +25,7 @@ def replay(lake: Lake, processed_at: datetime | None = None) -> None:
     No table is replaced before all are staged. Stop the stream meanwhile. Its checkpoint stays valid.
     """
     lake.recover()
-    bronze = lake.regrouped(lake.bronze.read(), era=F.lit(_REPLAYED_ERA), segment=F.lit("replayed"))
+    bronze = lake.regrouped(lake.bronze.read(), era=F.lit(REWRITTEN_ERA), segment=F.lit("replayed"))
     images = materialize(typed_images(bronze, lake.layout, keep=LINEAGE))
 
     with ExitStack() as rewrites:

@@ -9,6 +9,7 @@ Each row also holds its ``batch_id``, so a snapshot reads the same rows wherever
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -33,6 +34,9 @@ from changelake.sinks.tables import Table
 BRONZE = "bronze/all_events"
 BATCHES_PER_ERA = 1000
 
+# Rows of a table that was rewritten whole lie apart from all batches, so compacting the next ones leaves them alone.
+REWRITTEN_ERA = -1
+
 _LINEAGE_SCHEMA = StructType(
     [StructField("batch_id", LongType()), StructField("era", IntegerType()), StructField("segment", StringType())]
 )
@@ -56,9 +60,12 @@ class Segment:
     def of_batch(cls, batch_id: int) -> Segment:
         return cls(batch_id // BATCHES_PER_ERA, f"{_BATCH_PREFIX}{batch_id}", batch_id)
 
+    @property
+    def folder(self) -> str:
+        return f"era={self.era}/segment={self.name}"
+
     def write(self, table: Table, rows: DataFrame) -> None:
-        batch_id = F.lit(self.batch_id).cast("bigint")
-        table.write_partition(f"era={self.era}/segment={self.name}", rows.withColumn("batch_id", batch_id))
+        table.write_partition(self.folder, rows.withColumn("batch_id", F.lit(self.batch_id).cast("bigint")))
 
 
 def _is_among(number: Column, numbers: Iterable[int]) -> Column:
@@ -93,9 +100,9 @@ class Lake:
         self.layout = tuple(replace(table, entity=self.entity(table.entity)) for table in self.layout)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> Lake:
+    def at(cls, spark: SparkSession, root: str | None, topic_prefix: str | None = None) -> Lake:
         """The lake at ``root``, or a new one in the session's shared folder."""
-        return cls(spark, root or new_folder(spark, "lake"))
+        return cls(spark, root or new_folder(spark, "lake"), topic_prefix=topic_prefix)
 
     @classmethod
     def unfilled(cls, spark: SparkSession, root: str | None) -> Lake:
@@ -139,8 +146,8 @@ class Lake:
         return Table(self.spark, self.path(table.name), schema, PLACE, self.format)
 
     def records(self) -> DataFrame:
-        """The raw records in Bronze."""
-        return self.bronze.read().select(*RECORD_COLUMNS)
+        """The raw records in Bronze, without what an unfinished or failed batch has left there."""
+        return replace(self.snapshot(), batch_id=sys.maxsize).records()
 
     def layer_ids(self) -> dict[str, DataFrame]:
         """The ``row_id`` of every row in Silver and Gold, by table."""
@@ -176,7 +183,7 @@ class Lake:
         return rows.withColumns({name: F.when(stays, F.col(name)).otherwise(new) for name, new in place.items()})
 
     def snapshot(self) -> Snapshot:
-        """A view of Silver and Gold that later batches, crashes, compactions and replays do not change."""
+        """A view of the append-only tables that later batches, crashes, compactions and replays do not change."""
         return Snapshot(self, self.batches.last_finished(), self.batches.gaps())
 
     def _new_load(self) -> Segment:
@@ -194,9 +201,21 @@ class Snapshot:
     def read(self, table: LayerTable) -> DataFrame:
         """The table's published rows."""
         layer = {other.name for other in self.lake.layout if other.is_silver == table.is_silver}
+        return self._published(self.lake.layer(table), layer)
+
+    def records(self) -> DataFrame:
+        """The published records in Bronze."""
+        return self._published(self.lake.bronze, {BRONZE}).select(*RECORD_COLUMNS)
+
+    def ids(self) -> dict[str, DataFrame]:
+        """The ``row_id`` of every published row, by table. Bronze is not parsed, so its ids are null."""
+        layers = {table.name: self.read(table).select(table.id_column).toDF("row_id") for table in self.lake.layout}
+        return {BRONZE: self.records().selectExpr("bigint(null) as row_id"), **layers}
+
+    def _published(self, table: Table, layer: set[str]) -> DataFrame:
         incomplete = [batch_id for batch_id, missing in self.gaps.items() if not layer.isdisjoint(missing)]
         batch_id = F.col("batch_id")
         is_published = batch_id.isNull() | ((batch_id <= self.batch_id) & ~_is_among(batch_id, incomplete))
         # The files of a batch that is being written may come and go, so they are not even opened.
         is_unsettled = in_batches([self.lake.batches.last_finished() + 1, *incomplete]).eqNullSafe(True)
-        return self.lake.layer(table).read().where(~is_unsettled & is_published).drop(*LINEAGE)
+        return table.read().where(~is_unsettled & is_published).drop(*LINEAGE)

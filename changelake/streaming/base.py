@@ -57,24 +57,33 @@ class StreamJob(ABC):
         writer = self.writer(read_change_stream(self.spark, source, self.lake.subscription, options), checkpoint)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def play(self, playback: Playback, deliveries: int | None = None) -> None:
+    def play(self, playback: Playback, deliveries: int | None = None, checkpoint: str | None = None) -> None:
         """Runs the stream, from its checkpoint, over the next deliveries of a stored log."""
-        playback.feed(self.start(playback.inbox), deliveries)
+        playback.feed(self.start(playback.inbox, checkpoint), deliveries)
 
     def _checkpoint(self, given: str | None) -> str:
-        """The checkpoint's path. On first use, it and the table are tied together for life.
+        """The checkpoint's path. On first use, it and the table are tied together by a token.
 
         Batch ids count per checkpoint. With another one, new batches would pass for repeats and be lost.
         """
-        checkpoint = given or self.lake.path(f"checkpoints/{self.name}")
-        progress, state = Folder(self.spark, checkpoint), Folder(self.spark, self._state_path(""))
-        if not state.exists(_PAIRING) and not progress.exists("offsets"):
-            if not progress.exists(_PAIRING):
-                progress.create(_PAIRING, uuid.uuid4().hex)
-            state.create(_PAIRING, progress.text(_PAIRING))
-        elif not state.exists(_PAIRING) or progress.text(_PAIRING) != state.text(_PAIRING):
-            raise ValueError(f"The checkpoint {checkpoint} does not belong to {self.name} in {self.lake.root}")
-        return checkpoint
+        progress, token = self._progress(given), self._paired_token()
+        if token is None and not progress.exists("offsets"):
+            Folder(self.spark, self._state_path("")).create(_PAIRING, self._token_of(progress))
+        elif token is None or progress.text(_PAIRING) != token:
+            raise ValueError(f"The checkpoint {progress.path} does not belong to {self.name} in {self.lake.root}")
+        return progress.path
+
+    def _progress(self, checkpoint: str | None) -> Folder:
+        return Folder(self.spark, checkpoint or self.lake.path(f"checkpoints/{self.name}"))
+
+    def _paired_token(self) -> str | None:
+        return Folder(self.spark, self._state_path("")).text(_PAIRING)
+
+    @staticmethod
+    def _token_of(progress: Folder) -> str:
+        if not progress.exists(_PAIRING):
+            progress.create(_PAIRING, uuid.uuid4().hex)
+        return progress.text(_PAIRING)
 
     def _state_path(self, part: str) -> str:
         return self.lake.path(f"state/{self.name}/{part}")

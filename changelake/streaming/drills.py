@@ -1,6 +1,6 @@
 """Recovery drills: they stop, crash and break the main stream on real data and report what the lake holds.
 
-A drill writes to a new lake in the session's shared folder, never to a live one.
+A drill writes to a new lake, by default in the session's shared folder, and never to a live one.
 """
 
 from __future__ import annotations
@@ -17,13 +17,14 @@ from changelake.frames import small_table, union_all
 from changelake.functions.times import utc
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
-from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES, SILVER_PRODUCT
+from changelake.operators.layers import DIM_CUSTOMER, FACT_SALES, SILVER_PRODUCT, SILVER_SALESORDER
 from changelake.plans.compaction import compact_layers
 from changelake.plans.replay import restore_gaps
+from changelake.scratch import new_folder
 from changelake.sinks.lake import BRONZE, Lake
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
-from changelake.streaming.medallion import Medallion, stored_ids
+from changelake.streaming.medallion import Medallion, stored_ids, table_sizes
 
 
 class DrillFault(RuntimeError):
@@ -31,7 +32,7 @@ class DrillFault(RuntimeError):
 
 
 def fault(table_name: str, batch_id: int | None = None) -> Callable[[str, int], None]:
-    """A ``before_write`` hook that fails one table's step, in one batch or in all."""
+    """A ``before_write`` or ``after_write`` hook that fails one table's step, in one batch or in all."""
 
     def before_write(name: str, batch: int) -> None:
         if name == table_name and batch_id in (None, batch):
@@ -40,15 +41,15 @@ def fault(table_name: str, batch_id: int | None = None) -> Callable[[str, int],
     return before_write
 
 
-def _crash(lake: Lake, playback: Playback, table_name: str, batch_id: int) -> None:
-    """Runs the stream until it dies just before that table's write. Any other failure is raised."""
+def _crash(stream: Medallion, playback: Playback, checkpoint: str | None = None) -> None:
+    """Runs a stream until it dies of its :func:`fault`. Any other failure is raised."""
     try:
-        Medallion(lake, before_write=fault(table_name, batch_id)).play(playback)
+        stream.play(playback, checkpoint=checkpoint)
     except StreamingQueryException as error:
         if DrillFault.__name__ not in str(error):
             raise
     else:
-        raise RuntimeError(f"The stream went on although {table_name} failed")
+        raise RuntimeError("The stream went on in spite of its fault")
 
 
 def _stored_counts(lake: Lake) -> dict[str, int]:
@@ -74,7 +75,7 @@ def medallion_stream_crash_retry(spark: SparkSession, data_dir: str) -> DataFram
     """Crashes the stream between Silver and Gold, restarts it, and counts the rows of every id in every table."""
     lake = Lake.at(spark, None)
     playback = Playback.by_arrival(read_log(spark, data_dir, spread=False))
-    _crash(lake, playback, DIM_CUSTOMER.name, batch_id=1)
+    _crash(Medallion(lake, before_write=fault(DIM_CUSTOMER.name, batch_id=1)), playback)
     Medallion(lake).play(playback)
     rows = union_all(ids.withColumn("table_name", F.lit(name)) for name, ids in stored_ids(lake).items())
     return rows.groupBy("table_name", "row_id").agg(F.count("*").alias("row_count"))
@@ -143,10 +144,50 @@ def stream_consistent_star_reads(spark: SparkSession, data_dir: str) -> DataFram
         stored = _stored_counts(lake)
         return [(moment, name, snapshot.batch_id, published[name], visible[name], stored[name]) for name in visible]
 
-    _crash(lake, playback, FACT_SALES.name, batch_id=1)
+    _crash(Medallion(lake, before_write=fault(FACT_SALES.name, batch_id=1)), playback)
     report = observe("after_crash")
     Medallion(lake).play(playback)
     report += observe("after_recovery")
     columns = """moment string, table_name string, batch_id bigint,
         published_rows bigint, visible_rows bigint, stored_rows bigint"""
     return small_table(spark, report, columns)
+
+
+@job
+def object_store_lake_run(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, checkpoint: str | None = None, year: int = 2024
+) -> DataFrame:
+    """Streams a year by quarters, kills an append in each layer, and shows that readers never count its files.
+
+    The lake and the checkpoint may have any address that Hadoop knows, such as ``s3a://bucket/lake``.
+    Each append goes to a folder of its own, whose files may appear in any order: readers pass it over
+    until the batch's one file in the log appears. So no folder has to be renamed or replaced atomically.
+    """
+    lake, quarters = Lake.unfilled(spark, lake_dir), [utc(f"{year}-{month:02}-01") for month in (4, 7, 10)]
+    playback = Playback(read_log(spark, data_dir, spread=False), F.col("record_ts"), quarters)
+    seen = []
+    for batch_id, table_name in enumerate((BRONZE, SILVER_SALESORDER.name, FACT_SALES.name), 1):
+        _crash(Medallion(lake, after_write=fault(table_name, batch_id)), playback, checkpoint)
+        seen.append((table_name, lake.snapshot().ids()[table_name].count()))
+    Medallion(lake).play(playback, checkpoint=checkpoint)
+    at_crash = small_table(spark, seen, "table_name string, rows_at_crash bigint")
+    return at_crash.join(table_sizes(lake), "table_name", "right")
+
+
+@job
+def checkpoint_loss_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    lost_at: datetime = utc("2024-07-01"),
+    retained_from: datetime = utc("2024-04-01"),
+) -> DataFrame:
+    """Loses the stream's checkpoint, lets a new one read all that the broker retains, and reports the growth."""
+    lake, arrived = Lake.unfilled(spark, lake_dir), F.col("record_ts")
+    records = read_log(spark, data_dir, spread=False)
+    Medallion(lake).play(Playback.by_arrival(records.where(arrived < lost_at), 1), checkpoint=new_folder(spark, "lost"))
+    before = row_counts(lake.snapshot().ids()).withColumnRenamed("row_count", "rows_before")
+    Medallion(lake).take_over().play(Playback.by_offset(records.where(arrived >= retained_from), 2))
+    return before.join(table_sizes(lake), "table_name").selectExpr(
+        "table_name", "rows_before", "row_count - rows_before as rows_added", "row_count", "distinct_ids"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
@@ -24,6 +25,7 @@ from changelake.sinks.lake import BRONZE, Lake, Segment
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import StreamJob
+from changelake.streaming.takeover import Takeover
 
 # A small batch is written by few tasks, so that it leaves few files.
 _ROWS_PER_WRITER = 100_000
@@ -42,8 +44,8 @@ class Medallion(StreamJob):
     later tables, a Silver failure skips the later Silver tables, and a Gold failure skips nothing.
     The batch log says what is missing, and ``restore_gaps`` writes whatever reached Bronze.
 
-    ``before_write`` is called with the table name and batch id ahead of each step. By raising, it
-    fails that step, which serves health checks and recovery drills.
+    ``before_write`` and ``after_write`` are called with the table name and batch id around each step.
+    By raising, they fail that step, which serves health checks and recovery drills.
     """
 
     name = "medallion"
@@ -55,16 +57,33 @@ class Medallion(StreamJob):
         keep_going: bool = False,
         processed_at: datetime | None = None,
         before_write: Callable[[str, int], None] | None = None,
+        after_write: Callable[[str, int], None] | None = None,
     ) -> None:
         super().__init__(lake)
         self._keep_going = keep_going
         self._processed_at = processed_at
         self._before_write = before_write
+        self._after_write = after_write
+        self._takeover: Takeover | None = None
+
+    def take_over(self, checkpoint: str | None = None) -> Medallion:
+        """Ties the lake to a new checkpoint in place of a lost one, and returns the stream, ready to start on it.
+
+        From then on the stream skips exactly the records that Bronze holds now and numbers its batches
+        after the lake's. The old checkpoint is refused, should it turn up. Records that retention or a
+        purge has removed count as new. A checkpoint that has run before is left as it is.
+        """
+        progress = self._progress(checkpoint)
+        if not progress.exists("offsets"):
+            Takeover.record(self.lake.snapshot(), self._state_path("takeovers"), self._token_of(progress))
+        return self
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        unseen = self._takeover.unseen if self._takeover else nullcontext
+        batch_id += self._takeover.first_batch if self._takeover else 0
         if self.lake.batches.has_finished(batch_id):
             return
-        with cached(batch) as records:
+        with cached(batch) as offered, unseen(offered) as records:
             outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records, batch_id))]
             if outcomes[0].status == "failed":
                 outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
@@ -77,6 +96,13 @@ class Medallion(StreamJob):
         """The batch log: status, row count and error per batch and table."""
         return self.lake.batches.read()
 
+    def _checkpoint(self, given: str | None) -> str:
+        self._takeover = Takeover.latest(self.spark, self._state_path("takeovers"))
+        return super()._checkpoint(given)
+
+    def _paired_token(self) -> str | None:
+        return self._takeover.token if self._takeover else super()._paired_token()
+
     def _write_bronze(self, records: DataFrame, batch_id: int) -> int:
         written = Observation()
         Segment.of_batch(batch_id).write(self.lake.bronze, records.observe(written, F.count("*").alias("rows")))
@@ -86,14 +112,15 @@ class Medallion(StreamJob):
         with cached(typed_images(records, self.lake.layout)) as images:
             # The first step that needs the counts runs the parse, so a failure of it is handled like any other.
             rows_per_entity = cache(lambda: Counter(dict(images.groupBy("entity").count().collect())))
-            counting = Lock()
+            counting, segment = Lock(), Segment.of_batch(batch_id)
 
             def write(table: LayerTable) -> int:
                 with counting:
                     counts = rows_per_entity()
-                if counts[table.entity.name]:
+                # A batch that died under a lost checkpoint may have left rows where this one has none.
+                if counts[table.entity.name] or self.lake.layer(table).partition(segment.folder).exists():
                     rows = _for_writers(table.project(images, self._processed_at), counts[table.entity.name], counts)
-                    Segment.of_batch(batch_id).write(self.lake.layer(table), rows)
+                    segment.write(self.lake.layer(table), rows)
                 return counts[table.entity.name]
 
             def step(table: LayerTable) -> Outcome:
@@ -117,7 +144,10 @@ class Medallion(StreamJob):
         try:
             if self._before_write:
                 self._before_write(table_name, batch_id)
-            return Outcome(table_name, "written", write())
+            row_count = write()
+            if self._after_write:
+                self._after_write(table_name, batch_id)
+            return Outcome(table_name, "written", row_count)
         except Exception as error:
             log.error("Batch %d: %s failed: %s", batch_id, table_name, error)
             if not self._keep_going:
@@ -138,9 +168,9 @@ def stored_ids(lake: Lake) -> dict[str, DataFrame]:
 
 
 def table_sizes(lake: Lake) -> DataFrame:
-    """The rows and distinct ids in each of the lake's append-only tables."""
+    """The published rows and distinct ids in each of the lake's append-only tables."""
     distinct_ids = F.when(F.col("table_name") != BRONZE, F.count_distinct("row_id"))
-    return row_counts(stored_ids(lake), distinct_ids.alias("distinct_ids"))
+    return row_counts(lake.snapshot().ids(), distinct_ids.alias("distinct_ids"))
 
 
 @job
