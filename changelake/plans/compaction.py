@@ -26,7 +26,7 @@ LARGEST_FILE_BYTES = 1 << 30
 
 _MOST_BROADCAST_GROUPS = 100_000
 _GROUP = ["topic", *PLACE]
-_TIDY_SEGMENT = r"\A(?:\d{4}-\d\d|compacted|replayed)\z"
+_TIDY_SEGMENT = r"\A(?:\d{4}-\d\d|clustered|compacted|replayed)\z"
 
 
 def _month_name() -> Column:
