@@ -22,7 +22,8 @@ from changelake.sources.change_stream import KAFKA_SCHEME
 from changelake.sources.datasets import DUMP_TIME, as_lake_rows, read_dump, read_log
 
 
-def _next_offset(records: DataFrame) -> int:
+def next_offset(records: DataFrame) -> int:
+    """The least offset above those of all ``records``, or 0 without any."""
     return records.agg(F.max("record_offset") + 1).first()[0] or 0
 
 
@@ -44,11 +45,11 @@ def _publish(
         return encoded(0)
 
     messages = Table(next(iter(events.values())).sparkSession, target, RECORD_SCHEMA)
-    first_offset = _next_offset(messages.read())
+    first_offset = next_offset(messages.read())
     if beside is None:
         messages.append(encoded(first_offset))
     else:
-        first_offset = max(first_offset, _next_offset(beside))
+        first_offset = max(first_offset, next_offset(beside))
         messages.append(encoded(first_offset).withColumn("partition_no", -1 - F.col("partition_no")))
     return messages.read().where(F.col("record_offset") >= first_offset)
 

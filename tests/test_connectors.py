@@ -1,16 +1,18 @@
 """What is asked of Spark's JDBC and Kafka connectors. They are replaced by stand-ins, and all addresses are made up."""
 
+import json
 from unittest.mock import MagicMock
 
 import duckdb
 import pyarrow as pa
 import pytest
 
+from changelake.plans.feed import publish_feed
 from changelake.plans.publish import publish_snapshot
 from changelake.sinks import database
 from changelake.sinks.database import JdbcDatabase
 from changelake.sources.change_stream import read_change_stream
-from tests.support import at
+from tests.support import at, log_of, message
 
 URL = "jdbc:postgresql://database.test/shop"
 
@@ -94,3 +96,15 @@ def test_a_snapshot_is_sent_to_a_broker_under_each_tables_topic(spark, connector
 
     assert connector.requests == [{"format": "kafka", "kafka.bootstrap.servers": "a.test:9092"}]
     assert [(row.topic, b'"after":{"id":0}' in row.value) for row in sent] == [("shop.public.store", True)]
+
+
+def test_a_feed_reaches_a_broker_in_the_order_of_its_changes(spark, connector, monkeypatch):
+    row, sent = {"customerid": 7}, []
+    log = log_of(spark, "customer", [message("u", 3, row), message("d", 2, before=row), message("c", 1, row)])
+    monkeypatch.setattr(type(log), "write", property(lambda records: sent.extend(records.collect()) or connector))
+
+    publish_feed(log, "kafka://a.test:9092", partitions=1)
+
+    assert [request["kafka.enable.idempotence"] for request in connector.requests] == ["true"]
+    assert [one.value and json.loads(one.value)["op"] for one in sent] == ["c", "d", None, "u"]
+    assert {(one.topic, one.partition, one.key) for one in sent} == {("clean.public.customer", 0, b'{"customerid":7}')}
