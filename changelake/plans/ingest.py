@@ -38,18 +38,21 @@ def choose_exports(spark: SparkSession, folder: str, count: int = FILES_PER_EXPO
     return names[:count]
 
 
-def typed_rows(export: CsvExport, entity: Entity | None = None) -> DataFrame:
+def typed_rows(export: CsvExport, entity: Entity | None = None, inferred: bool = False) -> DataFrame:
     """An export's good records under safe column names, with types inferred from all of them.
 
     Given the ``entity``, its fields get their declared types instead and other columns stay text.
     That protects large ids, which one stray ``2.0`` would otherwise turn into inexact doubles.
+    With ``inferred`` all types are still inferred, but an integer field stays text rather than become a double.
     """
     texts = export.good_rows()
-    if entity is None:
-        kinds = infer_kinds(texts)
-    else:
-        declared = {name: field.kind for field in entity.fields for name in field.spellings}
-        kinds = [declared.get(safe_name(name), Kind.TEXT) for name in export.header]
+    declared = {name: field.kind for field in entity.fields for name in field.spellings} if entity else {}
+    kinds = [declared.get(safe_name(name), Kind.TEXT) for name in export.header]
+    if inferred or entity is None:
+        kinds = [
+            Kind.TEXT if found is Kind.NUMBER and expected in (Kind.LONG, Kind.INT) else found
+            for found, expected in zip(infer_kinds(texts), kinds, strict=True)
+        ]
     return normalize_columns(with_kinds(texts, kinds).toDF(*export.header))
 
 
@@ -60,11 +63,12 @@ def load_exports(
     database: Database,
     rejects_dir: str,
     entities: Sequence[Entity] = (),
+    inferred: bool = False,
 ) -> DataFrame:
     """Replaces one table per export, keeps its bad records under ``rejects_dir``, and reports the counts.
 
     All names are checked before anything is written. Tables named like one of ``entities`` get that
-    entity's types, and all others inferred ones.
+    entity's types unless those are to be ``inferred``, as all others are; see :func:`typed_rows`.
     """
     unique_safe_names(name.removesuffix(EXTENSION) for name in file_names)
     exports = side_by_side(spark, lambda name: read_export(spark, folder, name), file_names)
@@ -73,7 +77,7 @@ def load_exports(
 
     def load(export: CsvExport) -> tuple:
         table = export.table_name
-        database.replace(table, typed_rows(export, declared.get(table)))
+        database.replace(table, typed_rows(export, declared.get(table), inferred))
         rejects = Table(spark, f"{rejects_dir}/{table}").replace(export.bad_records())
         counts = dict(row_counts({"loaded": database.read(table), "rejected": rejects}).collect())
         return table, export.file_name, column_names[export.file_name], counts["loaded"], counts["rejected"]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from changelake.entities import ENTITIES
+from changelake.entities import ENTITIES, topic_of
+from changelake.frames import small_table, union_all
 from changelake.jobs import job
 from changelake.operators.layers import FACT_SALES
 from changelake.plans.ingest import load_exports, source_database
@@ -14,7 +17,7 @@ from changelake.plans.publish import publish_snapshot
 from changelake.sinks.database import Database
 from changelake.sinks.lake import Lake
 from changelake.sources.csv_archive import export_folder
-from changelake.sources.csv_files import EXTENSION
+from changelake.sources.csv_files import EXTENSION, export_names
 from changelake.streaming.medallion import Medallion
 
 
@@ -23,12 +26,49 @@ def deploy(csv_folder: str, database: Database, lake: Lake) -> None:
 
     Running it again replaces the source tables and appends one more snapshot.
     """
-    spark, messages = lake.spark, lake.path("messages")
-    file_names = [entity.name + EXTENSION for entity in ENTITIES]
-    load_exports(spark, csv_folder, file_names, database, lake.path("quarantine/csv"), ENTITIES)
-    tables = {entity.name: database.read(entity.name) for entity in ENTITIES}
+    _capture(csv_folder, [entity.name + EXTENSION for entity in ENTITIES], database, lake, inferred=False)
+
+
+def deploy_all_tables(csv_folder: str, database: Database, lake: Lake) -> dict[str, DataFrame]:
+    """Like :func:`deploy` for every export in the folder, under inferred types. Returns the tables by name.
+
+    All reach Bronze, and those that the lake's layout declares go on to Silver and Gold. The lake's
+    topic prefix governs publishing, subscription and routing alike. Without exports nothing is written.
+    """
+    file_names = export_names(lake.spark, csv_folder)
+    return _capture(csv_folder, file_names, database, lake, inferred=True) if file_names else {}
+
+
+def _capture(
+    csv_folder: str, file_names: Sequence[str], database: Database, lake: Lake, inferred: bool
+) -> dict[str, DataFrame]:
+    messages, rejects = lake.path("messages"), lake.path("quarantine/csv")
+    loaded = load_exports(lake.spark, csv_folder, file_names, database, rejects, ENTITIES, inferred)
+    tables = {table.table_name: database.read(table.table_name) for table in loaded.collect()}
     publish_snapshot(tables, messages, datetime.now(UTC), lake.topic_prefix)
     Medallion(lake).start(messages, availableNow=True).awaitTermination()
+    return tables
+
+
+def captured_columns(lake: Lake, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of the source ``tables``, its values in Bronze and its table's rows in each layer."""
+    snapshot = lake.snapshot()
+    records = snapshot.records()
+    image = F.from_json(F.col("record_value").cast("string"), "after map<string, string>")["after"]
+    fields = records.select("topic", F.explode(image).alias("column_name", "value"))
+    values = fields.groupBy("topic", "column_name").agg(F.count("value").alias("value_count"))
+
+    parsed = [
+        snapshot.read(table).select(F.lit(table.entity.topic), F.lit("silver" if table.is_silver else "gold"))
+        for table in lake.layout
+    ]
+    rows = union_all(layer.toDF("topic", "layer") for layer in (records.select("topic", F.lit("bronze")), *parsed))
+    per_layer = [F.count_if(F.col("layer") == layer).alias(f"{layer}_rows") for layer in ("bronze", "silver", "gold")]
+    sizes = rows.groupBy("topic").agg(*per_layer)
+
+    names = [(topic_of(name, lake.topic_prefix), column) for name, table in tables.items() for column in table.columns]
+    columns = small_table(lake.spark, names, "topic string, column_name string")
+    return columns.join(values, columns.columns, "left").join(sizes, "topic", "left").fillna(0)
 
 
 @job
@@ -37,3 +77,12 @@ def csv_to_gold_run(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     lake = Lake.at(spark, lake_dir)
     deploy(export_folder(spark, data_dir), source_database(lake), lake)
     return lake.snapshot().read(FACT_SALES)
+
+
+@job
+def all_tables_capture_run(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, topic_prefix: str = "shop"
+) -> DataFrame:
+    """Captures every CSV export under a chosen topic prefix, and counts what reached each layer."""
+    lake = Lake.at(spark, lake_dir, topic_prefix)
+    return captured_columns(lake, deploy_all_tables(export_folder(spark, data_dir), source_database(lake), lake))

@@ -1,16 +1,25 @@
 """Every job that has cross-check SQL returns exactly what DuckDB computes from it, and no job needs data to run."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from changelake.crosscheck import cross_check_statements
 from changelake.jobs import all_jobs
-from tests.support import assert_same_rows, rows_of, spark_settings
+from tests.awkward import EXPORTS, write_awkward_dataset, write_table
+from tests.support import Dataset, assert_same_rows, rows_of, spark_settings
 
 STATEMENTS = cross_check_statements()
 JOBS = all_jobs()
 
+# These datasets have an export whose column names collide, which a job that loads all exports must refuse.
+REFUSED = [("all_tables_capture_run", "awkward"), ("all_tables_capture_run", "empty")]
+
+
+def accepted(names, *datasets):
+    return [case for case in product(names, datasets) if case not in REFUSED]
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
@@ -21,7 +30,8 @@ def results(request, spark):
         with spark_settings(session, dataset.settings):
             return JOBS[name](session, dataset.path).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    own = [item for item in request.session.items if item.path == request.path]
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
     with ThreadPoolExecutor(6) as threads:
         yield {
             (test["name"], test["data"]): threads.submit(run, test["name"], request.getfixturevalue(test["data"]))
@@ -30,8 +40,7 @@ def results(request, spark):
         threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["shop", "awkward"])
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize(("name", "data"), accepted(STATEMENTS, "shop", "awkward"))
 def test_job_agrees_with_its_sql(request, results, name, data):
     expected = request.getfixturevalue(data).run(STATEMENTS[name])
     actual = results[name, data].result()
@@ -41,10 +50,25 @@ def test_job_agrees_with_its_sql(request, results, name, data):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-@pytest.mark.parametrize("data", ["empty"])
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize(("name", "data"), accepted(sorted(JOBS), "empty"))
 def test_job_runs_on_empty_tables(results, empty, name, data):
     actual = results[name, data].result()
 
     if name in STATEMENTS:
         assert_same_rows(rows_of(actual), rows_of(empty.run(STATEMENTS[name])))
+
+
+@pytest.mark.parametrize(("name", "data"), REFUSED)
+def test_job_refuses_colliding_column_names(results, name, data):
+    with pytest.raises(ValueError, match="Several names become a_b"):
+        results[name, data].result()
+
+
+@pytest.mark.parametrize("messages", [0, 100])
+def test_all_exports_are_captured_once_their_names_differ(spark, tmp_path, messages):
+    write_awkward_dataset(tmp_path, messages=messages)
+    write_table(tmp_path, "csv_files", [(name, lines[0].replace("a-b", "a-c")) for name, lines in EXPORTS.items()])
+
+    actual = JOBS["all_tables_capture_run"](spark, str(tmp_path))
+
+    assert_same_rows(actual, rows_of(Dataset(tmp_path).run(STATEMENTS["all_tables_capture_run"])))
