@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from changelake.entities import CUSTOMER, ENTITIES, ORDER_LINE, PRODUCT, SHIPMENT, TOPIC_PREFIX
 from changelake.functions.times import utc
 from changelake.jobs import Job, all_jobs
+from changelake.operators.layers import LAYER_TABLES
+from changelake.plans.clustering import cluster_table
 from changelake.plans.compaction import compact_bronze, compact_layers
+from changelake.plans.feed import FEED_PARTITIONS, FEED_PREFIX, publish_feed
 from changelake.plans.ingest import FILES_PER_EXPORT, load_csv_folder
 from changelake.plans.publish import publish_changes, publish_corrections, publish_snapshot
 from changelake.plans.replay import replay, restore_gaps
@@ -30,7 +33,7 @@ from changelake.streaming.base import StreamJob
 from changelake.streaming.category_sales import CategorySales
 from changelake.streaming.change_rate import ChangeRate
 from changelake.streaming.dedup import DistinctRecords
-from changelake.streaming.deployment import deploy
+from changelake.streaming.deployment import deploy, deploy_all_tables
 from changelake.streaming.late_changes import LateChanges
 from changelake.streaming.medallion import Medallion
 from changelake.streaming.product_history import ProductHistory
@@ -58,6 +61,7 @@ STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
 }
 
 DECLARED = {entity.name: entity for entity in (*ENTITIES, SHIPMENT)}
+LAYERS = {table.name: table for table in LAYER_TABLES}
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -111,10 +115,16 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     print(f"Published {corrections.count()} corrections")
 
 
+def _feed(spark: SparkSession, args: Namespace) -> None:
+    """Republishes the changes in Bronze as keyed messages, in order for each row and with tombstones."""
+    lake = _filled_lake(spark, args)
+    publish_feed(lake.records(), args.target, args.feed_prefix, args.partitions, lake.entities)
+
+
 def _deploy(spark: SparkSession, args: Namespace) -> None:
     """Takes a folder of CSV exports through the source database and the stream into the lake."""
-    lake = _lake(spark, args)
-    deploy(args.folder, _database(spark, args.database, args), lake)
+    lake, capture = _lake(spark, args), deploy_all_tables if args.all_tables else deploy
+    capture(args.folder, _database(spark, args.database, args), lake)
     lake.batches.read().where(f"batch_id = {lake.batches.last_finished()}").show(truncate=False)
 
 
@@ -125,6 +135,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream.start(args.source, args.checkpoint, dict(args.option), **trigger).awaitTermination()
 
 
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Gives the main stream a new checkpoint in place of a lost one, without repeating what the lake holds."""
+    Medallion(_filled_lake(spark, args)).take_over(args.checkpoint)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuilds Silver and Gold from Bronze."""
     replay(_filled_lake(spark, args))
@@ -147,6 +162,11 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compact_layers(lake)
 
 
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Rearranges a Silver or Gold table so that lookups by some columns skip most of its files."""
+    cluster_table(_filled_lake(spark, args), LAYERS[args.table], args.by, args.files)
+
+
 def _retain(spark: SparkSession, args: Namespace) -> None:
     """Shrinks old Bronze history to the last change of each row. This cannot be undone."""
     apply_retention(_filled_lake(spark, args), args.cutoff)
@@ -229,7 +249,14 @@ def _parser() -> ArgumentParser:
     correct.add_argument("--target", required=True, help="kafka://host:port, or a folder that the stream reads")
     correct.add_argument("--at", type=utc, required=True, help="when the dump was taken")
 
-    add("deploy", _deploy, database, lake).add_argument("folder")
+    feed = add("feed", _feed, lake)
+    feed.add_argument("--target", required=True, help="kafka://host:port, or a folder that a stream reads")
+    feed.add_argument("--feed-prefix", default=FEED_PREFIX, help="what its topics start with (default: %(default)s)")
+    feed.add_argument("--partitions", type=int, default=FEED_PARTITIONS, help="of each topic (default: %(default)s)")
+
+    deployment = add("deploy", _deploy, database, lake)
+    deployment.add_argument("folder")
+    deployment.add_argument("--all-tables", action="store_true", help="take every export, under inferred types")
 
     stream = add("stream", _stream, lake)
     stream.add_argument("name", choices=STREAMS)
@@ -239,6 +266,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", default="10 seconds", help="time between batches (default: 10 seconds)")
     stream.add_argument("--once", action="store_true", help="stop after what has arrived so far")
 
+    add("take-over", _take_over, lake).add_argument("--checkpoint", help="the new checkpoint (default: in the lake)")
     add("replay", _replay, lake)
     add("restore-gaps", _restore_gaps, lake)
     add("backfill", _backfill, lake).add_argument("entity", choices=DECLARED)
@@ -247,6 +275,11 @@ def _parser() -> ArgumentParser:
     add("purge", _purge, lake)
     add("expired", _expired, lake)
 
+    cluster = add("cluster", _cluster, lake)
+    cluster.add_argument("table", choices=LAYERS)
+    cluster.add_argument("--by", nargs="+", required=True, metavar="COLUMN", help="the columns that lookups use")
+    cluster.add_argument("--files", type=int, required=True, help="the most files to write; aim for about 1 GB each")
+
     run = add("run", _run)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="dataset folder, or root of a lake")

@@ -39,6 +39,19 @@ def test_deploy_takes_exports_to_gold(tmp_path, lake):
     assert rows_of(lake.snapshot().read(FACT_SALES)) == [(9, 1, 5, 2, "2024-03-04")]
 
 
+def test_deploy_can_take_any_tables_and_keeps_large_ids_exact(spark, tmp_path, lake):
+    export = write_export(tmp_path / "export", customer="CustomerID\n9007199254740993\n2.0\n")
+    (export / "Store List.csv").write_text("Store-No,op\n1,open\n")
+    options = ("--all-tables", "--topic-prefix", "shop")
+
+    with spark_settings(spark, {SOURCE_PREFIX: TOPIC_PREFIX}):
+        run("deploy", export, "--database", tmp_path / "database", "--lake", lake.root, *options)
+
+    [store] = lake.records().where("topic = 'shop.public.store_list'").collect()
+    assert json.loads(store.record_value)["after"] == {"store_no": 1, "op": "open"}
+    assert_same_rows(lake.snapshot().read(DIM_CUSTOMER).select("customerid"), [(9007199254740993,), (2,)])
+
+
 @pytest.mark.parametrize(("options", "data_type"), [([], "bigint"), (["--declared-types"], "int")])
 def test_exports_load_under_inferred_or_declared_types(spark, tmp_path, options, data_type):
     export, database = write_export(tmp_path / "export"), tmp_path / "database"
