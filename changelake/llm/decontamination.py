@@ -6,20 +6,21 @@ joined with the documents' shingles. The position of a match fixes where the win
 that are longer than the document or would stick out of it are dropped, and the rest are compared word
 by word.
 
-The documents are never shuffled. The windows go to them, in blocks that are small enough to broadcast.
+The search reads the documents twice, however large the benchmark is, and never shuffles them. If the
+prefixes are too many to broadcast, the few words around each likely match go to the prefixes instead.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.frames import union_all
-from changelake.llm.execution import attach, broadcast_bytes, broadcast_if_small, spare_name
+from changelake.llm.execution import attach, broadcast_bytes, broadcast_if_small, fits_broadcast, spare_name
+from changelake.operators.joins import look_up
 from changelake.scratch import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII. Java finds a character among
@@ -27,6 +28,8 @@ from changelake.scratch import materialize
 _SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
+_BYTES_PER_SIEVE_CELL = 32
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -49,7 +52,16 @@ def find_occurrences(docs: DataFrame, benchmark: DataFrame, matching: Matching =
     words.
     """
     windows = materialize(_item_windows(benchmark, matching).select("window_id", "window").distinct())
-    return union_all(materialize(_occurrences(docs, block, matching)) for block in _blocks(windows, matching))
+    length = F.size("window")
+    windows = windows.withColumns({"length": length, "width": F.least(length, F.lit(matching.shingle_words))})
+    widths = windows.agg(F.collect_set("width")).first()[0] or [matching.shingle_words]
+    offered = _document_shingles(docs, widths, matching)
+    candidates = _candidates(offered, materialize(_prefixes(windows, offered, matching)), matching)
+
+    start = F.col("place") - F.col("offset")
+    fits = (F.col("length") <= F.size("words")) & start.between(0, F.size("words") - F.col("length"))
+    found = candidates.where(F.when(fits, _is_window_at(start, matching))).withColumn("start", F.col("skipped") + start)
+    return materialize(found.select("doc_id", "text_hash", "window_id", "start", "length"))
 
 
 def measure_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -108,29 +120,34 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return windows.withColumn("window_id", F.unhex(F.md5(F.array_join("window", " "))))
 
 
-def _blocks(windows: DataFrame, matching: Matching) -> Iterator[DataFrame]:
-    """Even shares of the windows, each of which can be broadcast with its shingles or its prefix."""
-    prefix_size = 1 + matching.max_substitutions * matching.shingle_words
-    window_bytes = prefix_size * (F.octet_length(F.array_join("window", " ")) + 24 * F.size("window") + 80)
-    total, rows = windows.agg(F.sum(window_bytes), F.count("*")).first()
-    blocks = 1 + min((total or 0) // max(broadcast_bytes(windows.sparkSession), 1), rows)
-    return (windows.where(F.pmod(F.xxhash64("window_id"), F.lit(blocks)) == block) for block in range(blocks))
+def _sieved(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``offered`` rows whose shingle is ``wanted``, and some others, by a blocked Bloom filter.
 
-
-def _occurrences(docs: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
-    length = F.size("window")
-    sized = windows.withColumns({"length": length, "width": F.least(length, F.lit(matching.shingle_words))})
-    wanted = sized.withColumn("offset", F.explode(F.expr("sequence(0, length - width)")))
-    wanted = wanted.withColumn("shingle", _shingle("window", "offset", F.col("width"), matching))
-
-    widths = sized.agg(F.collect_set("width")).first()[0] or [matching.shingle_words]
-    offered = _document_shingles(docs, widths, matching)
-    prefixes = materialize(_prefixes(wanted, offered, matching))
-
-    start = F.col("place") - F.col("offset")
-    fits = (F.col("length") <= F.size("words")) & start.between(0, F.size("words") - F.col("length"))
-    found = offered.join(F.broadcast(prefixes), "shingle").where(F.when(fits, _is_window_at(start, matching)))
-    return found.select("doc_id", "text_hash", "window_id", start.alias("start"), "length")
+    The filter has only as many cells as may be broadcast. The fuller it is, the more rows pass in vain.
+    """
+    cells = 1 + broadcast_bytes(offered.sparkSession) // _BYTES_PER_SIEVE_CELL
+    cell = F.pmod(F.shiftright("shingle", 18), F.lit(cells))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+    probed = offered.withColumn("cell", cell).join(F.broadcast(sieve), "cell")
+    return probed.where(F.col("bits").bitwiseAND(bits) == bits).drop("cell", "bits")
+
+
+def _candidates(offered: DataFrame, prefixes: DataFrame, matching: Matching) -> DataFrame:
+    """The offered shingles joined with the prefixes. ``words`` and ``place`` start after ``skipped`` words."""
+    if fits_broadcast(prefixes):
+        return offered.join(F.broadcast(prefixes), "shingle").withColumn("skipped", F.lit(0))
+    reach = matching.window_words - 1
+    skipped = F.greatest(F.col("place") - reach, F.lit(0))
+    excerpts = _sieved(offered, prefixes).select(
+        "doc_id",
+        "text_hash",
+        "shingle",
+        skipped.alias("skipped"),
+        F.slice("words", skipped + 1, 2 * reach + 1).alias("words"),
+        (F.col("place") - skipped).alias("place"),
+    )
+    return look_up(materialize(excerpts), prefixes, "shingle", how="inner")
 
 
 def _is_window_at(start: Column, matching: Matching) -> Column:
@@ -149,13 +166,15 @@ def _document_shingles(docs: DataFrame, widths: list[int], matching: Matching) -
     return places.withColumn("shingle", shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(shingles)))
 
 
-def _prefixes(wanted: DataFrame, offered: DataFrame, matching: Matching) -> DataFrame:
+def _prefixes(windows: DataFrame, offered: DataFrame, matching: Matching) -> DataFrame:
     """The shingles of each window that are rarest in the corpus: one more than substitutions can destroy."""
-    seen = offered.select("shingle").join(F.broadcast(wanted.select("shingle").distinct()), "shingle")
-    ranked = attach(wanted, materialize(seen.groupBy("shingle").count()), "shingle", how="left")
+    wanted = windows.withColumn("offset", F.explode(F.expr("sequence(0, length - width)")))
+    wanted = wanted.withColumn("shingle", _shingle("window", "offset", F.col("width"), matching)).drop("window")
+    counts = materialize(_sieved(offered.select("shingle"), wanted).groupBy("shingle").count())
+    ranked = attach(wanted, counts, "shingle", how="left")
     by_rarity = Window.partitionBy("window_id").orderBy(F.asc_nulls_first("count"), "offset")
     allowed = F.least(F.expr("(length - width) div width"), F.lit(matching.max_substitutions))
     ranked = ranked.withColumns({"rank": F.row_number().over(by_rarity), "allowed": allowed})
     # A shingle that the corpus lacks takes its place in the prefix, but has nothing to be joined with.
     necessary = ranked.where("rank <= 1 + allowed * width and count is not null")
-    return necessary.select("shingle", "offset", "window_id", "window", "length", "allowed")
+    return necessary.select("shingle", "offset", "window_id", "allowed").join(windows.drop("width"), "window_id")

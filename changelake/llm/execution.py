@@ -107,9 +107,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measures whether a stored table of scalars and arrays of numbers is small enough for every executor."""
+    """Measures whether a stored table of scalars and arrays of them is small enough for every executor."""
     sizes = [F.octet_length(name) for name, data_type in table.dtypes if data_type in ("string", "binary")]
     sizes += [8 * F.array_size(name) for name, data_type in table.dtypes if data_type.startswith("array")]
+    # The separator stands for the padding and the header of each string.
+    word_lists = [name for name, data_type in table.dtypes if data_type == "array<string>"]
+    sizes += [F.octet_length(F.array_join(name, " " * 16)) for name in word_lists]
     row_bytes = sum(map(F.zeroifnull, sizes), F.lit(16 + 8 * len(table.columns)))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(table.sparkSession)
 

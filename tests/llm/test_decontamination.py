@@ -6,16 +6,21 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from changelake.frames import small_table
 from changelake.llm.decontamination import Matching, drop_contaminated, measure_contamination
 from changelake.llm.execution import BROADCAST_BYTES
 from changelake.llm.queries import benchmark_contamination
-from tests.llm.corpora import documents, numbered, odd_rows
+from tests.llm.corpora import NO_BROADCASTS, documents, numbered, odd_rows
 from tests.support import spark_settings
 
 ITEM = "item_id long, text string"
 
+in_each_plan = pytest.mark.parametrize(
+    "settings", [{}, {BROADCAST_BYTES: "1000"}, NO_BROADCASTS], ids=["broadcast", "sieved", "full sieve, salted"]
+)
+
 
 def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
@@ -50,7 +55,8 @@ def test_the_corpus_is_measured_as_by_trying_every_place(spark, corpus_dir, corp
     assert any(row[-1] for row in expected)
 
 
-def test_odd_rows_and_short_items_in_a_benchmark_of_several_blocks(spark):
+@in_each_plan
+def test_odd_rows_and_short_items(spark, settings):
     chance = random.Random(3)
     rows = numbered(" ".join(chance.choices(["a", "B,", "b"], k=chance.randint(1, 60))) for _ in range(80)) + odd_rows()
     items = list(enumerate(" ".join(chance.choices("ab", k=chance.randint(9, 14))) for _ in range(12)))
@@ -58,19 +64,21 @@ def test_odd_rows_and_short_items_in_a_benchmark_of_several_blocks(spark):
     items += [(23, "..."), (24, None), (None, "a a a a"), items[0]]
     docs = documents(spark, rows, "words window start row text_hash")
 
-    with spark_settings(spark, {BROADCAST_BYTES: "5000"}):
+    with spark_settings(spark, settings):
         found = measure_contamination(docs, small_table(spark, items, ITEM)).collect()
 
     measured = [(*row[:3], tuple(row.item_ids), row.contaminated) for row in found]
     assert Counter(measured) == Counter(brute_force(rows, items))
 
 
-def test_a_longer_prefix_finds_windows_with_a_substituted_word(spark):
+@in_each_plan
+def test_a_longer_prefix_finds_windows_with_a_substituted_word(spark, settings):
     window = list("abcdefghij")
     texts = [" ".join(["pre", *window[:at], "other", *window[at + 1 :]]) for at in range(10)] + ["a b c x e f g h x j"]
     benchmark = small_table(spark, [(1, " ".join(window))], ITEM)
 
-    found = measure_contamination(documents(spark, numbered(texts)), benchmark, Matching(max_substitutions=1))
+    with spark_settings(spark, settings):
+        found = measure_contamination(documents(spark, numbered(texts)), benchmark, Matching(max_substitutions=1))
 
     assert [row.n_hit for row in found.orderBy("doc_id").collect()] == [10] * 10 + [0]
 
