@@ -119,6 +119,46 @@ def judge_urls(
     return with_fields(placed, judgement).drop(leaf)
 
 
+def apply_rule_table(judged: DataFrame, rules: DataFrame) -> DataFrame:
+    """The result of :func:`judge_urls` under further ``rules``, a table of any size such as a public blocklist.
+
+    It has the fields of a :class:`Rule` as columns; a row with a null is ignored. The longest rule from
+    either source decides. Rules are looked up by each suffix of the host and each path length that they
+    have there, so a host with very many rules and very many pages does not pair them off.
+    """
+    rules = rules.select("verdict", "host", "path").dropna()
+    rules = materialize(rules.groupBy(F.col("host").alias("domain"), F.col("path").alias("prefix")).agg(_strictest()))
+    lengths = materialize(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+
+    labels = F.split("host", r"\.")
+    most_labels = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    suffixes = F.expr("transform(label_counts, count -> substring_index(host, '.', -count))")
+    places = materialize(judged.select("host", "path").distinct())
+    places = places.withColumn("label_counts", F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most_labels))))
+    ruled = attach(places.select("host", "path", F.explode(suffixes).alias("domain")), lengths, "domain")
+    prefixes = F.expr("transform(filter(lengths, n -> n <= length(path)), n -> left(path, n))")
+    asked = ruled.select("host", "path", "domain", F.explode(prefixes).alias("prefix"))
+    fitting = attach(asked, rules, "domain", "prefix").groupBy(F.concat("host", "path").alias("address"))
+    longest = fitting.agg(F.max(_ranked(F.concat("domain", "prefix"), F.col("verdict"))).alias("best"))
+
+    name = spare_name(judged, "_listed")
+    listed = broadcast_if_small(materialize(longest.select("address", "best.*"))).select(F.struct("*").alias(name))
+    found = F.col(name)
+    best = F.greatest(_ranked(F.col("rule"), F.col("verdict")), _ranked(found.rule, found.verdict))
+    joined = judged.join(listed, F.concat("host", "path") == found.address, "left")
+    return joined.withColumns({"rule": best.rule, "verdict": best.verdict}).drop(name)
+
+
+def _strictest() -> Column:
+    return F.max_by("verdict", F.col("verdict") == BLOCK).alias("verdict")
+
+
+def _ranked(rule: Column, verdict: Column) -> Column:
+    """A ruling as a struct that is greater for a longer rule, then for a block, and least without a rule."""
+    rank = F.length(rule).alias("length"), (verdict == BLOCK).alias("blocks")
+    return F.struct(*rank, rule.alias("rule"), verdict.alias("verdict"))
+
+
 def _url_part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), _URL_PARTS, group)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
+from dataclasses import astuple
 
+import pytest
 from pyspark.sql import functions as F
 
 from changelake.frames import small_table
 from changelake.llm.queries import URL_RULES, url_verdicts
-from changelake.llm.url_filter import TreeSettings, judge_urls
+from changelake.llm.url_filter import ALLOW, BLOCK, Rule, TreeSettings, apply_rule_table, judge_urls
 from tests.llm.corpora import NO_BROADCASTS
 from tests.support import spark_settings
 
@@ -63,3 +66,26 @@ def test_pages_without_a_rule_are_blocked_only_on_spam_sites(spark, data_root):
     unruled = url_verdicts(spark, str(data_root / "sf0.1")).where("rule is null").collect()
 
     assert {("-" in row.host, row.verdict) for row in unruled} == {(True, "block"), (False, "allow")}
+
+
+@pytest.mark.parametrize(("rule_count", "settings"), [(0, {}), (30, {}), (30, NO_BROADCASTS)])
+def test_a_table_of_rules_decides_as_trying_every_rule_does(spark, rule_count, settings):
+    chance = random.Random(1)
+    hosts = ["org", "example.org", "a.example.org", "b.a.example.org", "notexample.org", "example.com", "example.net"]
+    paths = ["/", "/e", "/en/", "/en/1", "/en/12", "/es/", "/de/é", "/fr/x"]
+    drawn = (map(chance.choice, ([ALLOW, BLOCK], hosts[:-1], paths)) for _ in range(rule_count))
+    rules = [Rule(*fields) for fields in drawn]
+    table = small_table(spark, [*map(astuple, rules), (BLOCK, None, "/")], "verdict string, host string, path string")
+    urls = [None, "", *(f"http://{host}{path}" for host in hosts for path in ["", *paths])] * 2
+    pages = small_table(spark, [(url, None) for url in urls], PAGE)
+    pages = pages.withColumns(dict.fromkeys(["_listed", "address", "domain"], F.lit(1)))
+    judged = judge_urls(pages, F.col("is_bad"), URL_RULES, TreeSettings(max_depth=1))
+
+    with spark_settings(spark, settings):
+        found = apply_rule_table(judged, table).collect()
+
+    assert Counter(row.url for row in found) == Counter(urls)
+    for row in found:
+        on_host = [rule for rule in (*rules, *URL_RULES) if f".{row.host}".endswith(f".{rule.host}")]
+        fitting = [(len(str(rule)), rule.verdict, str(rule)) for rule in on_host if row.path.startswith(rule.path)]
+        assert (row.verdict, row.rule) == max(fitting, default=(0, ALLOW, None))[1:]
