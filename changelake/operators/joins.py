@@ -27,20 +27,27 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def look_up(
-    facts: DataFrame, dimension: DataFrame, *on: str, how: str = "left", counted_in: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    *on: str,
+    how: str = "left",
+    counted_in: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Joins ``facts`` to a dimension with one row per key, spreading the facts of hot keys.
 
     Only the dimension rows of hot keys are replicated. Adaptive execution cannot do this here, since
     it does not split a join whose dimension comes straight from an aggregation; it still broadcasts
     the dimension if that turns out small. In a chain of joins, pass the first one's facts as
-    ``counted_in`` so that finding the hot keys does not repeat the earlier joins.
+    ``counted_in`` so that finding the hot keys does not repeat the earlier joins. A hot key's facts are
+    dealt out by the columns ``spread_by``, or else by all of theirs.
     """
     hot = F.broadcast(hot_keys(facts if counted_in is None else counted_in, on))
     is_hot = F.struct(*on) == F.col("_hot_key")
     salts = F.coalesce("_salts", F.lit(1))
     # The task's number spreads equal rows too. Unlike a random salt, it is the same when a lost task is repeated.
-    salt = F.when(salts == 1, 0).otherwise(F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
+    draw = F.hash(*(spread_by or facts.columns), F.spark_partition_id())
+    salt = F.when(salts == 1, 0).otherwise(F.pmod(draw, salts))
     spread = facts.join(hot, is_hot, "left").withColumn("_salt", salt)
     replicated = dimension.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(replicated, [*on, "_salt"], how).drop("_hot_key", "_salts", "_salt")

@@ -78,6 +78,12 @@ def test_look_up_spreads_a_hot_key(skewed, input_partitions):
     assert largest_task_share(look_up(facts, dimension, "key")) < 0.3
 
 
+def test_look_up_spreads_facts_with_a_column_that_cannot_be_hashed(skewed):
+    facts = skewed.withColumn("tags", F.create_map("id", "value"))
+
+    assert largest_task_share(look_up(facts, skewed.groupBy("key").count(), "key", spread_by=["id"])) < 0.3
+
+
 def test_current_state_reduces_in_every_task_before_its_only_shuffle(spark):
     changes = records_of(spark, [record("product", n, message("u", n, {"productid": 1})) for n in range(50)])
 
