@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from datetime import date
+from decimal import Decimal
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,6 +16,9 @@ from changelake.files import Folder
 from changelake.scratch import materialize
 from changelake.sinks.tables import Table
 
+# The types of column over which a table is read in ranges, the most suitable first.
+_RANGE_TYPES = (("int", "bigint"), ("string",), ("decimal", "smallint", "tinyint", "date"))
+
 
 class Database(Protocol):
     """Named tables that can be replaced and read."""
@@ -64,23 +69,26 @@ class JdbcDatabase:
         writer.options(dbtable=_quoted(table), numPartitions=self.connections).mode("overwrite").save()
 
     def read(self, table: str) -> DataFrame:
-        """All rows, fetched in parallel over ranges of the table's first integer column, if it has one.
+        """All rows, fetched in parallel over ranges of the first integer column, or else one of text, decimals or days.
 
         The database itself cuts the column into ranges with equally many rows, so a stray huge id does no harm.
         """
         name = _quoted(table)
         whole = self._reader().load(dbtable=name)
-        column = next((_quoted(column) for column, data_type in whole.dtypes if data_type in ("int", "bigint")), None)
+        types = {_quoted(column): data_type.partition("(")[0] for column, data_type in whole.dtypes}
+        column = next((column for wanted in _RANGE_TYPES for column in types if types[column] in wanted), None)
         if column is None:
             return whole
         tile = f"ntile({self.connections}) over (order by {column})"
         tiled = f"select {column} as id, {tile} as tile from {name} where {column} is not null"
-        starts = self._reader().load(query=f"select min(id) as id from ({tiled}) tiled group by tile").collect()
-        cuts = sorted({start for (start,) in starts})[1:]
+        starts = self._reader().load(query=f"select tile, min(id) as id from ({tiled}) tiled group by tile").collect()
+        cuts = list(dict.fromkeys(_cut_near(start) for _, start in sorted(starts)))[1:]
         if not cuts:
             return whole
-        between = [f"{column} >= {low} and {column} < {high}" for low, high in pairwise(cuts)]
-        ranges = [f"{column} < {cuts[0]} or {column} is null", *between, f"{column} >= {cuts[-1]}"]
+        # A range excludes all earlier ones, so each row is read once however the database orders the cuts.
+        above = [f"{column} >= {cut}" for cut in cuts]
+        ranges = [" and ".join([*above[:at], f"{column} < {cut}"]) for at, cut in enumerate(cuts)]
+        ranges = [f"{ranges[0]} or {column} is null", *ranges[1:], " and ".join(above)]
         return self.spark.read.jdbc(self.url, name, predicates=ranges, properties=dict(self.options))
 
     def table_names(self) -> list[str]:
@@ -94,3 +102,10 @@ class JdbcDatabase:
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
+
+
+def _cut_near(value: int | Decimal | date | str) -> str:
+    """A SQL literal at or near the value. Text ends before the first character that could need escaping."""
+    if isinstance(value, int | Decimal):
+        return str(value)
+    return "'" + re.match(r"[\w .,:/@+-]*", str(value))[0] + "'"

@@ -1,6 +1,8 @@
 """What is asked of Spark's JDBC and Kafka connectors. They are replaced by stand-ins, and all addresses are made up."""
 
 import json
+from datetime import date
+from decimal import Decimal
 from unittest.mock import MagicMock
 
 import duckdb
@@ -74,6 +76,29 @@ def test_a_table_is_read_in_even_ranges_unless_it_has_no_ids(connector, ids, row
     assert [len(engine.sql(f"select * from customer where {each}").fetchall()) for each in ranges] == rows_per_task
 
 
+@pytest.mark.parametrize(
+    ("data_type", "values"),
+    [
+        ("string", [f"{letter}{number}' or 1=1 --\\" for letter in "aBcÉ" for number in range(25)]),
+        ("decimal(22,0)", [Decimal(10**21 + number) for number in range(100)]),
+        ("date", [date(1950 + number, 1, 1) for number in range(100)]),
+    ],
+)
+def test_a_table_without_integers_is_read_in_ranges_of_another_column(connector, data_type, values):
+    engine = duckdb.connect()
+    engine.execute("set default_collation = 'nocase'")
+    engine.register("customer", pa.table({"code": [*values, None]}))
+    connector.rows.dtypes = [("photo", "binary"), ("code", data_type)]
+    connector.rows.collect = lambda: engine.sql(connector.requests[-1]["query"]).fetchall()
+
+    JdbcDatabase(MagicMock(read=connector), URL, connections=4).read("customer")
+
+    ranges = connector.requests[-1]["predicates"]
+    tasks = [engine.sql(f"select code from customer where {each}").fetchall() for each in ranges]
+    assert list(map(len, tasks)) == [26, 25, 25, 25]
+    assert {code for task in tasks for (code,) in task} == {*values, None}
+
+
 def test_a_broker_is_read_by_pattern_from_its_earliest_record(connector):
     read_change_stream(MagicMock(readStream=connector), "kafka://a.test:9092", options={"maxOffsetsPerTrigger": "5"})
 
