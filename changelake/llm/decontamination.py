@@ -74,7 +74,7 @@ def measure_contamination(docs: DataFrame, benchmark: DataFrame, matching: Match
     found, row = find_occurrences(docs, benchmark, matching), ["doc_id", "text_hash"]
     places = found.select(*row, F.explode(F.expr("sequence(start, start + length - 1)")).alias("place"))
     owners = materialize(_item_windows(benchmark, matching).select("window_id", "item_id").distinct())
-    items = found.select(*row, "window_id").distinct().join(broadcast_if_small(owners), "window_id").drop("window_id")
+    items = attach(found.select(*row, "window_id").distinct(), owners, "window_id").drop("window_id")
     hits = union_all([places, items]).distinct().groupBy(F.struct(*row).alias("row"))
     hits = hits.agg(F.count("place").alias("n_hit"), F.array_sort(F.collect_list("item_id")).alias("item_ids"))
 

@@ -127,3 +127,18 @@ def attach(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> D
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
     return look_up(rows, table, *on, how=how)
+
+
+def with_entry(rows: DataFrame, name: str, table: DataFrame, key: Column, spread_by: Column) -> DataFrame:
+    """``rows`` with the row of a stored ``table`` whose first column is ``key``, as the struct ``name``, or null.
+
+    Unlike in :func:`attach`, the rows may have columns of any names and types. If the table is too large
+    to broadcast, the rows of a hot key are dealt over several tasks by ``spread_by``.
+    """
+    entries, entry_key = table.select(F.struct("*").alias(name)), F.col(name)[table.columns[0]]
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(entries), key == entry_key, "left")
+    places = [f"column_{at}" for at in range(len(rows.columns))]
+    keyed = rows.select("*", key, spread_by).toDF(*places, "key", "spread")
+    entries = entries.select(entry_key, name).toDF("key", "entry")
+    return look_up(keyed, entries, "key", spread_by=["spread"]).select(*places, "entry").toDF(*rows.columns, name)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.frames import union_all
-from changelake.llm.execution import attach, broadcast_if_small, spare_name, with_fields
+from changelake.llm.execution import attach, spare_name, with_entry, with_fields
 from changelake.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -105,8 +105,7 @@ def judge_urls(
     leaves = materialize(_templates(materialize(forms), settings))
 
     leaf = spare_name(pages, "_leaf")
-    leaves = broadcast_if_small(leaves).select(F.struct("*").alias(leaf))
-    placed = pages.join(leaves, F.concat(url_host(url), form) == F.col(leaf).address, "left")
+    placed = with_entry(pages, leaf, leaves, F.concat(url_host(url), form), spread_by=url)
     by_rule, purity = ruling(url, rules), F.col(leaf).purity
     judgement = F.struct(
         url_host(url).alias("host"),
@@ -142,10 +141,9 @@ def apply_rule_table(judged: DataFrame, rules: DataFrame) -> DataFrame:
     longest = fitting.agg(F.max(_ranked(F.concat("domain", "prefix"), F.col("verdict"))).alias("best"))
 
     name = spare_name(judged, "_listed")
-    listed = broadcast_if_small(materialize(longest.select("address", "best.*"))).select(F.struct("*").alias(name))
-    found = F.col(name)
+    listed, found = materialize(longest.select("address", "best.*")), F.col(name)
     best = F.greatest(_ranked(F.col("rule"), F.col("verdict")), _ranked(found.rule, found.verdict))
-    joined = judged.join(listed, F.concat("host", "path") == found.address, "left")
+    joined = with_entry(judged, name, listed, F.concat("host", "path"), spread_by=F.col("url"))
     return joined.withColumns({"rule": best.rule, "verdict": best.verdict}).drop(name)
 
 

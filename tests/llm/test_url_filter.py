@@ -13,7 +13,7 @@ from changelake.frames import small_table
 from changelake.llm.queries import URL_RULES, url_verdicts
 from changelake.llm.url_filter import ALLOW, BLOCK, Rule, TreeSettings, apply_rule_table, judge_urls
 from tests.llm.corpora import NO_BROADCASTS
-from tests.support import spark_settings
+from tests.support import largest_task_share, spark_settings
 
 PAGE = "url string, is_bad boolean"
 
@@ -62,6 +62,20 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert {row.url: (row.template, row.verdict) for row in judged} == expected
 
 
+def test_a_path_with_half_of_all_pages_is_spread_over_tasks(spark):
+    url = "if(id % 2 = 0, 'http://hot.example/item?' || id, 'http://' || id || '.example/about') as url"
+    pages = spark.range(2000).selectExpr(url, "map(id, id) as _salt", "id as `key.of.page`", "id as key")
+    rules = small_table(spark, [(BLOCK, "hot.example", "/item")], "verdict string, host string, path string")
+
+    with spark_settings(spark, NO_BROADCASTS):
+        judged = judge_urls(pages, F.lit(False))
+        ruled = apply_rule_table(judged, rules)
+
+        assert max(largest_task_share(judged), largest_task_share(ruled)) < 0.3
+        assert ruled.columns[:4] == pages.columns
+        assert dict(ruled.groupBy("verdict").count().collect()) == {ALLOW: 1000, BLOCK: 1000}
+
+
 def test_pages_without_a_rule_are_blocked_only_on_spam_sites(spark, data_root):
     unruled = url_verdicts(spark, str(data_root / "sf0.1")).where("rule is null").collect()
 
