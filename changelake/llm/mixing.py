@@ -18,28 +18,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelake.llm.execution import per_text, with_fields
+from changelake.llm.execution import per_text, spare_name, with_entry, with_fields
+from changelake.llm.raking import GREATEST_FACTOR, Raking
 from changelake.llm.words import Words
 from changelake.scratch import materialize
 
-_MAX_SWEEPS = 2000
-# Targets that contradict each other would drive the factors apart without end.
-_GREATEST_FACTOR = 1e6
-
 
 @dataclass(frozen=True)
 class Margin:
     """The wanted shares of the tokens by the values of a column.
 
     The values that ``shares`` leaves out divide the rest in proportion to their tokens raised to
-    ``exponent``: 1 keeps their proportions and 0 evens them out. The ``largest`` of them are strata of
-    their own. Null and the long tail form one more, which bounds the table that is raked.
+    ``exponent``: 1 keeps their proportions and 0 evens them out. Every value is a stratum of its own,
+    however many there are, and so is null.
     """
 
     column: str
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 1.0
-    largest: int = 100
 
     def __post_init__(self) -> None:
         if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + 1e-9:
@@ -52,60 +48,39 @@ TEMPERED = (Margin("source", exponent=0.5), Margin("lang", exponent=0.8), Margin
 
 @dataclass(frozen=True)
 class Mixture:
-    """By column, the values that are strata and their factors. The first factor is for all other values."""
+    """By column, a table of each ``stratum`` and its ``factor``."""
 
-    values: Mapping[str, list[str]]
-    factors: Mapping[str, list[float]]
+    factors: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, docs: DataFrame, margins: Sequence[Margin] = TEMPERED, token_share: float = 0.5) -> Mixture:
+    def fit(
+        cls, docs: DataFrame, margins: Sequence[Margin] = TEMPERED, token_share: float = 0.5, raking: Raking = Raking()
+    ) -> Mixture:
         """Rakes the ``n_tokens`` of all documents to the margins, for a sample with ``token_share`` of them.
 
         A stratum with fewer tokens than its target is kept whole, and the others make up for it. Where
-        margins contradict each other, the later ones are met more closely.
+        margins contradict each other, the later ones are met more closely. Null counts as no tokens, and
+        an empty table has no strata.
         """
-        columns = [margin.column for margin in margins]
-        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")
-        cells = materialize(docs.groupBy([F.col(name).cast("string").alias(name) for name in columns]).agg(tokens))
-        values = {margin.column: _strata(cells, margin) for margin in margins}
-        table = cells.groupBy([_stratum(name, values[name]) for name in columns]).agg(tokens).collect()
-        *strata, counts = np.array(sorted(table), np.int64).reshape(-1, len(margins) + 1).T
-
-        targets = []
-        for margin, own in zip(margins, strata, strict=True):
-            available = np.bincount(own, counts, len(values[margin.column]) + 1)
-            targets.append(_within_reach(_target_shares(margin, available), available, token_share * counts.sum()))
-        factors = rake(counts, strata, targets)
-        return cls(values, {name: own.tolist() for name, own in zip(columns, factors, strict=True)})
+        names = [f"margin_{at}" for at in range(len(margins))]
+        strata = [_stratum(margin.column).alias(name) for name, margin in zip(names, margins)]
+        cells = materialize(docs.groupBy(strata).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("n_tokens")))
+        targets = {name: _targets(cells, name, margin, token_share) for name, margin in zip(names, margins)}
+        return cls({margin.column: own for margin, own in zip(margins, raking.factors(cells, targets), strict=True)})
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """``docs`` with their ``probability`` and whether they are ``kept``.
 
         The draw is a hash of id and text, so a repeated task or row draws the same. Documents without
-        tokens are drawn like the others of their strata.
+        tokens are drawn like the others of their strata. A stratum that the fit never saw has probability 0.
         """
-        factors = (
-            _array(self.factors[name], "double")[_stratum(name, values)] for name, values in self.values.items()
-        )
+        entries = []
+        for column, factors in self.factors.items():
+            entries.append(spare_name(docs, "_stratum"))
+            docs = with_entry(docs, entries[-1], factors, _stratum(column), spread_by=F.col("doc_id"))
+        probability = F.least(prod(F.zeroifnull(F.col(entry).factor) for entry in entries), F.lit(1.0))
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
-        weighted = docs.withColumn("probability", F.least(prod(factors), F.lit(1.0)))
-        return weighted.withColumn("kept", draw < F.col("probability"))
-
-
-def rake(tokens: np.ndarray, strata: Sequence[np.ndarray], targets: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """The factors of each margin's strata, for cells with ``tokens`` and one stratum in each margin."""
-    factors = [np.ones(len(target)) for target in targets]
-    for _ in range(_MAX_SWEEPS):
-        is_settled = True
-        for own, factor, target in zip(strata, factors, targets, strict=True):
-            probabilities = np.minimum(prod(each[at] for each, at in zip(factors, strata, strict=True)), 1)
-            expected = np.bincount(own, tokens * probabilities, len(target))
-            is_settled &= np.allclose(expected, target, rtol=1e-6)
-            correction = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
-            np.minimum(factor * correction, _GREATEST_FACTOR, out=factor)
-        if is_settled:
-            break
-    return factors
+        return docs.withColumns({"probability": probability, "kept": draw < probability}).drop(*entries)
 
 
 def with_tokens_and_topic(docs: DataFrame, topic_bits: int = 3) -> DataFrame:
@@ -125,36 +100,34 @@ def _profile(topic_bits: int, texts: pa.Array) -> dict:
     return {"n_tokens": words.counts, "topic": sum(sides, np.zeros(len(texts), np.int64))}
 
 
-def _array(values: list, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
-
-
-def _stratum(column: str, values: list[str]) -> Column:
-    return F.zeroifnull(F.array_position(_array(values, "string"), F.col(column).cast("string"))).cast("int")
-
+def _stratum(column: str) -> Column:
+    """The column's value as a key that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
 
-def _strata(cells: DataFrame, margin: Margin) -> list[str]:
-    """The values with a share, then the largest of the others."""
-    totals = cells.dropna(subset=[margin.column]).groupBy(margin.column).agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = totals.orderBy(F.desc("n_tokens"), margin.column).limit(margin.largest).collect()
-    return list(dict.fromkeys([*margin.shares, *(row[0] for row in largest)]))
 
+def _targets(cells: DataFrame, name: str, margin: Margin, token_share: float) -> DataFrame:
+    """Each ``stratum`` in the cells' column ``name``, its ``target`` of tokens and the ``factor`` to start from."""
+    strata = cells.groupBy(F.col(name).alias("stratum")).agg(F.sum("n_tokens").cast("double").alias("available"))
+    shares = json.dumps({f"={value}": share for value, share in margin.shares.items()})
+    given, available = F.from_json(F.lit(shares), "map<string, double>")[F.col("stratum")], F.col("available")
+    weight = F.when(given.isNull() & (available > 0), available**margin.exponent).otherwise(0.0)
+    tokens, weights = strata.agg(F.sum(available), F.sum(weight)).first()
+    share = F.coalesce(given, weight * (max(1 - sum(margin.shares.values()), 0) / (weights or 1)))
 
-def _target_shares(margin: Margin, available: np.ndarray) -> np.ndarray:
-    given = slice(1, 1 + len(margin.shares))
-    shares = np.where(available > 0, available**margin.exponent, 0.0)
-    shares[given] = 0
-    shares *= max(1 - sum(margin.shares.values()), 0) / (shares.sum() or 1)
-    shares[given] = list(margin.shares.values())
-    return shares
+    target = F.least(share * _tokens_per_share(strata, share, token_share * (tokens or 0)), available)
+    # Raking would take many sweeps to lift the last cells of a stratum that is to be kept whole.
+    factor = F.when((target == available) & (available > 0), GREATEST_FACTOR).otherwise(1.0)
+    return strata.select("stratum", target.alias("target"), factor.alias("factor"))
 
 
-def _within_reach(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Divides the budget by ``shares``, passing on what a stratum lacks the tokens for."""
-    is_whole = np.zeros(len(shares), bool)
+def _tokens_per_share(strata: DataFrame, share: Column, budget: float) -> float:
+    """The scale at which the shares use up the budget, when no stratum gets more than is ``available``."""
+    scale = budget
     while True:
-        scale = (budget - available[is_whole].sum()) / (shares[~is_whole].sum() or 1)
-        targets = np.where(is_whole, available, scale * shares)
-        if (targets <= available).all():
-            return targets
-        is_whole |= targets > available
+        is_whole = scale * share >= F.col("available")
+        sums = F.sum(F.when(is_whole, F.col("available"))), F.sum(F.when(~is_whole, share))
+        whole, open_shares = strata.agg(*sums).first()
+        needed = (budget - (whole or 0)) / open_shares if open_shares else scale
+        if needed <= scale * (1 + 1e-12):
+            return scale
+        scale = needed

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from changelake.llm.mixing import Margin, Mixture, with_tokens_and_topic
 from changelake.llm.queries import mixture_sample
-from tests.llm.corpora import documents, odd_rows
+from changelake.llm.raking import Raking
+from tests.llm.corpora import NO_BROADCASTS, documents, odd_rows
+from tests.support import largest_task_share, spark_settings
 
 
 @pytest.fixture
@@ -22,6 +24,18 @@ def skewed(spark) -> DataFrame:
     )
 
 
+@pytest.fixture
+def long_tailed(spark) -> DataFrame:
+    """Half of the documents have one source, and the others over a thousand."""
+    return spark.range(6000).selectExpr(
+        "id as doc_id",
+        "'' as text",
+        "case when id % 2 = 0 then 'web' when id = 1 then '' when id > 3 then string(id % 2400) end as source",
+        "if(pmod(hash(id), 10) < 7, 'en', 'de') as lang",
+        "10 + id % 97 as n_tokens",
+    )
+
+
 def shares(sampled: DataFrame, column: str, weight: str) -> dict:
     tokens = dict(sampled.groupBy(column).agg(F.expr(f"sum(n_tokens * double({weight}))")).collect())
     return {value: own / sum(tokens.values()) for value, own in tokens.items()}
@@ -48,14 +62,44 @@ def test_all_three_margins_are_met_at_once(skewed):
         assert shares(sampled, name, "kept") == pytest.approx(own, abs=0.01)
 
 
-def test_a_source_that_is_too_small_is_kept_whole_and_the_tail_is_pooled(skewed):
-    sampled = Mixture.fit(skewed, [Margin("source", {"code": 0.9, "absent": 0.05}, largest=0)]).sample(skewed)
+def test_a_source_that_is_too_small_is_kept_whole_and_the_others_make_up_for_it(skewed):
+    sampled = Mixture.fit(skewed, [Margin("source", {"code": 0.9, "absent": 0.05})]).sample(skewed)
 
     probabilities = dict(sampled.select("source", "probability").distinct().collect())
-    assert (probabilities["code"], probabilities["web"]) == (1, probabilities["books"])
+    assert probabilities["code"] == 1
+    # Of every 1,550 tokens, 110 are code.
+    assert [probabilities["web"], probabilities["books"]] == pytest.approx([(775 - 110) / 1440] * 2, rel=1e-12)
     assert kept_share(sampled) == pytest.approx(0.5)
 
 
+def test_each_of_a_thousand_sources_and_null_gets_its_own_target(long_tailed):
+    sampled = Mixture.fit(long_tailed, [Margin("source", exponent=0)], token_share=0.01).sample(long_tailed)
+
+    by_source = shares(sampled, "source", "probability")
+    assert {None, "", "web"} < by_source.keys() and len(by_source) > 1000
+    assert by_source == pytest.approx(dict.fromkeys(by_source, 1 / len(by_source)))
+
+
+def test_raking_by_joins_equals_raking_in_memory_and_spreads_a_hot_source(spark, long_tailed):
+    def sample() -> DataFrame:
+        margins = [Margin("lang", {"en": 0.5, "de": 0.5}), Margin("source", exponent=0.5)]
+        return Mixture.fit(long_tailed, margins, 0.3, Raking(max_sweeps=2)).sample(long_tailed)
+
+    in_memory = dict(sample().select("doc_id", "probability").collect())
+    with spark_settings(spark, NO_BROADCASTS):
+        by_joins = sample()
+
+        assert dict(by_joins.select("doc_id", "probability").collect()) == pytest.approx(in_memory, rel=1e-9)
+        assert largest_task_share(by_joins) < 0.3
+    assert min(in_memory.values()) < max(in_memory.values()) == 1
+
+
+def test_a_source_that_the_fit_never_saw_is_not_drawn(skewed):
+    sampled = Mixture.fit(skewed.where("source != 'code'"), [Margin("source")], token_share=1).sample(skewed)
+
+    assert dict(sampled.select("source", "kept").distinct().collect()) == {"web": True, "books": True, "code": False}
+
+
 def test_the_corpus_is_halved_in_favour_of_small_languages(spark, corpus_dir):
     sampled = mixture_sample(spark, corpus_dir)
 
