@@ -12,7 +12,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.frames import union_all
@@ -46,16 +46,14 @@ class Rule:
 class TreeSettings:
     """How templates are formed and when they are rejected.
 
-    A segment is a branch of its own with ``min_urls`` URLs and a ``min_share`` of its parent's, which
-    also bounds the branches of a node. It is merged unless its labels are ``merge_within`` standard
-    errors from those of its median sibling. The relatives' purity weighs as ``smoothing`` labels. At
-    ``max_depth``, all the rest of a path is one segment.
+    A segment is a branch of its own with ``min_urls`` URLs, however many its parent has. It is merged
+    unless its labels are ``merge_within`` standard errors from those of its median sibling. The relatives'
+    purity weighs as ``smoothing`` labels. At ``max_depth``, all the rest of a path is one segment.
     """
 
     reject_purity: float = 0.8
     smoothing: float = 2.0
     min_urls: int = 5
-    min_share: float = 1e-4
     merge_within: float = 3.0
     max_depth: int = 8
 
@@ -200,21 +198,30 @@ def _descend(walking: DataFrame, settings: TreeSettings) -> DataFrame:
 def _branches(walking: DataFrame, settings: TreeSettings) -> DataFrame:
     """For each frequent ``segment`` under a ``template``, and for its rare ones together, the ``child``'s ``node``."""
     segments = walking.groupBy("template", "node", "segment").agg(*_sums())
-    is_frequent = F.col("urls") >= F.greatest(F.lit(settings.min_urls), settings.min_share * F.col("node.urls"))
-    segment = F.when(is_frequent, F.col("segment")).otherwise(_RARE).alias("segment")
-    branches = segments.groupBy("template", "node", segment).agg(*_sums())
+    segment = F.when(F.col("urls") >= settings.min_urls, F.col("segment")).otherwise(_RARE).alias("segment")
+    branches = _compared(materialize(segments.groupBy("template", "node", segment).agg(*_sums())), settings)
+
+    # A segment that is spelt like the merged branch has the same template, so it must have the same node.
+    is_member = F.col("is_similar") | (F.col("segment") == _MERGED)
+    totals = [F.sum(name).alias(f"merged_{name}") for name in _COUNTS]
+    merged = branches.where(is_member).groupBy("template").agg(F.count_if("is_similar").alias("similar"), *totals)
+    branches = attach(branches, materialize(merged.where("similar > 1")), "template", how="left")
+    is_merged = is_member & F.col("similar").isNotNull()
+    child = F.when(is_merged, _MERGED).otherwise(F.col("segment"))
+
+    urls, labelled, bad = (F.when(is_merged, F.col(f"merged_{name}")).otherwise(F.col(name)) for name in _COUNTS)
+    # The prior leaves the child's own labels out, or a lone path would gain confidence with every segment.
+    prior = _purity(F.col("node.bad") - bad, F.col("node.labelled") - labelled, F.col("node.prior"), settings)
+    node = F.struct(urls.alias("urls"), labelled.alias("labelled"), bad.alias("bad"), prior.alias("prior"))
+    return branches.select("template", "segment", child.alias("child"), node.alias("node"))
+
 
-    siblings = Window.partitionBy("template")
-    typical = F.percentile_approx(F.try_divide("bad", "labelled"), 0.5).over(siblings)
+def _compared(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Stored ``branches``, each with whether it ``is_similar`` in its labels to its median sibling."""
+    # The exact median keeps one count per distinct share, so a node's branches shrink before the shuffle.
+    median = F.expr("percentile_disc(0.5) within group (order by try_divide(bad, labelled))")
+    medians, typical = materialize(branches.groupBy("template").agg(median.alias("typical"))), F.col("typical")
     # With a least variance, one stray label does not set a branch apart from spotless siblings.
     error = F.sqrt(F.col("labelled") * F.greatest(typical * (1 - typical), F.lit(0.05)))
     is_similar = F.abs(F.col("bad") - F.col("labelled") * typical) <= settings.merge_within * error
-    branches = branches.withColumn("is_similar", is_similar & (F.col("labelled") > 0))
-    is_merged = F.col("is_similar") & (F.count_if("is_similar").over(siblings) > 1)
-    branches = branches.withColumn("child", F.when(is_merged, _MERGED).otherwise(F.col("segment")))
-
-    urls, labelled, bad = (F.sum(name).over(Window.partitionBy("template", "child")) for name in _COUNTS)
-    # The prior leaves the child's own labels out, or a lone path would gain confidence with every segment.
-    prior = _purity(F.col("node.bad") - bad, F.col("node.labelled") - labelled, F.col("node.prior"), settings)
-    node = F.struct(urls.alias("urls"), labelled.alias("labelled"), bad.alias("bad"), prior.alias("prior"))
-    return branches.select("template", "segment", "child", node.alias("node"))
+    return attach(branches, medians, "template").withColumn("is_similar", is_similar & (F.col("labelled") > 0))

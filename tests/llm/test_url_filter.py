@@ -62,6 +62,32 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert {row.url: (row.template, row.verdict) for row in judged} == expected
 
 
+def test_a_small_bad_section_is_blocked_on_a_small_and_on_a_huge_host(spark):
+    def site(host, sections):
+        # Names are spelt in letters, since digits would make them one wildcard.
+        name = "if(id < 20, 'casino', translate(string(id div 20), '0123456789', 'ghijklmnop'))"
+        url = f"concat_ws('/', 'http://{host}', {name}, string(id % 20)) as url"
+        return spark.range(20 * sections).selectExpr(url, "id < 20 as is_bad")
+
+    judged = judge_urls(site("small.example", 10).union(site("huge.example", 15_000)), F.col("is_bad"))
+
+    assert set(map(tuple, judged.groupBy("template", "is_bad", "verdict").count().collect())) == {
+        ("small.example/casino/{n}", True, BLOCK, 20),
+        ("small.example/*/{n}", False, ALLOW, 180),
+        ("huge.example/casino/{n}", True, BLOCK, 20),
+        ("huge.example/*/{n}", False, ALLOW, 299_980),
+    }
+
+
+def test_a_segment_spelt_like_the_merged_branch_shares_its_node(spark):
+    rows = [(f"http://a.example/{part}/{at}", part == "*") for part in ("news", "sport", "*") for at in range(10)]
+
+    judged = judge_urls(small_table(spark, rows, PAGE), F.col("is_bad")).collect()
+
+    assert Counter(row.url for row in judged) == Counter(url for url, _ in rows)
+    assert len({(row.template, row.purity) for row in judged}) == 1
+
+
 def test_a_path_with_half_of_all_pages_is_spread_over_tasks(spark):
     url = "if(id % 2 = 0, 'http://hot.example/item?' || id, 'http://' || id || '.example/about') as url"
     pages = spark.range(2000).selectExpr(url, "map(id, id) as _salt", "id as `key.of.page`", "id as key")
