@@ -79,16 +79,15 @@ class Medallion(StreamJob):
         return self
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._takeover.unseen if self._takeover else nullcontext
         batch_id += self._takeover.first_batch if self._takeover else 0
         if self.lake.batches.has_finished(batch_id):
             return
-        with cached(batch) as offered, unseen(offered) as records:
+        with self._takeover.unseen(batch) if self._takeover else nullcontext(batch) as records:
             outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records, batch_id))]
-            if outcomes[0].status == "failed":
-                outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
-            elif self.lake.layout:
-                outcomes += self._write_layers(records, batch_id)
+        if outcomes[0].status == "failed":
+            outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
+        elif self.lake.layout:
+            outcomes += self._write_layers(batch_id)
         self.lake.batches.finish(batch_id, outcomes)
         log.info("Batch %d: %s", batch_id, ", ".join(f"{o.table_name} {o.status} {o.row_count}" for o in outcomes))
 
@@ -108,11 +107,14 @@ class Medallion(StreamJob):
         Segment.of_batch(batch_id).write(self.lake.bronze, records.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
-    def _write_layers(self, records: DataFrame, batch_id: int) -> list[Outcome]:
+    def _write_layers(self, batch_id: int) -> list[Outcome]:
+        """Parses the batch from Bronze, whose files are compressed and split by size, as a cache of it is not."""
+        segment = Segment.of_batch(batch_id)
+        records = self.lake.bronze.partition(segment.folder).read()
         with cached(typed_images(records, self.lake.layout)) as images:
             # The first step that needs the counts runs the parse, so a failure of it is handled like any other.
             rows_per_entity = cache(lambda: Counter(dict(images.groupBy("entity").count().collect())))
-            counting, segment = Lock(), Segment.of_batch(batch_id)
+            counting = Lock()
 
             def write(table: LayerTable) -> int:
                 with counting:

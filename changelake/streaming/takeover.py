@@ -71,21 +71,29 @@ class Takeover:
 
     @contextmanager
     def unseen(self, records: DataFrame) -> Iterator[DataFrame]:
-        """Those of the cached ``records``, copies included, that the lake did not hold when it was taken over."""
-        reached = records.groupBy(_PARTITION).agg(F.min("record_offset").alias("first_offset"))
+        """Those of ``records``, copies included, that the lake did not hold when it was taken over.
+
+        Only their blocks of offsets are cached, never the messages.
+        """
+        placed, first_offset = records.withColumn("block", _block()), F.min("record_offset").alias("record_offset")
+        with cached(placed.groupBy(*_PARTITION, "block").agg(first_offset)) as blocks:
+            if self._lies_below(blocks):
+                yield records
+                return
+            stored = self._table("bitmaps").read().select("block", "bitmap")
+            with cached(stored.join(blocks, "block", "semi")) as bitmaps:
+                if bitmaps.count() <= MOST_BROADCAST_BITMAPS:
+                    marked = placed.join(F.broadcast(bitmaps), "block", "left")
+                else:
+                    marked = look_up(placed, bitmaps, "block")
+                is_new = F.coalesce("bitmap", F.lit(0)).bitwiseAND(_bit()) == 0
+                yield marked.where(is_new).select(records.columns)
+
+    def _lies_below(self, offered: DataFrame) -> bool:
+        """Whether, in every partition, all that the lake held comes before the ``offered`` offsets."""
+        reached = offered.groupBy(_PARTITION).agg(F.min("record_offset").alias("first_offset"))
         reached = reached.join(self._table("last_offsets").read(), _PARTITION)
-        if reached.where("first_offset <= record_offset").isEmpty():
-            yield records
-            return
-        placed, stored = records.withColumn("block", _block()), self._table("bitmaps").read().select("block", "bitmap")
-        with cached(stored.join(placed.select("block").distinct(), "block", "semi")) as bitmaps:
-            if bitmaps.count() <= MOST_BROADCAST_BITMAPS:
-                marked = placed.join(F.broadcast(bitmaps), "block", "left")
-            else:
-                marked = look_up(placed, bitmaps, "block")
-            is_new = F.coalesce("bitmap", F.lit(0)).bitwiseAND(_bit()) == 0
-            with cached(marked.where(is_new).select(records.columns)) as unseen:
-                yield unseen
+        return reached.where("first_offset <= record_offset").isEmpty()
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{self.subfolder}/{name}")
