@@ -2,8 +2,10 @@
 
 import pytest
 
-from changelake.operators.layers import DIM_CUSTOMER
+from changelake.operators.layers import DIM_CUSTOMER, SILVER_PRODUCT
+from changelake.plans.replay import restore_gaps
 from changelake.sources.playback import Playback
+from changelake.streaming.drills import fault
 from changelake.streaming.medallion import Medallion
 from tests.costs import MESSAGE_BYTES, bulky_log, measured
 
@@ -24,3 +26,22 @@ def test_a_new_checkpoint_reads_the_offered_messages_only_compressed(spark, lake
 
     assert lake.snapshot().read(DIM_CUSTOMER).count() == MESSAGES // 2
     assert 0 < costs.most_read < A_FIFTH
+
+
+def test_a_gap_is_left_and_restored_from_compressed_messages(spark, lake, log):
+    with measured(spark) as costs:
+        Medallion(lake, keep_going=True, before_write=fault(SILVER_PRODUCT.name)).play(Playback.by_offset(log, 1))
+        assert restore_gaps(lake) == [0]
+
+    assert lake.snapshot().read(SILVER_PRODUCT).count() == MESSAGES // 2
+    assert 0 < costs.most_read < A_FIFTH
+
+
+def test_bronze_is_divided_by_topic_without_holding_the_messages(spark, lake, log):
+    playback, lake.layout = Playback.by_offset(log, 1), ()
+
+    with measured(spark) as costs:
+        Medallion(lake).play(playback)
+
+    assert lake.records().count() == MESSAGES
+    assert costs.most_held < A_FIFTH
