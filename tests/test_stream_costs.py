@@ -2,7 +2,7 @@
 
 import pytest
 
-from changelake.operators.layers import DIM_CUSTOMER, SILVER_PRODUCT
+from changelake.operators.layers import DIM_CUSTOMER, DIM_PRODUCT, SILVER_PRODUCT
 from changelake.plans.replay import restore_gaps
 from changelake.sources.playback import Playback
 from changelake.streaming.drills import fault
@@ -45,3 +45,11 @@ def test_bronze_is_divided_by_topic_without_holding_the_messages(spark, lake, lo
 
     assert lake.records().count() == MESSAGES
     assert costs.most_held < A_FIFTH
+
+
+def test_the_tables_after_a_failed_one_are_written_from_compressed_messages(spark, lake, log):
+    with measured(spark) as costs:
+        Medallion(lake, keep_going=True, before_write=fault(DIM_CUSTOMER.name)).play(Playback.by_offset(log, 1))
+
+    assert [lake.layer(table).read().count() for table in (DIM_CUSTOMER, DIM_PRODUCT)] == [0, MESSAGES // 2]
+    assert 0 < costs.most_read < A_FIFTH
