@@ -1,9 +1,11 @@
 """No task of a stream reads or holds its share of the messages unpacked."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from changelake.operators.layers import DIM_CUSTOMER, DIM_PRODUCT, SILVER_PRODUCT
 from changelake.plans.replay import restore_gaps
+from changelake.sinks.lake import BRONZE
 from changelake.sources.playback import Playback
 from changelake.streaming.drills import fault
 from changelake.streaming.medallion import Medallion
@@ -53,3 +55,15 @@ def test_the_tables_after_a_failed_one_are_written_from_compressed_messages(spar
 
     assert [lake.layer(table).read().count() for table in (DIM_CUSTOMER, DIM_PRODUCT)] == [0, MESSAGES // 2]
     assert 0 < costs.most_read < A_FIFTH
+
+
+def test_a_repeated_append_is_parsed_once_from_compressed_messages(spark, lake, log):
+    playback = Playback.by_offset(log, 1)
+    with pytest.raises(StreamingQueryException):
+        Medallion(lake, after_write=fault(BRONZE)).play(playback)
+
+    with measured(spark) as costs:
+        Medallion(lake).play(playback)
+
+    assert lake.snapshot().read(DIM_CUSTOMER).count() == MESSAGES // 2
+    assert 0 < costs.most_read < A_FIFTH
