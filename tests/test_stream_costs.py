@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from changelake.operators.layers import DIM_CUSTOMER, DIM_PRODUCT, SILVER_PRODUCT
 from changelake.plans.replay import restore_gaps
@@ -67,3 +68,14 @@ def test_a_repeated_append_is_parsed_once_from_compressed_messages(spark, lake,
 
     assert lake.snapshot().read(DIM_CUSTOMER).count() == MESSAGES // 2
     assert 0 < costs.most_read < A_FIFTH
+
+
+def test_a_restart_parses_only_its_backlog_from_compressed_messages(spark, lake, log):
+    playback = Playback(log, F.col("record_offset"), [10])
+    Medallion(lake).play(playback, deliveries=1)
+
+    with measured(spark) as costs:
+        Medallion(lake).play(playback)
+
+    assert lake.snapshot().read(DIM_CUSTOMER).count() == MESSAGES // 2
+    assert 0 < costs.most_read < A_FIFTH
