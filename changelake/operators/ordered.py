@@ -106,18 +106,20 @@ class Ordered:
     keys: Sequence[str]
     order: Sequence[str]
     is_sliced: bool
+    tasks: int | None = None
 
     @classmethod
-    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+    def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> Ordered:
         """Looks for long keys in ``rows``. Without keys, all rows form one sequence.
 
         The rows are read more than once, so they should be materialised or cached. Rows that tie in
-        ``order`` share a slice, so the order should tell a key's rows apart.
+        ``order`` share a slice, so the order should tell a key's rows apart. With ``tasks``, the rows
+        are sorted in that many, whatever the session's number of shuffle partitions.
         """
-        cuts = Cuts.find(rows, keys, order)
+        cuts = Cuts.find(rows, keys, order, tasks)
         if cuts is None:
-            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_sliced=False)
-        return cls(cuts.number(rows, _SLICE), keys, order, is_sliced=True)
+            return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, is_sliced=False, tasks=tasks)
+        return cls(cuts.number(rows, _SLICE), keys, order, is_sliced=True, tasks=tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -129,7 +131,7 @@ class Ordered:
     def annotate(self, **scans: Scan) -> Ordered:
         """Adds one column per scan."""
         in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
-        rows = self._rows.withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
+        rows = self._dealt().withColumns({name: scan.within(in_slice) for name, scan in scans.items()})
         if self.is_sliced:
             # There are at most two slices per cut, so the broadcast is bounded whatever the data's size.
             rows = rows.join(F.broadcast(self._carried(scans)), _SLICE, "left")
@@ -137,6 +139,10 @@ class Ordered:
             rows = rows.withColumns(combined).drop("_carried")
         return replace(self, _rows=rows)
 
+    def _dealt(self) -> DataFrame:
+        together = [*self.keys, _SLICE] if self.is_sliced else self.keys
+        return self._rows.repartition(self.tasks, *together) if self.tasks and together else self._rows
+
     def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = [scan.summarize(position).alias(name) for name, scan in scans.items()]

@@ -40,10 +40,10 @@ class Cuts:
     """Those of the keys that are cut, which spare the rows of all others the search."""
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], tasks: int | None = None) -> Cuts | None:
         """The cuts that ``rows`` need, or None if no key is long. The sample does not grow with the rows."""
         row_count = rows.count()
-        slices = min(row_count // rows_per_task(rows.sparkSession), max_splits(rows.sparkSession))
+        slices = min(row_count // rows_per_task(rows.sparkSession), max_splits(rows.sparkSession, tasks))
         if slices < 2:
             return None
         step = min(_SAMPLES_PER_SLICE, row_count // slices)

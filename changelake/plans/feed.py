@@ -15,9 +15,11 @@ from changelake.entities import ENTITIES, Entity, keys_only, topic_of
 from changelake.jobs import job
 from changelake.operators.changes import read_changes
 from changelake.operators.envelope import by_entity
+from changelake.operators.joins import hot_keys
 from changelake.operators.ordered import Ordered, running_count
+from changelake.operators.sizing import tasks_for
 from changelake.plans.publish import next_offset
-from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA
+from changelake.records import RECORD_IDENTITY, RECORD_SCHEMA, route
 from changelake.scratch import materialize, new_folder
 from changelake.sinks.tables import Table
 from changelake.sources.change_stream import KAFKA_SCHEME
@@ -26,8 +28,12 @@ from changelake.sources.datasets import read_log
 FEED_PREFIX = "clean"
 FEED_PARTITIONS = 12
 
+_PASSED_ON = ("record_value", "record_ts", "timestamp_type")
 _SENDING_ORDER = ("event_time", "logged_offset", "logged_partition", "is_tombstone")
 
+# About what a message takes in a sort beside its value.
+_MESSAGE_BYTES = 200
+
 # With these, a producer's retries neither repeat nor reorder messages.
 _ORDERED_DELIVERY = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
 
@@ -36,11 +42,26 @@ def _key_text(entity: Entity) -> Column:
     return F.to_json(F.struct(*[F.col(field.column).alias(field.name) for field in entity.key_fields]))
 
 
-def _messages(records: DataFrame, prefix: str, partitions: int, entities: tuple[Entity, ...]) -> DataFrame:
+def _sorting_tasks(records: DataFrame) -> int:
+    return tasks_for(records, F.coalesce(F.octet_length("record_value"), F.lit(0)) + _MESSAGE_BYTES)
+
+
+def _without_floods(records: DataFrame) -> DataFrame:
+    """Thins out, where they are read, the copies of records that have too many for one task."""
+    floods = F.broadcast(hot_keys(records, RECORD_IDENTITY))
+    if floods.isEmpty():
+        return records
+    is_flood = F.struct(*RECORD_IDENTITY) == F.col("_hot_key")
+    return records.join(floods, is_flood, "anti").union(records.join(floods, is_flood, "semi").distinct())
+
+
+def _messages(records: DataFrame, prefix: str, partitions: int, entities: tuple[Entity, ...], tasks: int) -> DataFrame:
     """Each distinct change and each delete's tombstone, with its new topic, key and partition."""
     key = by_entity(entities, _key_text).cast("binary").alias("record_key")
-    kept = ("entity", "event_time", "is_delete", "record_value", "record_ts", "timestamp_type")
-    changes = read_changes(records, *entities).select(*RECORD_IDENTITY, key, *kept)
+    kept = ("entity", "event_time", "is_delete", *_PASSED_ON)
+    changes = read_changes(_without_floods(records), *entities).select(*RECORD_IDENTITY, key, *kept)
+    # Dropping copies takes a sort. Ahead of the shuffle, that would hold all that a task's files unpack to.
+    changes = changes.repartition(tasks, *RECORD_IDENTITY)
     is_tombstone = F.expr("explode(if(is_delete, array(false, true), array(false)))")
     return changes.dropDuplicates(list(RECORD_IDENTITY)).withColumn("is_tombstone", is_tombstone).select(
         "record_key",
@@ -70,26 +91,28 @@ def publish_feed(
     """
     if partitions < 1:
         raise ValueError(f"A topic has at least one partition, not {partitions}")
-    messages = _messages(records, prefix, partitions, keys_only(entities))
+    records = route(records, *entities).select(*RECORD_IDENTITY, *_PASSED_ON)
+    tasks = _sorting_tasks(records)
+    messages = _messages(records, prefix, partitions, keys_only(entities), tasks)
     if target.startswith(KAFKA_SCHEME):
-        _send(messages, target.removeprefix(KAFKA_SCHEME))
+        _send(messages, target.removeprefix(KAFKA_SCHEME), tasks)
     else:
-        _append(messages, Table(records.sparkSession, target, RECORD_SCHEMA))
+        _append(messages, Table(records.sparkSession, target, RECORD_SCHEMA), tasks)
 
 
-def _send(messages: DataFrame, servers: str) -> None:
+def _send(messages: DataFrame, servers: str, tasks: int) -> None:
     """A broker numbers messages as they come, so one task must send all of a key's, from a sort that can spill.
 
     A repeated task sends them again in order, which leaves the same last message.
     """
-    ordered = messages.repartition("topic", "record_key").sortWithinPartitions(*_SENDING_ORDER)
+    ordered = messages.repartition(tasks, "topic", "record_key").sortWithinPartitions(*_SENDING_ORDER)
     sent = ordered.selectExpr("topic", "partition_no as partition", "record_key as key", "record_value as value")
     sent.write.format("kafka").options(**{"kafka.bootstrap.servers": servers, **_ORDERED_DELIVERY}).save()
 
 
-def _append(messages: DataFrame, folder: Table) -> None:
+def _append(messages: DataFrame, folder: Table, tasks: int) -> None:
     """In a folder the offsets carry the order, so a busy partition is numbered and written by many tasks."""
-    by_partition = Ordered.by(materialize(messages), ("topic", "partition_no"), _SENDING_ORDER)
+    by_partition = Ordered.by(materialize(messages), ("topic", "partition_no"), _SENDING_ORDER, tasks)
     offset = F.col("place") + (next_offset(folder.read()) - 1)
     folder.append(by_partition.annotate(place=running_count()).rows.withColumn("record_offset", offset))
 
@@ -101,7 +124,8 @@ def broker_feed_publish(
     """Republishes the log as a keyed, ordered feed, and lists each message with its place among its key's."""
     feed = Table(spark, new_folder(spark, "feed"), RECORD_SCHEMA)
     publish_feed(read_log(spark, data_dir), feed.path, prefix, partitions)
-    by_key = Ordered.by(feed.read(), ("topic", "record_key"), ("record_offset",))
+    published = feed.read()
+    by_key = Ordered.by(published, ("topic", "record_key"), ("record_offset",), _sorting_tasks(published))
     return by_key.annotate(sequence_no=running_count()).rows.select(
         "topic", "record_key", "sequence_no", "record_value", "record_ts", "partition_no", "record_offset"
     )
