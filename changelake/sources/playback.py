@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changelake.concurrency import side_by_side
 from changelake.files import Folder
-from changelake.frames import no_rows
 from changelake.records import RECORD_SCHEMA
 from changelake.scratch import new_folder
 from changelake.sinks.tables import Table
@@ -28,15 +28,18 @@ def _even_cuts(records: DataFrame, position: Column, pieces: int) -> list[int]:
     return records.agg(F.percentile_approx(position, shares, 1000)).first()[0] or [0] * len(shares)
 
 
-def _piece_no(position: Column, cuts: Sequence[int | datetime]) -> Column:
-    """The number of ``cuts`` at or below ``position``."""
-    return sum(((position >= cut).cast("int") for cut in cuts), F.lit(0))
+def _pieces(records: DataFrame, position: Column, cuts: Sequence[int | datetime]) -> list[DataFrame]:
+    """The records before the first of ``cuts``, and those from each cut up to the next."""
+    cuts = sorted(cuts)
+    onwards = [records, *(records.where(position >= cut) for cut in cuts)]
+    return [*(rest.where(position < cut) for rest, cut in zip(onwards, cuts)), onwards[-1]]
 
 
 class Playback:
     """A log cut into deliveries, which reach a stream's inbox one at a time.
 
-    The log is written once, without a shuffle. Each delivery becomes one micro-batch.
+    Each delivery becomes one micro-batch. It is written by a scan of its own, without a shuffle, because
+    one write partitioned by delivery would make every task sort all its messages in memory.
     """
 
     def __init__(self, records: DataFrame, position: Column, cuts: Sequence[int | datetime]) -> None:
@@ -47,9 +50,12 @@ class Playback:
         self._folder.make("inbox")
         # With a file for every core, even a small delivery is parsed in parallel.
         files = len(self._waiting) * self._spark.sparkContext.defaultParallelism
-        writer = records.withColumn("delivery", _piece_no(position, cuts)).write.partitionBy("delivery")
-        writer = writer.option("maxRecordsPerFile", records.count() // files + _FEWEST_RECORDS_PER_FILE)
-        writer.parquet(f"{self._folder.path}/waiting")
+        per_file, pieces = records.count() // files + _FEWEST_RECORDS_PER_FILE, _pieces(records, position, cuts)
+
+        def write(number: int) -> None:
+            pieces[number].write.option("maxRecordsPerFile", per_file).parquet(self._waiting_table(number).path)
+
+        side_by_side(self._spark, write, self._waiting)
 
     @classmethod
     def by_arrival(cls, records: DataFrame, deliveries: int = DELIVERIES) -> Playback:
@@ -86,8 +92,5 @@ class Playback:
         return Table(self._spark, f"{self._folder.path}/waiting/delivery={number}", RECORD_SCHEMA)
 
     def _deliver(self, number: int) -> None:
-        waiting = self._waiting_table(number)
-        if not waiting.exists():
-            waiting.append(no_rows(self._spark, RECORD_SCHEMA))
         self._folder.move(f"waiting/delivery={number}", f"inbox/{number}")
         self._waiting.remove(number)

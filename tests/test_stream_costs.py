@@ -10,6 +10,7 @@ from changelake.sinks.lake import BRONZE
 from changelake.sources.playback import Playback
 from changelake.streaming.drills import fault
 from changelake.streaming.medallion import Medallion
+from changelake.streaming.signup_orders import SignupOrders
 from tests.costs import MESSAGE_BYTES, bulky_log, measured
 
 MESSAGES = 400
@@ -79,3 +80,16 @@ def test_a_restart_parses_only_its_backlog_from_compressed_messages(spark, lake,
 
     assert lake.snapshot().read(DIM_CUSTOMER).count() == MESSAGES // 2
     assert 0 < costs.most_read < A_FIFTH
+
+
+def test_a_log_is_cut_into_deliveries_without_holding_the_messages(spark, lake):
+    ordered = '{"salesorderid":%1$d,"lineitem":1,"customerid":%1$d}'
+    log = bulky_log(spark, MESSAGES, {"customer": '{"customerid":%1$d}', "salesorder": ordered})
+    table = SignupOrders(lake)
+
+    with measured(spark) as costs:
+        playback = Playback.by_arrival(log)
+    table.play(playback)
+
+    assert table.read().count() == MESSAGES // 2
+    assert costs.most_held < A_FIFTH
