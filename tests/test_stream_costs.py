@@ -8,10 +8,12 @@ from changelake.operators.layers import DIM_CUSTOMER, DIM_PRODUCT, SILVER_PRODUC
 from changelake.plans.replay import restore_gaps
 from changelake.sinks.lake import BRONZE
 from changelake.sources.playback import Playback
+from changelake.streaming.category_sales import CategorySales
 from changelake.streaming.drills import fault
 from changelake.streaming.medallion import Medallion
 from changelake.streaming.signup_orders import SignupOrders
 from tests.costs import MESSAGE_BYTES, bulky_log, measured
+from tests.support import rows_of
 
 MESSAGES = 400
 A_FIFTH = MESSAGES * MESSAGE_BYTES // 5
@@ -93,3 +95,17 @@ def test_a_log_is_cut_into_deliveries_without_holding_the_messages(spark, lake):
 
     assert table.read().count() == MESSAGES // 2
     assert costs.most_held < A_FIFTH
+
+
+def test_cuts_out_of_order_and_empty_deliveries_lose_no_sale_and_hold_no_messages(spark, lake):
+    product = '{"productid":%1$d}'
+    sold = '{"salesorderid":%1$d,"lineitem":1,"productid":%1$d,"orderqty":2}'
+    log, table = bulky_log(spark, MESSAGES, {"product": product, "salesorder": sold}), CategorySales(lake)
+
+    with measured(spark) as costs:
+        playback = Playback(log, F.col("record_offset"), [300, 101, 101])
+    assert [delivery.count() for delivery in playback.deliveries()] == [101, 0, 199, 100]
+    table.play(playback)
+
+    assert rows_of(table.read().select("line_count", "units")) == [(MESSAGES // 2, MESSAGES)]
+    assert costs.most_held < A_FIFTH
