@@ -7,15 +7,23 @@ is the largest of nearly all its products, so it costs linear work, and all resu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.joins import look_up
-from changelake.scratch import materialize
+from changelake.operators.sizing import tasks_for
+from changelake.scratch import cached, materialize
 from changelake.settings import max_splits, rows_per_task
 
 _ITERATIONS_PER_STAGE = 5
 
+# About what a pair or a link takes in a task's memory.
+_ROW_BYTES = 64
+
 
 def basket_items(lines: DataFrame) -> DataFrame:
     """The distinct pairs of ``order_id`` and ``product_id``, materialised.
@@ -77,27 +85,57 @@ def frequent_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
     return pairs.where(F.col("pair_orders") >= min_orders)
 
 
+def _pairs_in_small_orders(items: DataFrame, item: Column) -> DataFrame:
+    """Every ``a`` and ``b`` of each order. The order is gathered in one row, so no pair is shuffled to build it."""
+    dealt = items.repartition(tasks_for(items, F.col("size") * _ROW_BYTES), "order_id")
+    orders = dealt.groupBy("order_id").agg(F.collect_list(item).alias("items"))
+    return orders.select(F.explode("items").alias("a"), "items").select("a", F.explode("items").alias("b"))
+
+
+def _pairs_in_large_orders(items: DataFrame, item: Column) -> DataFrame:
+    """The ``a`` and ``b`` that meet outside the largest order of ``a``, unless that is the largest of both."""
+    grouped = items.withColumn("group", F.col("largest.order_id"))
+    groups = grouped.select("order_id", "group").distinct()
+    seekers = look_up(_outside_largest(items), groups, "order_id", how="inner").where("group != largest.order_id")
+    return _in_same_order(seekers, grouped, item, "group")
+
+
 def neighbour_counts(items: DataFrame) -> DataFrame:
     """How many other products each product shares an order with, where there are any.
 
-    These are the rest of its largest order, plus those in its other orders that the largest lacks. Products
-    that are in the very same orders count as one, and those with the same largest order are never paired.
+    An order is small if its pairs fit one task, and a product with only such orders counts those it meets.
+    Any other has the rest of its largest order, plus those in its other orders that the largest lacks.
+    Products that are in the very same orders count as one.
     """
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)]
     products = materialize(items.groupBy("product_id", "largest").agg(F.array(digests).alias("order_set")))
     twins = products.groupBy("order_set").agg(F.min("product_id").alias("product_id"), F.count("*").alias("twins"))
-    distinct = materialize(look_up(items, twins, "product_id", how="inner"))
-
-    groups = distinct.selectExpr("order_id", "largest.order_id as group").distinct()
-    seekers = look_up(_outside_largest(distinct), groups, "order_id", how="inner").where("group != largest.order_id")
-    grouped = distinct.withColumn("group", F.col("largest.order_id"))
-    met = _in_same_order(seekers, grouped, F.struct("product_id", "order_set", "twins", "largest"), "group")
-    others = materialize(met.select("a.order_set", "a.largest.order_id", "b.product_id", "b.twins").distinct())
-    further = look_up(others, distinct.select("order_id", "product_id"), "order_id", "product_id", how="anti")
-
-    counted = look_up(products, further.groupBy("order_set").agg(F.sum("twins").alias("further")), "order_set")
-    counts = counted.selectExpr("product_id", "largest.size - 1 + coalesce(further, 0) as neighbour_count")
-    return counts.where("neighbour_count > 0")
+    distinct = materialize(look_up(items.drop("orders"), twins.drop("order_set"), "product_id", how="inner"))
+
+    small, item = isqrt(rows_per_task(items.sparkSession)), F.struct("product_id", "twins", "largest")
+    in_small, in_large = distinct.where(F.col("size") <= small), distinct.where(F.col("size") > small)
+    met = _pairs_in_small_orders(in_small, item).union(_pairs_in_large_orders(in_large, item))
+    pair, meets_all = ("a.product_id as seeker", "b.product_id", "b.twins"), F.col("a.largest.size") <= small
+    # A product is in no order beyond its own largest, so only one with a still larger order is looked up.
+    certain = met.where(meets_all | F.expr("b.largest < a.largest")).selectExpr(*pair).distinct()
+    doubtful = met.where(~meets_all & F.expr("b.largest > a.largest")).selectExpr(*pair, "a.largest.order_id")
+    member = ("order_id", "product_id")
+    absent = look_up(materialize(doubtful.distinct()), in_large.select(*member), *member, how="anti")
+    found = certain.unionByName(absent.drop("order_id")).groupBy(F.col("seeker").alias("product_id"))
+    further = found.agg(F.sum("twins").alias("further")).join(twins, "product_id").select("order_set", "further")
+
+    unpaired = F.when(F.col("largest.size") > small, F.col("largest.size")).otherwise(0)
+    count = (unpaired + F.coalesce("further", F.lit(0)) - 1).alias("neighbour_count")
+    return look_up(products, further, "order_set").select("product_id", count).where("neighbour_count > 0")
+
+
+@contextmanager
+def _laid_out(links: DataFrame, tasks: int, key: list[str]) -> Iterator[DataFrame]:
+    """``links`` cached in the order of ``key``, so that a join on it moves and sorts only its other side."""
+    with cached(links.repartition(tasks, *key).sortWithinPartitions(*key)) as kept:
+        # Spark knows the layout of a cache only once it is filled.
+        kept.count()
+        yield kept.hint("merge")
 
 
 def page_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -105,7 +143,8 @@ def page_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     The edges between products are never built. Scores flow from products into their orders and back,
     which is linear in the order lines. On that path a product also gets back its own contribution,
-    once per order; a pool of its own with negative weight takes that out again.
+    once per order; a pool of its own with negative weight takes that out again. The links are shuffled
+    once for each direction, and the iterations move only sums.
     """
     shared = items.where("size > 1")
     products = materialize(
@@ -114,25 +153,27 @@ def page_rank(items: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     node_count = max(products.count(), 1)
     links = materialize(_pool_links(shared, products))
 
-    node = ("product_id", "product_salts", "edge_weight")
-    into_pools = links.select("product_id", "product_salt", "pool", "is_own", "pool_salts")
-    from_pools = links.select("pool", "is_own", "pool_salt", "weight", *node)
+    node, tasks = ("product_salts", "product_id"), tasks_for(links, F.lit(_ROW_BYTES))
+    by_product, by_pool = ["product_id", "product_salt"], ["pool", "is_own", "pool_salt"]
+    inward = links.select(*by_product, "edge_weight", "pool", "is_own", "pool_salts")
+    outward = links.select(*by_pool, "weight", *node)
     product_salt = _each_salt(F.col("product_salts")).alias("product_salt")
     pool_salt = _each_salt(F.col("pool_salts")).alias("pool_salt")
     score = ((1 - damping) / node_count + damping * F.sum(F.col("weight") * F.col("flow"))).alias("score")
 
     scores = links.where("is_own").select(*node, F.lit(1 / node_count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        sent = scores.select("product_id", product_salt, F.expr("score / edge_weight as flow"))
-        pooled = (
-            sent.join(into_pools, ["product_id", "product_salt"])
-            .groupBy("pool", "is_own", "pool_salts")
-            .agg(F.sum("flow").alias("flow"))
-            .select("pool", "is_own", pool_salt, "flow")
-        )
-        scores = pooled.join(from_pools, ["pool", "is_own", "pool_salt"]).groupBy(*node).agg(score)
-        if iteration % _ITERATIONS_PER_STAGE == 0:
-            scores = materialize(scores)
+    with _laid_out(inward, tasks, by_product) as into_pools, _laid_out(outward, tasks, by_pool) as from_pools:
+        for iteration in range(1, iterations + 1):
+            pooled = (
+                scores.select("product_id", product_salt, "score")
+                .join(into_pools, by_product)
+                .groupBy("is_own", "pool_salts", "pool")
+                .agg(F.expr("sum(score / edge_weight) as flow"))
+                .select("is_own", pool_salt, "pool", "flow")
+            )
+            scores = pooled.join(from_pools, by_pool).groupBy(*node).agg(score)
+            if iteration % _ITERATIONS_PER_STAGE == 0 or iteration == iterations:
+                scores = materialize(scores)
     return scores.select("product_id", "score")
 
 
