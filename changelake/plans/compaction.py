bronze_file_compaction: write messages without sorting them

Symptom: Compacting Bronze spilled to disk once a compacted file outgrew a task's memory.
Evidence: 14 writes sorted whole messages by folder; the staged write and the copy into place each held at least a whole file in a task.
Fix: Tasks write messages as they come. Compacted files are numbered instead of hashed to tasks, so a task has only one of them open.
Effect: at 1 GB of input CPU 1139 -> 1084 s, shuffle 1.24 -> 1.25 GB, spill 0.11 -> 0.00 GB, read 13.89 -> 13.88 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 872 -> 34 MB; at 6 GB of input CPU 5338 -> 4617 s, shuffle 7.88 -> 7.92 GB, spill 9.47 -> 0.00 GB, read 84.66 -> 83.85 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 1040 -> 34 MB; with hot keys, at 1 GB of input CPU 1172 -> 1100 s, shuffle 1.24 -> 1.25 GB, spill 0.11 -> 0.00 GB, read 13.89 -> 13.88 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 872 -> 34 MB.

@@ -6,7 +6,7 @@ new data. These jobs replace files, so stop the stream while they run. They leav
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelake.concurrency import side_by_side
@@ -16,7 +16,7 @@ from changelake.jobs import job
 from changelake.operators.layers import LayerTable
 from changelake.scratch import materialize
 from changelake.sinks.lake import PLACE, Lake
-from changelake.sinks.tables import Table
+from changelake.sinks.tables import Table, file_per_folder
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 
@@ -49,9 +49,9 @@ def _segment_sizes(records: DataFrame) -> DataFrame:
 def compact_bronze(lake: Lake, file_bytes: int | None = None) -> None:
     """Rewrites Bronze as few files per topic and month, each with up to about ``file_bytes`` of messages.
 
-    By default the files are as large as still gives every core one. A large month is dealt out over as
-    many tasks as it gets files. The old files are replaced only if the new ones hold as many rows and
-    bytes in every topic and month.
+    By default the files are as large as still gives every core one. Each file has a task to itself, which
+    writes the messages as they come and sorts nothing. The old files are replaced only if the new ones hold
+    as many rows and bytes in every topic and month.
     """
     lake.recover()
     stored, folders = _untidy_eras(lake.bronze)
@@ -64,18 +64,21 @@ def compact_bronze(lake: Lake, file_bytes: int | None = None) -> None:
     file_bytes = file_bytes or min(max(bytes_per_core, SMALLEST_FILE_BYTES), LARGEST_FILE_BYTES)
 
     files = sizes.selectExpr(*_GROUP, f"1 + value_bytes div {file_bytes} as files")
+    # Files are numbered through, since hashing would leave some tasks with several, each with its own buffer.
+    files = files.withColumn("first_file", F.sum("files").over(Window.orderBy(*_GROUP)) - F.col("files"))
     sized = records.join(F.broadcast(files) if group_count <= _MOST_BROADCAST_GROUPS else files, _GROUP)
     # The reading task spreads the copies of one record, and is the same when a lost task is repeated.
     file_no = F.pmod(F.xxhash64("partition_no", "record_offset", F.spark_partition_id()), "files")
     tasks = group_count + all_bytes // file_bytes
-    dealt = sized.withColumn("file_no", file_no).repartition(tasks, *_GROUP, "file_no")
+    dealt = sized.repartitionById(tasks, (F.col("first_file") + file_no).cast("int"))
 
     def check(staged: DataFrame) -> None:
         tallies = _segment_sizes(staged).unionByName(sizes)
         if not tallies.groupBy(*sizes.columns).count().where("count != 2").isEmpty():
             raise RuntimeError("Compaction changed the number of rows or bytes, so Bronze was left as it was")
 
-    lake.bronze.rewrite(dealt, check, folders)
+    with file_per_folder(lake.spark):
+        lake.bronze.rewrite(dealt, check, folders)
 
 
 def compact_layers(lake: Lake) -> None:
@@ -118,6 +121,7 @@ def bronze_file_compaction(
     """Loads the log into Bronze in many small appends, compacts it, and lists what each month holds."""
     lake = Lake.unfilled(spark, lake_dir)
     playback = Playback.by_arrival(read_log(spark, data_dir, spread=False), appends)
-    side_by_side(spark, lake.append_bronze, playback.deliveries())
+    with file_per_folder(spark):
+        side_by_side(spark, lake.append_bronze, playback.deliveries())
     compact_bronze(lake)
     return bronze_inventory(lake)

@@ -27,6 +27,9 @@ _APPLIED = "_APPLIED"
 # No file is this large, and opening one counts for as much, so Spark neither splits files nor packs them together.
 _FILE_PER_TASK = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), str(1 << 40))
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MOST_OPEN_FILES = 32
+
 
 class InterruptedRewrite(RuntimeError):
     """A rewrite stopped halfway, so the table's files are incomplete until it is recovered."""
@@ -44,6 +47,20 @@ def _file_by_file(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def file_per_folder(session: SparkSession) -> Iterator[None]:
+    """Lets a writing task keep a file open for each partition folder, rather than sort its rows by folder.
+
+    That holds for the whole session, so writes that run side by side must share one block.
+    """
+    chosen = session.conf.get(_OPEN_FILES)
+    session.conf.set(_OPEN_FILES, int(chosen) or _MOST_OPEN_FILES)
+    try:
+        yield
+    finally:
+        session.conf.set(_OPEN_FILES, chosen)
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of data files. With a ``schema``, a table that was never written reads as empty."""

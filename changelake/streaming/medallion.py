@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
@@ -22,6 +22,7 @@ from changelake.operators.layers import LayerTable, typed_images
 from changelake.scratch import cached
 from changelake.sinks.batch_log import Outcome
 from changelake.sinks.lake import BRONZE, Lake, Segment
+from changelake.sinks.tables import file_per_folder
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
 from changelake.streaming.base import StreamJob
@@ -31,9 +32,6 @@ from changelake.streaming.takeover import Takeover
 _ROWS_PER_WRITER = 100_000
 _SIFTED_PER_WRITER = 10 * _ROWS_PER_WRITER
 
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_TOPICS = 32
-
 log = logging.getLogger(__name__)
 
 
@@ -107,7 +105,7 @@ class Medallion(StreamJob):
 
     def _write_bronze(self, records: DataFrame, batch_id: int) -> int:
         written = Observation()
-        with _file_per_topic(records.sparkSession):
+        with file_per_folder(records.sparkSession):
             Segment.of_batch(batch_id).write(self.lake.bronze, records.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
@@ -161,17 +159,6 @@ class Medallion(StreamJob):
             return Outcome(table_name, "failed", error=f"{type(error).__name__}: {error}")
 
 
-@contextmanager
-def _file_per_topic(session: SparkSession) -> Iterator[None]:
-    """Lets a task of the stream's own session keep a file open for each topic, rather than sort its messages."""
-    chosen = session.conf.get(_OPEN_FILES)
-    session.conf.set(_OPEN_FILES, int(chosen) or _OPEN_TOPICS)
-    try:
-        yield
-    finally:
-        session.conf.set(_OPEN_FILES, chosen)
-
-
 def _for_writers(rows: DataFrame, count: int, batch_counts: Counter) -> DataFrame:
     """``rows`` in as many tasks as they fill files. Merged tasks would each have to sift a large batch for few rows."""
     writers = 1 + count // _ROWS_PER_WRITER

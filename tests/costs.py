@@ -17,6 +17,9 @@ from tests.support import START
 
 MESSAGE_BYTES = 10_000
 
+# A task that writes this many rows is writing data, not a summary of it.
+BULK_ROWS = 20
+
 
 @dataclass
 class Costs:
@@ -24,6 +27,7 @@ class Costs:
 
     most_read: int = 0
     most_held: int = 0
+    most_held_by_bulk_writer: int = 0
     rows_moved: int = 0
 
     def add(self, task: dict) -> None:
@@ -31,6 +35,8 @@ class Costs:
         read = task["Input Metrics"]["Bytes Read"] + fetched["Local Bytes Read"] + fetched["Remote Bytes Read"]
         self.most_read = max(self.most_read, read)
         self.most_held = max(self.most_held, task["Peak Execution Memory"])
+        if task["Output Metrics"]["Records Written"] >= BULK_ROWS:
+            self.most_held_by_bulk_writer = max(self.most_held_by_bulk_writer, task["Peak Execution Memory"])
         self.rows_moved += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.rows_moved += task["Output Metrics"]["Records Written"]
 
