@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -47,12 +47,23 @@ class Memory(FoldedLog):
 
         super().__init__(spark, path, schema, F.pmod(period_no(time, DAY), F.lit(_DAYS_IN_CYCLE)), "day", forget)
 
-    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """One of each of ``rows`` that no earlier batch had, compared in the memory's columns."""
-        columns = self._schema.names
-        return rows.dropDuplicates(columns).join(self.near(rows, batch_id - 1), columns, "anti")
-
-    def pass_on(self, rows: DataFrame, journal: Journal, batch_id: int) -> None:
-        """Writes the :meth:`unseen` rows to ``journal`` and remembers them, unless the batch has done so."""
+    def unseen(self, rows: DataFrame, batch_id: int, overlap: Column | str = "true") -> DataFrame:
+        """One of each of ``rows`` that no earlier batch had, compared in the memory's columns.
+
+        ``overlap`` is a condition on those columns that every row seen before meets. No others are looked up.
+        """
+        columns, seen = self._schema.names, self.near(rows.where(overlap), batch_id - 1).where(overlap)
+        return rows.dropDuplicates(columns).join(seen, columns, "anti")
+
+    def pass_on(
+        self,
+        rows: DataFrame,
+        journal: Journal,
+        batch_id: int,
+        overlap: Column | str = "true",
+        may_recur: Column | str = "true",
+    ) -> None:
+        """Writes the :meth:`unseen` rows to ``journal`` and remembers those that ``may_recur``, once per batch."""
         if not self.has(batch_id):
-            self.append(journal.write(self.unseen(rows, batch_id), batch_id), batch_id)
+            passed = journal.write(self.unseen(rows, batch_id, overlap), batch_id)
+            self.append(passed.where(may_recur), batch_id)

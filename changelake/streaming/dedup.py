@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.times import earlier
@@ -44,15 +44,16 @@ class DistinctRecords(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self._clock.has(batch_id):
             return
-        clock = self._clock.read(batch_id - 1)
-        [remembered_since] = clock.agg(F.unix_micros(earlier(F.max("record_ts"), self._horizon))).first()
-        is_overdue = (F.unix_micros("record_ts") < remembered_since).eqNullSafe(True)
         with cached(batch):
-            self.memory.pass_on(batch.where(~is_overdue), self._passed, batch_id)
-            if not batch.where(is_overdue).isEmpty():
+            times, arrived = self._times(batch, batch_id), F.col("record_ts")
+            previous, oldest, newest = map(_moment, (times.previous, times.oldest, times.newest))
+            is_overdue = (arrived < earlier(previous, self._horizon)).eqNullSafe(True)
+            # A copy has its record's time, so it lies between the batch's oldest row and the newest before it.
+            overlap, may_recur = arrived.between(oldest, previous), arrived >= earlier(newest, self._horizon)
+            self.memory.pass_on(batch.where(~is_overdue), self._passed, batch_id, overlap, may_recur)
+            if times.has_overdue:
                 self._overdue.write(batch.where(is_overdue), batch_id)
-            times = clock.union(batch.select("record_ts"))
-            self._clock.write(times.agg(F.max("record_ts").alias("record_ts")), batch_id)
+        self._clock.write(self.spark.range(1, numPartitions=1).select(newest.alias("record_ts")), batch_id)
 
     def read(self) -> DataFrame:
         return self._passed.read()
@@ -61,6 +62,25 @@ class DistinctRecords(StreamJob):
         """The rows that came too late to be judged, as they were delivered."""
         return self._overdue.read()
 
+    def _times(self, batch: DataFrame, batch_id: int) -> Row:
+        """From one pass: the clock before and after a batch, the oldest time, and whether any row is overdue.
+
+        Times are in microseconds, since Python's dates cannot hold all that a broker may stamp.
+        """
+        clock = self._clock.read(batch_id - 1).withColumn("previous", F.col("record_ts"))
+        times = clock.unionByName(batch.select("record_ts"), allowMissingColumns=True)
+        previous, oldest = F.max("previous"), F.min("record_ts")
+        return times.agg(
+            F.unix_micros(previous).alias("previous"),
+            F.unix_micros(oldest).alias("oldest"),
+            F.unix_micros(F.max("record_ts")).alias("newest"),
+            (oldest < earlier(previous, self._horizon)).alias("has_overdue"),
+        ).first()
+
+
+def _moment(microseconds: int | None) -> Column:
+    return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
 
 @job
 def stream_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +23,16 @@ BULK_ROWS = 20
 
 @dataclass
 class Costs:
-    """The most bytes that one task read and held, and the rows that all tasks shuffled or wrote."""
+    """The most bytes that one task read and held, the rows that all read, shuffled or wrote, and their scans."""
 
     most_read: int = 0
     most_held: int = 0
     most_held_by_bulk_writer: int = 0
     rows_moved: int = 0
+    rows_read: int = 0
+    scanning_stages: set[int] = field(default_factory=set)
 
-    def add(self, task: dict) -> None:
+    def add(self, task: dict, stage: int) -> None:
         fetched = task["Shuffle Read Metrics"]
         read = task["Input Metrics"]["Bytes Read"] + fetched["Local Bytes Read"] + fetched["Remote Bytes Read"]
         self.most_read = max(self.most_read, read)
@@ -39,6 +41,9 @@ class Costs:
             self.most_held_by_bulk_writer = max(self.most_held_by_bulk_writer, task["Peak Execution Memory"])
         self.rows_moved += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.rows_moved += task["Output Metrics"]["Records Written"]
+        if rows_read := task["Input Metrics"]["Records Read"]:
+            self.rows_read += rows_read
+            self.scanning_stages.add(stage)
 
 
 @contextmanager
@@ -61,7 +66,7 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         with Path(folder, "log").open() as events:
             for event in map(json.loads, events):
                 if "Task Metrics" in event:
-                    costs.add(event["Task Metrics"])
+                    costs.add(event["Task Metrics"], event["Stage ID"])
 
 
 def bulky_log(spark: SparkSession, count: int, images: dict[str, str]) -> DataFrame:
