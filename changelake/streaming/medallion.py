object_store_lake_run: keep a failed batch's completed appends

Symptom: After one append failed, the restarted stream read, parsed and wrote the whole batch again.
Evidence: Nine of 45 writes repeated an append that had already succeeded, two of them a whole batch of raw messages.
Fix: A failed batch notes its completed appends. The restart keeps those whose offsets, layout and files are unchanged, and parses only for the other tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 881 -> 887 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 8.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3377 -> 2627 s, shuffle 1.06 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 59.22 -> 48.82 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 886 -> 822 s, shuffle 0.14 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 9.99 -> 8.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.concurrency import side_by_side
+from changelake.files import Folder
 from changelake.jobs import job
 from changelake.operators.counts import row_counts
 from changelake.operators.layers import LayerTable, typed_images
@@ -25,6 +26,7 @@ from changelake.sinks.lake import BRONZE, Lake, Segment
 from changelake.sinks.tables import file_per_folder
 from changelake.sources.datasets import read_log
 from changelake.sources.playback import Playback
+from changelake.streaming.attempts import Attempt
 from changelake.streaming.base import StreamJob
 from changelake.streaming.takeover import Takeover
 
@@ -39,7 +41,8 @@ class Medallion(StreamJob):
     """Writes raw records to Bronze, parses them once, and fans them out to the lake's other tables.
 
     No step shuffles the records. By default an error stops the stream and leaves the batch
-    uncommitted; a restart writes it again in place, so no row is lost or repeated.
+    uncommitted; a restart keeps its completed appends and writes the others again in place, so no row
+    is lost or repeated.
 
     With ``keep_going`` the batch is committed in spite of errors. A Bronze failure then skips all
     later tables, a Silver failure skips the later Silver tables, and a Gold failure skips nothing.
@@ -66,6 +69,7 @@ class Medallion(StreamJob):
         self._before_write = before_write
         self._after_write = after_write
         self._takeover: Takeover | None = None
+        self._offsets: Folder | None = None
 
     def take_over(self, checkpoint: str | None = None) -> Medallion:
         """Ties the lake to a new checkpoint in place of a lost one, and returns the stream, ready to start on it.
@@ -80,15 +84,17 @@ class Medallion(StreamJob):
         return self
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        plan = self._plan(batch_id)
         batch_id += self._takeover.first_batch if self._takeover else 0
         if self.lake.batches.has_finished(batch_id):
             return
-        with self._takeover.unseen(batch) if self._takeover else nullcontext(batch) as records:
-            outcomes = [self._step(BRONZE, batch_id, partial(self._write_bronze, records, batch_id))]
-        if outcomes[0].status == "failed":
-            outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
-        elif self.lake.layout:
-            outcomes += self._write_layers(batch_id)
+        with Attempt(self.lake, self._state_path("attempts"), batch_id, plan) as attempt:
+            with self._takeover.unseen(batch) if self._takeover else nullcontext(batch) as records:
+                outcomes = [self._step(BRONZE, attempt, partial(self._write_bronze, records, batch_id))]
+            if outcomes[0].status == "failed":
+                outcomes += [Outcome(table.name, "skipped") for table in self.lake.layout]
+            elif self.lake.layout:
+                outcomes += self._write_layers(attempt)
         self.lake.batches.finish(batch_id, outcomes)
         log.info("Batch %d: %s", batch_id, ", ".join(f"{o.table_name} {o.status} {o.row_count}" for o in outcomes))
 
@@ -98,7 +104,14 @@ class Medallion(StreamJob):
 
     def _checkpoint(self, given: str | None) -> str:
         self._takeover = Takeover.latest(self.spark, self._state_path("takeovers"))
-        return super()._checkpoint(given)
+        path = super()._checkpoint(given)
+        self._offsets = Folder(self.spark, f"{path}/offsets")
+        return path
+
+    def _plan(self, batch_id: int) -> str | None:
+        """All that decides a batch's rows: its entry in the checkpoint, and the stream's settings."""
+        entry = self._offsets and self._offsets.text(str(batch_id))
+        return entry and repr((entry, self.lake.subscription, self.lake.format, self.lake.layout, self._processed_at))
 
     def _paired_token(self) -> str | None:
         return self._takeover.token if self._takeover else super()._paired_token()
@@ -109,11 +122,12 @@ class Medallion(StreamJob):
             Segment.of_batch(batch_id).write(self.lake.bronze, records.observe(written, F.count("*").alias("rows")))
         return written.get["rows"]
 
-    def _write_layers(self, batch_id: int) -> list[Outcome]:
+    def _write_layers(self, attempt: Attempt) -> list[Outcome]:
         """Parses the batch from Bronze, whose files are compressed and split by size, as a cache of it is not."""
-        segment = Segment.of_batch(batch_id)
+        segment = Segment.of_batch(attempt.batch_id)
         records = self.lake.bronze.partition(segment.folder).read()
-        with cached(typed_images(records, self.lake.layout)) as images:
+        lacking = [table for table in self.lake.layout if table.name not in attempt.kept]
+        with cached(typed_images(records, lacking or self.lake.layout)) as images:
             # The first step that needs the counts runs the parse, so a failure of it is handled like any other.
             rows_per_entity = cache(lambda: Counter(dict(images.groupBy("entity").count().collect())))
             counting = Lock()
@@ -128,7 +142,7 @@ class Medallion(StreamJob):
                 return counts[table.entity.name]
 
             def step(table: LayerTable) -> Outcome:
-                return self._step(table.name, batch_id, partial(write, table))
+                return self._step(table.name, attempt, partial(write, table))
 
             return list(self._one_by_one(step) if self._keep_going else self._layer_by_layer(step))
 
@@ -144,13 +158,15 @@ class Medallion(StreamJob):
             silver_failed |= table.is_silver and outcome.status == "failed"
             yield outcome
 
-    def _step(self, table_name: str, batch_id: int, write: Callable[[], int]) -> Outcome:
+    def _step(self, table_name: str, attempt: Attempt, write: Callable[[], int]) -> Outcome:
+        batch_id = attempt.batch_id
         try:
             if self._before_write:
                 self._before_write(table_name, batch_id)
-            row_count = write()
+            row_count = attempt.kept[table_name] if table_name in attempt.kept else write()
             if self._after_write:
                 self._after_write(table_name, batch_id)
+            attempt.completed[table_name] = row_count
             return Outcome(table_name, "written", row_count)
         except Exception as error:
             log.error("Batch %d: %s failed: %s", batch_id, table_name, error)
